@@ -7,23 +7,31 @@ only on output, after the rows have been aggregated.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from logtally.functions.columns import floor_div
-from logtally.functions.times import DAY, HOUR, MINUTE, utc_midnight
+from logtally.functions.times import DAY, HOUR, MINUTE, utc_date, utc_midnight
 
 LABEL_OFFSET = 9 * HOUR
 
+_LABEL_DIGITS = 12
 _LABEL = r"^\d{8}(?:[01]\d|2[0-3])[0-5]\d\z"
 
 
 def format_label(second: Column, offset: Column | int = LABEL_OFFSET) -> Column:
     """An epoch second as ``yyyyMMddHHmm`` on a clock ``offset`` seconds ahead of UTC."""
     # date_format would pass through the session's zone and its daylight-saving gaps.
-    clock = F.timestamp_add("SECOND", second + offset, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
-    return F.translate(F.substring_index(clock.cast("string"), ":", 2), "-: ", "")
+    clock = second + offset
+    date = utc_date(clock)
+    minute = F.pmod(floor_div(clock, MINUTE), F.lit(60))
+    number = F.year(date).cast("long")
+    for part in (F.month(date), F.dayofmonth(date), hour_of_day(clock, 0), minute):
+        number = number * 100 + part
+    digits = number.cast("string")
+    return F.lpad(digits, F.greatest(F.length(digits), F.lit(_LABEL_DIGITS)), "0")
 
 
 def parse_label(label: Column, offset: int = LABEL_OFFSET) -> Column:
@@ -57,6 +65,7 @@ class Grain:
 
     @classmethod
     def of_width(cls, seconds: int) -> Grain:
+        """Buckets of any width, aligned to the epoch."""
         return cls(f"{seconds}s", seconds)
 
     def start(self, second: Column | str) -> Column:
@@ -67,7 +76,19 @@ class Grain:
 
     def label(self, start: Column | str) -> Column:
         """Label of the bucket that starts at ``start``."""
-        return format_label(F.col(start) if isinstance(start, str) else start, self.label_offset)
+        if isinstance(start, str):
+            return _column_label(start, self.label_offset)
+        return format_label(start, self.label_offset)
+
+    def is_made_of(self, finer: Grain) -> bool:
+        """Whether every bucket consists of whole buckets of ``finer``."""
+        shift = self.cut_offset - finer.cut_offset
+        return self.seconds % finer.seconds == 0 and shift % finer.seconds == 0
+
+
+@cache
+def _column_label(name: str, offset: int) -> Column:
+    return format_label(F.col(name), offset)
 
 
 def day_at(offset: int, name: str = "1d") -> Grain:

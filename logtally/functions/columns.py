@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,11 @@ def with_steps(rows: DataFrame, steps: Steps) -> DataFrame:
     return rows
 
 
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all ``tables``, matched by column name; a column that one lacks is null."""
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
+
+
 def once(value: Column) -> Column:
     """Evaluate a costly ``value`` once per row; use it as a whole column of a projection.
 
@@ -29,6 +36,16 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under the name that it is listed by."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def literal(value: object, data_type: str) -> Column:
+    """A nested constant, sent to the JVM in one piece where ``lit`` makes a call per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def sum_if(condition: Column, value: Column | str) -> Column:
     """Sum of ``value`` over the rows that meet ``condition``, or 0 if none does."""
     value = F.col(value) if isinstance(value, str) else value

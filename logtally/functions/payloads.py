@@ -2,41 +2,50 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_WHITE_SPACE = " \t\r\n"
-_EMPTY_OBJECT = r"^[ \t\r\n]*+\{[ \t\r\n]*+\}[ \t\r\n]*\z"
 _STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
-_SEAL = "_logtally_seal"
-_CORRUPT = "_logtally_corrupt"
+_CLEAN_TEXT = r'[^"\\\x00-\x1f]*+'
+_MEMBER = rf'({_STRING_LITERAL})(?:( *+: *+)(?:("){_CLEAN_TEXT}"|([1-9])[0-9]*+))?'
+_SEAL = f"s{secrets.token_hex(6)}"
+_CORRUPT = "corrupt"
 
 
-def decode_object(payload: Column, names: Sequence[str]) -> Column:
-    """A struct with the top-level fields ``names`` as text; check it with ``is_whole_object``.
+def decode_sealed(payload: Column, names: Sequence[str]) -> Column:
+    """Decode the top-level fields ``names`` as text; ``sealed_object`` unpacks the result.
 
-    ``from_json`` stops at the end of the first value and would accept anything after it. So one
-    more field, the seal, is slipped in before the payload's last brace: the parser sees it only
-    if that very brace closes the object. Its value is a hash that the payload cannot carry itself.
+    ``from_json`` stops at the end of the first value and would accept anything after it. So the
+    payload is parsed as the first element of an array whose second element, the seal, no sender
+    can know. The seal is found in its place only if the payload is exactly one value.
     """
-    text = F.when(payload.endswith("}"), payload).otherwise(F.rtrim(payload, F.lit(_WHITE_SPACE)))
-    body = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
-    sealed = F.concat(body, F.lit(f',"{_SEAL}":'), F.xxhash64(payload).cast("string"), F.lit("}"))
-    fields = [*(f"`{name}` string" for name in names), f"{_SEAL} long", f"{_CORRUPT} string"]
+    opening, closing = f'{{"{_SEAL}":[', f',{{"{names[0]}":"{_SEAL}"}}]}}'
+    fields = ", ".join(f"`{name}`: string" for name in names)
     return F.from_json(
-        F.when(text.endswith("}"), sealed),
-        ", ".join(fields),
+        F.concat(F.lit(opening), payload, F.lit(closing)),
+        f"{_SEAL} array<struct<{fields}>>, {_CORRUPT} string",
         {**_STRICT, "columnNameOfCorruptRecord": _CORRUPT},
     )
 
 
-def is_whole_object(payload: Column, decoded: Column) -> Column:
-    """Whether ``payload``, decoded by ``decode_object``, is exactly one strict JSON object."""
-    intact = decoded[_CORRUPT].isNull() & (decoded[_SEAL] == F.xxhash64(payload))
-    return F.coalesce(intact | payload.rlike(_EMPTY_OBJECT), F.lit(False))
+def sealed_object(decoded: Column, names: Sequence[str]) -> Column:
+    """The struct of fields in ``decoded``, or null unless its payload was one strict object."""
+    values = decoded[_SEAL]
+    intact = decoded[_CORRUPT].isNull() & (F.get(values, 1)[names[0]] == _SEAL)
+    return F.when(intact, F.get(values, 0))
+
+
+def outline(payload: Column) -> Column:
+    """``payload`` with plain string values emptied and whole numbers cut to one digit.
+
+    An outline has the names, the types and the faults of its payload, but a stream has far fewer
+    distinct outlines than payloads.
+    """
+    return F.regexp_replace(payload, _MEMBER, "$1$3$4$4$5")
 
 
 def field_types(payload: Column) -> Column:

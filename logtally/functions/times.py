@@ -7,6 +7,7 @@ session's time zone and locale.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,7 +39,9 @@ def iso_time(text: Column) -> Column:
     """ISO-8601 with a mandatory offset of at most 18 hours; seconds may be left out."""
     has_seconds = text.substr(17, 1) == ":"
     complete = F.when(has_seconds, text).otherwise(F.overlay(text, F.lit(":00"), 17, 0))
-    return F.when(text.rlike(_ISO), _instant(F.upper(complete)))
+    for letter in "tz":
+        complete = F.replace(complete, F.lit(letter), F.lit(letter.upper()))
+    return F.when(text.rlike(_ISO), _instant(complete))
 
 
 def common_log_time(text: Column) -> Column:
@@ -86,5 +89,19 @@ def utc_midnight(date: Column) -> Column:
     return F.unix_date(date).cast("long") * DAY
 
 
+def epoch_micros(moment: datetime) -> int:
+    """A job parameter as epoch microseconds. It must state its offset to mean one instant."""
+    if moment.utcoffset() is None:
+        raise ValueError(f"{moment.isoformat()} needs an offset, such as Z")
+    return (moment - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1)
+
+
+def epoch_second(moment: datetime | date) -> int:
+    """A job parameter as an epoch second. A date stands for its UTC midnight."""
+    if not isinstance(moment, datetime):
+        moment = datetime.combine(moment, time(), UTC)
+    return epoch_micros(moment) // MICROS_PER_SECOND
+
+
 def _instant(text_with_offset: Column) -> Column:
     return F.unix_seconds(text_with_offset.try_cast("timestamp"))

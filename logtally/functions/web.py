@@ -46,4 +46,5 @@ def status_class(httpcode: Column) -> Column:
 
 
 def is_server_error(httpcode: Column) -> Column:
+    """Whether a status puts the blame on the server."""
     return httpcode.between(500, 599)

@@ -15,21 +15,26 @@ from pyspark.sql import functions as F
 
 from logtally.functions.columns import Steps, once, with_steps
 from logtally.functions.varints import INT_BYTES, encode_varint, leading_varint, varint_value
-from logtally.statistic import BYTES, STATUS, Statistic
+from logtally.statistic import BYTES, RECORD_KEYS, STATUS, Statistic, record_key
 
 _HEADER_BYTES = 5
+_KEY_TYPES = {"stat_date": "string", "hostname": "string", "httpcode": "int"}
 _WORK_COLUMNS = ("_rest", "_varint", "_number")
 
 
 def avro_schema(statistic: Statistic, name: str, namespace: str) -> str:
     """The record's Avro schema as JSON, to be registered under the statistic's schema id."""
-    fields = [{"name": field, "type": kind} for field, kind in statistic.fields]
+    keys = [{"name": key, "type": _KEY_TYPES[key]} for key in ("stat_date", *statistic.dimensions)]
+    fields = [*keys, {"name": statistic.measure, "type": "long"}]
     return json.dumps({"type": "record", "name": name, "namespace": namespace, "fields": fields})
 
 
-def with_message(totals: DataFrame, statistic: Statistic) -> DataFrame:
-    """Add each total's message: its ``msg_key`` and its framed binary ``payload``."""
-    return with_steps(totals, _encoding(statistic))
+def encode_messages(records: DataFrame) -> DataFrame:
+    """Add each record's message: its ``msg_key`` and its framed binary ``payload``.
+
+    Records of both statistics may be mixed. Each needs its keys, ``total`` and ``schema_id``.
+    """
+    return with_steps(records, _encoding())
 
 
 def decode_messages(
@@ -41,29 +46,37 @@ def decode_messages(
     its measure as ``total``. Unless the payload is exactly one complete record with valid UTF-8,
     ``decoded`` is false and the rest is null.
     """
-    if status.schema_id == sizes.schema_id:
-        raise ValueError("the two records need different schema ids")
+    check_schema_ids(status, sizes)
     return with_steps(messages, _decoding(status, sizes)).drop(*_WORK_COLUMNS)
 
 
-def _header(statistic: Statistic) -> Column:
-    return F.lit(b"\x00" + statistic.schema_id.to_bytes(_HEADER_BYTES - 1, "big"))
+def check_schema_ids(*statistics: Statistic) -> None:
+    """Refuse statistics that a consumer could not tell apart."""
+    if len({statistic.schema_id for statistic in statistics}) < len(statistics):
+        raise ValueError("each statistic needs a schema id of its own")
+
+
+def _header(schema_id: Column) -> Column:
+    return F.unhex(F.lpad(F.hex(schema_id), 2 * _HEADER_BYTES, "0"))
 
 
 @cache
-def _encoding(statistic: Statistic) -> Steps:
-    steps = [{"msg_key": statistic.record_key(), "payload": _header(statistic)}]
-    for name, kind in statistic.fields:
-        value = F.col(name)
-        if kind == "string":
-            parts = [encode_varint(F.octet_length(value), INT_BYTES), value.cast("binary")]
-        elif kind == "int":
-            parts = [encode_varint(value, INT_BYTES)]
-        else:
-            parts = [encode_varint(value)]
-        # A step per field keeps each generated method small enough for the JIT compiler.
-        steps.append({"payload": once(F.concat("payload", *parts))})
-    return steps
+def _encoding() -> Steps:
+    def text(name: str) -> Column:
+        return F.concat(encode_varint(F.octet_length(name), INT_BYTES), F.col(name).cast("binary"))
+
+    httpcode = F.col("httpcode")
+    fields = (
+        text("stat_date"),
+        text("hostname"),
+        F.when(httpcode.isNull(), F.lit(b"")).otherwise(encode_varint(httpcode, INT_BYTES)),
+        encode_varint(F.col("total")),
+    )
+    # A step per field keeps each generated method small enough for the JIT compiler.
+    return [
+        {"msg_key": record_key(), "payload": _header(F.col("schema_id"))},
+        *({"payload": once(F.concat("payload", field))} for field in fields),
+    ]
 
 
 @cache
@@ -85,9 +98,8 @@ def _decoding(status: Statistic, sizes: Statistic) -> Steps:
         ]
 
     header = F.substring("payload", 1, _HEADER_BYTES)
-    schema_id = F.when(header == _header(status), status.schema_id).when(
-        header == _header(sizes), sizes.schema_id
-    )
+    known_ids = (F.lit(status.schema_id), F.lit(sizes.schema_id))
+    schema_id = F.coalesce(*(F.when(header == _header(known), known) for known in known_ids))
     is_status = F.col("schema_id") == status.schema_id
     is_sizes = F.col("schema_id") == sizes.schema_id
     is_int = (width <= INT_BYTES) & number.between(-(2**31), 2**31 - 1)
@@ -105,7 +117,6 @@ def _decoding(status: Statistic, sizes: Statistic) -> Steps:
         *take_number,
         {"count": F.when(F.col("httpcode").isNotNull() & at_end, number)},
         {"total": F.coalesce("count", "bytes")},
-        {"decoded": F.col("total").isNotNull()},
-        {name: F.when(decoded, F.col(name)) for name in ("schema_id", *status.keys)},
-        {"record_key": F.when(is_status, status.record_key()).when(is_sizes, sizes.record_key())},
+        {"decoded": F.col("total").isNotNull(), "record_key": record_key()},
+        {name: F.when(decoded, F.col(name)) for name in ("schema_id", *RECORD_KEYS, "record_key")},
     ]

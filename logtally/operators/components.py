@@ -3,10 +3,14 @@
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
 number of passes grows with the logarithm of a component's size and the edge list never grows.
 A node's least neighbour is found by aggregation and joined back, so hubs need no single task.
+Every pass also contracts the edges that happen to share an Arrow batch, which saves passes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,14 +22,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Roots themselves have no row.
     """
-    one, other = edges.columns
-    links = materialize(
-        edges.where(F.col(one) != F.col(other))
-        .select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-        .distinct()
-    )
+    links = _contracted(edges.toDF("node", "root").distinct())
     while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = _contracted(_small_star(_large_star(links)))
     return links
 
 
@@ -35,10 +34,37 @@ def with_component(nodes: DataFrame, node: str, components: DataFrame) -> DataFr
     return nodes.join(roots, node, "left").withColumn("component", F.coalesce("component", node))
 
 
-def with_component_size(members: DataFrame) -> DataFrame:
-    """Add ``component_size``, the number of rows that share a row's ``component``."""
-    sizes = members.groupBy("component").agg(F.count("*").alias("component_size"))
-    return members.join(sizes, "component")
+def with_component_and_size(nodes: DataFrame, node: str, components: DataFrame) -> DataFrame:
+    """Like ``with_component``, and add ``component_size``, its number of nodes."""
+    sizes = components.groupBy("root").count().toDF("component", "leaves")
+    members = with_component(nodes, node, components).join(sizes, "component", "left")
+    size = F.zeroifnull("leaves") + 1
+    return members.select(*nodes.columns, "component", size.alias("component_size"))
+
+
+def _contracted(links: DataFrame) -> DataFrame:
+    return materialize(links.mapInArrow(_stars, links.schema))
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each batch of edges by links from its nodes to the least node that they reach."""
+    for batch in batches:
+        parents: dict = {}
+        for ends in zip(*batch.to_pydict().values()):
+            lower, higher = sorted(_find_root(parents, end) for end in ends)
+            if lower != higher:
+                parents[higher] = lower
+        nodes = list(parents)
+        roots = [_find_root(parents, node) for node in nodes]
+        yield pa.record_batch([nodes, roots], schema=batch.schema)
+
+
+def _find_root(parents: dict, node: str | int) -> str | int:
+    while node in parents:
+        parent = parents[node]
+        parents[node] = parents.get(parent, parent)
+        node = parent
+    return node
 
 
 def _large_star(links: DataFrame) -> DataFrame:

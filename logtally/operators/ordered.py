@@ -1,79 +1,107 @@
 """Order-dependent operations on groups that may be too large for one task.
 
-A window sends a whole group to a single task. Here a group is first cut into blocks along its
-order. One window runs inside each block, and a second runs over one summary row per block to
-carry results across the cuts. The outcome is that of a single window over the whole group.
+A window sends a whole group to a single task. Here a thin sample of the rows marks cuts, which
+divide large groups into blocks along their order and leave almost all small groups whole. One
+window runs inside each block, and a second runs over one summary row per block to carry results
+across the cuts. The outcome is that of a single window, wherever the cuts fall.
 
-Keys must not be null.
+Keys must not be null; without any, the whole table is one group. The order columns are whole
+numbers, never null, and tell a group's rows apart.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.functions.columns import floor_div
+from logtally.functions.columns import literal, named
 
-RANGE_BLOCKS = 4096
+BLOCK_ROWS = 500_000
 
+# Beyond this many cuts the blocks grow instead. It also bounds the table of block summaries.
+MAX_CUTS = 32_768
 
-def range_block(rows: DataFrame, name: str, blocks: int = RANGE_BLOCKS) -> Column:
-    """A block number that cuts the range of the whole-number column ``name`` into equal parts."""
-    low, high = rows.agg(F.min(name), F.max(name)).first()
-    return floor_div(F.col(name), 1 if low is None else (high - low) // blocks + 1)
+_EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
 
 def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Add each row's ``position`` in its group from 1, and its ``previous`` and ``following`` row.
 
-    The neighbours are structs of the non-key columns, null at the ends of a group. ``block`` must
-    never decrease along ``order``.
+    The neighbours are structs of the non-key columns, null at the ends of a group.
     """
     row = F.struct(*order, *(name for name in rows.columns if name not in (*keys, *order)))
-    blocked = rows.withColumn("_block", block).repartition(*keys, "_block")
     inside = Window.partitionBy(*keys, "_block").orderBy(*order)
     across = Window.partitionBy(*keys).orderBy("_block")
-    cuts = (
-        blocked.groupBy(*keys, "_block")
-        .agg(F.count("*").alias("size"), F.min(row).alias("head"), F.max(row).alias("tail"))
-        .select(
-            *keys,
-            "_block",
-            (F.sum("size").over(across) - F.col("size")).alias("_rows_before"),
-            F.lag("tail").over(across).alias("_before"),
-            F.lead("head").over(across).alias("_after"),
-        )
-    )
-    return blocked.join(cuts, [*keys, "_block"]).select(
+    carried = {
+        "_rows_before": F.sum(F.count("*")).over(across.rowsBetween(*_EARLIER_ROWS)),
+        "_before": F.lag(F.max(row)).over(across),
+        "_after": F.lead(F.min(row)).over(across),
+    }
+    return _in_blocks(rows, keys, order, block_rows, carried).select(
         *rows.columns,
-        (F.col("_rows_before") + F.row_number().over(inside)).alias("position"),
+        (F.zeroifnull("_rows_before") + F.row_number().over(inside)).alias("position"),
         F.coalesce(F.lag(row).over(inside), "_before").alias("previous"),
         F.coalesce(F.lead(row).over(inside), "_after").alias("following"),
     )
 
 
 def with_next_match(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, matches: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    matches: Column,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Add ``next_match``: the first strictly later row of the group that meets ``matches``.
+    """Add ``next_match``: the first later row of the group that meets ``matches``.
 
-    This is a forward as-of join of a table with itself. ``order`` is a whole-number time followed
-    by tie-breakers, and ``next_match`` is a struct of those columns, or null if there is none.
+    This is a forward as-of join of a table with itself. ``next_match`` is a struct of the order
+    columns, or null if there is no such row.
     """
     first_match = F.min(F.when(matches, F.struct(*order)))
-    blocked = rows.withColumn("_block", block).repartition(*keys, "_block")
-    later = (Window.unboundedPreceding, -1)
-    inside = Window.partitionBy(*keys, "_block").orderBy(F.desc(order[0])).rangeBetween(*later)
-    across = Window.partitionBy(*keys).orderBy(F.desc("_block")).rowsBetween(*later)
-    cuts = (
-        blocked.groupBy(*keys, "_block")
-        .agg(first_match.alias("head"))
-        .select(*keys, "_block", F.min("head").over(across).alias("_after"))
-    )
-    return blocked.join(cuts, [*keys, "_block"]).select(
-        *rows.columns, F.coalesce(first_match.over(inside), "_after").alias("next_match")
-    )
+    inside = Window.partitionBy(*keys, "_block").orderBy(*map(F.desc, order))
+    across = Window.partitionBy(*keys).orderBy(F.desc("_block"))
+    carried = {"_after": F.min(first_match).over(across.rowsBetween(*_EARLIER_ROWS))}
+    found = F.coalesce(first_match.over(inside.rowsBetween(*_EARLIER_ROWS)), "_after")
+    blocked = _in_blocks(rows, keys, order, block_rows, carried)
+    return blocked.select(*rows.columns, found.alias("next_match"))
+
+
+def _in_blocks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block_rows: int,
+    carried: Mapping[str, Column],
+) -> DataFrame:
+    """Add ``_block`` and the block aggregates ``carried``; all are null in a group left whole."""
+    group = F.xxhash64(F.struct(*keys))
+    place = F.array(group, *(F.col(name).cast("long") for name in order))
+    cuts = _sample_cuts(rows, place, block_rows)
+    block = F.lit(None).cast("int")
+    if cuts:
+        block = F.when(group.isin(sorted({cut[0] for cut in cuts})), _cuts_up_to(place, cuts))
+    blocked = rows.withColumn("_block", block)
+    summaries = blocked.where(F.col("_block").isNotNull()).groupBy(*keys, "_block")
+    return blocked.join(F.broadcast(summaries.agg(*named(carried))), [*keys, "_block"], "left")
+
+
+def _sample_cuts(rows: DataFrame, place: Column, block_rows: int) -> list[list[int]]:
+    lot = F.xxhash64("place")
+    drawn = rows.select(place.alias("place")).where(lot % block_rows == 0)
+    return sorted(row.place for row in drawn.orderBy(lot).limit(MAX_CUTS).collect())
+
+
+def _cuts_up_to(place: Column, cuts: list[list[int]]) -> Column:
+    """How many of the ascending ``cuts`` are at or before ``place``, by binary search."""
+    table = literal(cuts, "array<array<long>>")
+    strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
+
+    def advance(passed: Column, stride: Column) -> Column:
+        reached = F.get(table, passed + stride - 1) <= place
+        return F.when(reached, passed + stride).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.functions.columns import floor_div
+from logtally.functions.columns import floor_div, named
 
 PERCENTILE_BIN_WIDTH = 65536
 
@@ -24,25 +24,46 @@ def top_per_group(
     return rows.withColumn("rank", rank).where(F.col("rank") <= size)
 
 
-def top_with_share(
-    rows: DataFrame, group: str, item: str, size: int, **aggregates: Column
+def top_with_totals(
+    rows: DataFrame, groups: Sequence[str], item: str, size: int, **aggregates: Column
 ) -> DataFrame:
     """Each group's ``size`` greatest items by the first aggregate, ties going to the lower item.
 
-    ``share`` is an item's part of that aggregate over the whole group. The group's total travels
-    through the ranking as an extra first row, which saves a second scan and a join.
+    Adds their ``rank`` and the struct ``whole``: the same aggregates over the entire group. Those
+    travel through the ranking as an extra first row, which saves a second scan and a join.
     """
-    measure = F.col(next(iter(aggregates)))
-    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    totals = rows.groupingSets([[group, item], [group]], group, item).agg(
-        F.grouping(item).alias("is_total"), *named
+    totals = rows.groupingSets([[*groups, item], groups], *groups, item).agg(
+        (F.grouping(item) == 1).alias("is_whole"), *named(aggregates)
     )
-    ranked = top_per_group(totals, [group], [F.desc("is_total"), measure.desc(), item], size + 1)
-    whole = F.max(F.when(F.col("is_total") == 1, measure)).over(Window.partitionBy(group))
+    order = [F.desc("is_whole"), F.desc(next(iter(aggregates))), item]
+    whole = F.first(F.struct(*aggregates)).over(Window.partitionBy(*groups).orderBy(*order))
     return (
-        ranked.withColumn("share", F.try_divide(measure, whole))
-        .where(F.col("is_total") == 0)
-        .select(group, (F.col("rank") - 1).alias("rank"), item, *aggregates, "share")
+        top_per_group(totals, groups, order, size + 1)
+        .withColumn("whole", whole)
+        .where(~F.col("is_whole"))
+        .select(*groups, (F.col("rank") - 1).alias("rank"), item, *aggregates, "whole")
+    )
+
+
+def ranks_of(
+    chosen: DataFrame, rows: DataFrame, group: str, item: str, measure: str
+) -> DataFrame:
+    """The ``rank`` of a few ``chosen`` items per group among all ``rows``, greatest first.
+
+    A rank is one more than the number of rows ahead, so it is counted where the rows lie and no
+    group is sorted. Ties go to the lower item. Chosen items without a row are left out.
+    """
+    standing = F.struct((-F.col(measure)).alias("behind"), item)
+    marks = (
+        rows.join(chosen, [group, item], "left_semi")
+        .groupBy(group)
+        .agg(F.collect_list(standing).alias("marks"))
+    )
+    return (
+        rows.join(marks, group)
+        .select(group, standing.alias("standing"), F.explode("marks").alias("mark"))
+        .groupBy(group, F.col("mark")[item].alias(item))
+        .agg(F.count_if(F.col("standing") <= F.col("mark")).cast("int").alias("rank"))
     )
 
 
@@ -79,4 +100,4 @@ def exact_percentiles(
         name: F.min(F.when(F.col("reached") * 100 >= F.col("all") * percent, F.col(value)))
         for name, percent in percents.items()
     }
-    return counted.groupBy(key).agg(*(pick.alias(name) for name, pick in (picks | extra).items()))
+    return counted.groupBy(key).agg(*named(picks | extra))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.buckets import Grain, format_label, parse_label
-from logtally.functions.columns import once
+from logtally.functions.columns import named, once
 
 
 @dataclass(frozen=True)
@@ -31,9 +31,7 @@ def rollup(
     rows: DataFrame, grain: Grain, dimensions: Sequence[Column | str], **aggregates: Column
 ) -> DataFrame:
     """The named ``aggregates`` per bucket and ``dimensions``. Empty buckets have no row."""
-    return rows.groupBy(grain.start("second").alias("second"), *dimensions).agg(
-        *(aggregate.alias(name) for name, aggregate in aggregates.items())
-    )
+    return rows.groupBy(grain.start("second").alias("second"), *dimensions).agg(*named(aggregates))
 
 
 def rollup_grains(
@@ -45,7 +43,7 @@ def rollup_grains(
     """
     finest, *coarser = grains
     for grain in coarser:
-        if grain.seconds % finest.seconds or (grain.cut_offset - finest.cut_offset) % finest.seconds:
+        if not grain.is_made_of(finest):
             raise ValueError(f"{grain.name} buckets are not made of whole {finest.name} buckets")
     base = rollup(rows, finest, dimensions, **aggregates)
     totals = base.select(F.lit(finest.name).alias("grain"), "*")
@@ -90,11 +88,7 @@ def in_every_grain(rows: DataFrame, grains: Sequence[Grain]) -> DataFrame:
 
 def with_label(totals: DataFrame, *grains: Grain) -> DataFrame:
     """Replace ``second`` by its label ``stat_date``. Several grains need the column ``grain``."""
-    offset = F.lit(grains[0].label_offset)
-    for grain in grains[1:]:
-        if grain.label_offset != grains[0].label_offset:
-            offset = F.when(F.col("grain") == grain.name, grain.label_offset).otherwise(offset)
-    label = format_label(F.col("second"), offset).alias("stat_date")
+    label = _bucket_label(grains)
     return totals.select(*(label if name == "second" else name for name in totals.columns))
 
 
@@ -113,6 +107,15 @@ def badly_labelled(labelled: DataFrame) -> DataFrame:
     return with_second(labelled).where(F.col("second").isNull()).drop("second")
 
 
+@cache
+def _bucket_label(grains: tuple[Grain, ...]) -> Column:
+    offset = F.lit(grains[0].label_offset)
+    for grain in grains[1:]:
+        if grain.label_offset != grains[0].label_offset:
+            offset = F.when(F.col("grain") == grain.name, grain.label_offset).otherwise(offset)
+    return format_label(F.col("second"), offset).alias("stat_date")
+
+
 @cache
 def _label_second() -> Column:
     return once(parse_label(F.col("stat_date")))

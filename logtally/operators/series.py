@@ -18,15 +18,15 @@ BUSY_HOUR_REQUESTS = 20
 FAILING_PERCENT = 5
 
 
+def requests_and_errors() -> dict[str, Column]:
+    """The aggregates ``requests`` and server ``errors`` over status counts."""
+    errors = sum_if(is_server_error(F.col("httpcode")), "request_count")
+    return {"requests": F.sum("request_count"), "errors": errors}
+
+
 def request_series(counts: DataFrame, grain: Grain = ONE_HOUR) -> DataFrame:
     """``requests`` and server ``errors`` per bucket and host, from labelled status counts."""
-    return rollup(
-        well_labelled(counts),
-        grain,
-        ["hostname"],
-        requests=F.sum("request_count"),
-        errors=sum_if(is_server_error(F.col("httpcode")), "request_count"),
-    )
+    return rollup(well_labelled(counts), grain, ["hostname"], **requests_and_errors())
 
 
 def byte_series(totals: DataFrame, grain: Grain = ONE_HOUR) -> DataFrame:
@@ -45,8 +45,10 @@ def is_busy() -> Column:
 
 
 def has_many_errors() -> Column:
+    """Whether server errors make up a high share of the requests."""
     return F.col("errors") * 100 >= F.col("requests") * FAILING_PERCENT
 
 
 def is_failing() -> Column:
+    """Whether an hour counts as an outage of its host."""
     return is_busy() & has_many_errors()

@@ -12,39 +12,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.functions.columns import floor_to
+from logtally.functions.columns import floor_to, named
+from logtally.functions.times import MINUTE
+
+# The pause after which a client's next request begins a new visit.
+IDLE_SECONDS = 30 * MINUTE
 
 
 def slot_spans(
     events: DataFrame, keys: Sequence[str], time: str, gap: int, **aggregates: Column
 ) -> DataFrame:
-    """The ``first`` and ``last`` time and the ``aggregates`` of each key's events per slot."""
-    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return (
-        events.groupBy(*keys, floor_to(F.col(time), gap).alias("_slot"))
-        .agg(F.min(time).alias("first"), F.max(time).alias("last"), *named)
-        .drop("_slot")
+    """The ``first`` and ``last`` time and the ``aggregates`` of each key's events per ``slot``."""
+    if gap < 1:
+        raise ValueError(f"the longest pause must be positive, not {gap}")
+    return events.groupBy(*keys, floor_to(F.col(time), gap).alias("slot")).agg(
+        F.min(time).alias("first"), F.max(time).alias("last"), *named(aggregates)
     )
 
 
-def with_stretch(spans: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
-    """Add ``stretch``, the first time of the run that each span belongs to.
+def merge_spans(spans: DataFrame, keys: Sequence[str], gap: int, **aggregates: Column) -> DataFrame:
+    """One span per run, with ``aggregates`` over the spans it is made of.
 
     A run goes on while a key's spans overlap or lie at most ``gap`` apart.
     """
     in_order = Window.partitionBy(*keys).orderBy("first")
     reach = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(F.col("first") - reach <= gap, None).otherwise(F.col("first"))
-    return spans.withColumn("stretch", opening).withColumn(
-        "stretch", F.max("stretch").over(in_order)
-    )
-
-
-def merge_spans(spans: DataFrame, keys: Sequence[str], gap: int, **aggregates: Column) -> DataFrame:
-    """One span per run, with ``aggregates`` over the spans it is made of."""
-    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
     return (
-        with_stretch(spans, keys, gap)
-        .groupBy(*keys, F.col("stretch").alias("first"))
-        .agg(F.max("last").alias("last"), *named)
+        spans.withColumn("run", opening)
+        .withColumn("run", F.max("run").over(in_order))
+        .groupBy(*keys, F.col("run").alias("first"))
+        .agg(F.max("last").alias("last"), *named(aggregates))
     )

@@ -7,13 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logtally.functions.columns import named
+
 
 def latest(updates: DataFrame, keys: Sequence[str], version: str, **extra: Column) -> DataFrame:
     """Each key's row with the greatest ``version``, plus ``extra`` aggregates over all its rows.
 
-    Rows of a key that share a version must be copies. This is an aggregation and not a window,
-    so the updates of a hot key are reduced before the shuffle.
+    An extra aggregate takes the place of a column of the same name. Rows of a key that share a
+    version must be copies. This is an aggregation and not a window, so the updates of a hot key
+    are reduced before the shuffle.
     """
-    newest = [F.max_by(name, version).alias(name) for name in updates.columns if name not in keys]
-    aggregates = (aggregate.alias(name) for name, aggregate in extra.items())
-    return updates.groupBy(*keys).agg(*newest, *aggregates).select(*updates.columns, *extra)
+    newest = {name: F.max_by(name, version) for name in updates.columns if name not in keys}
+    columns = dict.fromkeys([*updates.columns, *extra])
+    return updates.groupBy(*keys).agg(*named(newest | extra)).select(*columns)

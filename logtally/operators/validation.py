@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions.columns import Steps, once, with_steps
 from logtally.functions.numbers import loose_number
-from logtally.functions.payloads import decode_object, is_whole_object
+from logtally.functions.payloads import decode_sealed, sealed_object
 from logtally.functions.times import TimeFormat, common_log_time, epoch_time, iso_time, read_time
 from logtally.functions.web import is_ipv4
 
@@ -32,6 +32,12 @@ FAILED_BRANCH = "FAILED_BRANCH"
 MAX_STATUS = 999
 MAX_BYTES = 2147483647
 
+EVENT_SCHEMA = (
+    "event_time timestamp, hostname string, httpcode int, bytes long, "
+    "ip string, method string, path string, user_agent string"
+)
+REASON_SCHEMA = "error_code string, error_field string, error_value string"
+
 TEXT_TIME_FORMATS = (iso_time, common_log_time, epoch_time)
 
 # Columns of the flat tables that hold a log field under another name.
@@ -39,12 +45,29 @@ _TEXT_COLUMNS = {"timestamp": "time_text", "method": "http_method", "path": "url
 _ARCHIVE_COLUMNS = {**_TEXT_COLUMNS, "timestamp": "event_time"}
 
 
-def status_in_range(number: Column) -> Column:
-    return number.between(0, MAX_STATUS)
+def missing_fields(fields: Column) -> Column:
+    """The required fields that are null in the text struct ``fields``, joined by commas."""
+    return F.concat_ws(",", *(F.when(fields[name].isNull(), name) for name in REQUIRED_FIELDS))
 
 
-def bytes_in_range(number: Column) -> Column:
-    return number.between(0, MAX_BYTES)
+def has_good_ip(fields: Column) -> Column:
+    """Whether the text struct ``fields`` has a canonical IPv4 address."""
+    return F.coalesce(is_ipv4(fields["ip"]), F.lit(False))
+
+
+def has_good_status(fields: Column) -> Column:
+    """Whether the text struct ``fields`` has a status that reads as a number in range."""
+    return _status_in_range(loose_number(fields["status"]))
+
+
+def has_good_bytes(fields: Column) -> Column:
+    """Whether the text struct ``fields`` has a size that reads as a number in range."""
+    return _bytes_in_range(loose_number(fields["bytes"]))
+
+
+def as_httpcode(number: Column) -> Column:
+    """A number as a status code, or null if it is out of range."""
+    return F.when(_status_in_range(number), number.cast("int"))
 
 
 def is_valid() -> Column:
@@ -123,13 +146,30 @@ def distinct_requests(requests: DataFrame, *columns: Column | str) -> DataFrame:
     return valid_requests(requests).select("request_id", *columns).distinct()
 
 
-def rejects(checked: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rejected messages: their ``columns`` unchanged, and the reason.
+def event_columns() -> dict[str, Column]:
+    """The columns of ``EVENT_SCHEMA``, from a valid record."""
+    return {
+        "event_time": F.timestamp_seconds("second"),
+        **{name: F.col(name) for name in ("hostname", "httpcode", "bytes")},
+        **{name: F.col("fields")[name] for name in ("ip", "method", "path", "user_agent")},
+    }
+
+
+def reject_columns(kept: Sequence[str]) -> dict[str, Column]:
+    """The columns ``kept`` and those of ``REASON_SCHEMA``, from a rejected message.
 
     Where no single value is to blame, ``error_value`` is the whole payload.
     """
-    error_value = F.coalesce("error_value", "payload").alias("error_value")
-    return checked.where(~is_valid()).select(*columns, "error_code", "error_field", error_value)
+    columns = {name: F.col(name) for name in (*kept, "error_code", "error_field")}
+    return columns | {"error_value": F.when(~is_valid(), F.coalesce("error_value", "payload"))}
+
+
+def _status_in_range(number: Column) -> Column:
+    return number.between(0, MAX_STATUS)
+
+
+def _bytes_in_range(number: Column) -> Column:
+    return number.between(0, MAX_BYTES)
 
 
 def _fields_from(renamed: dict[str, str]) -> Column:
@@ -142,10 +182,9 @@ def _with_first_failure(records: DataFrame) -> DataFrame:
 
 @cache
 def _parsing() -> Steps:
-    payload, decoded = F.col("payload"), F.col("fields")
     return (
-        {"fields": once(decode_object(payload, LOG_FIELDS))},
-        {"fields": once(F.when(is_whole_object(payload, decoded), decoded))},
+        {"fields": decode_sealed(F.col("payload"), LOG_FIELDS)},
+        {"fields": once(sealed_object(F.col("fields"), LOG_FIELDS))},
     )
 
 
@@ -166,8 +205,8 @@ def _verdict() -> Steps:
         (fields.isNull(), MALFORMED, "value"),
         *((fields[name].isNull(), MISSING_FIELD, name) for name in REQUIRED_FIELDS),
         (~is_ipv4(fields["ip"]), INVALID_VALUE, "ip"),
-        (~status_in_range(httpcode), INVALID_VALUE, "status"),
-        (~bytes_in_range(size), INVALID_VALUE, "bytes"),
+        (~_status_in_range(httpcode), INVALID_VALUE, "status"),
+        (~_bytes_in_range(size), INVALID_VALUE, "bytes"),
         (F.col("second").isNull(), INVALID_VALUE, "timestamp"),
         (fields["host"].isNull(), MISSING_FIELD, "host"),
     ]
@@ -189,14 +228,14 @@ def _verdict() -> Steps:
         {
             "error_value": F.when(F.col("error_code") == INVALID_VALUE, value),
             "hostname": fields["host"],
-            "httpcode": F.when(status_in_range(httpcode), httpcode.cast("int")),
+            "httpcode": as_httpcode(httpcode),
         },
     )
 
 
 @cache
 def _is_valid_request() -> Column:
-    valid = status_in_range(F.col("status")) & bytes_in_range(F.col("bytes"))
+    valid = _status_in_range(F.col("status")) & _bytes_in_range(F.col("bytes"))
     for name in LOG_FIELDS:
         valid &= F.col(_ARCHIVE_COLUMNS.get(name, name)).isNotNull()
     return valid & is_ipv4(F.col("ip"))

@@ -6,20 +6,22 @@ checkpoints, this needs a file system whose renames are atomic.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.operators.updates import latest
-from logtally.sinks.files import save_once, stage
+from logtally.sinks.files import save_once, save_routed, staged
 from logtally.sources.streams import folder_stream
 from logtally.sources.tables import empty_table
 from logtally.storage import Folder
 
 WITHDRAWN = "withdrawn"
+BATCHES_PER_SNAPSHOT = 30
 
 _BATCH = "batch_id="
+_SNAPSHOT = "through-"
 
 
 class BatchLog:
@@ -38,14 +40,15 @@ class BatchLog:
     def batch(self, batch_id: int) -> Folder:
         return self.folder / f"{_BATCH}{batch_id}"
 
-    def append(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` as a batch, unless that batch is there already."""
         target = self.batch(batch_id)
         if target.exists():
             # A replayed micro-batch must still run, or its stream would not save its state.
             rows.write.format("noop").mode("append").save()
-        else:
-            stage(rows, target, partition_by).publish_as(target)
+            return
+        with staged(rows, target) as staging:
+            staging.publish_as(target)
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, each with its ``batch_id``."""
@@ -57,15 +60,17 @@ class BatchLog:
         return reader.parquet(*(self.batch(batch_id).path for batch_id in batch_ids))
 
     def stream(self) -> DataFrame:
-        """Present and future rows as a stream."""
-        return folder_stream(self.folder.spark, self.folder.create().path, self.schema)
+        """Present and future rows as a stream, in whole batches and in their order."""
+        path = self.folder.create().path
+        return folder_stream(self.folder.spark, path, self.schema, split_backlog=False)
 
 
 class UpsertTable(BatchLog):
     """A keyed table kept as its change log: a key's row with the greatest ``version`` is current.
 
-    An upsert is an append, so its cost does not depend on the size of the table. If the schema has
-    the boolean column ``withdrawn``, a row in which it is true deletes its key.
+    An upsert appends a batch with at most one row per key, so its cost does not depend on the size
+    of the table. If the schema has the boolean column ``withdrawn``, a row in which it is true
+    deletes its key.
     """
 
     def __init__(
@@ -74,20 +79,22 @@ class UpsertTable(BatchLog):
         super().__init__(folder, schema)
         self.keys = list(keys)
         self.version = version
+        self._snapshots = folder / "_snapshots"
 
-    def current(
-        self, through: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
-        """The table as it is now, or as it was after the batch ``through``.
-
-        ``narrow`` picks the keys of interest before their versions are compared.
-        """
-        changes = self._changes(through)
-        rows = latest(narrow(changes) if narrow else changes, self.keys, self.version)
+    def current(self, through: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was after the batch ``through``."""
+        rows = self._newest_rows(through)
         if WITHDRAWN in rows.columns:
             rows = rows.where(~F.col(WITHDRAWN))
         return rows.drop(WITHDRAWN, "batch_id")
 
+    def revise(self, rows: DataFrame, batch_id: int) -> None:
+        """Upsert ``rows``, leaving out withdrawals of keys that are not in the table."""
+        present = self.current(through=batch_id - 1).select(*self.keys, F.lit(True).alias("_held"))
+        changes = rows.join(present, self.keys, "left").where(~F.col(WITHDRAWN) | F.col("_held"))
+        self.append(changes.drop("_held"), batch_id)
+        self.compact_if_due(batch_id)
+
     def compact(self) -> None:
         """Fold the batches so far into one snapshot, from which later reads start.
 
@@ -95,41 +102,37 @@ class UpsertTable(BatchLog):
         """
         through = self.next_batch_id() - 1
         if through >= 0:
-            rows = latest(self._changes(through), self.keys, self.version)
-            save_once(rows, self._snapshot(through))
+            save_once(self._newest_rows(through), self._snapshot(through))
+
+    def compact_if_due(self, batch_id: int) -> None:
+        """Compact every few batches; for tables that their own job reads at every flush."""
+        if (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0:
+            self.compact()
 
     def superseded(self) -> list[str]:
         """Paths that ``current`` no longer reads, for a retention policy to expire."""
-        *older, newest = self._snapshot_ids() or [-1]
+        *older, newest = self._snapshots.numbers(_SNAPSHOT) or [-1]
         batches = (self.batch(batch_id) for batch_id in self.batch_ids() if batch_id < newest)
         return [folder.path for folder in (*batches, *map(self._snapshot, older))]
 
     def _snapshot(self, through: int) -> Folder:
-        return self.folder / "_snapshots" / f"through-{through}"
+        return self._snapshots / f"{_SNAPSHOT}{through}"
 
-    def _snapshot_ids(self) -> list[int]:
-        return (self.folder / "_snapshots").numbers("through-")
-
-    def _changes(self, through: int | None) -> DataFrame:
+    def _newest_rows(self, through: int | None) -> DataFrame:
         def visible(numbers: list[int]) -> list[int]:
             return [number for number in numbers if through is None or number <= through]
 
-        folded = max(visible(self._snapshot_ids()), default=-1)
-        changes = self.read([number for number in visible(self.batch_ids()) if number > folded])
-        if folded < 0:
-            return changes
-        reader = self.folder.spark.read.schema(changes.schema)
-        return changes.unionByName(reader.parquet(self._snapshot(folded).path))
-
+        folded = visible(self._snapshots.numbers(_SNAPSHOT))[-1:]
+        later = [number for number in visible(self.batch_ids()) if number > max(folded, default=-1)]
+        changes = self.read(later)
+        for number in folded:
+            reader = self.folder.spark.read.schema(changes.schema)
+            changes = changes.unionByName(reader.parquet(self._snapshot(number).path))
+        return latest(changes, self.keys, self.version) if len(folded + later) > 1 else changes
 
-def append_by_topic(rows: DataFrame, batch_id: int, logs: Mapping[str, BatchLog]) -> None:
-    """Append each row to the log that its ``topic`` names, all in one Spark job.
 
-    A replay fills in the logs that a failed attempt did not reach and leaves the others alone.
-    """
-    staged = stage(rows, next(iter(logs.values())).folder, ["topic"])
-    for topic, log in logs.items():
-        part = staged / f"topic={topic}"
-        if part.exists() and not log.batch(batch_id).exists():
-            part.publish_as(log.batch(batch_id))
-    staged.discard()
+def append_routed(
+    rows: DataFrame, batch_id: int, logs: Mapping[str, BatchLog], partition_by: Sequence[str] = ()
+) -> None:
+    """Append each row to the log that its ``route`` names, all in one Spark job."""
+    save_routed(rows, {route: log.batch(batch_id) for route, log in logs.items()}, partition_by)

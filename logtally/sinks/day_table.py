@@ -9,15 +9,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection, Sequence
-from datetime import date
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logtally.functions.times import utc_date
-from logtally.sinks.files import laid_out, stage
+from logtally.sinks.files import laid_out, staged
 from logtally.sources.tables import empty_table
 from logtally.storage import Folder
 
@@ -30,26 +28,26 @@ def with_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("day", utc_date(F.col("second")))
 
 
-def days_in(rows: DataFrame) -> list[date]:
-    """The distinct values of ``day``: one per calendar day, however many rows there are."""
-    return [row.day for row in rows.select("day").distinct().collect()]
+def days_in(rows: DataFrame) -> set[str]:
+    """The values of ``day`` as ``yyyy-MM-dd``: one per calendar day, however many rows it has."""
+    days = rows.select("day").distinct().select(F.col("day").cast("string"))
+    return {row.day for row in days.collect()}
 
 
 class DayTable:
-    """The table in ``folder`` as of now. ``schema`` includes ``day date``.
+    """The table in ``folder`` as of now, with the columns of ``schema`` and ``day``.
 
-    A change is refused if another writer has changed the table since it was opened.
+    It is partitioned by the columns ``outer`` and then by day. A change is refused if another
+    writer has changed the table since it was opened.
     """
 
-    def __init__(self, folder: Folder, schema: str, layout: Sequence[str] = ("day",)) -> None:
-        if layout[-1] != "day":
-            raise ValueError("the innermost partition column must be day")
+    def __init__(self, folder: Folder, schema: str, outer: Sequence[str] = ()) -> None:
         self.folder = folder
-        self.schema = schema
-        self.layout = list(layout)
-        self.columns = StructType.fromDDL(schema).fieldNames()
+        self.schema = f"{schema}, day date"
         self.version = max(folder.numbers(_VERSION), default=-1)
-        self.notes: dict[str, Any] = {}
+        self.notes: dict[str, int] = {}
+        self._layout = [*outer, "day"]
+        self._columns = StructType.fromDDL(self.schema).fieldNames()
         self._partitions: dict[str, int] = {}
         if not self.is_new:
             manifest = json.loads(self._version_folder(self.version).read_text(_MANIFEST))
@@ -59,37 +57,37 @@ class DayTable:
     def is_new(self) -> bool:
         return self.version < 0
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of ``days`` without touching any other folder."""
-        wanted = None if days is None else {f"day={day.isoformat()}" for day in days}
         paths = [
             (self._version_folder(version) / partition).path
             for partition, version in self._partitions.items()
-            if wanted is None or _day_of(partition) in wanted
+            if days is None or _day_of(partition) in days
         ]
         if not paths:
             return empty_table(self.folder.spark, self.schema)
         reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths).select(*self.columns)
+        return reader.parquet(*paths).select(*self._columns)
 
-    def replace_days(self, rows: DataFrame, **notes: Any) -> None:
+    def replace_days(self, rows: DataFrame, **notes: int) -> None:
         """Make ``rows`` the whole content of the days they cover, and keep all other days.
 
         ``notes``, such as how far an input has been read, are recorded in the same step.
         """
         version = self.version + 1
         target = self._version_folder(version)
-        staged = stage(laid_out(rows.select(*self.columns), self.layout), target, self.layout)
-        written = self._partitions_in(staged)
-        replaced = set(map(_day_of, written))
-        partitions = {
-            partition: held_by
-            for partition, held_by in self._partitions.items()
-            if _day_of(partition) not in replaced
-        } | dict.fromkeys(written, version)
         notes = self.notes | notes
-        staged.write_text(_MANIFEST, json.dumps({"notes": notes, "partitions": partitions}))
-        staged.publish_as(target)
+        rows = laid_out(rows.select(*self._columns), self._layout)
+        with staged(rows, target, self._layout) as staging:
+            written = self._partitions_in(staging)
+            replaced = set(map(_day_of, written))
+            partitions = {
+                partition: held_by
+                for partition, held_by in self._partitions.items()
+                if _day_of(partition) not in replaced
+            } | dict.fromkeys(written, version)
+            staging.write_text(_MANIFEST, json.dumps({"notes": notes, "partitions": partitions}))
+            staging.publish_as(target)
         self.version, self.notes, self._partitions = version, notes, partitions
 
     def superseded(self) -> list[str]:
@@ -105,8 +103,8 @@ class DayTable:
         return self.folder / f"{_VERSION}{version}"
 
     def _partitions_in(self, folder: Folder) -> list[str]:
-        partitions = folder.names(f"{self.layout[0]}=")
-        for column in self.layout[1:]:
+        partitions = folder.names(f"{self._layout[0]}=")
+        for column in self._layout[1:]:
             partitions = [
                 f"{outer}/{inner}"
                 for outer in partitions
@@ -116,4 +114,4 @@ class DayTable:
 
 
 def _day_of(partition: str) -> str:
-    return partition.rpartition("/")[2]
+    return partition.rpartition("day=")[2]

@@ -2,30 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from logtally.storage import Folder, Staging
+from logtally.storage import Folder, staging_folder
 
 
 def laid_out(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Gather rows so that a small partition gets one file and a large one many, in parallel."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
+    return rows.hint("rebalance", *partition_by)
 
 
-def stage(rows: DataFrame, target: Folder, partition_by: Sequence[str] = ()) -> Staging:
-    """Write ``rows`` beside ``target``, out of readers' sight, and return where."""
-    staged = Staging(target)
-    rows.write.partitionBy(*partition_by).parquet(staged.path)
-    return staged
+@contextmanager
+def staged(rows: DataFrame, target: Folder, partition_by: Sequence[str] = ()) -> Iterator[Folder]:
+    """Write ``rows`` beside ``target``, out of readers' sight, for the block to publish."""
+    with staging_folder(target) as staging:
+        rows.write.partitionBy(*partition_by).parquet(staging.path)
+        yield staging
 
 
 def save(rows: DataFrame, target: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new table, which appears whole or not at all, and return it as read back."""
     if target.exists():
         raise FileExistsError(target.path)
-    stage(rows, target, partition_by).publish_as(target)
+    with staged(rows, target, partition_by) as staging:
+        staging.publish_as(target)
     return _read_back(rows, target)
 
 
@@ -34,5 +37,20 @@ def save_once(rows: DataFrame, target: Folder) -> DataFrame:
     return _read_back(rows, target) if target.exists() else save(rows, target)
 
 
+def save_routed(
+    rows: DataFrame, targets: Mapping[str, Folder], partition_by: Sequence[str] = ()
+) -> None:
+    """Write each row to the target that its ``route`` names, all in one Spark job.
+
+    Targets that exist are left alone, so a retry fills in what a failed attempt did not reach.
+    A target without rows is not created.
+    """
+    with staged(rows, next(iter(targets.values())), ["route", *partition_by]) as staging:
+        for part in staging.names("route="):
+            target = targets[part.removeprefix("route=")]
+            if not target.exists():
+                (staging / part).publish_as(target)
+
+
 def _read_back(rows: DataFrame, target: Folder) -> DataFrame:
-    return rows.sparkSession.read.schema(rows.schema).parquet(target.path).select(*rows.columns)
+    return target.spark.read.schema(rows.schema).parquet(target.path).select(*rows.columns)

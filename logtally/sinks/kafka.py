@@ -7,10 +7,14 @@ reach its topic twice; the tables that the jobs keep beside the topics hold each
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtally.functions.columns import union_all
+from logtally.sinks.batch_log import BatchLog
+
 PRODUCER_OPTIONS = {
     "kafka.acks": "all",
     "kafka.enable.idempotence": "true",
@@ -18,16 +22,28 @@ PRODUCER_OPTIONS = {
 }
 
 
-def as_kafka_records(messages: DataFrame, topic: str) -> DataFrame:
-    """Rows with ``msg_key`` and ``payload`` in the shape that the Kafka writer takes."""
-    return messages.select(
-        F.lit(topic).alias("topic"),
-        F.col("msg_key").cast("binary").alias("key"),
-        F.col("payload").cast("binary").alias("value"),
-    )
-
-
-def send(records: DataFrame, servers: str, options: Mapping[str, str] | None = None) -> None:
-    """Send the result of ``as_kafka_records``."""
-    settings = {**PRODUCER_OPTIONS, "kafka.bootstrap.servers": servers, **(options or {})}
-    records.write.format("kafka").options(**settings).save()
+@dataclass(frozen=True)
+class KafkaPublisher:
+    """Sends stored messages to the brokers at ``servers``. ``options`` go to Spark's writer."""
+
+    servers: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def publish_batch(self, logs: Mapping[str, BatchLog], batch_id: int) -> None:
+        """Send one batch of each log, by ``msg_key`` and ``payload``, to the topic it is under."""
+        records = [
+            log.read([batch_id]).select(
+                F.lit(topic).alias("topic"),
+                F.col("msg_key").cast("binary").alias("key"),
+                F.col("payload").cast("binary").alias("value"),
+            )
+            for topic, log in logs.items()
+            if log.batch(batch_id).exists()
+        ]
+        if records:
+            self.send(union_all(records))
+
+    def send(self, records: DataFrame) -> None:
+        """Send rows of ``topic``, ``key`` and ``value``."""
+        settings = {**PRODUCER_OPTIONS, "kafka.bootstrap.servers": self.servers, **self.options}
+        records.write.format("kafka").options(**settings).save()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally.sources.tables import SCHEMAS
@@ -14,6 +16,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The reader takes every field that equals its null marker for null, and by default that is "".
+_NO_TEXT = uuid.uuid4().hex
+
 
 def read_delimited(spark: SparkSession, path: str) -> DataFrame:
     """Log lines with every field as it was written, quotes and line breaks included.
@@ -21,7 +26,7 @@ def read_delimited(spark: SparkSession, path: str) -> DataFrame:
     A record may span lines, so a file is read by one task: keep files to a moderate size.
     """
     reader = spark.read.schema(SCHEMAS["text_log"]).options(**_DIALECT)
-    return reader.csv(path, multiLine=True)
+    return reader.csv(path, multiLine=True, nullValue=_NO_TEXT)
 
 
 def write_delimited(lines: DataFrame, path: str, lines_per_file: int = 1_000_000) -> None:

@@ -7,9 +7,10 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.sinks.files import stage
 from logtally.sources.streams import folder_stream
-from logtally.storage import scratch_folder
+from logtally.storage import Folder, output_folder, scratch_folder
+
+DELIVERIES = 3
 
 _QUANTILE_ERROR = 0.01
 
@@ -21,7 +22,7 @@ class Replay:
     delivery, with a stop and a restart in between.
     """
 
-    def __init__(self, rows: DataFrame, order: str, deliveries: int = 3) -> None:
+    def __init__(self, rows: DataFrame, order: str, deliveries: int = DELIVERIES) -> None:
         if deliveries < 1:
             raise ValueError("a replay has at least one delivery")
         self.rows = rows
@@ -30,18 +31,28 @@ class Replay:
         self.inbox = (scratch_folder(rows.sparkSession, "replay") / "inbox").create()
 
     def stream(self) -> DataFrame:
-        return folder_stream(self.inbox.spark, self.inbox.path, self.rows.schema.toDDL())
+        """The rows delivered so far and from now on."""
+        schema = self.rows.schema.toDDL()
+        return folder_stream(self.inbox.spark, self.inbox.path, schema, split_backlog=False)
+
+    def new_output(self, output: str | None, purpose: str) -> Folder:
+        """A folder for the job that is fed. It must be new, since a replay starts from the top."""
+        folder = output_folder(self.inbox.spark, output, purpose)
+        if folder.names(""):
+            raise FileExistsError(f"a replay into {folder.path} would count its rows twice")
+        return folder
 
     def __iter__(self) -> Iterator[int]:
         position = F.col(self.order).cast("double")
         shares = [number / self.deliveries for number in range(1, self.deliveries)]
         cuts = self.rows.select(position.alias("at")).approxQuantile("at", shares, _QUANTILE_ERROR)
         delivery = sum((F.when(position > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-        staged = stage(self.rows.withColumn("delivery", delivery), self.inbox, ["delivery"])
+        waiting = self.inbox.sibling("waiting")
+        numbered = self.rows.withColumn("delivery", delivery)
+        numbered.write.partitionBy("delivery").parquet(waiting.path)
         for number in range(self.deliveries):
-            part = staged / f"delivery={number}"
+            part = waiting / f"delivery={number}"
             if not part.exists():
                 self.rows.limit(0).write.parquet(part.path)
             part.publish_as(self.inbox / f"delivery-{number}")
             yield number
-        staged.discard()

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.sources.tables import SCHEMAS, spread, table_path
+from logtally.sources.tables import SCHEMAS, read_table, spread, table_path
 
 # Keeps a micro-batch, and with it the work lost to a failure, bounded when there is a backlog.
 BATCH_BYTES_PER_CORE = 256 * 2**20
@@ -16,35 +16,65 @@ _OFFSET_BITS = 48
 
 
 def folder_stream(
-    spark: SparkSession, path: str, schema: str, file_format: str = "parquet"
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    file_format: str = "parquet",
+    split_backlog: bool = True,
 ) -> DataFrame:
-    """The rows of the files that are, or come to be, anywhere below ``path``, oldest first."""
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.format(file_format).schema(schema)
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).load(path)
+    """The rows of the files that are, or come to be, anywhere below ``path``, oldest first.
 
+    Without ``split_backlog``, every micro-batch takes all the files that are waiting.
+    """
+    reader = spark.readStream.format(file_format).schema(schema).option("recursiveFileLookup", True)
+    if split_backlog:
+        batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    return reader.load(path)
 
-def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+
+def table_stream(
+    spark: SparkSession, data_dir: str, name: str, split_backlog: bool = True
+) -> DataFrame:
     """A stored table as a stream."""
-    return folder_stream(spark, table_path(data_dir, name), SCHEMAS[name])
+    path = table_path(data_dir, name)
+    return folder_stream(spark, path, SCHEMAS[name], split_backlog=split_backlog)
 
 
-def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_stream(spark: SparkSession, data_dir: str, split_backlog: bool = True) -> DataFrame:
     """The stored log messages as a stream, ready to be parsed on every core."""
-    scan = spark.read.schema(SCHEMAS["log_messages"]).parquet(table_path(data_dir, "log_messages"))
-    return spread(table_stream(spark, data_dir, "log_messages"), scan)
+    messages = table_stream(spark, data_dir, "log_messages", split_backlog)
+    return spread(messages, "message_id", read_table(spark, data_dir, "log_messages"))
+
+
+def message_folder_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The log messages in the Parquet files below ``path``, ready to be parsed on every core."""
+    schema = SCHEMAS["log_messages"]
+    waiting = spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+    return spread(folder_stream(spark, path, schema), "message_id", waiting)
 
 
 def json_lines_stream(spark: SparkSession, path: str) -> DataFrame:
-    """Each line of the text files below ``path`` as a ``payload``, with its ``source_file``."""
-    lines = folder_stream(spark, path, "payload string", "text")
-    return lines.select("payload", F.col("_metadata.file_path").alias("source_file"))
+    """The lines of the text files below ``path`` as log messages without ids.
+
+    A line arrives when its file was written, and its key is that file's path.
+    """
+    return folder_stream(spark, path, "payload string", "text").select(
+        F.lit(None).cast("long").alias("message_id"),
+        F.lit(0).alias("shard"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("_metadata.file_path").alias("msg_key"),
+        "payload",
+    )
 
 
 def topic_stream(
     spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """A Kafka topic of JSON logs; needs Spark's ``spark-sql-kafka`` package on the class path."""
+    """Kafka records of ``topic``; needs Spark's ``spark-sql-kafka`` package on the class path.
+
+    Several topics are separated by commas.
+    """
     settings = {
         "kafka.bootstrap.servers": servers,
         "kafka.isolation.level": "read_committed",
@@ -52,11 +82,11 @@ def topic_stream(
         "startingOffsets": "earliest",
         **(options or {}),
     }
-    return from_kafka_records(spark.readStream.format("kafka").options(**settings).load())
+    return spark.readStream.format("kafka").options(**settings).load()
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka records as log messages. The id holds the partition above the offset."""
+def as_log_messages(records: DataFrame) -> DataFrame:
+    """Kafka records of JSON logs as log messages. The id holds the partition above the offset."""
     message_id = F.shiftleft(F.col("partition").cast("long"), _OFFSET_BITS) + F.col("offset")
     return records.select(
         message_id.alias("message_id"),
@@ -65,3 +95,14 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("payload"),
     )
+
+
+def as_avro_messages(records: DataFrame) -> DataFrame:
+    """Kafka records of published totals. A key stays in one partition, so offsets order it."""
+    return records.select(
+        F.col("offset").alias("record_id"),
+        "topic",
+        F.col("timestamp").alias("flushed_at"),
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").alias("payload"),
+    )

@@ -37,21 +37,28 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where the table ``name`` is stored."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored log messages, ready to be parsed on every core."""
+    return spread(read_table(spark, data_dir, "log_messages"), "message_id")
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema).fields
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
-    return spark.range(1).select(*nulls).limit(0)
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in fields)
+    return spark.range(1).selectExpr(*nulls).limit(0)
 
 
-def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+def spread(rows: DataFrame, unique_id: str, scan: DataFrame | None = None) -> DataFrame:
     """Give every core a share of ``rows`` before costly per-row work such as JSON parsing.
 
     Only input with fewer splits than cores is shuffled, so large tables never are. A stream is
@@ -59,4 +66,4 @@ def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     splits = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows.repartition(cores) if splits < cores else rows
+    return rows.repartition(cores, unique_id) if 0 < splits < cores else rows

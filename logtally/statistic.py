@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
@@ -9,63 +10,51 @@ from pyspark.sql import functions as F
 
 from logtally.functions.buckets import Grain
 
+# Where both statistics share a table, a record is these keys and a ``total``. A byte record has a
+# null ``httpcode``.
+RECORD_KEYS = ("stat_date", "hostname", "httpcode")
+RECORD_SCHEMA = "stat_date string, hostname string, httpcode int, total long"
+
 
 @dataclass(frozen=True)
 class Statistic:
-    """A total per time bucket and some dimensions.
+    """The sum of ``measure`` per time bucket and ``dimensions``.
 
-    ``fields`` lists the record's names and Avro types in wire order: the bucket's label, the
-    dimensions, and last the measure. ``schema_id`` is the record's id in the schema registry.
+    ``schema_id`` is the id of its Avro record in the schema registry.
     """
 
     name: str
-    fields: tuple[tuple[str, str], ...]
+    dimensions: tuple[str, ...]
+    measure: str
     schema_id: int
 
-    @property
-    def columns(self) -> list[str]:
-        return [name for name, _ in self.fields]
-
-    @property
-    def keys(self) -> list[str]:
-        return self.columns[:-1]
-
-    @property
-    def dimensions(self) -> list[str]:
-        return self.columns[1:-1]
-
-    @property
-    def measure(self) -> str:
-        return self.columns[-1]
-
-    @property
-    def schema(self) -> str:
-        return ", ".join(f"{name} {kind}" for name, kind in self.fields)
-
-    @property
-    def dead_letter_topic(self) -> str:
-        return f"{self.name}_VALIDATOR_FAILED"
+    def __post_init__(self) -> None:
+        if not 0 <= self.schema_id < 2**31:
+            raise ValueError(f"a schema id is a non-negative 32-bit number, not {self.schema_id}")
 
     def topic(self, grain: Grain) -> str:
+        """Name of the output that carries this statistic at ``grain``."""
         return f"T_JOB_{grain.name.upper()}_{self.name}"
 
-    def record_key(self) -> Column:
-        """The message key: label and dimensions joined by ``_``, unescaped."""
-        return F.concat_ws("_", *(F.col(name).cast("string") for name in self.keys))
+    def httpcode(self) -> Column:
+        """The ``httpcode`` of this statistic's records: null unless it is a dimension."""
+        value = F.col("httpcode") if "httpcode" in self.dimensions else F.lit(None).cast("int")
+        return value.alias("httpcode")
 
     def registered_as(self, schema_id: int) -> Statistic:
-        if not 0 <= schema_id < 2**31:
-            raise ValueError(f"a schema id is a non-negative 32-bit number, not {schema_id}")
+        """The same statistic under another schema id."""
         return replace(self, schema_id=schema_id)
 
 
-STATUS = Statistic(
-    "HTTPCODE",
-    (("stat_date", "string"), ("hostname", "string"), ("httpcode", "int"), ("count", "long")),
-    schema_id=1,
-)
-BYTES = Statistic(
-    "BYTES",
-    (("stat_date", "string"), ("hostname", "string"), ("bytes", "long")),
-    schema_id=2,
-)
+STATUS = Statistic("HTTPCODE", ("hostname", "httpcode"), "count", schema_id=1)
+BYTES = Statistic("BYTES", ("hostname",), "bytes", schema_id=2)
+
+
+def dead_letter_topic(statistics: Sequence[Statistic]) -> str:
+    """Name of the output for the messages that a job computing ``statistics`` rejects."""
+    return "_".join([*(statistic.name for statistic in statistics), "VALIDATOR_FAILED"])
+
+
+def record_key(label: Column | str = "stat_date") -> Column:
+    """A record's message key: its label, host and any status joined by ``_``, unescaped."""
+    return F.concat_ws("_", label, "hostname", F.col("httpcode").cast("string"))

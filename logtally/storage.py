@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -16,6 +19,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
+        if not self.path.strip():
+            raise ValueError(f"{path!r} is not a usable folder")
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
@@ -24,21 +29,24 @@ class Folder:
         return f"Folder({self.path!r})"
 
     @property
-    def parent(self) -> Folder:
-        return Folder(self.spark, self.path.rpartition("/")[0] or ".")
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    def sibling(self, name: str) -> Folder:
+        return Folder(self.spark, self.path.removesuffix(self.name) + name)
 
     def exists(self) -> bool:
-        file_system, path = self._resolve()
+        file_system, path = _resolve(self)
         return file_system.exists(path)
 
     def create(self) -> Folder:
-        file_system, path = self._resolve()
+        file_system, path = _resolve(self)
         file_system.mkdirs(path)
         return self
 
     def names(self, prefix: str) -> list[str]:
         """Names of the direct children that start with ``prefix``."""
-        file_system, path = self._resolve()
+        file_system, path = _resolve(self)
         if not file_system.exists(path):
             return []
         names = (status.getPath().getName() for status in file_system.listStatus(path))
@@ -46,22 +54,25 @@ class Folder:
 
     def numbers(self, prefix: str) -> list[int]:
         """The ascending numbers of the children called ``<prefix><number>``."""
-        return sorted(int(name.removeprefix(prefix)) for name in self.names(prefix))
+        suffixes = (name.removeprefix(prefix) for name in self.names(prefix))
+        return sorted(int(suffix) for suffix in suffixes if suffix.isdecimal())
 
     def publish_as(self, target: Folder) -> None:
         """Make this staged folder appear as ``target`` in one step. ``target`` must be new."""
-        if target.exists():
+        file_system, path = _resolve(self)
+        _, destination = _resolve(target)
+        if file_system.exists(destination):
             raise FileExistsError(target.path)
-        target.parent.create()
-        file_system, path = self._resolve()
-        if not file_system.rename(path, target._resolve()[1]):
+        file_system.mkdirs(destination.getParent())
+        if not file_system.rename(path, destination):
             raise OSError(f"could not publish {self.path} as {target.path}")
         # A rename onto a folder that appeared meanwhile succeeds by nesting inside it.
-        if (target / path.getName()).exists():
+        if (target / self.name).exists():
             raise FileExistsError(target.path)
 
     def write_text(self, name: str, text: str) -> None:
-        file_system, path = (self / name)._resolve()
+        """Write the new, small file ``name``."""
+        file_system, path = _resolve(self / name)
         stream = file_system.create(path, False)
         try:
             stream.write(text.encode())
@@ -69,28 +80,32 @@ class Folder:
             stream.close()
 
     def read_text(self, name: str) -> str:
-        file_system, path = (self / name)._resolve()
+        """The content of the small file ``name``."""
+        file_system, path = _resolve(self / name)
         stream = file_system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+@contextmanager
+def staging_folder(target: Folder) -> Iterator[Folder]:
+    """A new folder beside ``target``, ignored by Spark's readers, in which to prepare output.
 
-class Staging(Folder):
-    """A new folder beside ``target``, ignored by Spark's readers, in which output is prepared."""
+    Whatever has not been published from it by the end of the block is discarded.
+    """
+    staging = target.sibling(f"_staging-{uuid.uuid4().hex}")
+    try:
+        yield staging
+    finally:
+        file_system, path = _resolve(staging)
+        file_system.delete(path, True)
 
-    def __init__(self, target: Folder) -> None:
-        super().__init__(target.spark, f"{target.parent.path}/_staging-{uuid.uuid4().hex}")
 
-    def discard(self) -> None:
-        """Remove whatever was prepared here and not published."""
-        file_system, path = self._resolve()
-        file_system.delete(path, True)
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -99,20 +114,23 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="logtally-"))
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A path under the shared folder that no other run uses."""
-    return Folder(spark, shared_root(spark)) / "logtally" / f"{purpose}-{uuid.uuid4().hex}"
+def output_folder(spark: SparkSession, output: str | None, purpose: str) -> Folder:
+    """The folder the caller asked for, or else a new one under the shared folder."""
+    return _new_shared_folder(spark, purpose) if output is None else Folder(spark, output)
 
 
-def output_folder(spark: SparkSession, output: str | None, purpose: str) -> Folder:
-    """The folder the caller asked for, or else a scratch folder."""
-    return scratch_folder(spark, purpose) if output is None else Folder(spark, output)
+def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
+    """A new folder under the shared folder that lasts until the application ends."""
+    folder = _new_shared_folder(spark, purpose).create()
+    file_system, path = _resolve(folder)
+    file_system.deleteOnExit(path)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -122,5 +140,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     size of the rows.
     """
     path = scratch_folder(rows.sparkSession, "stage").path
-    rows.write.parquet(path)
+    rows.write.mode("append").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _new_shared_folder(spark: SparkSession, purpose: str) -> Folder:
+    return Folder(spark, shared_root(spark)) / "logtally" / f"{purpose}-{uuid.uuid4().hex}"
+
+
+def _resolve(folder: Folder) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a folder; PySpark has no API of its own for these."""
+    path = getattr(folder.spark._jvm, "org.apache.hadoop.fs.Path")(folder.path)
+    return path.getFileSystem(folder.spark._jsc.hadoopConfiguration()), path
