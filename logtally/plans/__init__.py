@@ -1,4 +1,4 @@
-"""Batch jobs and reports.
+"""Batch jobs that load, check, roll up, export and maintain logs and statistics.
 
 Functions of ``(spark, data_dir)`` read the standard tables from ``data_dir``. Those that write
 take an ``output`` folder and otherwise use a new one under ``spark.checkpoint.dir``.
