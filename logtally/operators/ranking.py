@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.columns import floor_div, named
+from logtally.storage import materialize
 
 PERCENTILE_BIN_WIDTH = 65536
 
@@ -76,7 +77,7 @@ def exact_percentiles(
     values and then across bins, so no task sorts a whole group. The ``extra`` aggregates see the
     histogram: ``value`` and its ``frequency``.
     """
-    histogram = (
+    histogram = materialize(
         rows.groupBy(key, value)
         .agg(F.count("*").alias("frequency"))
         .withColumn("bin", floor_div(F.col(value), PERCENTILE_BIN_WIDTH))

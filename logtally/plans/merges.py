@@ -181,6 +181,14 @@ def byte_totals_upsert(spark: SparkSession, data_dir: str, output: str | None =
     return totals.read()
 
 
+def merge_status_deltas(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Add the request increments that are new since the last run to a copy of the stored counts."""
+    counts = HourlyCounts(output_folder(spark, output, "status-totals"))
+    counts.seed(read_table(spark, data_dir, "status_totals"))
+    counts.add(read_table(spark, data_dir, "status_deltas"))
+    return counts.read()
+
+
 def late_rows_refresh(
     spark: SparkSession,
     data_dir: str,

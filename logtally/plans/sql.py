@@ -270,6 +270,18 @@ FROM byte_totals FULL JOIN (
 ) USING (stat_date, hostname)
 """
 
+MERGE_STATUS_DELTAS_SQL = f"""
+SELECT stat_date, hostname, httpcode, sum(request_count)::BIGINT AS count,
+  sum(added)::BIGINT AS added
+FROM (
+  SELECT stat_date, hostname, httpcode, request_count, 0 AS added FROM status_totals
+  UNION ALL
+  SELECT {label("second", 3600)}, hostname, httpcode, request_count, request_count
+  FROM {labelled("status_deltas")}
+)
+GROUP BY ALL
+"""
+
 _LOAD_ACTION = """CASE WHEN bool_and(first_load) THEN 'kept'
   WHEN bool_or(first_load) THEN 'updated' ELSE 'inserted' END AS action"""
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions.buckets import FIVE_MINUTES, ONE_HOUR, PUBLISHED_GRAINS
 from logtally.functions.columns import sum_if, union_all
-from logtally.functions.times import HOUR
+from logtally.functions.times import DAY, HOUR
 from logtally.operators.rollup import rollup, rollup_grains, with_label
 from logtally.operators.routing import tally_or_keep
 from logtally.operators.validation import (
@@ -27,6 +27,9 @@ from logtally.statistic import STATUS
 from logtally.storage import Folder, output_folder
 from logtally.streaming.job import Stage, StreamJob, UpsertJob
 
+# A watermark starts at the epoch and drops what is older, so times are held this much later.
+_WATERMARK_SHIFT = 1_000_000 * DAY
+
 
 def late_byte_totals(messages: DataFrame, grace_seconds: int = HOUR) -> DataFrame:
     """Five-minute byte totals, with the part that arrived over ``grace_seconds`` after the end."""
@@ -122,11 +125,12 @@ class ClosedHours(StreamJob):
         hours = (
             union_all([self.gate.on_time.stream(), self.gate.closings.stream()])
             .select(F.inline(F.array(increment, tick)), "count", "bytes")
-            .withColumn("time", F.timestamp_seconds("time"))
+            .withColumn("time", F.timestamp_seconds(F.col("time") + _WATERMARK_SHIFT))
             .withWatermark("time", f"{2 * grace} seconds")
             .groupBy(F.window("time", f"{HOUR} seconds"), "hostname")
             .agg(F.sum("count").alias("requests"), F.sum("bytes").alias("bytes"))
-            .select(F.unix_seconds("window.start").alias("second"), "hostname", "requests", "bytes")
+            .withColumn("second", F.unix_seconds("window.start") - _WATERMARK_SHIFT)
+            .select("second", "hostname", "requests", "bytes")
         )
         return [Stage("hours", hours, self._write, [self.hours])]
 
