@@ -18,7 +18,6 @@ from logtally.functions.times import DAY, HOUR, MINUTE, utc_date, utc_midnight
 LABEL_OFFSET = 9 * HOUR
 
 _LABEL_DIGITS = 12
-_LABEL = r"^\d{8}(?:[01]\d|2[0-3])[0-5]\d\z"
 
 
 def format_label(second: Column, offset: Column | int = LABEL_OFFSET) -> Column:
@@ -36,9 +35,16 @@ def format_label(second: Column, offset: Column | int = LABEL_OFFSET) -> Column:
 
 def parse_label(label: Column, offset: int = LABEL_OFFSET) -> Column:
     """The epoch second a label names; null unless it is twelve digits of a real time."""
-    date = F.concat_ws("-", label.substr(1, 4), label.substr(5, 2), label.substr(7, 2))
-    clock = label.substr(9, 2).cast("int") * HOUR + label.substr(11, 2).cast("int") * MINUTE
-    return F.when(label.rlike(_LABEL), utc_midnight(date.try_cast("date")) + clock - offset)
+    # Between two more digits, the signs and spaces that a cast allows at the ends make it fail.
+    enclosed = F.concat(F.lit("0"), label, F.lit("0"))
+    number = F.when(F.octet_length(label) == _LABEL_DIGITS, enclosed.try_cast("long"))
+    year, month, day, hour, minute = (
+        (F.call_function("div", number, F.lit(10**place)) % 10**digits).cast("int")
+        for place, digits in ((9, 4), (7, 2), (5, 2), (3, 2), (1, 2))
+    )
+    date = F.date_add(F.add_months(F.make_date(year, F.lit(1), F.lit(1)), month - 1), day - 1)
+    is_real = (F.month(date) == month) & (F.dayofmonth(date) == day) & (hour < 24) & (minute < 60)
+    return F.when(is_real, utc_midnight(date) + hour * HOUR + minute * MINUTE - offset)
 
 
 def hour_of_day(second: Column, offset: int = LABEL_OFFSET) -> Column:
@@ -80,6 +86,13 @@ class Grain:
             return _column_label(start, self.label_offset)
         return format_label(start, self.label_offset)
 
+    def clock(self, second: Column | str) -> Column:
+        """Start of the bucket that holds an epoch second, as read on the clock of its label.
+
+        Buckets of different grains can then share a column, to be labelled with no offset.
+        """
+        return self.start(second) + self.label_offset
+
     def is_made_of(self, finer: Grain) -> bool:
         """Whether every bucket consists of whole buckets of ``finer``."""
         shift = self.cut_offset - finer.cut_offset

@@ -15,11 +15,13 @@ Steps = Sequence[dict[str, Column]]
 def with_steps(rows: DataFrame, steps: Steps) -> DataFrame:
     """Add or replace columns step by step, each step seeing the ones before it.
 
-    Steps mention no DataFrame, so large ones can be built once and cached.
+    Steps mention no DataFrame, so large ones can be built once and cached. Columns that they name
+    with a leading underscore are for their own use, and are dropped at the end.
     """
     for step in steps:
         rows = rows.withColumns(step)
-    return rows
+    temporary = {name for step in steps for name in step if name.startswith("_")}
+    return rows.drop(*temporary) if temporary else rows
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -20,23 +20,23 @@ def decode_sealed(payload: Column, names: Sequence[str]) -> Column:
     """Decode the top-level fields ``names`` as text; ``sealed_object`` unpacks the result.
 
     ``from_json`` stops at the end of the first value and would accept anything after it. So the
-    payload is parsed as the first element of an array whose second element, the seal, no sender
-    can know. The seal is found in its place only if the payload is exactly one value.
+    payload is parsed as the first entry of a map whose second key, the seal, no sender can know.
+    The seal is found in that place only if the payload is exactly one value.
     """
-    opening, closing = f'{{"{_SEAL}":[', f',{{"{names[0]}":"{_SEAL}"}}]}}'
+    opening, closing = f'{{"{_SEAL}":{{"":', f',"{_SEAL}":null}}}}'
     fields = ", ".join(f"`{name}`: string" for name in names)
     return F.from_json(
         F.concat(F.lit(opening), payload, F.lit(closing)),
-        f"{_SEAL} array<struct<{fields}>>, {_CORRUPT} string",
+        f"{_SEAL} map<string, struct<{fields}>>, {_CORRUPT} string",
         {**_STRICT, "columnNameOfCorruptRecord": _CORRUPT},
     )
 
 
-def sealed_object(decoded: Column, names: Sequence[str]) -> Column:
+def sealed_object(decoded: Column) -> Column:
     """The struct of fields in ``decoded``, or null unless its payload was one strict object."""
-    values = decoded[_SEAL]
-    intact = decoded[_CORRUPT].isNull() & (F.get(values, 1)[names[0]] == _SEAL)
-    return F.when(intact, F.get(values, 0))
+    entries = decoded[_SEAL]
+    intact = decoded[_CORRUPT].isNull() & (F.get(F.map_keys(entries), 1) == _SEAL)
+    return F.when(intact, F.get(F.map_values(entries), 0))
 
 
 def outline(payload: Column) -> Column:

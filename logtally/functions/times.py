@@ -84,6 +84,11 @@ def utc_date(second: Column) -> Column:
     return F.date_from_unix_date(floor_div(second, DAY).cast("int"))
 
 
+def arrival_date() -> Column:
+    """The UTC date of the column ``arrived_at``."""
+    return utc_date(F.unix_seconds("arrived_at")).alias("arrival_date")
+
+
 def utc_midnight(date: Column) -> Column:
     """The epoch second at which a UTC date begins."""
     return F.unix_date(date).cast("long") * DAY

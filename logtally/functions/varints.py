@@ -1,4 +1,7 @@
-"""Avro's zigzag variable-length integers, from built-in expressions."""
+"""Avro's zigzag variable-length integers, from built-in expressions.
+
+Most varints are a single byte, so each function has a short cut for those.
+"""
 
 from __future__ import annotations
 
@@ -12,33 +15,44 @@ INT_BYTES = 5
 
 # The tenth byte has room for one bit only.
 _VARINT = r"^(?:[\x80-\xff]{0,8}[\x00-\x7f]|[\x80-\xff]{9}[\x00\x01])"
+_EVERY_BYTE = bytes(range(256))
 
 
-def encode_varint(number: Column, max_bytes: int = LONG_BYTES) -> Column:
-    """The shortest zigzag varint of ``number``, as binary."""
+def zigzag(number: Column) -> Column:
+    """A signed number as an unsigned one that is small if it is near zero on either side."""
     number = number.cast("long")
-    zigzag = F.shiftleft(number, 1).bitwiseXOR(F.shiftright(number, 63))
+    return F.shiftleft(number, 1).bitwiseXOR(F.shiftright(number, 63))
+
 
-    def byte(rest: Column) -> Column:
+def encode_varint(unsigned: Column, max_bytes: int) -> Column:
+    """The shortest varint of a result of ``zigzag``, as binary."""
+
+    def byte(rest: Column, count: Column | int) -> Column:
         more = F.when(F.shiftrightunsigned(rest, 7) != 0, 128).otherwise(0)
-        return F.char(rest.bitwiseAND(127) + more)
+        return F.substring(F.lit(_EVERY_BYTE), rest.bitwiseAND(127).cast("int") + more + 1, count)
 
-    rests = [F.shiftrightunsigned(zigzag, 7 * index) for index in range(1, max_bytes)]
-    text = F.concat_ws("", byte(zigzag), *(F.when(rest != 0, byte(rest)) for rest in rests))
-    return F.encode(text, "ISO-8859-1")
+    first = byte(unsigned, 1)
+    rests = (F.shiftrightunsigned(unsigned, 7 * index) for index in range(1, max_bytes))
+    others = (byte(rest, (rest != 0).cast("int")) for rest in rests)
+    return F.when(unsigned.between(0, 127), first).otherwise(F.concat(first, *others))
 
 
 def leading_varint(data: Column) -> Column:
-    """The varint that binary ``data`` starts with, one character per byte; null if there is none."""
+    """The varint that binary ``data`` starts with, one character per byte; null if it has none."""
+    first = F.substring(data, 1, 1)
     head = F.decode(F.substring(data, 1, LONG_BYTES), "ISO-8859-1")
-    return F.regexp_substr(head, F.lit(_VARINT))
+    return F.when(first >= F.lit(b"\x80"), F.regexp_substr(head, F.lit(_VARINT))).when(
+        first != F.lit(b""), first.cast("string")
+    )
 
 
 def varint_value(varint: Column) -> Column:
-    """The number in a result of ``leading_varint``."""
+    """The signed number in a result of ``leading_varint``."""
+    first = F.ascii(varint)
     groups = (
         F.shiftleft(F.ascii(varint.substr(index + 1, 1)).bitwiseAND(127).cast("long"), 7 * index)
         for index in range(LONG_BYTES)
     )
-    magnitude = F.shiftrightunsigned(reduce(lambda low, high: low.bitwiseOR(high), groups), 1)
-    return magnitude.bitwiseXOR(-F.ascii(varint).bitwiseAND(1))
+    joined = reduce(lambda low, high: low.bitwiseOR(high), groups)
+    unsigned = F.when(first < 128, first).otherwise(joined)
+    return F.shiftrightunsigned(unsigned, 1).bitwiseXOR(-first.bitwiseAND(1))

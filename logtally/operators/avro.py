@@ -14,12 +14,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.columns import Steps, once, with_steps
-from logtally.functions.varints import INT_BYTES, encode_varint, leading_varint, varint_value
+from logtally.functions.varints import (
+    INT_BYTES,
+    LONG_BYTES,
+    encode_varint,
+    leading_varint,
+    varint_value,
+    zigzag,
+)
 from logtally.statistic import BYTES, RECORD_KEYS, STATUS, Statistic, record_key
 
 _HEADER_BYTES = 5
 _KEY_TYPES = {"stat_date": "string", "hostname": "string", "httpcode": "int"}
-_WORK_COLUMNS = ("_rest", "_varint", "_number")
 
 
 def avro_schema(statistic: Statistic, name: str, namespace: str) -> str:
@@ -47,7 +53,7 @@ def decode_messages(
     ``decoded`` is false and the rest is null.
     """
     check_schema_ids(status, sizes)
-    return with_steps(messages, _decoding(status, sizes)).drop(*_WORK_COLUMNS)
+    return with_steps(messages, _decoding(status, sizes))
 
 
 def check_schema_ids(*statistics: Statistic) -> None:
@@ -62,20 +68,26 @@ def _header(schema_id: Column) -> Column:
 
 @cache
 def _encoding() -> Steps:
-    def text(name: str) -> Column:
-        return F.concat(encode_varint(F.octet_length(name), INT_BYTES), F.col(name).cast("binary"))
-
-    httpcode = F.col("httpcode")
-    fields = (
-        text("stat_date"),
-        text("hostname"),
-        F.when(httpcode.isNull(), F.lit(b"")).otherwise(encode_varint(httpcode, INT_BYTES)),
-        encode_varint(F.col("total")),
+    numbers = {
+        "_label_size": (F.octet_length("stat_date"), INT_BYTES),
+        "_host_size": (F.octet_length("hostname"), INT_BYTES),
+        "_httpcode": (F.col("httpcode"), INT_BYTES),
+        "_total": (F.col("total"), LONG_BYTES),
+    }
+    payload = F.concat(
+        _header(F.col("schema_id")),
+        "_label_size",
+        F.col("stat_date").cast("binary"),
+        "_host_size",
+        F.col("hostname").cast("binary"),
+        F.coalesce("_httpcode", F.lit(b"")),
+        "_total",
     )
-    # A step per field keeps each generated method small enough for the JIT compiler.
+    # A step per number keeps each generated method small enough for the JIT compiler.
     return [
-        {"msg_key": record_key(), "payload": _header(F.col("schema_id"))},
-        *({"payload": once(F.concat("payload", field))} for field in fields),
+        {name: zigzag(number) for name, (number, _) in numbers.items()},
+        *({name: once(encode_varint(F.col(name), size))} for name, (_, size) in numbers.items()),
+        {"msg_key": record_key(), "payload": payload},
     ]
 
 

@@ -46,9 +46,7 @@ def top_with_totals(
     )
 
 
-def ranks_of(
-    chosen: DataFrame, rows: DataFrame, group: str, item: str, measure: str
-) -> DataFrame:
+def ranks_of(chosen: DataFrame, rows: DataFrame, group: str, item: str, measure: str) -> DataFrame:
     """The ``rank`` of a few ``chosen`` items per group among all ``rows``, greatest first.
 
     A rank is one more than the number of rows ahead, so it is counted where the rows lie and no

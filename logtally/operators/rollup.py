@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.buckets import Grain, format_label, parse_label
-from logtally.functions.columns import named, once
+from logtally.functions.columns import Steps, named, once, with_steps
 
 
 @dataclass(frozen=True)
@@ -94,7 +94,7 @@ def with_label(totals: DataFrame, *grains: Grain) -> DataFrame:
 
 def with_second(labelled: DataFrame) -> DataFrame:
     """Add ``second``, the instant that ``stat_date`` names, or null for a bad label."""
-    return labelled.withColumn("second", _label_second())
+    return with_steps(labelled, _label_parsing())
 
 
 def well_labelled(labelled: DataFrame) -> DataFrame:
@@ -117,5 +117,5 @@ def _bucket_label(grains: tuple[Grain, ...]) -> Column:
 
 
 @cache
-def _label_second() -> Column:
-    return once(parse_label(F.col("stat_date")))
+def _label_parsing() -> Steps:
+    return {"second": parse_label(F.col("stat_date"))}, {"second": once(F.col("second"))}

@@ -68,7 +68,7 @@ def is_ipv4(text: str) -> str:
 
 def labelled(table: str) -> str:
     """The rows of ``table`` with a good label, and that label's ``second``."""
-    return f"(SELECT * FROM (SELECT *, {LABEL_SECOND} AS second FROM {table}) WHERE second NOT NULL)"
+    return f"(SELECT *, {LABEL_SECOND} AS second FROM {table} WHERE second IS NOT NULL)"
 
 
 def parsed(table: str) -> str:
@@ -90,7 +90,9 @@ def parsed(table: str) -> str:
 def checked(rows: str, second: str) -> str:
     """``rows`` of log fields with ``second``, ``httpcode``, ``size`` and their first error."""
     required = ("ip", "bytes", "method", "path", "status", "timestamp", "user_agent")
-    missing = " ".join(f"""WHEN "{name}" IS NULL THEN ['JSON_E_0001', '{name}']""" for name in required)
+    missing = " ".join(
+        f"""WHEN "{name}" IS NULL THEN ['JSON_E_0001', '{name}']""" for name in required
+    )
     return f"""(
   SELECT *, error[1] AS error_code, error[2] AS error_field, error[3] AS error_value,
     try_cast(code AS INT) AS httpcode
@@ -119,7 +121,8 @@ def by_grain(rows: str, columns: str, grains: str = "5m 1h 1d") -> str:
         "1d": day_label("second"),
     }
     return "\nUNION ALL\n".join(
-        f"SELECT '{grain}' AS grain, {labels[grain]} AS stat_date, {columns} FROM {rows} GROUP BY ALL"
+        f"SELECT '{grain}' AS grain, {labels[grain]} AS stat_date, {columns} "
+        f"FROM {rows} GROUP BY ALL"
         for grain in grains.split()
     )
 

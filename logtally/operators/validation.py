@@ -107,7 +107,7 @@ def check_fields(records: DataFrame, formats: Sequence[TimeFormat] = (iso_time,)
     valid records only, and the first failed check as ``error_code`` and ``error_field``. For a
     value that is present but unacceptable, ``error_value`` is what was read.
     """
-    return _with_first_failure(with_steps(records, _coercion(tuple(formats))))
+    return with_steps(records, [*_coercion(tuple(formats)), *_verdict()])
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
             "httpcode": F.col("status"),
         }
     )
-    return _with_first_failure(typed)
+    return with_steps(typed, _verdict())
 
 
 def valid_events(messages: DataFrame) -> DataFrame:
@@ -176,15 +176,11 @@ def _fields_from(renamed: dict[str, str]) -> Column:
     return F.struct(*(F.col(renamed.get(name, name)).alias(name) for name in LOG_FIELDS))
 
 
-def _with_first_failure(records: DataFrame) -> DataFrame:
-    return with_steps(records, _verdict()).drop("failed_check")
-
-
 @cache
 def _parsing() -> Steps:
     return (
         {"fields": decode_sealed(F.col("payload"), LOG_FIELDS)},
-        {"fields": once(sealed_object(F.col("fields"), LOG_FIELDS))},
+        {"fields": once(sealed_object(F.col("fields")))},
     )
 
 
@@ -220,10 +216,10 @@ def _verdict() -> Steps:
         .otherwise(fields["timestamp"].cast("string"))
     )
     return (
-        {"failed_check": once(first)},
+        {"_failed_check": once(first)},
         {
-            "error_code": F.get(F.lit(list(codes)), "failed_check"),
-            "error_field": F.get(F.lit(list(names)), "failed_check"),
+            "error_code": F.get(F.lit(list(codes)), "_failed_check"),
+            "error_field": F.get(F.lit(list(names)), "_failed_check"),
         },
         {
             "error_value": F.when(F.col("error_code") == INVALID_VALUE, value),

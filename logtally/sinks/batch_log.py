@@ -32,12 +32,15 @@ class BatchLog:
         self.schema = schema
 
     def batch_ids(self) -> list[int]:
+        """The ids of the stored batches, ascending."""
         return self.folder.numbers(_BATCH)
 
     def next_batch_id(self) -> int:
+        """The id that follows all stored ones."""
         return max(self.batch_ids(), default=-1) + 1
 
     def batch(self, batch_id: int) -> Folder:
+        """Where a batch is or would be stored."""
         return self.folder / f"{_BATCH}{batch_id}"
 
     def append(self, rows: DataFrame, batch_id: int) -> None:

@@ -55,6 +55,7 @@ class DayTable:
 
     @property
     def is_new(self) -> bool:
+        """Whether nothing has been written yet."""
         return self.version < 0
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:

@@ -12,6 +12,8 @@ from logtally.sources.tables import SCHEMAS, read_table, spread, table_path
 # Keeps a micro-batch, and with it the work lost to a failure, bounded when there is a backlog.
 BATCH_BYTES_PER_CORE = 256 * 2**20
 
+# By default Spark skips a file that is a week older than the newest, such as a restored log.
+_EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 _OFFSET_BITS = 48
 
 
@@ -26,7 +28,7 @@ def folder_stream(
 
     Without ``split_backlog``, every micro-batch takes all the files that are waiting.
     """
-    reader = spark.readStream.format(file_format).schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.format(file_format).schema(schema).options(**_EVERY_FILE)
     if split_backlog:
         batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", batch_bytes)

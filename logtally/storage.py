@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -30,16 +30,20 @@ class Folder:
 
     @property
     def name(self) -> str:
+        """The last part of the path."""
         return self.path.rpartition("/")[2]
 
     def sibling(self, name: str) -> Folder:
+        """The path ``name`` beside this one."""
         return Folder(self.spark, self.path.removesuffix(self.name) + name)
 
     def exists(self) -> bool:
+        """Whether anything is stored at this path."""
         file_system, path = _resolve(self)
         return file_system.exists(path)
 
     def create(self) -> Folder:
+        """Make the folder unless it exists, and return it."""
         file_system, path = _resolve(self)
         file_system.mkdirs(path)
         return self
@@ -49,7 +53,11 @@ class Folder:
         file_system, path = _resolve(self)
         if not file_system.exists(path):
             return []
-        names = (status.getPath().getName() for status in file_system.listStatus(path))
+        # Joined inside the JVM, since each call from Python costs more than the listing.
+        statuses = file_system.listStatus(path)
+        children = _java_class(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = _java_class(self.spark, "scala.Predef").genericWrapArray(children).mkString("\n")
+        names = (child.rpartition("/")[2] for child in listing.splitlines())
         return sorted(name for name in names if name.startswith(prefix))
 
     def numbers(self, prefix: str) -> list[int]:
@@ -150,5 +158,9 @@ def _new_shared_folder(spark: SparkSession, purpose: str) -> Folder:
 
 def _resolve(folder: Folder) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of a folder; PySpark has no API of its own for these."""
-    path = getattr(folder.spark._jvm, "org.apache.hadoop.fs.Path")(folder.path)
+    path = _java_class(folder.spark, "org.apache.hadoop.fs.Path")(folder.path)
     return path.getFileSystem(folder.spark._jsc.hadoopConfiguration()), path
+
+
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
