@@ -178,7 +178,8 @@ def _add_jobs(parser: ArgumentParser) -> None:
     names = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        subparser = names.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        subparser = names.add_parser(name, help=summary, description=description)
         subparser.set_defaults(job=job)
         subparser.add_argument("--data-dir", required=True, help="folder of the stored tables")
         subparser.add_argument("--result", help="new Parquet folder; by default the top is shown")

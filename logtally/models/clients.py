@@ -39,7 +39,7 @@ CLIENT_FEATURES = (
     "non_get_share",
 )
 
-# Shares are taken as if a client had sent this many more requests, so one odd request proves little.
+# Shares are taken as if a client had sent this many more requests, so one proves little.
 _PRIOR_REQUESTS = 5
 _DISTINCT_ERROR = 0.15
 
@@ -47,6 +47,7 @@ _DISTINCT_ERROR = 0.15
 _OUTLYING_DISTANCE = 6.0
 _MIN_VARIANCE = 0.005
 _SCORE_STEPS = 10**9
+_RANK_BLOCK_ROWS = 100
 
 
 def robot_classifier(
@@ -78,7 +79,7 @@ def client_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "lowness": (-F.col("worst.score") * _SCORE_STEPS).cast("long"),
         "address": ipv4_number(F.col("ip")),
     }
-    return with_neighbours(clients.withColumns(order), [], list(order)).select(
+    return with_neighbours(clients.withColumns(order), [], list(order), _RANK_BLOCK_ROWS).select(
         F.col("position").alias("client_rank"),
         "ip",
         "requests",
@@ -132,14 +133,14 @@ def _fit_normal(days: DataFrame) -> tuple[Column, Column]:
     mean, covariance = _moments(days)
     covariance += _MIN_VARIANCE * np.eye(len(mean))
     whitening = np.linalg.inv(np.linalg.cholesky(covariance))
-    offsets = [f"({name} - {centre!r}D)" for name, centre in zip(CLIENT_FEATURES, mean.tolist())]
+    offsets = [F.col(name) - centre for name, centre in zip(CLIENT_FEATURES, mean.tolist())]
     axes = (
-        " + ".join(f"{weight!r}D * {offset}" for weight, offset in zip(row, offsets))
-        for row in whitening.tolist()
+        sum(offset * weight for offset, weight in zip(offsets, row) if weight)
+        for row in np.tril(whitening).tolist()
     )
-    distance = F.sqrt(F.expr(" + ".join(f"pow({axis}, 2)" for axis in axes)))
+    distance = F.sqrt(sum(axis**2 for axis in axes))
     spreads = np.sqrt(np.diag(covariance)).tolist()
-    outlying = F.array(*(F.abs(F.expr(offset)) / spread for offset, spread in zip(offsets, spreads)))
+    outlying = F.array(*(F.abs(offset) / spread for offset, spread in zip(offsets, spreads)))
     furthest = F.array_position(outlying, F.array_max(outlying)).cast("int")
     return distance, F.element_at(literal(CLIENT_FEATURES, "array<string>"), furthest)
 

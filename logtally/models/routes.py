@@ -49,6 +49,7 @@ def route_template_mining(spark: SparkSession, data_dir: str, min_variants: int
 def learn_routes(shapes: DataFrame, min_variants: int) -> DataFrame:
     """The ``route`` of each distinct ``shape``, a path whose ids have been replaced."""
     routes = shapes.withColumn("route", F.col("shape"))
+    generalised = F.array_join(F.transform(_segments(), _generalise), "/")
     while True:
         places = _places(routes)
         variables = materialize(
@@ -66,7 +67,7 @@ def learn_routes(shapes: DataFrame, min_variants: int) -> DataFrame:
         routes = materialize(
             routes.withColumn("route_id", _route_id())
             .join(replaced, "route_id", "left")
-            .select("shape", F.array_join(F.transform(_segments(), _generalise), "/").alias("route"))
+            .select("shape", generalised.alias("route"))
         )
 
 

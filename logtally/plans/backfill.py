@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions.buckets import ALL_GRAINS, ONE_MINUTE
-from logtally.functions.times import DAY, epoch_second, utc_date
+from logtally.functions.times import DAY, arrival_date, epoch_second
 from logtally.operators.rollup import rollup_grains, with_label
 from logtally.operators.routing import deltas_and_rejects
 from logtally.operators.validation import (
@@ -76,7 +76,7 @@ def _within(rows: DataFrame, first_day: date | None, last_day: date | None) -> D
 
 def _replace_rejects(checked: DataFrame, folder: Folder, schema: str) -> None:
     """Rejects are laid out by the day of their arrival, since their own time may be unusable."""
-    rejected = checked.where(~is_valid()).withColumn("day", utc_date(F.unix_seconds("arrived_at")))
+    rejected = checked.where(~is_valid()).withColumn("day", arrival_date())
     DayTable(folder, f"{schema}, {REASON_SCHEMA}").replace_days(rejected)
 
 

@@ -45,7 +45,8 @@ def retention_downsample(
         table.replace_days(with_day(hours).withColumn("grain", F.lit(ONE_HOUR.name)))
 
     cutoff = F.lit((today - timedelta(days=retention_days)).isoformat()).cast("date")
-    expired = days_in(table.read().where((F.col("grain") == ONE_HOUR.name) & (F.col("day") < cutoff)))
+    is_expired = (F.col("grain") == ONE_HOUR.name) & (F.col("day") < cutoff)
+    expired = days_in(table.read().where(is_expired))
     if expired:
         days = (
             table.read(expired)

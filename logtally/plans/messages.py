@@ -7,8 +7,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.functions.buckets import ONE_HOUR, PUBLISHED_GRAINS, Grain
-from logtally.functions.columns import union_all
+from logtally.functions.buckets import ONE_HOUR, PUBLISHED_GRAINS, Grain, format_label
+from logtally.functions.columns import once, union_all
 from logtally.operators.avro import check_schema_ids, decode_messages, encode_messages
 from logtally.operators.rollup import well_labelled
 from logtally.operators.updates import latest
@@ -68,20 +68,23 @@ def grain_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def entry(grain: Grain, label: Column, published: Column, summed: Column) -> Column:
         return F.struct(
-            _topic_at(grain).alias("topic"),
+            topic_at(grain).alias("topic"),
             record_key(label).alias("record_key"),
             published.alias("published"),
             summed.alias("summed"),
         )
 
-    entries = []
+    entries, parent_clocks = [], []
     for finer, grain in pairwise(PUBLISHED_GRAINS):
         itself = entry(grain, F.col("stat_date"), total, nothing)
-        as_part = entry(grain, grain.label(grain.start("second")), nothing, total)
-        entries.append(F.when(F.col("topic") == _topic_at(grain), itself))
-        entries.append(F.when(F.col("topic") == _topic_at(finer), as_part))
+        entries.append(F.when(F.col("topic") == topic_at(grain), itself))
+        is_part = F.col("topic") == topic_at(finer)
+        entries.append(F.when(is_part, entry(grain, F.col("parent"), nothing, total)))
+        parent_clocks.append(F.when(is_part, grain.clock("second")))
     return (
-        _current_totals(read_table(spark, data_dir, "avro_messages"))
+        current_totals(read_table(spark, data_dir, "avro_messages"))
+        .withColumn("parent", F.coalesce(*parent_clocks))
+        .withColumn("parent", once(format_label(F.col("parent"), 0)))
         .select(F.inline(F.array(*entries)))
         .where(F.col("topic").isNotNull())
         .groupBy("topic", "record_key")
@@ -90,6 +93,19 @@ def grain_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def current_totals(messages: DataFrame) -> DataFrame:
+    """The newest decodable, well-labelled record of each topic, schema and key."""
+    keys = ["topic", "schema_id", *RECORD_KEYS]
+    records = decode_messages(messages).where("decoded").select(*keys, "record_id", "total")
+    return well_labelled(latest(records, keys, "record_id"))
+
+
+def topic_at(grain: Grain) -> Column:
+    """The topic that carries a record's statistic at ``grain``."""
+    is_status = F.col("schema_id") == STATUS.schema_id
+    return F.when(is_status, STATUS.topic(grain)).otherwise(BYTES.topic(grain))
+
+
 def _stored_records(
     spark: SparkSession, data_dir: str, status: Statistic, sizes: Statistic
 ) -> DataFrame:
@@ -105,16 +121,3 @@ def _stored_records(
         )
         for statistic, (table, measure) in stored.items()
     )
-
-
-def _current_totals(messages: DataFrame) -> DataFrame:
-    """The newest decodable, well-labelled record of each topic, schema and key."""
-    keys = ["topic", "schema_id", *RECORD_KEYS]
-    records = decode_messages(messages).where("decoded").select(*keys, "record_id", "total")
-    return well_labelled(latest(records, keys, "record_id"))
-
-
-def _topic_at(grain: Grain) -> Column:
-    """The topic that carries a record's statistic at ``grain``."""
-    is_status = F.col("schema_id") == STATUS.schema_id
-    return F.when(is_status, STATUS.topic(grain)).otherwise(BYTES.topic(grain))

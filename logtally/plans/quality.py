@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.payloads import field_types, outline
-from logtally.functions.times import utc_date
+from logtally.functions.times import arrival_date
 from logtally.operators.validation import (
     check_messages,
     has_good_bytes,
@@ -24,7 +24,7 @@ def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each shipper's messages were rejected on each day, and what share each reason took."""
     outcomes = (
         check_messages(read_messages(spark, data_dir))
-        .groupBy(_arrival_date(), "msg_key", "error_code", "error_field")
+        .groupBy(arrival_date(), "msg_key", "error_code", "error_field")
         .agg(F.count("*").alias("messages"), F.min("message_id").alias("first_message_id"))
     )
     sent = F.sum("messages").over(Window.partitionBy("arrival_date", "msg_key"))
@@ -79,7 +79,7 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     outlines = (
         read_messages(spark, data_dir)
-        .groupBy(_arrival_date(), "msg_key", outline(F.col("payload")).alias("payload"))
+        .groupBy(arrival_date(), "msg_key", outline(F.col("payload")).alias("payload"))
         .agg(F.count("*").alias("messages"), F.min("message_id").alias("first_message_id"))
     )
     names = F.col("written.field_name")
@@ -101,10 +101,6 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _arrival_date() -> Column:
-    return utc_date(F.unix_seconds("arrived_at")).alias("arrival_date")
-
-
 def _messages_where(spark: SparkSession, data_dir: str, rule: Column) -> DataFrame:
     parsed = parse_payloads(read_messages(spark, data_dir))
     return parsed.where(rule).select("message_id", "fields.*")

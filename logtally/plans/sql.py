@@ -247,7 +247,8 @@ FROM status_updates GROUP BY ALL
 
 TOTALS_AS_OF_SQL = """
 SELECT stat_date, hostname,
-  arg_max(bytes, update_id) FILTER (flushed_at <= TIMESTAMPTZ '2025-03-06 04:30:00+00') AS bytes_then,
+  arg_max(bytes, update_id) FILTER (flushed_at <= TIMESTAMPTZ '2025-03-06 04:30:00+00')
+    AS bytes_then,
   arg_max(bytes, update_id) AS bytes_now, bytes_now - bytes_then AS revision
 FROM byte_updates GROUP BY stat_date, hostname HAVING bytes_then IS NOT NULL
 """
@@ -307,3 +308,17 @@ ACCESS_LOG_COMPACTION_SQL = f"""
 SELECT *, count(*) AS copies, {utc_date(whole_seconds("event_time"))} AS event_date
 FROM access_log GROUP BY ALL
 """
+
+STATE_LOSS_REPAIR_SQL = """
+WITH peaks AS (
+  SELECT *, lead(request_count) OVER versions AS next_count
+  FROM (SELECT DISTINCT * FROM status_updates)
+  WINDOW versions AS (PARTITION BY stat_date, hostname, httpcode ORDER BY update_id)
+  QUALIFY next_count IS NULL OR next_count < request_count
+)
+SELECT stat_date, hostname, httpcode, count(next_count) AS resets,
+  arg_max(request_count, update_id) AS published,
+  sum(request_count) FILTER (next_count IS NOT NULL)::BIGINT AS lost,
+  sum(request_count)::BIGINT AS repaired
+FROM peaks GROUP BY ALL HAVING resets > 0
+"""

@@ -96,11 +96,11 @@ def heavy_subnets(spark: SparkSession, data_dir: str, percent: int = 1) -> DataF
         .groupBy(length, _network(length).alias("address"))
         .agg(F.sum(requests).alias("requests"))
         .where(requests >= threshold)
-        .repartition(1)
-        .withColumn("own_requests", requests)
+        .withColumns({"own_requests": requests, "widest": _network(F.lit(PREFIX_LENGTHS[-1]))})
+        .repartition("widest")
     )
     for bits in PREFIX_LENGTHS[1:]:
-        network = Window.partitionBy(_network(F.lit(bits)))
+        network = Window.partitionBy("widest", _network(F.lit(bits)))
         claimed = sum_if((length > bits) & (own >= threshold), own).over(network)
         discounted = F.when(length == bits, requests - claimed).otherwise(own)
         networks = networks.withColumn("own_requests", discounted)

@@ -1,17 +1,21 @@
-"""How well the log stream itself is delivered."""
+"""How well the log stream itself is delivered: how late, how evenly and how often twice."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logtally.functions.buckets import ONE_HOUR
 from logtally.functions.columns import sum_if
-from logtally.functions.times import HOUR
-from logtally.operators.ranking import exact_percentiles
+from logtally.functions.times import DAY, HOUR, MINUTE, arrival_date
+from logtally.operators.ranking import exact_percentiles, top_with_totals
 from logtally.operators.validation import valid_events
-from logtally.sources.tables import read_messages
+from logtally.sources.tables import read_messages, read_table
 
 LAG_PERCENTILES = {"lag_p50": 50, "lag_p95": 95, "lag_p99": 99}
+GRACE_CANDIDATES = (0, MINUTE, 5 * MINUTE, HOUR, 6 * HOUR, DAY, 3 * DAY)
 
 
 def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +35,69 @@ def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         over_hour=sum_if(lag > HOUR, "frequency"),
     )
     return profile.select("hostname", "messages", *LAG_PERCENTILES, "lag_max", "early", "over_hour")
+
+
+def grace_period_tradeoff(
+    spark: SparkSession, data_dir: str, candidates: Sequence[int] = GRACE_CANDIDATES
+) -> DataFrame:
+    """The traffic that closed hours would miss, for each of the ``candidates`` for their grace.
+
+    A message is missed if it arrives more than the grace period before its hour, or when the grace
+    period after it is over.
+    """
+    hour, arrival = ONE_HOUR.start("second"), F.unix_seconds("arrived_at")
+    needed = F.greatest(hour - arrival, arrival - hour - HOUR + 1)
+    graces = sorted(set(candidates))
+    shortest_enough = F.coalesce(*(F.when(needed <= grace, grace) for grace in graces))
+    missed = F.col("enough").isNull() | (F.col("enough") > F.col("grace_seconds"))
+    return (
+        valid_events(read_messages(spark, data_dir))
+        .groupBy(shortest_enough.alias("enough"))
+        .agg(F.count("*").alias("requests"), F.sum("bytes").alias("bytes"))
+        .withColumn("grace_seconds", F.explode(F.lit(graces)))
+        .groupBy("grace_seconds")
+        .agg(
+            sum_if(missed, "requests").alias("missed_requests"),
+            sum_if(missed, "bytes").alias("missed_bytes"),
+            (sum_if(missed, "requests") / F.sum("requests")).alias("missed_share"),
+        )
+    )
+
+
+def shard_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly each day's messages spread over the stream's shards, and the key that loads each.
+
+    ``load`` is a shard's messages over the mean of the day's shards.
+    """
+    messages = read_table(spark, data_dir, "log_messages").select("*", arrival_date())
+    shards = top_with_totals(messages, ["arrival_date", "shard"], "msg_key", 1, sent=F.count("*"))
+    in_shard = F.col("whole.sent")
+    return shards.select(
+        "arrival_date",
+        "shard",
+        in_shard.alias("messages"),
+        (in_shard / F.avg(in_shard).over(Window.partitionBy("arrival_date"))).alias("load"),
+        F.col("msg_key").alias("top_key"),
+        (F.col("sent") / in_shard).alias("top_key_share"),
+    )
+
+
+def resend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each shipper's messages repeat one of its payloads, and how long afterwards.
+
+    The statistics count every resend, so ``resend_share`` is how much a shipper inflates them.
+    """
+    arrival, copies = F.unix_seconds("arrived_at"), F.col("copies")
+    return (
+        read_table(spark, data_dir, "log_messages")
+        .where(F.col("payload").isNotNull())
+        .groupBy("msg_key", F.unhex(F.sha2("payload", 256)))
+        .agg(F.count("*").alias("copies"), (F.max(arrival) - F.min(arrival)).alias("delay"))
+        .groupBy("msg_key")
+        .agg(
+            F.sum(copies).alias("messages"),
+            F.sum(copies - 1).alias("resends"),
+            (F.sum(copies - 1) / F.sum(copies)).alias("resend_share"),
+            F.max(F.when(copies > 1, F.col("delay"))).alias("longest_delay_seconds"),
+        )
+    )

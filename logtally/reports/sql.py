@@ -270,3 +270,42 @@ SELECT hostname, messages, lags[(50 * messages + 99) // 100] AS lag_p50,
   lags[-1] AS lag_max, early, over_hour
 FROM hosts
 """
+
+GRACE_PERIOD_TRADEOFF_SQL = f"""
+WITH {EVENTS},
+tried AS (
+  SELECT bytes, epoch_us(arrived_at) - {bucket("second", 3600)} * 1000000 AS into_hour,
+    unnest([0, 60, 300, 3600, 21600, 86400, 259200]) AS grace_seconds
+  FROM log_events
+),
+judged AS (
+  SELECT *, into_hour < grace_seconds * -1e6 OR into_hour >= (3600 + grace_seconds) * 1e6 AS missed
+  FROM tried
+)
+SELECT grace_seconds, count(*) FILTER (missed) AS missed_requests,
+  sum(if(missed, bytes, 0))::BIGINT AS missed_bytes, avg(missed::INT) AS missed_share
+FROM judged GROUP BY ALL
+"""
+
+SHARD_BALANCE_SQL = f"""
+WITH by_key AS (
+  SELECT {utc_date(whole_seconds("arrived_at"))} AS arrival_date, shard, msg_key, count(*) AS sent
+  FROM log_messages GROUP BY ALL
+)
+SELECT arrival_date, shard, sum(sent)::BIGINT AS messages,
+  sum(sent) / avg(sum(sent)) OVER (PARTITION BY arrival_date) AS "load",
+  first(msg_key ORDER BY sent DESC, msg_key NULLS FIRST) AS top_key,
+  max(sent) / sum(sent) AS top_key_share
+FROM by_key GROUP BY arrival_date, shard
+"""
+
+RESEND_REPORT_SQL = f"""
+WITH sent AS (
+  SELECT msg_key, row_number() OVER same > 1 AS resent, second - first(second) OVER same AS delay
+  FROM (SELECT *, {whole_seconds("arrived_at")} AS second FROM log_messages WHERE payload NOT NULL)
+  WINDOW same AS (PARTITION BY msg_key, payload ORDER BY second)
+)
+SELECT msg_key, count(*) AS messages, count(*) FILTER (resent) AS resends,
+  avg(resent::INT) AS resend_share, max(delay) FILTER (resent) AS longest_delay_seconds
+FROM sent GROUP BY ALL
+"""

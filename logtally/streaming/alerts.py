@@ -82,13 +82,13 @@ class BaselineAlerts(StreamJob):
             for name, overall in zip(("requests", "errors"), self.overall)
         )
         # Cross-multiplied, so that a rate of exactly the factor is not lost to rounding.
-        raised = (past_requests > 0) & (errors * past_requests >= past_errors * requests * self.factor)
-        alerting = (requests >= MIN_REQUESTS) & (errors >= MIN_ERRORS) & raised
+        raised = errors * past_requests >= past_errors * requests * self.factor
+        comparable = (requests >= MIN_REQUESTS) & (errors >= MIN_ERRORS) & (past_requests > 0)
         judged = with_label(hours.join(known, "hostname", "left"), ONE_HOUR).withColumns(
             {
                 "error_rate": F.try_divide(errors, requests),
                 "baseline_rate": F.try_divide(past_errors.cast("double"), past_requests),
-                WITHDRAWN: ~F.coalesce(alerting, F.lit(False)),
+                WITHDRAWN: ~F.coalesce(comparable & raised, F.lit(False)),
             }
         )
         self.table.revise(judged.drop("past"), batch_id)
@@ -136,10 +136,10 @@ class SilentHosts(StreamJob):
         heard = slot_spans(seen, ["hostname"], "second", self.gap).drop("slot")
         resumed = F.lead("first").over(Window.partitionBy("hostname").orderBy("first"))
         after = merge_spans(heard.unionByName(before.drop("resumed")), ["hostname"], self.gap)
-        ending = F.struct("last", "resumed")
+        keys, ending = self.stretches.keys, F.struct("last", "resumed")
         changes = (
             after.withColumn("resumed", resumed)
-            .join(before.select("hostname", "first", ending.alias("was")), ["hostname", "first"], "full")
+            .join(before.select(*keys, ending.alias("was")), keys, "full")
             .where(~ending.eqNullSafe(F.col("was")))
             .withColumn(WITHDRAWN, F.col("last").isNull())
         )

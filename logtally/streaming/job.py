@@ -116,9 +116,7 @@ class UpsertJob(StreamJob):
     ) -> None:
         super().__init__(folder)
         self.table = UpsertTable(folder / "totals", totals.schema.toNullable().toDDL(), keys)
-        self._stage = Stage(
-            "totals", totals, self._write, [self.table], "update", flush_seconds
-        )
+        self._stage = Stage("totals", totals, self._write, [self.table], "update", flush_seconds)
 
     def stages(self) -> Sequence[Stage]:
         return [self._stage]

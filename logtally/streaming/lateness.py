@@ -77,7 +77,8 @@ class ArrivalGate(StreamJob):
         clock = self._clock(self.on_time.next_batch_id())
         if clock is not None:
             end = F.lit(clock + HOUR + 2 * self.grace_seconds).cast("long").alias("clock")
-            self.closings.append(self.folder.spark.range(1).select(end), self.closings.next_batch_id())
+            closing = self.folder.spark.range(1).select(end)
+            self.closings.append(closing, self.closings.next_batch_id())
 
     def _clock(self, before_batch: int) -> int | None:
         last = [batch_id for batch_id in self.on_time.batch_ids() if batch_id < before_batch][-1:]
@@ -145,7 +146,7 @@ class ClosedHours(StreamJob):
 
 
 class WatermarkTotals(UpsertJob):
-    """Both statistics with bounded state: logs over ``delay_seconds`` behind the newest are dropped.
+    """Both statistics with bounded state, dropping logs over ``delay_seconds`` behind the newest.
 
     One server whose clock says 2036 would make every other log late. So a log is counted in its
     own bucket, but moves the watermark no further than to its arrival.

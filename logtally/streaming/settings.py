@@ -55,7 +55,9 @@ class JobSettings:
             "output is required": self.output.strip(),
             "statistics are one or more different ones": 0 < len(names) == len(self.statistics),
             f"input_format is one of {INPUT_FORMATS}": self.input_format in INPUT_FORMATS,
-            "a topic needs bootstrap_servers": self.input_format != "kafka" or self.bootstrap_servers,
+            "a topic needs bootstrap_servers": (
+                self.input_format != "kafka" or self.bootstrap_servers
+            ),
             f"day_boundary is one of {tuple(DAY_BOUNDARIES)}": self.day_boundary in DAY_BOUNDARIES,
             "flush_seconds has one interval per grain": (
                 len(self.flush_seconds) == len(GRAIN_FLUSH_SECONDS)

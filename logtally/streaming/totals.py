@@ -25,7 +25,7 @@ from logtally.sinks.kafka import KafkaPublisher
 from logtally.sources.replay import DELIVERIES, Replay
 from logtally.sources.tables import read_table
 from logtally.statistic import RECORD_KEYS, RECORD_SCHEMA, STATUS, Statistic
-from logtally.storage import Folder, output_folder
+from logtally.storage import Folder
 from logtally.streaming.job import FLUSH_SECONDS, Stage, StreamJob
 
 GRAIN_FLUSH_SECONDS = MappingProxyType({FIVE_MINUTES: 10, ONE_HOUR: 30, UTC_DAY: 60})
@@ -143,10 +143,10 @@ def _changed_totals(
 
 
 def _entry(statistic: Statistic, grain: Grain) -> Column:
-    """What an increment adds to one output. ``clock`` is the bucket's start as it is labelled."""
+    """What an increment adds to one output."""
     return F.struct(
         F.lit(statistic.topic(grain)).alias("route"),
-        (grain.start("second") + grain.label_offset).alias("clock"),
+        grain.clock("second").alias("clock"),
         statistic.httpcode(),
         F.col(statistic.measure).alias("amount"),
     )

@@ -112,7 +112,7 @@ def _record(dice: Random, moment: datetime, faults: int) -> dict:
 
 def _log_messages(dice: Random) -> Iterator[tuple]:
     moments = [_moment(dice) for _ in range(900)]
-    sent = [(moment, payload(**_record(dice, moment, dice.choice((0, 0, 1, 2))))) for moment in moments]
+    sent = [(time, payload(**_record(dice, time, dice.choice((0, 0, 1, 2))))) for time in moments]
     sent += sent[:50] + [(moments[0], text) for text in (*MALFORMED, *UNUSUAL) * 2]
     for number, (moment, text) in enumerate(sent, -5):
         arrived_at = moment + dice.choice(LAGS) * SECOND
@@ -145,7 +145,9 @@ def _access_log(dice: Random) -> Iterator[tuple]:
         (_moment(dice), f"10.{dice.randrange(12)}.{dice.randrange(3)}.{number}", "/", 200)
         for number in range(250)
     ]
-    burst = [(midnight + dice.randrange(-50, 50) * SECOND, "192.0.2.9", "/", 200) for _ in range(170)]
+    burst = [
+        (midnight + dice.randrange(-50, 50) * SECOND, "192.0.2.9", "/", 200) for _ in range(170)
+    ]
     scans = [
         (midnight, f"198.51.100.{scanner}", path, 404)
         for scanner in (*range(7, 13), 20, 21, 30)
@@ -182,7 +184,8 @@ def _stored_hours(dice: Random) -> Iterator[tuple[str, str, int]]:
         for hour in range(dice.choice((0, 0, 0, 170)), 210):
             if dice.random() < 0.9 and (host != "null" or not 40 < hour < 100):
                 for minute in dice.choice(((0,), (0,), (0,), (0,), (0, 30), (59,))):
-                    yield label_of(at("2025-02-24T12:00") + hour * HOUR + minute * MINUTE), host, hour
+                    moment = at("2025-02-24T12:00") + hour * HOUR + minute * MINUTE
+                    yield label_of(moment), host, hour
 
 
 def _status_totals(dice: Random) -> Iterator[tuple]:
@@ -190,7 +193,8 @@ def _status_totals(dice: Random) -> Iterator[tuple]:
         if host == "":
             yield label, host, 200, 0
             continue
-        yield label, host, dice.choice((200, 304, 404, 0, 600)), dice.choice((18, 19, 19, 20, 19, 90))
+        httpcode = dice.choice((200, 304, 404, 0, 600))
+        yield label, host, httpcode, dice.choice((18, 19, 19, 20, 19, 90))
         if (hour + 7 * len(host)) % 40 < 3:
             yield label, host, 503, dice.choice((1, 5, 5, 5, 5, 5))
 
@@ -206,7 +210,8 @@ def _byte_totals(dice: Random) -> Iterator[tuple]:
 
 def _avro_messages(dice: Random) -> Iterator[tuple]:
     labels = ("202503050000", "202503050900", "202503050905", "202503060800", BAD_LABELS[1])
-    topics = [f"T_JOB_{grain}_{name}" for grain in ("5M", "1H", "1D") for name in ("HTTPCODE", "BYTES")]
+    grains = ("5M", "1H", "1D")
+    topics = [f"T_JOB_{grain}_{name}" for grain in grains for name in ("HTTPCODE", "BYTES")]
     for number in dice.sample(range(-9, 9999), 900):
         label, host = dice.choice(labels), dice.choice(("a", "a_200", "", "가" * 50))
         httpcode = dice.choice((None, None, 200, -(2**31)))

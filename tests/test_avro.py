@@ -16,10 +16,11 @@ from logtally.plans.messages import (
     grain_consistency_audit,
     record_key_audit,
 )
+from logtally.plans.repairs import overcount_corrections
 from logtally.statistic import BYTES, RECORD_KEYS, RECORD_SCHEMA, STATUS
 from logtally.streaming.consumers import avro_consumer_job
 from tests import wire
-from tests.support import LABEL_ZONE, assert_same_rows, rows_of, run_sql
+from tests.support import EPOCH, LABEL_ZONE, assert_same_rows, rows_of, run_sql, write_tables
 
 
 def records_of(spark, rows):
@@ -28,7 +29,7 @@ def records_of(spark, rows):
 
 def published(data_dir):
     """Id, topic, key and decoded record of every message, oldest first."""
-    rows = rows_of(run_sql(data_dir, "SELECT record_id, topic, msg_key, payload FROM avro_messages"))
+    rows = rows_of(run_sql(data_dir, "SELECT * EXCLUDE (flushed_at) FROM avro_messages"))
     return [(*envelope, wire.decode(payload)) for *envelope, payload in rows]
 
 
@@ -104,7 +105,8 @@ def test_import(spark, data_dir):
         *keys, total = record
         return True, *keys, *((total, None) if record[0] == 1 else (None, total))
 
-    expected = [(number, topic, *columns(record)) for number, topic, _, record in published(data_dir)]
+    messages = published(data_dir)
+    expected = [(number, topic, *columns(record)) for number, topic, _, record in messages]
     assert_same_rows(avro_import(spark, data_dir), expected)
 
 
@@ -133,7 +135,8 @@ def test_consumer_keeps_the_newest_total_and_quarantines_the_unreadable(spark, d
 
 
 def test_grain_audit(spark, data_dir):
-    current = {(topic, *record[:4]): record[4] for _, topic, _, record in published(data_dir) if record}
+    messages = published(data_dir)
+    current = {(topic, *record[:4]): record[4] for _, topic, _, record in messages if record}
     own, parts = {}, defaultdict(int)
     for (topic, schema_id, label, host, httpcode), total in current.items():
         name = "HTTPCODE" if schema_id == 1 else "BYTES"
@@ -153,3 +156,33 @@ def test_grain_audit(spark, data_dir):
         for key in {*own, *parts}
     ]
     assert_same_rows(grain_consistency_audit(spark, data_dir), expected)
+
+
+def test_corrections_set_hours_and_days_to_their_five_minute_sums(spark, tmp_path):
+    totals = [
+        ("5M", "202503060800", 1),
+        ("5M", "202503060800", 3),
+        ("5M", "202503060755", 4),
+        ("1H", "202503060800", 3),
+        ("1H", "202503010000", 9),
+        ("1D", "202503050000", 12),
+    ]
+    messages = [
+        (number, f"T_JOB_{grain}_BYTES", EPOCH, None, wire.encode(2, label, "a", total))
+        for number, (grain, label, total) in enumerate(totals)
+    ]
+    expected = [
+        ("T_JOB_1H_BYTES", "202503060700_a", None, 4),
+        ("T_JOB_1D_BYTES", "202503050000_a", 12, 7),
+    ]
+    data_dir = write_tables(tmp_path, avro_messages=messages)
+    assert_same_rows(overcount_corrections(spark, data_dir), expected)
+
+
+def test_once_corrections_are_published_none_is_left(spark, data_dir, tmp_path, folder):
+    assert not overcount_corrections(spark, data_dir, folder.path).isEmpty()
+    written = spark.read.parquet((folder / "messages").path).select("topic", "msg_key", "payload")
+    messages = rows_of(run_sql(data_dir, "FROM avro_messages"))
+    for number, (topic, *message) in enumerate(rows_of(written), messages[-1][0] + 1):
+        messages.append((number, topic, EPOCH, *message))
+    assert overcount_corrections(spark, write_tables(tmp_path, avro_messages=messages)).isEmpty()

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -37,7 +39,8 @@ def test_serve_and_compact(spark, tmp_path, folder, capsys):
     main(["compact", *settings])
 
     days = spark.read.parquet((folder / "web" / "T_JOB_1D_HTTPCODE").path)
-    assert_same_rows(days.select("msg_key", "total"), [("202412300000_a.example_200", n) for n in (1, 2)])
+    key = "202412300000_a.example_200"
+    assert_same_rows(days.select("msg_key", "total"), [(key, 1), (key, 2)])
     assert spark.read.parquet((folder / "web" / "HTTPCODE_VALIDATOR_FAILED").path).count() == 2
     assert (folder / "web/T_JOB_1D_HTTPCODE/batch_id=0").path in capsys.readouterr().out.split()
 
@@ -67,3 +70,8 @@ def test_bad_settings_end_with_a_message(capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["serve", "--name", "x", "--input", "in", "--output", "out"])
     assert "3 to 24" in capsys.readouterr().err
+
+
+def test_every_job_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert re.findall(r"^- `(\w+)`", listing, re.MULTILINE) == list(jobs())

@@ -103,7 +103,8 @@ def test_epoch_time(spark):
 def test_patterned_time_takes_its_offset_from_the_text_or_the_caller(spark):
     local = patterned_time("yyyy/MM/dd HH:mm:ss", "+09:00")
     assert_maps(spark, local, {"2024/12/30 15:19:01": 1735539541, "yesterday": None})
-    assert_maps(spark, patterned_time("dd.MM.yyyy HH:mmXXX"), {"30.12.2024 07:19+01:00": 1735539540})
+    zoned = patterned_time("dd.MM.yyyy HH:mmXXX")
+    assert_maps(spark, zoned, {"30.12.2024 07:19+01:00": 1735539540})
 
 
 def test_a_parameter_needs_an_offset():

@@ -155,7 +155,8 @@ def test_a_consumer_can_work_out_a_hosts_shard(spark, data_dir):
 def test_the_sample_is_even_weighted_and_repeatable(spark, data_dir, tmp_path):
     statement = f"""
         WITH {REQUESTS}
-        SELECT hostname, status // 100, list_sort(list(request_id)) FROM distinct_rows GROUP BY ALL"""
+        SELECT hostname, status // 100, list_sort(list(request_id))
+        FROM distinct_rows GROUP BY ALL"""
     sample = rows_of(sample_logs_by_host(spark, data_dir))
     drawn = defaultdict(dict)
     for request_id, host, status_class, _, weight in sample:
@@ -172,4 +173,5 @@ def test_the_sample_is_even_weighted_and_repeatable(spark, data_dir, tmp_path):
     assert abs(sum(in_lower_half) - len(in_lower_half) / 2) < 2 * len(in_lower_half) ** 0.5
 
     backwards = rows_of(run_sql(data_dir, "FROM access_log"))[::-1]
-    assert_same_rows(sample_logs_by_host(spark, write_tables(tmp_path, access_log=backwards)), sample)
+    reordered_dir = write_tables(tmp_path, access_log=backwards)
+    assert_same_rows(sample_logs_by_host(spark, reordered_dir), sample)

@@ -56,7 +56,8 @@ def test_clipped_baseline(spark, data_dir):
             if within == kept:
                 break
             kept, rounds = within, rounds + 1
-        expected.append((host, len(values), len(kept), rounds, float(mean), variance**0.5, max(kept)))
+        summary = (float(mean), variance**0.5, max(kept))
+        expected.append((host, len(values), len(kept), rounds, *summary))
     assert_same_rows(clipped_baseline(spark, data_dir), expected)
 
 
@@ -188,7 +189,8 @@ def test_anomaly_scores_put_scanners_near_the_top_without_labels(spark, request,
     data_dir = request.getfixturevalue(tables)
     statement = f"""
         WITH {REQUESTS}
-        SELECT ip, count(*) >= 10 AND avg((status = 404)::INT) > 0.5 FROM distinct_rows GROUP BY ip"""
+        SELECT ip, count(*) >= 10 AND avg((status = 404)::INT) > 0.5
+        FROM distinct_rows GROUP BY ip"""
     scans = dict(rows_of(run_sql(data_dir, statement)))
 
     ranking = client_anomaly_scores(spark, data_dir).orderBy("client_rank").toArrow().to_pandas()
@@ -209,7 +211,8 @@ def test_routes_are_learned_from_ids_and_from_variety(spark, tmp_path):
         "/static/{name}.js": [f"/static/{word}.js" for word in words],
         "/static/site.css": ["/static/site.css"],
         "/u/{name}/posts/{name}": [f"/u/{word}/posts/on-{word}" for word in words],
-        **{path: [path] for path in ("", "/", "*", "/api/v1/feed", *(f"/{word}" for word in words))},
+        **{path: [path] for path in ("", "/", "*", "/api/v1/feed")},
+        **{f"/{word}": [f"/{word}"] for word in words},
     }
     paths = [path for examples in routes.values() for path in examples] * 2
     requests = [

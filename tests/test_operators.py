@@ -28,10 +28,8 @@ def plain_components(edges):
 def skewed(spark):
     """Half of the rows have one key, and half of those have one time."""
     dice = Random(0)
-    rows = [
-        (dice.choice(("hot", f"key{dice.randrange(40)}")), dice.choice((7, dice.randint(-50, 50))), n)
-        for n in range(1500)
-    ]
+    keys = [dice.choice(("hot", f"key{dice.randrange(40)}")) for _ in range(1500)]
+    rows = [(key, dice.choice((7, dice.randint(-50, 50))), n) for n, key in enumerate(keys)]
     table = spark.createDataFrame(rows, "key string, time long, id long")
     return table.withColumn("note", F.when(F.col("id") % 97 == 0, "match"))
 
@@ -57,7 +55,8 @@ def test_neighbours_are_those_of_one_window(skewed, keys, block_rows):
 @pytest.mark.parametrize("block_rows", [10**9, 9])
 def test_next_match_is_found_across_blocks_without_one(skewed, block_rows):
     matches = F.col("note").isNotNull()
-    later = Window.partitionBy("key").orderBy("time", "id").rowsBetween(1, Window.unboundedFollowing)
+    in_order = Window.partitionBy("key").orderBy("time", "id")
+    later = in_order.rowsBetween(1, Window.unboundedFollowing)
     expected = skewed.select("id", F.first(F.when(matches, F.col("id")), True).over(later))
     result = with_next_match(skewed, ["key"], ["time", "id"], matches, block_rows)
     assert_same_rows(result.select("id", "next_match.id"), expected)

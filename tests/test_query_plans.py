@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from logtally.catalog import jobs
 from logtally.operators.validation import valid_requests
@@ -10,13 +13,27 @@ from logtally.sources.tables import read_table, spread
 from tests.support import executed_plan
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of the tables that a job writes on the way to its result."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, path):
+        plans.append(executed_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
 @pytest.mark.parametrize(
     "name", ["status_counts_5m", "status_all_grains", "reject_reasons", "arrival_lag_profile"]
 )
-def test_messages_are_read_and_parsed_once(spark, odd_dir, name):
-    plan = executed_plan(jobs()[name](spark, odd_dir))
-    assert plan.count("FileScan") == 1
-    assert plan.count("from_json") == 1
+def test_messages_are_read_and_parsed_once(spark, odd_dir, written_plans, name):
+    returned_plan = executed_plan(jobs()[name](spark, odd_dir))
+    plans = "".join([*written_plans, returned_plan])
+    assert len(re.findall(r"FileScan parquet \[[^]]*payload", plans)) == 1
+    assert plans.count("from_json") == 1
 
 
 def test_totals_read_only_payloads_and_combine_them_before_the_shuffle(spark, odd_dir):

@@ -32,7 +32,8 @@ def assert_estimates(result, exact_rows, estimated_columns=1):
         row[:-estimated_columns] for row in exact_rows
     ]
     for column in range(-estimated_columns, 0):
-        errors = [(abs(row[column] - true[column]), true[column]) for row, true in zip(rows, exact_rows)]
+        pairs = [(row[column], exact[column]) for row, exact in zip(rows, exact_rows)]
+        errors = [(abs(estimate - true), true) for estimate, true in pairs]
         assert all(error <= max(0.15 * true, 3) for error, true in errors)
         assert sum(error <= max(0.05 * true, 2) for error, true in errors) >= 0.99 * len(errors)
 
@@ -78,7 +79,8 @@ def test_heavy_subnets(spark, data_dir):
 
 
 def test_page_importance(spark, data_dir):
-    requests = from_requests(data_dir, "SELECT host, ip, micros, request_id, page FROM distinct_rows")
+    statement = "SELECT host, ip, micros, request_id, page FROM distinct_rows"
+    requests = from_requests(data_dir, statement)
     edges = [(host, page, None, 0) for host, *_, page in requests]
     for one, following in zip(requests, requests[1:]):
         same_visit = one[:2] == following[:2] and following[2] - one[2] <= 1800 * 10**6
@@ -114,7 +116,8 @@ def test_live_unique_clients(spark, data_dir):
 
 def test_size_quantiles_lie_near_their_rank(spark, any_dir):
     statement = f"""
-        SELECT {day_label("second")}, hostname, list_sort(list(bytes)) FROM valid_rows GROUP BY ALL"""
+        SELECT {day_label("second")}, hostname, list_sort(list(bytes))
+        FROM valid_rows GROUP BY ALL"""
     groups = from_requests(any_dir, statement)
     result = rows_of(approx_response_size_quantiles(spark, any_dir))
     for row, (day, host, sizes) in zip(result, groups, strict=True):

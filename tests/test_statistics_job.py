@@ -75,7 +75,7 @@ def test_bad_settings_are_refused(change):
         replace(JobSettings("abc", "in", "out"), **change)
 
 
-def test_a_late_message_corrects_every_grain_without_counting_anything_twice(spark, inbox, settings):
+def test_a_late_message_corrects_every_grain_and_nothing_counts_twice(spark, inbox, settings):
     batches = (
         [payload(bytes=100), payload(bytes=200)],
         [payload(bytes=50), payload(timestamp="2036-01-01T00:00:00Z")],
@@ -125,11 +125,13 @@ def test_a_query_per_grain_ends_at_the_batch_totals_in_any_order(spark, odd_dir,
         inbox.deliver(*messages[part::3])
         job = StatisticsJob(spark, settings).drain()
 
-    assert [stage.flush_seconds for stage in (*job.upstream.stages(), *job.stages())] == [5, 10, 30, 60]
+    stages = [*job.upstream.stages(), *job.stages()]
+    assert [stage.flush_seconds for stage in stages] == [5, 10, 30, 60]
     assert len(job.outputs) == 6
     for statistic in (STATUS, BYTES):
         stored = read_table(spark, odd_dir, "log_messages")
-        assert_same_rows(totals(job, statistic), message_totals(stored, statistic, *PUBLISHED_GRAINS))
+        expected = message_totals(stored, statistic, *PUBLISHED_GRAINS)
+        assert_same_rows(totals(job, statistic), expected)
 
 
 def test_a_started_job_follows_its_input_and_leaves_the_session_as_it_was(spark, inbox, settings):
@@ -176,8 +178,8 @@ def test_with_brokers_every_output_is_also_sent_to_its_topic(spark, inbox, setti
     StatisticsJob(spark, replace(settings, **change)).drain()
 
     expected = [
-        (f"T_JOB_{grain.upper()}_BYTES", f"{date}_{host}".encode(), wire.encode(9, date, host, total))
-        for grain, date, host, total in in_all_grains(100)
+        (f"T_JOB_{grain.upper()}_BYTES", "_".join(record[:2]).encode(), wire.encode(9, *record))
+        for grain, *record in in_all_grains(100)
     ]
     assert_same_rows(sent, [*expected, ("BYTES_VALIDATOR_FAILED", b"key", b"cut")])
 

@@ -161,7 +161,8 @@ def test_the_watermark_drops_late_logs_and_ignores_a_clock_from_the_future(spark
         job = WatermarkTotals(inbox.stream(), folder).drain()
 
     counts = {"202503050900": 2, "202503051130": 1, "202503051200": 1, "203601010900": 1}
-    assert_same_rows(job.totals().where("grain = '5m'").select("stat_date", "count"), counts.items())
+    finest = job.totals().where("grain = '5m'")
+    assert_same_rows(finest.select("stat_date", "count"), counts.items())
     assert_same_rows(job.totals().groupBy("grain").sum("count"), [("5m", 5), ("1h", 5), ("1d", 5)])
     assert state_of(folder, "totals").count() == 2
 

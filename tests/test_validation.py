@@ -100,7 +100,8 @@ def mutated_payloads():
         text = original
         for _ in range(dice.randint(1, 3)):
             place = dice.randrange(len(text) + 1)
-            text = text[:place] + dice.choice(["", *'{}[]",:\\ 0e-\n']) + text[place + dice.randrange(3) :]
+            inserted = dice.choice(["", *'{}[]",:\\ 0e-\n'])
+            text = text[:place] + inserted + text[place + dice.randrange(3) :]
         texts.add(text)
     return sorted(texts)
 
