@@ -33,11 +33,15 @@ def format_label(second: Column, offset: Column | int = LABEL_OFFSET) -> Column:
     return F.lpad(digits, F.greatest(F.length(digits), F.lit(_LABEL_DIGITS)), "0")
 
 
-def parse_label(label: Column, offset: int = LABEL_OFFSET) -> Column:
-    """The epoch second a label names; null unless it is twelve digits of a real time."""
+def label_digits(label: Column) -> Column:
+    """A label's twelve digits and a final zero, as a number; null for any other text."""
     # Between two more digits, the signs and spaces that a cast allows at the ends make it fail.
     enclosed = F.concat(F.lit("0"), label, F.lit("0"))
-    number = F.when(F.octet_length(label) == _LABEL_DIGITS, enclosed.try_cast("long"))
+    return F.when(F.octet_length(label) == _LABEL_DIGITS, enclosed.try_cast("long"))
+
+
+def label_second(number: Column, offset: int = LABEL_OFFSET) -> Column:
+    """The epoch second that a result of ``label_digits`` names; null unless it is a real time."""
     year, month, day, hour, minute = (
         (F.call_function("div", number, F.lit(10**place)) % 10**digits).cast("int")
         for place, digits in ((9, 4), (7, 2), (5, 2), (3, 2), (1, 2))

@@ -11,6 +11,7 @@ numbers, never null, and tell a group's rows apart.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions.columns import literal, named
 
-BLOCK_ROWS = 500_000
+BLOCK_ROWS = 50_000
 
 # Beyond this many cuts the blocks grow instead. It also bounds the table of block summaries.
 MAX_CUTS = 32_768
@@ -90,9 +91,12 @@ def _in_blocks(
 
 
 def _sample_cuts(rows: DataFrame, place: Column, block_rows: int) -> list[list[int]]:
+    """About one row in ``block_rows``, but none from a group that was drawn only once."""
     lot = F.xxhash64("place")
     drawn = rows.select(place.alias("place")).where(lot % block_rows == 0)
-    return sorted(row.place for row in drawn.orderBy(lot).limit(MAX_CUTS).collect())
+    places = sorted(row.place for row in drawn.distinct().orderBy(lot).limit(MAX_CUTS).collect())
+    draws = Counter(group for group, *_ in places)
+    return [place for place in places if draws[place[0]] > 1]
 
 
 def _cuts_up_to(place: Column, cuts: list[list[int]]) -> Column:

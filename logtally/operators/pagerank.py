@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from logtally.storage import materialize
 
-TASK_EDGES = 250_000
+TASK_BYTES = 64 * 2**20
 
+# What an edge takes in a task, apart from its text.
+_EDGE_BYTES = 100
 _SCORES = "graph string, node string, score double"
 
 
 def pagerank(
-    edges: DataFrame, iterations: int, damping: float, task_edges: int = TASK_EDGES
+    edges: DataFrame, iterations: int, damping: float, task_bytes: int = TASK_BYTES
 ) -> DataFrame:
     """The ``score`` of each ``graph`` and ``node``; a graph's scores sum to 1.
 
@@ -29,15 +31,16 @@ def pagerank(
     """
     weight = F.when(F.col("target").isNotNull(), F.col("weight")).otherwise(0).cast("double")
     edges = materialize(edges.select("graph", "node", "target", weight.alias("weight")))
-    sizes = edges.groupBy("graph").count()
-    total, largest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
-    buckets = total // task_edges + edges.sparkSession.sparkContext.defaultParallelism
-    if largest <= task_edges:
+    text = F.concat("graph", "node", F.coalesce("target", "node"))
+    sizes = edges.groupBy("graph").agg(F.sum(F.octet_length(text) + _EDGE_BYTES).alias("bytes"))
+    total, largest = sizes.agg(F.zeroifnull(F.sum("bytes")), F.zeroifnull(F.max("bytes"))).first()
+    buckets = total // task_bytes + 4 * edges.sparkSession.sparkContext.defaultParallelism
+    if largest <= task_bytes:
         return _rank_in_tasks(edges, buckets, iterations, damping)
-    large = materialize(sizes.where(F.col("count") > task_edges))
-    return _rank_in_tasks(
-        edges.join(large, "graph", "left_anti"), buckets, iterations, damping
-    ).unionByName(_rank_by_joins(edges.join(large, "graph", "left_semi"), iterations, damping))
+    large = materialize(sizes.where(F.col("bytes") > task_bytes))
+    in_tasks = _rank_in_tasks(edges.join(large, "graph", "left_anti"), buckets, iterations, damping)
+    by_joins = _rank_by_joins(edges.join(large, "graph", "left_semi"), iterations, damping)
+    return in_tasks.unionByName(by_joins)
 
 
 def _rank_in_tasks(edges: DataFrame, buckets: int, iterations: int, damping: float) -> DataFrame:

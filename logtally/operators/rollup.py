@@ -14,7 +14,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.buckets import Grain, format_label, parse_label
+from logtally.functions.buckets import Grain, format_label, label_digits, label_second
 from logtally.functions.columns import Steps, named, once, with_steps
 
 
@@ -118,4 +118,7 @@ def _bucket_label(grains: tuple[Grain, ...]) -> Column:
 
 @cache
 def _label_parsing() -> Steps:
-    return {"second": parse_label(F.col("stat_date"))}, {"second": once(F.col("second"))}
+    return (
+        {"second": once(label_digits(F.col("stat_date")))},
+        {"second": once(label_second(F.col("second")))},
+    )

@@ -6,7 +6,8 @@ tokens that nearly everything has produce no candidates.
 
 Only the groups are wanted, not every link. So where a list is crowded, its items are first
 compared with one leader each, in linear time, until that stops merging them. Items that are then in
-the same group need no comparison, and all other candidates are checked.
+the same group need no comparison. The others are screened inside the join by small bitmaps, which
+never rule out a true link (Sandes et al., "Bitmap Filter", 2020), and only the survivors come out.
 """
 
 from __future__ import annotations
@@ -16,15 +17,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.columns import floor_div
+from logtally.functions.columns import floor_div, named
 from logtally.operators.components import connected_components, with_component
 from logtally.storage import materialize
 
-CROWDED_LIST = 256
+CROWDED_LIST = 1000
 
 # Another pass with new leaders is worth its cost while the last one removed this part of the work.
 _USEFUL_GAIN = 0.25
 
+_COMPARISONS_PER_TASK = 10**8
+_BITMAP = ("bits_0", "bits_1", "bits_2", "bits_3")
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -55,11 +59,9 @@ def similar_groups(
 
     ``memberships`` has one row for each item and token. An item's tokens must fit in one row.
     """
-    sets = materialize(_rarest_first(memberships).where(F.size("tokens") >= likeness.min_shared))
-    prefix = F.slice("tokens", 1, likeness.prefix_length(F.size("tokens")))
-    listings = sets.select(
-        "item", F.size("tokens").alias("size"), F.posexplode(prefix).alias("place", "token")
-    )
+    sets = materialize(_sets(memberships).where(F.col("size") >= likeness.min_shared))
+    prefix = F.slice("tokens", 1, likeness.prefix_length(F.col("size")))
+    listings = sets.select("item", "size", *_BITMAP, F.posexplode(prefix).alias("place", "token"))
     groups = sets.select(F.col("item").alias("node"), F.col("item").alias("root")).limit(0)
     work = float("inf")
     while True:
@@ -69,17 +71,25 @@ def similar_groups(
             break
         links = _verified(_leader_candidates(members, seed=work), sets, likeness)
         groups = connected_components(groups.union(_copies(sets)).union(links))
-    links = _verified(_open_candidates(members, likeness, crowded_list), sets, likeness)
+    tasks = work // _COMPARISONS_PER_TASK + sets.sparkSession.sparkContext.defaultParallelism
+    links = _verified(_open_candidates(members, likeness, crowded_list, tasks), sets, likeness)
     return connected_components(groups.union(links))
 
 
-def _rarest_first(memberships: DataFrame) -> DataFrame:
+def _sets(memberships: DataFrame) -> DataFrame:
+    """Each item's ``size``, its ``tokens`` from the rarest, and a bitmap with a bit per token."""
     memberships = memberships.toDF("item", "token")
-    ordered = F.sort_array(F.collect_list(F.struct("count", "token")))
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("token"), F.lit(64)))
+    word = F.pmod(F.xxhash64("token"), F.lit(len(_BITMAP)))
+    bitmap = {
+        name: F.bit_or(F.when(word == index, bit).otherwise(0))
+        for index, name in enumerate(_BITMAP)
+    }
     return (
         memberships.join(memberships.groupBy("token").count(), "token")
         .groupBy("item")
-        .agg(ordered["token"].alias("tokens"))
+        .agg(F.count("*").alias("size"), rarest_first.alias("tokens"), *named(bitmap))
     )
 
 
@@ -113,37 +123,44 @@ def _leader_candidates(members: DataFrame, seed: int) -> DataFrame:
     return members.join(leaders, "token").select("item", "other")
 
 
-def _open_candidates(members: DataFrame, likeness: Likeness, tile_size: int) -> DataFrame:
+def _open_candidates(
+    members: DataFrame, likeness: Likeness, tile_size: int, tasks: int
+) -> DataFrame:
     """Items of different groups that share a list and could still be alike.
 
     A list is cut into tiles, each of which meets the items from outside the largest group.
     """
     tiles = F.ceil(F.col("length") / tile_size)
-    remaining = F.col("size") - F.col("place")
-    listed = members.select(
-        "token",
-        F.pmod(F.xxhash64("item"), tiles).alias("tile"),
-        F.struct("item", "component", "outside", "size", remaining.alias("rest")).alias("other"),
-    )
+    listed = members.withColumn("tile", F.pmod(F.xxhash64("item"), tiles))
     visitors = members.where("outside").withColumn(
         "tile", F.explode(F.sequence(F.lit(0), tiles - 1))
     )
-    other = F.col("other")
-    met_once = ~other["outside"] | (other["component"] < F.col("component"))
-    within_reach = likeness.holds(F.least(remaining, other["rest"]), F.col("size"), other["size"])
+    one, other = (
+        rows.repartition(tasks, "token", "tile").alias(name)
+        for name, rows in (("one", visitors), ("other", listed))
+    )
+    size, other_size = F.col("one.size"), F.col("other.size")
+    differing = sum(F.bit_count(F.expr(f"one.{name} ^ other.{name}")) for name in _BITMAP)
+    most_shared = F.least(
+        size - F.col("one.place"),
+        other_size - F.col("other.place"),
+        F.shiftright(size + other_size - differing, 1),
+    )
+    met_once = ~F.col("other.outside") | (F.col("other.component") < F.col("one.component"))
     return (
-        visitors.join(listed, ["token", "tile"])
-        .where(met_once & within_reach)
-        .select("item", other["item"].alias("other"))
+        one.join(other, ["token", "tile"])
+        .where(likeness.holds(most_shared, size, other_size) & met_once)
+        .select("one.item", F.col("other.item").alias("other"))
     )
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+    tokens = sets.select("item", "tokens")
     shared = F.size(F.array_intersect("tokens", "other_tokens"))
     return (
         candidates.distinct()
-        .join(sets, "item")
-        .join(sets.toDF("other", "other_tokens"), "other")
+        .join(tokens, "item")
+        .join(tokens.toDF("other", "other_tokens"), "other")
         .where(likeness.holds(shared, F.size("tokens"), F.size("other_tokens")))
         .select("item", "other")
     )

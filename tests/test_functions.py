@@ -18,7 +18,8 @@ from logtally.functions.buckets import (
     UTC_DAY,
     Grain,
     format_label,
-    parse_label,
+    label_digits,
+    label_second,
 )
 from logtally.functions.numbers import loose_number
 from logtally.functions.times import (
@@ -34,6 +35,10 @@ from tests.support import EPOCH, LABEL_ZONE, at
 IN_BULK = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 
 
+def parse_label(label):
+    return label_second(label_digits(label))
+
+
 def evaluate(spark, function, values, kind="string"):
     rows = spark.createDataFrame([(value,) for value in values], f"value {kind}")
     return dict(rows.select("value", function(F.col("value"))).collect())

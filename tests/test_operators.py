@@ -110,8 +110,8 @@ def test_similar_groups_are_those_of_comparing_all_pairs(spark, crowded_list):
     assert_same_rows(groups, plain_components(links))
 
 
-@pytest.mark.parametrize("task_edges", [1000, 20])
-def test_pagerank_is_the_same_in_tasks_and_by_joins(spark, task_edges):
+@pytest.mark.parametrize("task_bytes", [100_000, 2000])
+def test_pagerank_is_the_same_in_tasks_and_by_joins(spark, task_bytes):
     dice = Random(0)
     edges = []
     for graph, size in (("large", 30), ("small", 4), ("single", 1)):
@@ -120,4 +120,4 @@ def test_pagerank_is_the_same_in_tasks_and_by_joins(spark, task_edges):
         edges += [(graph, node, None, 1) for node in nodes]
         edges += [(graph, *pair, dice.randint(1, 5)) for pair in sorted(pairs)]
     table = spark.createDataFrame(edges, "graph string, node string, target string, weight long")
-    assert_same_rows(pagerank(table, 4, 0.85, task_edges), plain_pagerank(edges, 4))
+    assert_same_rows(pagerank(table, 4, 0.85, task_bytes), plain_pagerank(edges, 4))
