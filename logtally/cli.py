@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import logging
 import typing
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -16,12 +17,13 @@ from logtally.operators.avro import avro_schema
 from logtally.plans.ingest import DelimitedLogLoader
 from logtally.session import build_session
 from logtally.sources.streams import json_lines_stream
-from logtally.statistic import BYTES, STATUS
+from logtally.statistic import BYTES, STATUS, TOPIC_PREFIX
 from logtally.storage import Folder
 from logtally.streaming.ingest import LogIngest
-from logtally.streaming.job import StreamJob, stop_all
+from logtally.streaming.job import StreamJob
 from logtally.streaming.settings import INPUT_FORMATS, JobSettings
 from logtally.streaming.statistics import StatisticsJob
+from logtally.streaming.totals import published_table
 
 STATISTICS = {"status": STATUS, "bytes": BYTES}
 
@@ -39,6 +41,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments`` name. Bad settings end the process with a message."""
     parser = _parser()
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("logtally").setLevel(logging.INFO)
     try:
         options.command(options)
     except (ValueError, FileExistsError) as problem:
@@ -53,8 +57,12 @@ def _serve(options: Namespace) -> None:
 
 def _compact(options: Namespace) -> None:
     """Fold a statistics job's outputs into snapshots, and list the paths that may then expire."""
-    settings = _settings(options)
-    for table in StatisticsJob(_session(options), settings).outputs.values():
+    folder = Folder(_session(options), options.folder)
+    topics = folder.names(TOPIC_PREFIX)
+    if not topics:
+        raise ValueError(f"{folder.path} holds no published totals")
+    for topic in topics:
+        table = published_table(folder / topic)
         table.compact()
         for path in table.superseded():
             print(path)
@@ -95,12 +103,8 @@ def _session(options: Namespace) -> SparkSession:
 def _follow(job: StreamJob, drain: bool) -> None:
     if drain:
         job.drain()
-        return
-    queries = job.start()
-    try:
-        job.folder.spark.streams.awaitAnyTermination()
-    finally:
-        stop_all(queries)
+    else:
+        job.run()
 
 
 def _settings(options: Namespace) -> JobSettings:
@@ -128,7 +132,7 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, command, add_options in (
         ("serve", _serve, (_add_paths, _add_settings, _add_drain)),
-        ("compact", _compact, (_add_paths, _add_settings)),
+        ("compact", _compact, (_add_job_folder,)),
         ("ingest", _ingest, (_add_paths, _add_drain)),
         ("load", _load, (_add_paths, _add_load_id)),
         ("schema", _schema, (_add_record,)),
@@ -146,6 +150,10 @@ def _add_paths(parser: ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="shared folder for tables and checkpoints")
 
 
+def _add_job_folder(parser: ArgumentParser) -> None:
+    parser.add_argument("folder", help="the job's own folder: OUTPUT/NAME")
+
+
 def _add_drain(parser: ArgumentParser) -> None:
     parser.add_argument("--drain", action="store_true", help="stop when the input is used up")
 

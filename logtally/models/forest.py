@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 from logtally.storage import Folder, materialize
 
+_log = logging.getLogger(__name__)
+
 _FOREST = {
     "numTrees": 30,
     "maxDepth": 5,
@@ -26,8 +29,6 @@ def train(examples: DataFrame, features: Sequence[str], outcome: str) -> Pipelin
 
     The trees regress on 0 and 1, so a leaf holds the share of its examples that had the outcome.
     """
-    if examples.isEmpty():
-        raise ValueError("there are no examples to learn from")
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     labelled = assembler.transform(examples).withColumn("label", F.col(outcome).cast("double"))
     forest = RandomForestRegressor(predictionCol="chance", **_FOREST).fit(labelled)
@@ -39,9 +40,15 @@ def learn_then_score(
 ) -> DataFrame:
     """Train on the examples whose ``second`` is before ``cutoff``, and score the others.
 
-    The model is saved as ``folder/model``, for ``PipelineModel.load``.
+    The model is saved as ``folder/model``, for ``PipelineModel.load``. With nothing to learn from
+    there is no model, and every chance is even.
     """
     examples = materialize(examples)
-    model = train(examples.where(F.col("second") < cutoff), features, outcome)
+    is_past = F.col("second") < cutoff
+    past, held_out = examples.where(is_past), examples.where(~is_past)
+    if past.isEmpty():
+        _log.warning("no examples of %s before the cutoff, so no model was trained", outcome)
+        return held_out.withColumn("chance", F.lit(0.5))
+    model = train(past, features, outcome)
     model.save((folder / "model").path)
-    return model.transform(examples.where(F.col("second") >= cutoff))
+    return model.transform(held_out)

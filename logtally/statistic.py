@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from logtally.functions.buckets import Grain
 
+TOPIC_PREFIX = "T_JOB_"
+
 # Where both statistics share a table, a record is these keys and a ``total``. A byte record has a
 # null ``httpcode``.
 RECORD_KEYS = ("stat_date", "hostname", "httpcode")
@@ -34,7 +36,7 @@ class Statistic:
 
     def topic(self, grain: Grain) -> str:
         """Name of the output that carries this statistic at ``grain``."""
-        return f"T_JOB_{grain.name.upper()}_{self.name}"
+        return f"{TOPIC_PREFIX}{grain.name.upper()}_{self.name}"
 
     def httpcode(self) -> Column:
         """The ``httpcode`` of this statistic's records: null unless it is a dimension."""

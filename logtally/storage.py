@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_log = logging.getLogger(__name__)
+
 
 class Folder:
     """A path on any Hadoop-compatible file system. ``folder / "name"`` is a path inside it."""
@@ -77,6 +80,7 @@ class Folder:
         # A rename onto a folder that appeared meanwhile succeeds by nesting inside it.
         if (target / self.name).exists():
             raise FileExistsError(target.path)
+        _log.info("published %s", target.path)
 
     def write_text(self, name: str, text: str) -> None:
         """Write the new, small file ``name``."""

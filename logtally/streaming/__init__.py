@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
-Each job is a class that can run continuously (``start``) or until its input is used up
+Each job is a class that can run continuously (``start``, ``run``) or until its input is used up
 (``drain``). Functions of ``(spark, data_dir)`` drain a job over the stored tables in ``data_dir``
 and return what it published.
 """

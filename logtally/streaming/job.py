@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Iterator, Sequence
@@ -16,6 +17,7 @@ from logtally.sinks.batch_log import BatchLog, UpsertTable
 from logtally.storage import Folder, is_local
 
 FLUSH_SECONDS = 10
+REPORT_SECONDS = 60
 
 # Totals stay open to late logs for ever, so state belongs on disk and not in the executors' heap.
 # Each of these applies only where the session has no value of its own.
@@ -26,6 +28,7 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_log = logging.getLogger(__name__)
 _starting = threading.Lock()
 
 
@@ -73,6 +76,17 @@ class StreamJob(ABC):
             on_failure.pop_all()
         return queries
 
+    def run(self, report_seconds: int = REPORT_SECONDS) -> None:
+        """Run in the foreground and log progress, until any query of the session stops or fails."""
+        streams = self.folder.spark.streams
+        streams.resetTerminated()
+        queries = self.start()
+        try:
+            while not streams.awaitAnyTermination(report_seconds):
+                _report(queries)
+        finally:
+            stop_all(queries)
+
     def drain(self) -> Self:
         """Process all the input that is waiting, then stop."""
         if self.upstream:
@@ -82,6 +96,7 @@ class StreamJob(ABC):
             queries.extend(self._launch(stage, availableNow=True) for stage in self.stages())
             for query in queries:
                 query.awaitTermination()
+            _report(queries)
         finally:
             stop_all(queries)
         return self
@@ -131,6 +146,20 @@ def stop_all(queries: Collection[StreamingQuery]) -> None:
         query.stop()
 
 
+def _report(queries: Collection[StreamingQuery]) -> None:
+    if not _log.isEnabledFor(logging.INFO):
+        return
+    for progress in filter(None, (query.lastProgress for query in queries)):
+        _log.info(
+            "%s: batch %d took %d rows at %.0f a second, with %d rows of state",
+            progress.name,
+            progress.batchId,
+            progress.numInputRows,
+            progress.processedRowsPerSecond,
+            sum(operator.numRowsTotal for operator in progress.stateOperators),
+        )
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in unset settings while a query starts, which is when it takes its copy of them."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.functions.buckets import FIVE_MINUTES, PUBLISHED_GRAINS
+from logtally.functions.buckets import FIVE_MINUTES
 from logtally.functions.columns import union_all
 from logtally.sinks.kafka import KafkaPublisher
 from logtally.sources.streams import (
@@ -24,9 +24,10 @@ from logtally.sources.tables import table_path
 from logtally.statistic import BYTES, STATUS, Statistic
 from logtally.storage import Folder, output_folder
 from logtally.streaming.deltas import DeltaFeed
-from logtally.streaming.job import FLUSH_SECONDS
 from logtally.streaming.settings import JobSettings
-from logtally.streaming.totals import RunningTotals
+from logtally.streaming.totals import EQUAL_FLUSH_SECONDS, RunningTotals
+
+_MEANING = "_meaning.txt"
 
 
 class StatisticsJob(RunningTotals):
@@ -34,6 +35,7 @@ class StatisticsJob(RunningTotals):
 
     def __init__(self, spark: SparkSession, settings: JobSettings) -> None:
         folder = Folder(spark, settings.output) / settings.application_name
+        _keep_meaning(folder, settings)
         publisher = None
         if settings.bootstrap_servers:
             publisher = KafkaPublisher(settings.bootstrap_servers, settings.kafka_options)
@@ -90,6 +92,16 @@ def bytes_upsert_sink(spark: SparkSession, data_dir: str, output: str | None = N
     return _last_messages(_drained("byte-messages", spark, data_dir, output, BYTES))
 
 
+def _keep_meaning(folder: Folder, settings: JobSettings) -> None:
+    """Refuse to add to totals that were begun for other statistics or other days."""
+    names = " and ".join(statistic.name for statistic in settings.statistics)
+    meaning = f"{names} with {settings.day_boundary} days"
+    if not (folder / _MEANING).exists():
+        folder.write_text(_MEANING, meaning)
+    elif (begun := folder.read_text(_MEANING)) != meaning:
+        raise ValueError(f"{folder.path} holds {begun}, and cannot go on as {meaning}")
+
+
 def _input_messages(spark: SparkSession, settings: JobSettings) -> DataFrame:
     if settings.input_format == "kafka":
         servers, options = settings.bootstrap_servers, settings.kafka_options
@@ -107,7 +119,7 @@ def _drained(
         input=table_path(data_dir, "log_messages"),
         output=output_folder(spark, output, "statistics").path,
         statistics=statistics,
-        flush_seconds=[FLUSH_SECONDS] * len(PUBLISHED_GRAINS),
+        flush_seconds=tuple(EQUAL_FLUSH_SECONDS.values()),
     )
     return StatisticsJob(spark, settings).drain()
 

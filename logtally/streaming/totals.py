@@ -30,7 +30,13 @@ from logtally.streaming.job import FLUSH_SECONDS, Stage, StreamJob
 
 GRAIN_FLUSH_SECONDS = MappingProxyType({FIVE_MINUTES: 10, ONE_HOUR: 30, UTC_DAY: 60})
 
-_MESSAGE_SCHEMA = f"{RECORD_SCHEMA}, msg_key string, payload binary"
+# For a job that is only ever drained: intervals then play no part, and one query serves all grains.
+EQUAL_FLUSH_SECONDS = MappingProxyType(dict.fromkeys(PUBLISHED_GRAINS, FLUSH_SECONDS))
+
+
+def published_table(folder: Folder) -> UpsertTable:
+    """One output of a statistics job, which can be read and compacted while the job runs."""
+    return UpsertTable(folder, f"{RECORD_SCHEMA}, msg_key string, payload binary", RECORD_KEYS)
 
 
 class RunningTotals(StreamJob):
@@ -58,10 +64,8 @@ class RunningTotals(StreamJob):
         self.statistics = statistics
         self.flush_seconds = flush_seconds
         self.publisher = publisher
-        self.outputs = {
-            topic: UpsertTable(folder / topic, _MESSAGE_SCHEMA, RECORD_KEYS)
-            for topic in self._topics(list(flush_seconds))
-        }
+        topics = self._topics(list(flush_seconds))
+        self.outputs = {topic: published_table(folder / topic) for topic in topics}
 
     def stages(self) -> Sequence[Stage]:
         return [self._stage(seconds) for seconds in sorted(set(self.flush_seconds.values()))]
@@ -113,7 +117,7 @@ def stream_changed_totals(
         well_labelled(replay.stream()).withColumnRenamed("request_count", STATUS.measure),
         replay.new_output(output, "changed-totals"),
         [STATUS],
-        dict.fromkeys(PUBLISHED_GRAINS, FLUSH_SECONDS),
+        EQUAL_FLUSH_SECONDS,
     )
     for _ in replay:
         job.drain()

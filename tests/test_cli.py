@@ -36,7 +36,7 @@ def test_serve_and_compact(spark, tmp_path, folder, capsys):
     for _ in range(2):
         inbox.deliver_payloads(payload(), None)
         main(["serve", *settings, "--drain"])
-    main(["compact", *settings])
+    main(["compact", (folder / "web").path])
 
     days = spark.read.parquet((folder / "web" / "T_JOB_1D_HTTPCODE").path)
     key = "202412300000_a.example_200"

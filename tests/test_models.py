@@ -179,9 +179,11 @@ def test_client_features_ignore_the_user_agent_and_the_address(spark, odd_dir):
     )
 
 
-def test_a_model_needs_examples(spark, odd_dir):
-    with pytest.raises(ValueError, match="no examples"):
-        failing_hour_prediction(spark, odd_dir, cutoff=EPOCH)
+def test_without_history_every_risk_is_even(spark, odd_dir, folder, caplog):
+    risks = failing_hour_prediction(spark, odd_dir, folder.path, cutoff=EPOCH)
+    assert_same_rows(risks.select("risk").distinct(), [(0.5,)])
+    assert "no model was trained" in caplog.text
+    assert not folder.exists()
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "large_dir"])

@@ -157,6 +157,13 @@ def test_output_without_its_checkpoint_is_refused(spark, inbox, settings):
     assert not spark.streams.active
 
 
+@pytest.mark.parametrize("change", [{"day_boundary": "local"}, {"statistics": [STATUS, BYTES]}])
+def test_a_job_cannot_resume_with_another_meaning(spark, settings, change):
+    StatisticsJob(spark, settings)
+    with pytest.raises(ValueError, match="holds BYTES with utc days"):
+        StatisticsJob(spark, replace(settings, **change))
+
+
 def test_json_lines_and_local_days(spark, tmp_path, settings):
     lines = [payload(timestamp="2024-12-30T15:00:00Z"), "cut", "cut"]
     (tmp_path / "lines").mkdir()
