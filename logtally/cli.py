@@ -9,6 +9,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from logtally.catalog import Job, jobs
@@ -45,8 +46,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("logtally").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (ValueError, FileExistsError) as problem:
+    except (ValueError, FileExistsError, AnalysisException) as problem:
         parser.error(f"{type(problem).__name__}: {problem}")
+    except KeyboardInterrupt:
+        parser.exit(130, "stopped\n")
 
 
 def _serve(options: Namespace) -> None:

@@ -9,12 +9,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
-_CLEAN_TEXT = r'[^"\\\x00-\x1f]*+'
-_MEMBER = rf'({_STRING_LITERAL})(?:( *+: *+)(?:("){_CLEAN_TEXT}"|([1-9])[0-9]*+))?'
 _SEAL = f"s{secrets.token_hex(6)}"
 _CORRUPT = "corrupt"
 
+_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_PLAIN_BODY = r'[^"\\\x00-\x1f]*+'
+
+# Any string, even an unclosed one, and if it is a name, the plain string or number after it.
+_MEMBER = (
+    rf'(?<name>"{_STRING_BODY}"?)'
+    rf'(?:(?<colon> *+: *+)(?:(?<quote>"){_PLAIN_BODY}"|(?<digit>[1-9])[0-9]*+))?'
+)
+
 
 def decode_sealed(payload: Column, names: Sequence[str]) -> Column:
     """Decode the top-level fields ``names`` as text; ``sealed_object`` unpacks the result.
@@ -45,7 +51,7 @@ def outline(payload: Column) -> Column:
     An outline has the names, the types and the faults of its payload, but a stream has far fewer
     distinct outlines than payloads.
     """
-    return F.regexp_replace(payload, _MEMBER, "$1$3$4$4$5")
+    return F.regexp_replace(payload, _MEMBER, "${name}${colon}${quote}${quote}${digit}")
 
 
 def field_types(payload: Column) -> Column:
@@ -54,7 +60,7 @@ def field_types(payload: Column) -> Column:
     Decoding to text would make ``200`` and ``"200"`` alike, so every string first gets a
     leading ``s``. The first character of each decoded value then tells its type.
     """
-    marked = F.regexp_replace(payload, _STRING_LITERAL, '"s$1"')
+    marked = F.regexp_replace(payload, f'"({_STRING_BODY})"', '"s$1"')
 
     def describe(entry: Column) -> Column:
         lead = entry["value"].substr(1, 1)

@@ -21,7 +21,7 @@ from logtally.functions.columns import literal, named
 
 BLOCK_ROWS = 50_000
 
-# Beyond this many cuts the blocks grow instead. It also bounds the table of block summaries.
+# Beyond this many cuts the blocks grow instead. It also bounds the number of block summaries.
 MAX_CUTS = 32_768
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
@@ -87,7 +87,7 @@ def _in_blocks(
         block = F.when(group.isin(sorted({cut[0] for cut in cuts})), _cuts_up_to(place, cuts))
     blocked = rows.withColumn("_block", block)
     summaries = blocked.where(F.col("_block").isNotNull()).groupBy(*keys, "_block")
-    return blocked.join(F.broadcast(summaries.agg(*named(carried))), [*keys, "_block"], "left")
+    return blocked.join(summaries.agg(*named(carried)), [*keys, "_block"], "left")
 
 
 def _sample_cuts(rows: DataFrame, place: Column, block_rows: int) -> list[list[int]]:

@@ -21,12 +21,13 @@ from logtally.functions.columns import floor_div, named
 from logtally.operators.components import connected_components, with_component
 from logtally.storage import materialize
 
-CROWDED_LIST = 1000
+CROWDED_LIST = 256
 
 # Another pass with new leaders is worth its cost while the last one removed this part of the work.
 _USEFUL_GAIN = 0.25
 
 _COMPARISONS_PER_TASK = 10**8
+_LISTS_PER_TILE = 4
 _BITMAP = ("bits_0", "bits_1", "bits_2", "bits_3")
 
 
@@ -72,8 +73,8 @@ def similar_groups(
         links = _verified(_leader_candidates(members, seed=work), sets, likeness)
         groups = connected_components(groups.union(_copies(sets)).union(links))
     tasks = work // _COMPARISONS_PER_TASK + sets.sparkSession.sparkContext.defaultParallelism
-    links = _verified(_open_candidates(members, likeness, crowded_list, tasks), sets, likeness)
-    return connected_components(groups.union(links))
+    candidates = _open_candidates(members, likeness, _LISTS_PER_TILE * crowded_list, tasks)
+    return connected_components(groups.union(_verified(candidates, sets, likeness)))
 
 
 def _sets(memberships: DataFrame) -> DataFrame:
@@ -128,7 +129,8 @@ def _open_candidates(
 ) -> DataFrame:
     """Items of different groups that share a list and could still be alike.
 
-    A list is cut into tiles, each of which meets the items from outside the largest group.
+    A list is cut into tiles, each of which meets the items from outside the largest group. The
+    planner cannot see how much that multiplies those items, so it is kept from broadcasting them.
     """
     tiles = F.ceil(F.col("length") / tile_size)
     listed = members.withColumn("tile", F.pmod(F.xxhash64("item"), tiles))
@@ -148,7 +150,7 @@ def _open_candidates(
     )
     met_once = ~F.col("other.outside") | (F.col("other.component") < F.col("one.component"))
     return (
-        one.join(other, ["token", "tile"])
+        one.join(other.hint("merge"), ["token", "tile"])
         .where(likeness.holds(most_shared, size, other_size) & met_once)
         .select("one.item", F.col("other.item").alias("other"))
     )

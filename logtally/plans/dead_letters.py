@@ -18,7 +18,7 @@ from logtally.operators.validation import (
     parse_payloads,
     reject_columns,
 )
-from logtally.sinks.batch_log import BatchLog, append_routed
+from logtally.sinks.batch_log import BatchLog, UpsertTable, append_routed
 from logtally.sources.tables import SCHEMAS, read_table
 from logtally.statistic import BYTES, STATUS, dead_letter_topic
 from logtally.storage import Folder, output_folder
@@ -27,15 +27,16 @@ from logtally.storage import Folder, output_folder
 class DeadLetterReplay:
     """Repairs dead letters into the event table ``recovered`` under ``folder``.
 
-    Each run tries every letter that has not been recovered yet, and stores those that fail again
-    as one batch of ``rejected``.
+    Each run tries every letter that has not been recovered yet, so it profits from new repairs.
     """
 
     def __init__(self, folder: Folder) -> None:
         self.recovered = BatchLog(
             folder / "recovered", f"letter_id long, topic string, {EVENT_SCHEMA}"
         )
-        self.rejected = BatchLog(folder / "rejected", f"{SCHEMAS['dead_letters']}, {REASON_SCHEMA}")
+        self.rejected = UpsertTable(
+            folder / "rejected", f"{SCHEMAS['dead_letters']}, {REASON_SCHEMA}", ["letter_id"]
+        )
 
     def run(self, letters: DataFrame) -> None:
         """Repair and check ``letters``; none is ever recovered twice."""
@@ -50,6 +51,10 @@ class DeadLetterReplay:
         logs = {SUCCESS_BRANCH: self.recovered, FAILED_BRANCH: self.rejected}
         append_routed(routed, max(log.next_batch_id() for log in logs.values()), logs)
 
+    def still_rejected(self) -> DataFrame:
+        """The letters that no run has recovered, unchanged, with the reason of their last try."""
+        return self.rejected.current().join(self.recovered.read(), "letter_id", "left_anti")
+
     def corrections(self) -> DataFrame:
         """The recovered requests and bytes per dead-letter topic, hour and host."""
         events = self.recovered.read().withColumn("second", F.unix_seconds("event_time"))

@@ -10,7 +10,10 @@ from logtally.storage import Folder
 
 
 def quarantine_bad_labels(rows: DataFrame, folder: Folder) -> DataFrame:
-    """Return the well-labelled ``rows``, and add the others to ``folder/quarantine`` as a batch."""
+    """Return the well-labelled ``rows``; keep the others in ``folder/quarantine``, once each."""
     quarantine = BatchLog(folder / "quarantine", rows.schema.toDDL())
-    quarantine.append(badly_labelled(rows), quarantine.next_batch_id())
+    bad, batch_id = badly_labelled(rows), quarantine.next_batch_id()
+    if batch_id > 0:
+        bad = bad.exceptAll(quarantine.read().drop("batch_id"))
+    quarantine.append(bad, batch_id)
     return well_labelled(rows)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import logging
 import threading
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
@@ -26,6 +28,7 @@ STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _log = logging.getLogger(__name__)
@@ -76,16 +79,19 @@ class StreamJob(ABC):
             on_failure.pop_all()
         return queries
 
-    def run(self, report_seconds: int = REPORT_SECONDS) -> None:
-        """Run in the foreground and log progress, until any query of the session stops or fails."""
-        streams = self.folder.spark.streams
-        streams.resetTerminated()
+    def run(self) -> None:
+        """Run in the foreground and log progress, until one of the queries stops or fails."""
         queries = self.start()
         try:
-            while not streams.awaitAnyTermination(report_seconds):
-                _report(queries)
+            seconds = itertools.count(1)
+            while all(query.isActive for query in queries):
+                time.sleep(1)
+                if next(seconds) % REPORT_SECONDS == 0:
+                    _report(queries)
         finally:
             stop_all(queries)
+        for query in queries:
+            query.awaitTermination()
 
     def drain(self) -> Self:
         """Process all the input that is waiting, then stop."""
@@ -151,12 +157,12 @@ def _report(queries: Collection[StreamingQuery]) -> None:
         return
     for progress in filter(None, (query.lastProgress for query in queries)):
         _log.info(
-            "%s: batch %d took %d rows at %.0f a second, with %d rows of state",
+            "%s: batch %d took %d rows at %.0f a second, and updated %d rows of state",
             progress.name,
             progress.batchId,
             progress.numInputRows,
             progress.processedRowsPerSecond,
-            sum(operator.numRowsTotal for operator in progress.stateOperators),
+            sum(operator.numRowsUpdated for operator in progress.stateOperators),
         )
 
 

@@ -92,7 +92,8 @@ def test_every_dead_letter_is_recovered_or_kept_with_a_reason(spark, data_dir, f
     letters = read_table(spark, data_dir, "dead_letters")
     replay = DeadLetterReplay(folder)
     replay.run(letters)
-    kept = replay.rejected.read().where(F.col("error_code").isNotNull())
+    replay.run(letters)
+    kept = replay.still_rejected().where(F.col("error_code").isNotNull())
     outcomes = replay.recovered.read().select("letter_id").union(kept.select("letter_id"))
     assert_same_rows(outcomes, letters.select("letter_id").distinct())
 

@@ -79,10 +79,11 @@ def test_grains_must_nest(messages):
         rollup_grains(messages, [Grain.of_width(420), ONE_HOUR], [], count=F.count("*"))
 
 
-def test_bad_labels_are_quarantined_unchanged(spark, tmp_path, folder):
+def test_bad_labels_are_quarantined_unchanged_and_once(spark, tmp_path, folder):
     good, bad = (1, EPOCH, "202503051204", "a", 200, 2), (2, EPOCH, "202502300000", "a", 200, 3)
     data_dir = write_tables(tmp_path, status_deltas=[good, bad])
 
+    status_deltas_to_5m(spark, data_dir, folder.path)
     counts = status_deltas_to_5m(spark, data_dir, folder.path)
 
     assert_same_rows(counts, [("202503051200", "a", 200, 2)])

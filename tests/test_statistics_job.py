@@ -149,6 +149,13 @@ def test_a_started_job_follows_its_input_and_leaves_the_session_as_it_was(spark,
     assert not any(spark.conf.get(key, None) for key in STATE_DEFAULTS)
 
 
+def test_a_running_job_stops_all_its_queries_when_one_fails(spark, inbox, settings):
+    inbox.deliver_payloads(payload())
+    with crash_at_publish(1):
+        StatisticsJob(spark, settings).run()
+    assert not spark.streams.active
+
+
 def test_output_without_its_checkpoint_is_refused(spark, inbox, settings):
     inbox.deliver_payloads(payload())
     StatisticsJob(spark, settings).drain()

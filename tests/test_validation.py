@@ -19,10 +19,11 @@ from logtally.operators.validation import (
     parse_payloads,
     valid_requests,
 )
-from logtally.plans.ingest import DelimitedLogLoader
+from logtally.plans.ingest import DelimitedLogLoader, project_events
+from logtally.plans.quality import payload_schema_drift
 from logtally.sources.delimited import read_delimited, write_delimited
 from logtally.sources.tables import read_table
-from tests.support import arrow_table, assert_same_rows, payload
+from tests.support import EPOCH, GOOD_RECORD, arrow_table, assert_same_rows, payload, write_tables
 
 MISSING, INVALID = "JSON_E_0001", "JSON_E_0002"
 
@@ -137,6 +138,17 @@ def test_an_outline_keeps_names_types_and_faults(spark, mutated_payloads):
         assert types(its_outline) == types(text), text
 
 
+def test_very_long_payloads_are_read_whole_and_in_linear_time(spark, tmp_path):
+    whole = payload(path='/"' * 500_000, bytes="0" * 100_000 + "7")
+    texts = (whole, whole[: len(whole) // 2])
+    messages = [(number, 0, EPOCH, "key", text) for number, text in enumerate(texts)]
+    data_dir = write_tables(tmp_path, log_messages=messages)
+
+    assert_same_rows(project_events(spark, data_dir).select("message_id", "bytes"), [(0, 7)])
+    fields = payload_schema_drift(spark, data_dir).select("field_name", "messages")
+    assert_same_rows(fields, [(name, 1) for name in GOOD_RECORD])
+
+
 def test_archive_filter_and_archive_check_agree(spark, data_dir):
     archive = read_table(spark, data_dir, "access_log")
     checked = check_requests(archive).where(is_valid())
