@@ -10,19 +10,19 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from logtally.catalog import Job, jobs
 from logtally.functions.buckets import DAY_BOUNDARIES
 from logtally.operators.avro import avro_schema
 from logtally.plans.ingest import DelimitedLogLoader
 from logtally.session import build_session
-from logtally.sources.streams import json_lines_stream
+from logtally.sources.streams import INPUT_FORMATS, live_messages
 from logtally.statistic import BYTES, STATUS, TOPIC_PREFIX
 from logtally.storage import Folder
-from logtally.streaming.ingest import LogIngest
+from logtally.streaming.ingest import LogIngest, MessageArchive
 from logtally.streaming.job import StreamJob
-from logtally.streaming.settings import INPUT_FORMATS, JobSettings
+from logtally.streaming.settings import JobSettings
 from logtally.streaming.statistics import StatisticsJob
 from logtally.streaming.totals import published_table
 
@@ -72,10 +72,15 @@ def _compact(options: Namespace) -> None:
 
 
 def _ingest(options: Namespace) -> None:
-    """Watch a folder of JSON-lines logs and append them to a typed event table."""
+    """Append the valid messages of a folder or topic to a typed event table."""
     spark = _session(options)
-    job = LogIngest(json_lines_stream(spark, options.input), Folder(spark, options.output))
-    _follow(job, options.drain)
+    _follow(LogIngest(_messages(spark, options), Folder(spark, options.output)), options.drain)
+
+
+def _archive(options: Namespace) -> None:
+    """Retain the messages of a folder or topic unchanged, as a table for backfills."""
+    spark = _session(options)
+    _follow(MessageArchive(_messages(spark, options), Folder(spark, options.output)), options.drain)
 
 
 def _load(options: Namespace) -> None:
@@ -103,6 +108,11 @@ def _session(options: Namespace) -> SparkSession:
     return build_session("logtally", options.master)
 
 
+def _messages(spark: SparkSession, options: Namespace) -> DataFrame:
+    kafka = options.bootstrap_servers, dict(options.kafka_option)
+    return live_messages(spark, options.input, options.input_format, *kafka)
+
+
 def _follow(job: StreamJob, drain: bool) -> None:
     if drain:
         job.drain()
@@ -134,9 +144,10 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default left to spark-submit")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, command, add_options in (
-        ("serve", _serve, (_add_paths, _add_settings, _add_drain)),
+        ("serve", _serve, (_add_paths, _add_stream, _add_settings)),
         ("compact", _compact, (_add_job_folder,)),
-        ("ingest", _ingest, (_add_paths, _add_drain)),
+        ("ingest", _ingest, (_add_paths, _add_stream)),
+        ("archive", _archive, (_add_paths, _add_stream)),
         ("load", _load, (_add_paths, _add_load_id)),
         ("schema", _schema, (_add_record,)),
         ("run", _run, (_add_jobs,)),
@@ -157,8 +168,12 @@ def _add_job_folder(parser: ArgumentParser) -> None:
     parser.add_argument("folder", help="the job's own folder: OUTPUT/NAME")
 
 
-def _add_drain(parser: ArgumentParser) -> None:
-    parser.add_argument("--drain", action="store_true", help="stop when the input is used up")
+def _add_stream(parser: ArgumentParser) -> None:
+    add = parser.add_argument
+    add("--input-format", choices=INPUT_FORMATS, default=JobSettings.input_format)
+    add("--bootstrap-servers", help="Kafka brokers, to which serve also sends its outputs")
+    add("--kafka-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    add("--drain", action="store_true", help="stop when the input is used up")
 
 
 def _add_load_id(parser: ArgumentParser) -> None:
@@ -175,9 +190,6 @@ def _add_settings(parser: ArgumentParser) -> None:
     add = parser.add_argument
     add("--name", required=True, help="application name of 3 to 24 characters")
     add("--statistics", nargs="+", choices=STATISTICS, default=list(STATISTICS))
-    add("--input-format", choices=INPUT_FORMATS, default=JobSettings.input_format)
-    add("--bootstrap-servers", help="Kafka brokers; outputs are then sent to topics as well")
-    add("--kafka-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     add("--day-boundary", choices=DAY_BOUNDARIES, default=JobSettings.day_boundary)
     add("--delta-flush-seconds", type=int, default=JobSettings.delta_flush_seconds)
     add("--flush-seconds", type=int, nargs=3, default=JobSettings.flush_seconds, help="5m, 1h, 1d")

@@ -27,6 +27,8 @@ from logtally.sources.tables import SCHEMAS, read_messages, read_table
 from logtally.statistic import BYTES, STATUS, Statistic
 from logtally.storage import Folder, materialize, output_folder
 
+_LETTER_SCHEMA = f"{SCHEMAS['log_messages']}, copies long"
+
 
 def status_backfill_job(
     spark: SparkSession,
@@ -40,7 +42,7 @@ def status_backfill_job(
     folder = output_folder(spark, output, "status-backfill")
     messages = read_messages(spark, data_dir)
     parsed_once = materialize(deltas_and_rejects(messages, ONE_MINUTE, STATUS.dimensions))
-    _replace_rejects(parsed_once, folder / "dead_letters", SCHEMAS["log_messages"])
+    _replace_rejects(parsed_once, folder / "dead_letters", _LETTER_SCHEMA)
     minutes = _within(parsed_once.where(is_valid()), first_day, last_day)
     return _replace_totals(minutes, STATUS, folder / "totals")
 

@@ -10,31 +10,17 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.functions.buckets import (
-    ALL_GRAINS,
-    FIVE_MINUTES,
-    ONE_HOUR,
-    ONE_MINUTE,
-    UTC_DAY,
-    Grain,
-)
+from logtally.functions.buckets import ALL_GRAINS, FIVE_MINUTES, ONE_HOUR, ONE_MINUTE, UTC_DAY
 from logtally.functions.columns import sum_if
-from logtally.operators.rollup import rollup, rollup_grains, with_label
+from logtally.operators.rollup import rollup, with_label
+from logtally.operators.totals import message_totals
 from logtally.operators.validation import valid_events
 from logtally.sources.tables import read_messages
-from logtally.statistic import BYTES, STATUS, Statistic
+from logtally.statistic import BYTES, STATUS
 
 SUCCESS_STATUSES = range(200, 300)
 
 
-def message_totals(messages: DataFrame, statistic: Statistic, *grains: Grain) -> DataFrame:
-    """``statistic`` over the valid ``messages``. Several grains are told apart by ``grain``."""
-    events = valid_events(messages).withColumn("count", F.lit(1))
-    total = {statistic.measure: F.sum(statistic.measure)}
-    totals = with_label(rollup_grains(events, grains, statistic.dimensions, **total), *grains)
-    return totals if len(grains) > 1 else totals.drop("grain")
-
-
 def status_counts_1m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per minute, host and status."""
     return message_totals(read_messages(spark, data_dir), STATUS, ONE_MINUTE)

@@ -46,13 +46,23 @@ class DayTable:
         self.schema = f"{schema}, day date"
         self.version = max(folder.numbers(_VERSION), default=-1)
         self.notes: dict[str, int] = {}
+        self._description = {"schema": schema, "outer": list(outer)}
         self._layout = [*outer, "day"]
         self._columns = StructType.fromDDL(self.schema).fieldNames()
         self._partitions: dict[str, int] = {}
         if not self.is_new:
-            manifest = json.loads(self._version_folder(self.version).read_text(_MANIFEST))
+            manifest = _manifest(folder, self.version)
             self.notes, self._partitions = manifest["notes"], manifest["partitions"]
 
+    @classmethod
+    def open(cls, folder: Folder) -> DayTable:
+        """An existing table, with the schema and layout that it was written with."""
+        versions = folder.numbers(_VERSION)
+        if not versions:
+            raise FileNotFoundError(f"{folder.path} holds no table")
+        manifest = _manifest(folder, versions[-1])
+        return cls(folder, manifest["schema"], manifest["outer"])
+
     @property
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
@@ -61,7 +71,7 @@ class DayTable:
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of ``days`` without touching any other folder."""
         paths = [
-            (self._version_folder(version) / partition).path
+            (_version_folder(self.folder, version) / partition).path
             for partition, version in self._partitions.items()
             if days is None or _day_of(partition) in days
         ]
@@ -76,7 +86,7 @@ class DayTable:
         ``notes``, such as how far an input has been read, are recorded in the same step.
         """
         version = self.version + 1
-        target = self._version_folder(version)
+        target = _version_folder(self.folder, version)
         notes = self.notes | notes
         rows = laid_out(rows.select(*self._columns), self._layout)
         with staged(rows, target, self._layout) as staging:
@@ -87,22 +97,20 @@ class DayTable:
                 for partition, held_by in self._partitions.items()
                 if _day_of(partition) not in replaced
             } | dict.fromkeys(written, version)
-            staging.write_text(_MANIFEST, json.dumps({"notes": notes, "partitions": partitions}))
+            manifest = {**self._description, "notes": notes, "partitions": partitions}
+            staging.write_text(_MANIFEST, json.dumps(manifest))
             staging.publish_as(target)
         self.version, self.notes, self._partitions = version, notes, partitions
 
     def superseded(self) -> list[str]:
         """Paths that ``read`` no longer uses, for a retention policy to expire."""
         return [
-            (self._version_folder(version) / partition).path
+            (_version_folder(self.folder, version) / partition).path
             for version in range(self.version)
-            for partition in self._partitions_in(self._version_folder(version))
+            for partition in self._partitions_in(_version_folder(self.folder, version))
             if self._partitions.get(partition) != version
         ]
 
-    def _version_folder(self, version: int) -> Folder:
-        return self.folder / f"{_VERSION}{version}"
-
     def _partitions_in(self, folder: Folder) -> list[str]:
         partitions = folder.names(f"{self._layout[0]}=")
         for column in self._layout[1:]:
@@ -114,5 +122,13 @@ class DayTable:
         return partitions
 
 
+def _version_folder(table: Folder, version: int) -> Folder:
+    return table / f"{_VERSION}{version}"
+
+
+def _manifest(table: Folder, version: int) -> dict:
+    return json.loads(_version_folder(table, version).read_text(_MANIFEST))
+
+
 def _day_of(partition: str) -> str:
     return partition.rpartition("day=")[2]

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from logtally.sources.tables import SCHEMAS, read_table, spread, table_path
 
+INPUT_FORMATS = ("parquet", "json", "kafka")
+
 # Keeps a micro-batch, and with it the work lost to a failure, bounded when there is a backlog.
 BATCH_BYTES_PER_CORE = 256 * 2**20
 
@@ -49,11 +51,25 @@ def message_stream(spark: SparkSession, data_dir: str, split_backlog: bool = Tru
     return spread(messages, "message_id", read_table(spark, data_dir, "log_messages"))
 
 
-def message_folder_stream(spark: SparkSession, path: str) -> DataFrame:
-    """The log messages in the Parquet files below ``path``, ready to be parsed on every core."""
-    schema = SCHEMAS["log_messages"]
-    waiting = spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
-    return spread(folder_stream(spark, path, schema), "message_id", waiting)
+def live_messages(
+    spark: SparkSession,
+    source: str,
+    input_format: str,
+    servers: str | None = None,
+    kafka_options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Log messages from the folder or topic ``source``, in one of the ``INPUT_FORMATS``."""
+    if input_format == "kafka":
+        if not servers:
+            raise ValueError("a topic needs bootstrap servers")
+        return as_log_messages(topic_stream(spark, servers, source, kafka_options))
+    if input_format == "json":
+        return json_lines_stream(spark, source)
+    if input_format == "parquet":
+        schema = SCHEMAS["log_messages"]
+        waiting = spark.read.schema(schema).parquet(source, recursiveFileLookup=True)
+        return spread(folder_stream(spark, source, schema), "message_id", waiting)
+    raise ValueError(f"the input format is one of {INPUT_FORMATS}, not {input_format!r}")
 
 
 def json_lines_stream(spark: SparkSession, path: str) -> DataFrame:

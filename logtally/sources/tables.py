@@ -41,8 +41,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """The declared columns of the table ``name``, however its folder is partitioned."""
+    schema = StructType.fromDDL(SCHEMAS[name])
+    table = spark.read.schema(schema).parquet(table_path(data_dir, name))
+    return table if table.columns == schema.names else table.select(*schema.names)
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:

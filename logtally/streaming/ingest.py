@@ -1,4 +1,4 @@
-"""Taking in log messages: typed events, dead letters, throughput and resends."""
+"""Taking in log messages: a raw archive, typed events, dead letters, throughput and resends."""
 
 from __future__ import annotations
 
@@ -25,8 +25,8 @@ from logtally.operators.validation import (
 )
 from logtally.sinks.batch_log import BatchLog, append_routed
 from logtally.sinks.files import laid_out
-from logtally.sources.streams import message_stream
-from logtally.sources.tables import SCHEMAS
+from logtally.sources.streams import message_stream, table_stream
+from logtally.sources.tables import SCHEMAS, table_path
 from logtally.storage import Folder, output_folder
 from logtally.streaming.job import Stage, StreamJob
 
@@ -35,6 +35,19 @@ RATE_SECONDS = 5
 _REJECT_SCHEMA = f"{SCHEMAS['log_messages']}, {REASON_SCHEMA}"
 
 
+class MessageArchive(StreamJob):
+    """Keeps every message as it came, so that ``folder`` can be the ``data_dir`` of a backfill."""
+
+    def __init__(self, messages: DataFrame, folder: Folder) -> None:
+        super().__init__(folder)
+        self.messages = messages
+        table = Folder(folder.spark, table_path(folder.path, "log_messages"))
+        self.retained = BatchLog(table, SCHEMAS["log_messages"])
+
+    def stages(self) -> Sequence[Stage]:
+        return [Stage("archive", self.messages, self.retained.append, [self.retained])]
+
+
 class LogIngest(StreamJob):
     """Appends valid messages to the typed table ``events``, and the others to ``quarantine``.
 
@@ -142,6 +155,13 @@ class ResendFilter(StreamJob):
         self.increments.append(with_label(hours, ONE_HOUR), batch_id)
 
 
+def stream_log_source(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Retain the log stream unchanged for later backfills, and return it as read back."""
+    messages = table_stream(spark, data_dir, "log_messages")
+    archive = MessageArchive(messages, output_folder(spark, output, "message-archive")).drain()
+    return archive.retained.read().drop("batch_id")
+
+
 def dead_letter_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the rejected log messages to a dead-letter table, and return that table."""
     folder = output_folder(spark, output, "dead-letters")

@@ -153,10 +153,10 @@ class WatermarkTotals(UpsertJob):
     """
 
     def __init__(self, messages: DataFrame, folder: Folder, delay_seconds: int = HOUR) -> None:
-        trusted_time = F.least(F.timestamp_seconds("second"), "arrived_at")
+        trusted = F.least("second", F.unix_seconds("arrived_at"))
         parts = rollup(
             valid_events(messages)
-            .withColumn("time", trusted_time)
+            .withColumn("time", F.timestamp_seconds(trusted + _WATERMARK_SHIFT))
             .withWatermark("time", f"{delay_seconds} seconds"),
             FIVE_MINUTES,
             [F.window("time", f"{FIVE_MINUTES.seconds} seconds"), *STATUS.dimensions],

@@ -8,12 +8,11 @@ from dataclasses import dataclass, field
 
 from logtally.functions.buckets import DAY_BOUNDARIES, FIVE_MINUTES, ONE_HOUR, Grain
 from logtally.operators.avro import check_schema_ids
+from logtally.sources.streams import INPUT_FORMATS
 from logtally.statistic import BYTES, STATUS, Statistic
 from logtally.streaming.deltas import DELTA_FLUSH_SECONDS
 from logtally.streaming.totals import GRAIN_FLUSH_SECONDS
 
-INPUT_FORMATS = ("parquet", "json", "kafka")
-
 _APPLICATION_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]{2,23}")
 
 

@@ -32,6 +32,19 @@ FROM ({by_grain("log_events", f"hostname, {_BYTES}")})
 
 COMBINED_STREAM_JOB_SQL = f"WITH {EVENTS} {by_grain('log_events', _COMBINED)}"
 
+STREAM_STATUS_COUNTS_SQL = f"""
+WITH {EVENTS}
+SELECT {label("second", 300)} AS stat_date, hostname, httpcode, count(*) AS count
+FROM log_events GROUP BY ALL
+"""
+
+STREAM_BYTES_SQL = f"""
+WITH {EVENTS}
+SELECT {label("second", 300)} AS stat_date, hostname, {_BYTES} FROM log_events GROUP BY ALL
+"""
+
+STREAM_LOG_SOURCE_SQL = "SELECT * FROM log_messages"
+
 DEAD_LETTER_SINK_SQL = f"""
 WITH {EVENTS}
 SELECT message_id, msg_key, payload, error_code, error_field,

@@ -14,12 +14,7 @@ from pyspark.sql import functions as F
 from logtally.functions.buckets import FIVE_MINUTES
 from logtally.functions.columns import union_all
 from logtally.sinks.kafka import KafkaPublisher
-from logtally.sources.streams import (
-    as_log_messages,
-    json_lines_stream,
-    message_folder_stream,
-    topic_stream,
-)
+from logtally.sources.streams import live_messages
 from logtally.sources.tables import table_path
 from logtally.statistic import BYTES, STATUS, Statistic
 from logtally.storage import Folder, output_folder
@@ -36,11 +31,10 @@ class StatisticsJob(RunningTotals):
     def __init__(self, spark: SparkSession, settings: JobSettings) -> None:
         folder = Folder(spark, settings.output) / settings.application_name
         _keep_meaning(folder, settings)
-        publisher = None
-        if settings.bootstrap_servers:
-            publisher = KafkaPublisher(settings.bootstrap_servers, settings.kafka_options)
+        servers, options = settings.bootstrap_servers, settings.kafka_options
+        publisher = KafkaPublisher(servers, options) if servers else None
         feed = DeltaFeed(
-            _input_messages(spark, settings),
+            live_messages(spark, settings.input, settings.input_format, servers, options),
             folder,
             settings.statistics,
             FIVE_MINUTES,
@@ -102,15 +96,6 @@ def _keep_meaning(folder: Folder, settings: JobSettings) -> None:
         raise ValueError(f"{folder.path} holds {begun}, and cannot go on as {meaning}")
 
 
-def _input_messages(spark: SparkSession, settings: JobSettings) -> DataFrame:
-    if settings.input_format == "kafka":
-        servers, options = settings.bootstrap_servers, settings.kafka_options
-        return as_log_messages(topic_stream(spark, servers, settings.input, options))
-    if settings.input_format == "json":
-        return json_lines_stream(spark, settings.input)
-    return message_folder_stream(spark, settings.input)
-
-
 def _drained(
     name: str, spark: SparkSession, data_dir: str, output: str | None, *statistics: Statistic
 ) -> StatisticsJob:

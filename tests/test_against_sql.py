@@ -1,7 +1,9 @@
-"""Every job whose result can be stated in SQL returns exactly that result."""
+"""Every job whose result can be stated in SQL returns exactly that result, without a cross join."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from logtally.catalog import jobs
@@ -20,10 +22,12 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_returns_what_its_sql_states(spark, data_dir, name):
+def test_job_returns_what_its_sql_states(spark, data_dir, name, capsys):
     expected = run_sql(data_dir, STATEMENTS[name])
     result = jobs()[name](spark, data_dir)
 
     assert expected.num_rows > 0
     assert result.columns == expected.column_names
     assert_same_rows(result, expected)
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin", capsys.readouterr().out)

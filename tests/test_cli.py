@@ -48,7 +48,7 @@ def test_serve_and_compact(spark, tmp_path, folder, capsys):
 @pytest.mark.parametrize(
     ("command", "line"),
     [
-        (["ingest", "--drain"], payload()),
+        (["ingest", "--input-format", "json", "--drain"], payload()),
         (["load", "--load-id", "1"], "1,1735539541,a.example,192.0.2.1,GET,/,200,100,agent/1"),
     ],
     ids=["ingest", "load"],
@@ -61,6 +61,15 @@ def test_log_files_become_events(spark, tmp_path, folder, command, line):
     assert_same_rows(events.select("hostname", "httpcode", "bytes"), [("a.example", 200, 100)])
 
 
+def test_archived_messages_feed_a_backfill(spark, tmp_path, folder):
+    (tmp_path / "logs").mkdir()
+    (tmp_path / "logs" / "access.log").write_text(f"{payload()}\ncut\n{payload()}\n")
+    paths = ["--input", str(tmp_path / "logs"), "--output", folder.path]
+    main(["archive", *paths, "--input-format", "json", "--drain"])
+    days = jobs()["status_backfill_job"](spark, folder.path).where("grain = '1d'")
+    assert_same_rows(days, [("1d", "202412300000", "a.example", 200, 2)])
+
+
 def test_schema(capsys):
     main(["schema", "bytes", "--record-name", "Bytes", "--namespace", "example"])
     assert json.loads(capsys.readouterr().out)["fields"][-1] == {"name": "bytes", "type": "long"}

@@ -68,9 +68,9 @@ def test_a_failed_and_a_repeated_run_end_like_one_clean_run(odd_dir, folder, job
 def test_a_backfill_stores_each_dead_letter_once(spark, odd_dir, folder):
     for _ in range(2):
         status_backfill_job(spark, odd_dir, folder.path)
-    letters = DayTable(folder / "dead_letters", "message_id long, error_field string").read()
-    expected = run_sql(odd_dir, DEAD_LETTER_SINK_SQL).select(["message_id", "error_field"])
-    assert_same_rows(letters.drop("day"), expected)
+    letters = DayTable.open(folder / "dead_letters").read()
+    expected = run_sql(odd_dir, DEAD_LETTER_SINK_SQL).drop_columns("error_value")
+    assert_same_rows(letters.select(*expected.column_names), expected)
 
 
 def test_a_backfill_replaces_only_the_days_it_is_asked_for(spark, tmp_path, folder):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import statistics
 from datetime import timedelta
 from fractions import Fraction
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pytest
@@ -129,17 +129,19 @@ def test_rhythm_clusters_are_settled_and_tight(spark, request, tables, folder):
     assert np.array([row.mean_profile for row in written]) == pytest.approx(means.values)
 
 
-def test_failing_hours_are_predicted_by_a_model_that_can_be_loaded(spark, large_dir, folder):
-    hours = host_hours(large_dir).query("requests >= 20 and stat_date >= '202503020900'")
+@pytest.mark.parametrize("tables", ["odd_dir", "large_dir"])
+def test_failing_hours_are_predicted_by_a_model_that_can_be_loaded(spark, request, tables, folder):
+    data_dir = request.getfixturevalue(tables)
+    hours = host_hours(data_dir).query("requests >= 20 and stat_date >= '202503020900'")
     expected = zip(hours.stat_date, hours.hostname, hours.errors * 20 >= hours.requests)
 
-    result = failing_hour_prediction(spark, large_dir, folder.path)
+    result = failing_hour_prediction(spark, data_dir, folder.path)
 
     assert_same_rows(result.drop("risk"), expected)
     risks = result.toArrow().to_pandas()
     assert risks.risk.between(0, 1).all()
     assert area_under_roc(risks.risk, risks.failing) >= 0.75
-    examples = hour_examples(read_table(spark, large_dir, "status_totals"))
+    examples = hour_examples(read_table(spark, data_dir, "status_totals"))
     held_out = examples.where(F.col("second") >= at("2025-03-02").timestamp())
     scored_again = PipelineModel.load((folder / "model").path).transform(held_out)
     assert scored_again.agg(F.sum("chance")).first()[0] == pytest.approx(risks.risk.sum())
@@ -170,6 +172,28 @@ def test_robots_are_recognised_on_later_days(spark, large_dir):
     assert area_under_roc(scores.score, scores.declared_robot) >= 0.9
 
 
+def test_a_disguised_robot_scores_like_a_declared_one(spark, tmp_path):
+    def visit(ip, day, agent, automated):
+        for step in range(30 if automated else 3):
+            time = at(day) + timedelta(seconds=step * (1 if automated else 40))
+            page = (f"/probe{step}", 404, 0) if automated else ("/site.css", 200, 9000)
+            yield time, time, "a", ip, "GET", *page, agent
+
+    visits = [
+        *(visit(f"192.0.2.{n}", "2025-02-27T23:00", "ExampleBOT/1", True) for n in range(40)),
+        *(visit(f"198.51.100.{n}", "1969-12-31", "", False) for n in range(40)),
+        visit("203.0.113.1", "2025-02-28", "agent/1", True),
+        visit("203.0.113.2", "2025-02-28", "agent/1", False),
+        visit("::1", "2025-02-28", None, True),
+    ]
+    rows = [(number, *row) for number, row in enumerate(chain(*visits))] * 2
+
+    disguised, person = rows_of(robot_classifier(spark, write_tables(tmp_path, access_log=rows)))
+
+    assert disguised[:4] == ("202502280000", "203.0.113.1", 30, False)
+    assert person[4] < 0.1 and disguised[4] > 0.9
+
+
 def test_client_features_ignore_the_user_agent_and_the_address(spark, odd_dir):
     archive = read_table(spark, odd_dir, "access_log").where("ip = '10.0.0.1'").dropna()
     disguised = archive.withColumns({"user_agent": F.lit("agent/9"), "ip": F.lit("192.0.2.7")})
@@ -186,7 +210,7 @@ def test_without_history_every_risk_is_even(spark, odd_dir, folder, caplog):
     assert not folder.exists()
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "large_dir"])
+@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir", "large_dir"])
 def test_anomaly_scores_put_scanners_near_the_top_without_labels(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     statement = f"""

@@ -9,8 +9,8 @@ from logtally.functions.buckets import ALL_GRAINS, LOCAL_DAY, ONE_HOUR, Grain
 from logtally.functions.times import patterned_time
 from logtally.operators.rollup import Metric, rollup_grains
 from logtally.operators.sql import REQUESTS, label
+from logtally.operators.totals import message_totals
 from logtally.plans.rollups import custom_metric_rollup, custom_time_rollup, status_deltas_to_5m
-from logtally.plans.totals import message_totals
 from logtally.statistic import BYTES, STATUS
 from tests.support import EPOCH, assert_same_rows, payload, run_sql, write_tables
 

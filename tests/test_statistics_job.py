@@ -9,7 +9,7 @@ import pytest
 
 from logtally.functions.buckets import PUBLISHED_GRAINS
 from logtally.operators.sql import EVENTS, by_grain, label, labelled
-from logtally.plans.totals import message_totals
+from logtally.operators.totals import message_totals
 from logtally.sinks.kafka import KafkaPublisher
 from logtally.sources.streams import as_avro_messages, as_log_messages
 from logtally.sources.tables import SCHEMAS, empty_table, read_table

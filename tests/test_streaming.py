@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from logtally.operators.sql import EVENTS, label
 from logtally.sources.replay import Replay
 from logtally.sources.streams import json_lines_stream
 from logtally.sources.tables import read_table
@@ -14,7 +15,12 @@ from logtally.streaming.clients import ClientSessions
 from logtally.streaming.consumers import AvroConsumer, DailyBytes, joined_feeds
 from logtally.streaming.ingest import DeadLetterSink, LogIngest, ResendFilter, ThroughputMonitor
 from logtally.streaming.job import UpsertJob
-from logtally.streaming.lateness import ClosedHours, WatermarkTotals, late_byte_totals
+from logtally.streaming.lateness import (
+    ClosedHours,
+    WatermarkTotals,
+    late_byte_totals,
+    stream_watermark_totals,
+)
 from logtally.streaming.takeover import DEFAULT_HANDOVER, WarmStart
 from tests import wire
 from tests.support import (
@@ -167,6 +173,22 @@ def test_the_watermark_drops_late_logs_and_ignores_a_clock_from_the_future(spark
     assert state_of(folder, "totals").count() == 2
 
 
+def test_a_replay_with_a_watermark_drops_late_logs_only(spark, data_dir):
+    statement = f"""
+        WITH {EVENTS}
+        SELECT {label("second", 300)}, hostname, httpcode, count(*),
+          count(*) FILTER (epoch(arrived_at) - second <= 3600)
+        FROM log_events GROUP BY ALL"""
+    bounds = rows_of(run_sql(data_dir, statement))
+    totals = stream_watermark_totals(spark, data_dir).where("grain = '5m'")
+    counts = {row[1:4]: row[4] for row in rows_of(totals)}
+
+    assert set(counts) <= {row[:3] for row in bounds}
+    for *key, sent, in_time in bounds:
+        assert in_time <= counts.get(tuple(key), 0) <= sent
+    assert sum(counts.values()) < sum(row[3] for row in bounds)
+
+
 def test_the_consumer_never_goes_back_to_an_older_total(spark, tmp_path, folder):
     inbox = Inbox(spark, tmp_path, "avro_messages")
     for record_id, total in ((5, 50), (9, 20), (7, 70)):
