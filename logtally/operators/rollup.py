@@ -41,15 +41,22 @@ def rollup_grains(
 
     Only the finest grain reads ``rows``; the others are added up from it.
     """
+    base = rollup(rows, grains[0], dimensions, **aggregates)
+    return with_coarser_grains(base, grains, dimensions)
+
+
+def with_coarser_grains(
+    base: DataFrame, grains: Sequence[Grain], dimensions: Sequence[str]
+) -> DataFrame:
+    """``base``, a rollup at the first of ``grains``, followed by its sums at all the others."""
     finest, *coarser = grains
     for grain in coarser:
         if not grain.is_made_of(finest):
             raise ValueError(f"{grain.name} buckets are not made of whole {finest.name} buckets")
-    base = rollup(rows, finest, dimensions, **aggregates)
     totals = base.select(F.lit(finest.name).alias("grain"), "*")
     if not coarser:
         return totals
-    sums = [F.sum(name).alias(name) for name in aggregates]
+    sums = (F.sum(name).alias(name) for name in base.columns if name not in ("second", *dimensions))
     return totals.unionByName(
         in_every_grain(base, coarser).groupBy("grain", "second", *dimensions).agg(*sums)
     )

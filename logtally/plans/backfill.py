@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions.buckets import ALL_GRAINS, ONE_MINUTE
 from logtally.functions.times import DAY, arrival_date, epoch_second
-from logtally.operators.rollup import rollup_grains, with_label
+from logtally.operators.rollup import rollup, with_coarser_grains, with_label
 from logtally.operators.routing import deltas_and_rejects
 from logtally.operators.validation import (
     REASON_SCHEMA,
@@ -43,8 +43,8 @@ def status_backfill_job(
     messages = read_messages(spark, data_dir)
     parsed_once = materialize(deltas_and_rejects(messages, ONE_MINUTE, STATUS.dimensions))
     _replace_rejects(parsed_once, folder / "dead_letters", _LETTER_SCHEMA)
-    minutes = _within(parsed_once.where(is_valid()), first_day, last_day)
-    return _replace_totals(minutes, STATUS, folder / "totals")
+    is_wanted = is_valid() & _within(F.timestamp_seconds("second"), first_day, last_day)
+    return _replace_totals(parsed_once.where(is_wanted), STATUS, folder / "totals")
 
 
 def bytes_backfill_job(
@@ -59,8 +59,10 @@ def bytes_backfill_job(
     folder = output_folder(spark, output, "bytes-backfill")
     archive = read_table(spark, data_dir, "access_log")
     _replace_rejects(check_requests(archive), folder / "quarantine", SCHEMAS["access_log"])
-    requests = distinct_requests(archive, "second", "hostname", "bytes")
-    return _replace_totals(_within(requests, first_day, last_day), BYTES, folder / "totals")
+    wanted = archive.where(_within(F.col("event_time"), first_day, last_day))
+    requests = distinct_requests(wanted, "second", "hostname", "bytes")
+    minutes = rollup(requests, ONE_MINUTE, BYTES.dimensions, bytes=F.sum("bytes"))
+    return _replace_totals(minutes, BYTES, folder / "totals")
 
 
 def _check_days(first_day: date | None, last_day: date | None) -> None:
@@ -68,12 +70,13 @@ def _check_days(first_day: date | None, last_day: date | None) -> None:
         raise ValueError(f"the first day, {first_day}, is after the last, {last_day}")
 
 
-def _within(rows: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
+def _within(time: Column, first_day: date | None, last_day: date | None) -> Column:
+    inside = F.lit(True)
     if first_day:
-        rows = rows.where(F.col("second") >= epoch_second(first_day))
+        inside &= time >= F.timestamp_seconds(F.lit(epoch_second(first_day)))
     if last_day:
-        rows = rows.where(F.col("second") < epoch_second(last_day) + DAY)
-    return rows
+        inside &= time < F.timestamp_seconds(F.lit(epoch_second(last_day) + DAY))
+    return inside
 
 
 def _replace_rejects(checked: DataFrame, folder: Folder, schema: str) -> None:
@@ -82,10 +85,10 @@ def _replace_rejects(checked: DataFrame, folder: Folder, schema: str) -> None:
     DayTable(folder, f"{schema}, {REASON_SCHEMA}").replace_days(rejected)
 
 
-def _replace_totals(rows: DataFrame, statistic: Statistic, folder: Folder) -> DataFrame:
-    total = {statistic.measure: F.sum(statistic.measure)}
-    buckets = with_day(rollup_grains(rows, ALL_GRAINS, statistic.dimensions, **total))
-    totals = with_label(buckets, *ALL_GRAINS)
+def _replace_totals(minutes: DataFrame, statistic: Statistic, folder: Folder) -> DataFrame:
+    base = minutes.select("second", *statistic.dimensions, statistic.measure)
+    buckets = with_coarser_grains(base, ALL_GRAINS, statistic.dimensions)
+    totals = with_label(with_day(buckets), *ALL_GRAINS)
     table = DayTable(folder, totals.drop("day").schema.toNullable().toDDL(), outer=["grain"])
     table.replace_days(totals)
     return table.read().drop("day")

@@ -107,31 +107,38 @@ def bandwidth_p95(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peak_request_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each host's busiest second and busiest minute of every day; ties go to the earliest."""
+    """Each host's busiest second and busiest minute of every day; ties go to the earliest.
+
+    Once requests are counted per second, a host's day is small enough to finish in one task.
+    """
 
     def busiest(time: str, load: str) -> Column:
         return F.max_by(time, F.col(load) * DAY - F.pmod(time, F.lit(DAY)))
 
     requests = distinct_requests(read_table(spark, data_dir, "access_log"), "second", "hostname")
+    seconds = (
+        requests.groupBy(UTC_DAY.start("second").alias("day"), "second", "hostname")
+        .count()
+        .repartition("day", "hostname")
+    )
     minutes = rollup(
-        requests.groupBy("second", "hostname").count(),
+        seconds,
         ONE_MINUTE,
-        ["hostname"],
+        ["day", "hostname"],
         load=F.sum("count"),
         peak_per_second=F.max("count"),
         peak_second=busiest("second", "count"),
     )
-    days = rollup(
-        minutes.withColumn("minute", F.col("second")),
-        UTC_DAY,
-        ["hostname"],
-        requests=F.sum("load"),
-        peak_per_second=F.max("peak_per_second"),
-        peak_second=busiest("peak_second", "peak_per_second"),
-        peak_per_minute=F.max("load"),
-        peak_minute=busiest("minute", "load"),
+    days = minutes.groupBy(F.col("day").alias("stat_date"), "hostname").agg(
+        F.sum("load").alias("requests"),
+        F.max("peak_per_second").alias("peak_per_second"),
+        busiest("peak_second", "peak_per_second").alias("peak_second"),
+        F.max("load").alias("peak_per_minute"),
+        busiest("second", "load").alias("peak_minute"),
+    )
+    return days.withColumns(
+        {"stat_date": UTC_DAY.label("stat_date"), "peak_minute": ONE_MINUTE.label("peak_minute")}
     )
-    return with_label(days, UTC_DAY).withColumn("peak_minute", ONE_MINUTE.label("peak_minute"))
 
 
 def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ from logtally.sources.tables import SCHEMAS, read_table, spread, table_path
 
 INPUT_FORMATS = ("parquet", "json", "kafka")
 
-# Keeps a micro-batch, and with it the work lost to a failure, bounded when there is a backlog.
+# These keep a micro-batch, and with it the work lost to a failure, bounded when there is a backlog.
 BATCH_BYTES_PER_CORE = 256 * 2**20
+BATCH_RECORDS_PER_CORE = 1_000_000
 
 # By default Spark skips a file that is a week older than the newest, such as a restored log.
 _EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
@@ -98,6 +99,7 @@ def topic_stream(
         "kafka.isolation.level": "read_committed",
         "subscribe": topic,
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": BATCH_RECORDS_PER_CORE * spark.sparkContext.defaultParallelism,
         **(options or {}),
     }
     return spark.readStream.format("kafka").options(**settings).load()

@@ -119,7 +119,7 @@ class SilentHosts(StreamJob):
     def silences(self) -> DataFrame:
         """Past silences, and those that last up to the newest minute heard from any host."""
         stretches = self.stretches.current()
-        newest = stretches.agg(F.max("last")).scalar()
+        newest = F.lit(stretches.agg(F.max("last")).first()[0])
         return (
             stretches.withColumn("gap", F.coalesce("resumed", newest) - F.col("last"))
             .where(F.col("gap") > self.gap)

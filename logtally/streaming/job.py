@@ -31,6 +31,8 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _log = logging.getLogger(__name__)
 _starting = threading.Lock()
 
@@ -121,7 +123,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(stage.write)
         )
-        with _state_defaults(self.folder.spark):
+        with _settings_for_start(self.folder.spark):
             return writer.start()
 
 
@@ -166,15 +168,23 @@ def _report(queries: Collection[StreamingQuery]) -> None:
         )
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in unset settings while a query starts, which is when it takes its copy of them."""
-    defaults = dict(STATE_DEFAULTS)
+def _query_settings(spark: SparkSession) -> dict[str, str]:
+    settings = {key: spark.conf.get(key, value) for key, value in STATE_DEFAULTS.items()}
     if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        # Each partition is a state store, and one machine has no use for more than its cores.
+        partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
+        settings[_PARTITIONS] = str(partitions)
+    return settings
+
+
+@contextmanager
+def _settings_for_start(spark: SparkSession) -> Iterator[None]:
+    """Change the session only while a query starts, which is when it copies the settings."""
     with _starting, ExitStack() as afterwards:
-        for key, value in defaults.items():
-            if spark.conf.get(key, None) is None:
-                spark.conf.set(key, value)
+        for key, value in _query_settings(spark).items():
+            if (before := spark.conf.get(key, None)) is None:
                 afterwards.callback(spark.conf.unset, key)
+            else:
+                afterwards.callback(spark.conf.set, key, before)
+            spark.conf.set(key, value)
         yield
