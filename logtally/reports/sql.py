@@ -278,13 +278,13 @@ tried AS (
     unnest([0, 60, 300, 3600, 21600, 86400, 259200]) AS grace_seconds
   FROM log_events
 ),
-judged AS (
+outcomes AS (
   SELECT *, into_hour < grace_seconds * -1e6 OR into_hour >= (3600 + grace_seconds) * 1e6 AS missed
   FROM tried
 )
 SELECT grace_seconds, count(*) FILTER (missed) AS missed_requests,
   sum(if(missed, bytes, 0))::BIGINT AS missed_bytes, avg(missed::INT) AS missed_share
-FROM judged GROUP BY ALL
+FROM outcomes GROUP BY ALL
 """
 
 SHARD_BALANCE_SQL = f"""

@@ -63,7 +63,7 @@ def spread(rows: DataFrame, unique_id: str, scan: DataFrame | None = None) -> Da
     """Give every core a share of ``rows`` before costly per-row work such as JSON parsing.
 
     Only input with fewer splits than cores is shuffled, so large tables never are. A stream is
-    judged by ``scan``, a batch read of the same files.
+    measured by ``scan``, a batch read of the same files.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     splits = (rows if scan is None else scan).rdd.getNumPartitions()

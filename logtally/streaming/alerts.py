@@ -35,12 +35,12 @@ class ErrorAlerts(UpsertJob):
         windows = rollup(in_every_window, ONE_MINUTE, ["hostname"], **requests_and_errors())
         requests, errors = F.col("requests"), F.col("errors")
         alerting = (requests >= MIN_REQUESTS) & (errors * 100 >= requests * percent)
-        judged = (
+        rated = (
             with_label(windows, ONE_MINUTE)
             .withColumnRenamed("stat_date", "window_start")
             .withColumns({"error_rate": F.try_divide(errors, requests), WITHDRAWN: ~alerting})
         )
-        super().__init__(judged, folder, ["window_start", "hostname"])
+        super().__init__(rated, folder, ["window_start", "hostname"])
 
     def _write(self, changed: DataFrame, batch_id: int) -> None:
         self.table.revise(changed, batch_id)
@@ -50,7 +50,7 @@ class BaselineAlerts(StreamJob):
     """Alerts where a host's hourly share of server errors is ``factor`` times that in ``history``.
 
     A host without history is held to the rate of all hosts together. The baselines are worked out
-    on the first run and kept with the job, so a restart judges by the same ones.
+    on the first run and kept with the job, so a restart uses the same ones.
     """
 
     def __init__(
@@ -84,14 +84,14 @@ class BaselineAlerts(StreamJob):
         # Cross-multiplied, so that a rate of exactly the factor is not lost to rounding.
         raised = errors * past_requests >= past_errors * requests * self.factor
         comparable = (requests >= MIN_REQUESTS) & (errors >= MIN_ERRORS) & (past_requests > 0)
-        judged = with_label(hours.join(known, "hostname", "left"), ONE_HOUR).withColumns(
+        rated = with_label(hours.join(known, "hostname", "left"), ONE_HOUR).withColumns(
             {
                 "error_rate": F.try_divide(errors, requests),
                 "baseline_rate": F.try_divide(past_errors.cast("double"), past_requests),
                 WITHDRAWN: ~F.coalesce(comparable & raised, F.lit(False)),
             }
         )
-        self.table.revise(judged.drop("past"), batch_id)
+        self.table.revise(rated.drop("past"), batch_id)
 
 
 class SilentHosts(StreamJob):
