@@ -41,18 +41,15 @@ def rollup_grains(
 
     Only the finest grain reads ``rows``; the others are added up from it.
     """
-    base = rollup(rows, grains[0], dimensions, **aggregates)
-    return with_coarser_grains(base, grains, dimensions)
+    finest, *_ = _nested(grains)
+    return with_coarser_grains(rollup(rows, finest, dimensions, **aggregates), grains, dimensions)
 
 
 def with_coarser_grains(
     base: DataFrame, grains: Sequence[Grain], dimensions: Sequence[str]
 ) -> DataFrame:
     """``base``, a rollup at the first of ``grains``, followed by its sums at all the others."""
-    finest, *coarser = grains
-    for grain in coarser:
-        if not grain.is_made_of(finest):
-            raise ValueError(f"{grain.name} buckets are not made of whole {finest.name} buckets")
+    finest, *coarser = _nested(grains)
     totals = base.select(F.lit(finest.name).alias("grain"), "*")
     if not coarser:
         return totals
@@ -114,6 +111,14 @@ def badly_labelled(labelled: DataFrame) -> DataFrame:
     return with_second(labelled).where(F.col("second").isNull()).drop("second")
 
 
+def _nested(grains: Sequence[Grain]) -> Sequence[Grain]:
+    """``grains``, once it is checked that all of them can be added up from the first."""
+    for grain in grains[1:]:
+        if not grain.is_made_of(grains[0]):
+            raise ValueError(f"{grain.name} buckets are not made of whole {grains[0].name} buckets")
+    return grains
+
+
 @cache
 def _bucket_label(grains: tuple[Grain, ...]) -> Column:
     offset = F.lit(grains[0].label_offset)

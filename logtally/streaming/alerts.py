@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logtally.functions.buckets import ONE_HOUR, ONE_MINUTE
 from logtally.functions.columns import floor_div, named
 from logtally.functions.times import MINUTE
-from logtally.operators.rollup import rollup, well_labelled, with_label
+from logtally.operators.rollup import well_labelled, with_label
 from logtally.operators.series import request_series, requests_and_errors
 from logtally.operators.spans import merge_spans, slot_spans
 from logtally.sinks.batch_log import WITHDRAWN, UpsertTable
@@ -30,9 +30,14 @@ class ErrorAlerts(UpsertJob):
     def __init__(
         self, deltas: DataFrame, folder: Folder, minutes: int = 5, percent: int = 10
     ) -> None:
-        starts = F.array(*(F.col("second") - earlier * MINUTE for earlier in range(minutes)))
-        in_every_window = well_labelled(deltas).withColumn("second", F.explode(starts))
-        windows = rollup(in_every_window, ONE_MINUTE, ["hostname"], **requests_and_errors())
+        sliding = F.window(F.timestamp_seconds("second"), f"{minutes} minutes", "1 minute")
+        windows = (
+            well_labelled(deltas)
+            .groupBy(sliding, "hostname")
+            .agg(*named(requests_and_errors()))
+            .withColumn("second", F.unix_seconds("window.start"))
+            .select("second", "hostname", "requests", "errors")
+        )
         requests, errors = F.col("requests"), F.col("errors")
         alerting = (requests >= MIN_REQUESTS) & (errors * 100 >= requests * percent)
         rated = (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -237,6 +239,26 @@ def test_late_rows_shorten_and_then_withdraw_a_silence(spark, tmp_path, folder):
     assert_same_rows(gaps(("a", "1100")), [])
 
 
+@pytest.mark.parametrize(
+    ("run", "table", "statement"),
+    [
+        (error_alerts, "status_deltas", sql.STREAM_ERROR_ALERTS_SQL),
+        (silences, "byte_deltas", sql.STREAM_SILENT_HOSTS_SQL),
+    ],
+    ids=["error_alerts", "silences"],
+)
+def test_a_job_goes_on_from_its_snapshots(odd_dir, tmp_path, folder, run, table, statement):
+    rows = rows_of(run_sql(odd_dir, f"FROM {table}"))
+    inbox = Inbox(folder.spark, tmp_path, table)
+    with patch("logtally.sinks.batch_log.BATCHES_PER_SNAPSHOT", 2):
+        for part in (rows[:40], rows[40:120], rows[120:]):
+            inbox.deliver(*part)
+            result = run(inbox.stream(), folder, odd_dir)
+
+    assert any("_snapshots" in path for path in result.inputFiles())
+    assert_same_rows(result, run_sql(odd_dir, statement))
+
+
 def test_a_replay_delivers_every_row_once_and_in_order(spark):
     replay = Replay(spark.range(300).orderBy(F.rand(0)), "id")
     delivered = []
