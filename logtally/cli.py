@@ -18,13 +18,13 @@ from logtally.operators.avro import avro_schema
 from logtally.plans.ingest import DelimitedLogLoader
 from logtally.session import build_session
 from logtally.sources.streams import INPUT_FORMATS, live_messages
-from logtally.statistic import BYTES, STATUS, TOPIC_PREFIX
+from logtally.statistic import BYTES, STATUS
 from logtally.storage import Folder
 from logtally.streaming.ingest import LogIngest, MessageArchive
 from logtally.streaming.job import StreamJob
 from logtally.streaming.settings import JobSettings
 from logtally.streaming.statistics import StatisticsJob
-from logtally.streaming.totals import published_table
+from logtally.streaming.upkeep import compact_job
 
 STATISTICS = {"status": STATUS, "bytes": BYTES}
 
@@ -60,15 +60,8 @@ def _serve(options: Namespace) -> None:
 
 def _compact(options: Namespace) -> None:
     """Fold a statistics job's outputs into snapshots, and list the paths that may then expire."""
-    folder = Folder(_session(options), options.folder)
-    topics = folder.names(TOPIC_PREFIX)
-    if not topics:
-        raise ValueError(f"{folder.path} holds no published totals")
-    for topic in topics:
-        table = published_table(folder / topic)
-        table.compact()
-        for path in table.superseded():
-            print(path)
+    for path in compact_job(Folder(_session(options), options.folder)):
+        print(path)
 
 
 def _ingest(options: Namespace) -> None:

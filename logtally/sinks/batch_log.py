@@ -63,9 +63,11 @@ class BatchLog:
         return reader.parquet(*(self.batch(batch_id).path for batch_id in batch_ids))
 
     def stream(self) -> DataFrame:
-        """Present and future rows as a stream, in whole batches and in their order."""
+        """Present and future rows with their ``batch_id``, in whole batches and in their order."""
         path = self.folder.create().path
-        return folder_stream(self.folder.spark, path, self.schema, split_backlog=False)
+        rows = folder_stream(self.folder.spark, path, self.schema, split_backlog=False)
+        from_batch_on = F.substring_index("_metadata.file_path", _BATCH, -1)
+        return rows.withColumn("batch_id", F.substring_index(from_batch_on, "/", 1).cast("long"))
 
 
 class UpsertTable(BatchLog):

@@ -20,9 +20,11 @@ from logtally.streaming.job import Stage, StreamJob
 
 DELTA_FLUSH_SECONDS = 5
 
-_DELTA_SCHEMA = (
-    "second long, stat_date string, hostname string, httpcode int, count long, bytes long"
-)
+
+def delta_log(job_folder: Folder) -> BatchLog:
+    """The increments of the feed that is kept in ``job_folder``."""
+    schema = "second long, stat_date string, hostname string, httpcode int, count long, bytes long"
+    return BatchLog(job_folder / "deltas", schema)
 
 
 class DeltaFeed(StreamJob):
@@ -48,7 +50,7 @@ class DeltaFeed(StreamJob):
         self.flush_seconds = flush_seconds
         self.publisher = publisher
         self.dead_letter_topic = dead_letter_topic(statistics)
-        self.deltas = BatchLog(folder / "deltas", _DELTA_SCHEMA)
+        self.deltas = delta_log(folder)
         self.dead_letters = BatchLog(
             folder / self.dead_letter_topic,
             f"{SCHEMAS['log_messages']}, {REASON_SCHEMA}, copies long",

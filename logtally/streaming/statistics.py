@@ -42,7 +42,7 @@ class StatisticsJob(RunningTotals):
             publisher,
         )
         super().__init__(
-            feed.deltas.stream(),
+            feed.deltas.stream().withColumnRenamed("batch_id", "position"),
             folder,
             settings.statistics,
             settings.grain_flush_seconds,

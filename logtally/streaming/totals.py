@@ -36,17 +36,20 @@ EQUAL_FLUSH_SECONDS = MappingProxyType(dict.fromkeys(PUBLISHED_GRAINS, FLUSH_SEC
 
 def published_table(folder: Folder) -> UpsertTable:
     """One output of a statistics job, which can be read and compacted while the job runs."""
-    return UpsertTable(folder, f"{RECORD_SCHEMA}, msg_key string, payload binary", RECORD_KEYS)
+    schema = f"{RECORD_SCHEMA}, position long, msg_key string, payload binary"
+    return UpsertTable(folder, schema, RECORD_KEYS)
 
 
 class RunningTotals(StreamJob):
     """Adds a stream of increments to totals, and publishes those that changed at every flush.
 
-    ``deltas`` has ``second`` and the dimensions and measures of ``statistics``. Each statistic and
-    grain has a table in ``outputs``, whose rows hold a total both as columns and as a keyed Avro
-    message. Every grain adds up the increments themselves; one that added up the running totals of
-    the grain below would count a request once per flush. Grains with equal ``flush_seconds`` share
-    a query, so which grains are equal cannot change once the job has run.
+    ``deltas`` has ``second``, the dimensions and measures of ``statistics``, and each increment's
+    ``position`` in its feed. Each statistic and grain has a table in ``outputs``, whose rows hold a
+    total both as columns and as a keyed Avro message, and the last position that it includes.
+
+    Every grain adds up the increments themselves; one that added up the running totals of the grain
+    below would count a request once per flush. Grains with equal ``flush_seconds`` share a query,
+    so which grains are equal cannot change once the job has run.
     """
 
     def __init__(
@@ -113,8 +116,9 @@ def stream_changed_totals(
     ``emissions`` is how often the key was published.
     """
     replay = Replay(read_table(spark, data_dir, "status_deltas"), "delta_id", deliveries)
+    names = {"request_count": STATUS.measure, "delta_id": "position"}
     job = RunningTotals(
-        well_labelled(replay.stream()).withColumnRenamed("request_count", STATUS.measure),
+        well_labelled(replay.stream()).withColumnsRenamed(names),
         replay.new_output(output, "changed-totals"),
         [STATUS],
         EQUAL_FLUSH_SECONDS,
@@ -136,13 +140,17 @@ def _changed_totals(
     amount, flush = F.col("amount"), F.col("flush")
     last_change = F.greatest(F.min(flush), F.max(F.when(amount != 0, flush)))
     return (
-        deltas.select("hostname", F.inline(F.array(*entries)))
+        deltas.select("hostname", "position", F.inline(F.array(*entries)))
         .withColumn("flush", F.current_timestamp())
         .groupBy("route", "clock", "hostname", "httpcode")
-        .agg(F.sum(amount).alias("total"), last_change.alias("last_change"))
+        .agg(
+            F.sum(amount).alias("total"),
+            F.max("position").alias("position"),
+            last_change.alias("last_change"),
+        )
         .where(F.col("last_change") >= F.current_timestamp())
         .withColumn("stat_date", format_label(F.col("clock"), 0))
-        .select("route", _schema_id(statistics, grains), *RECORD_KEYS, "total")
+        .select("route", _schema_id(statistics, grains), *RECORD_KEYS, "total", "position")
     )
 
 

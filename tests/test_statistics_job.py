@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 import time
 from dataclasses import replace
 
@@ -20,6 +21,7 @@ from logtally.streaming.settings import JobSettings
 from logtally.streaming.sql import BYTES_STREAM_JOB_SQL, STATUS_STREAM_JOB_SQL
 from logtally.streaming.statistics import StatisticsJob, bytes_upsert_sink, status_upsert_sink
 from logtally.streaming.totals import stream_changed_totals
+from logtally.streaming.upkeep import compact_job
 from tests import wire
 from tests.support import (
     EPOCH,
@@ -149,6 +151,24 @@ def test_a_started_job_follows_its_input_and_leaves_the_session_as_it_was(spark,
     assert not any(spark.conf.get(key, None) for key in STATE_DEFAULTS)
 
 
+def test_expiring_what_compaction_lists_loses_nothing(spark, inbox, settings):
+    for size in (1, 20):
+        inbox.deliver_payloads(payload(bytes=size))
+        job = StatisticsJob(spark, settings).drain()
+    inbox.deliver_payloads(payload(bytes=300))
+    with crash_at_publish(4):
+        job.drain()
+    inbox.deliver_payloads(payload(bytes=4000))
+    job.upstream.drain()
+
+    for path in compact_job(job.folder):
+        shutil.rmtree(path)
+
+    assert job.upstream.deltas.batch_ids() == [2, 3]
+    assert_same_rows(totals(job), in_all_grains(321))
+    assert_same_rows(totals(StatisticsJob(spark, settings).drain()), in_all_grains(4321))
+
+
 def test_a_running_job_stops_all_its_queries_when_one_fails(spark, inbox, settings):
     inbox.deliver_payloads(payload())
     with crash_at_publish(1):
