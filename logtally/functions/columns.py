@@ -33,7 +33,8 @@ def once(value: Column) -> Column:
     """Evaluate a costly ``value`` once per row; use it as a whole column of a projection.
 
     Catalyst copies a plain projection into every filter that mentions it, but never moves a
-    filter below the generator whose output it reads.
+    filter below the generator whose output it reads. A generator also starts a new generated
+    method, which helps to keep each under the size that the JIT compiler accepts.
     """
     return F.explode(F.array(value))
 

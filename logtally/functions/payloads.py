@@ -12,6 +12,7 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = f"s{secrets.token_hex(6)}"
 _CORRUPT = "corrupt"
 
+_DOUBLE = r"^-?\d++\.\d++(?:E-?\d+)?\z"
 _STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _PLAIN_BODY = r'[^"\\\x00-\x1f]*+'
 
@@ -45,6 +46,18 @@ def sealed_object(decoded: Column) -> Column:
     return F.when(intact, F.get(F.map_values(entries), 0))
 
 
+def as_written(payload: Column, name: str, text: Column) -> Column:
+    """The decoded ``text`` of the field ``name``, with a number spelled as in ``payload``.
+
+    Decoding takes a number with a fraction or an exponent through a double, which turns an epoch
+    time such as ``1739318531.811`` into ``1.739318531811E9``.
+    """
+    spellings = F.regexp_extract_all(payload, F.lit(rf'"{name}"\s*:\s*(-?\d+[.eE][\d.eE+-]*)'))
+    last = F.try_element_at(spellings, F.lit(-1))
+    is_respelled = text.rlike(_DOUBLE) & (last.try_cast("double") == text.try_cast("double"))
+    return F.when(is_respelled, last).otherwise(text)
+
+
 def outline(payload: Column) -> Column:
     """``payload`` with plain string values emptied and whole numbers cut to one digit.
 

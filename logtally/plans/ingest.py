@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions.buckets import ONE_MINUTE
-from logtally.functions.columns import union_all
+from logtally.functions.columns import named, union_all
 from logtally.functions.numbers import loose_number
 from logtally.functions.times import iso_time
 from logtally.operators.routing import split_by_validity
@@ -20,6 +20,7 @@ from logtally.operators.validation import (
     event_columns,
     parse_payloads,
     valid_events,
+    written_fields,
 )
 from logtally.sinks.batch_log import BatchLog, append_routed
 from logtally.sources.delimited import read_delimited
@@ -30,7 +31,8 @@ from logtally.storage import Folder
 def parse_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's eight log fields as text, unchecked, and whether its payload is malformed."""
     parsed = parse_payloads(read_messages(spark, data_dir))
-    return parsed.select("message_id", F.col("fields").isNull().alias("malformed"), "fields.*")
+    malformed = F.col("fields").isNull().alias("malformed")
+    return parsed.select("message_id", malformed, *named(written_fields()))
 
 
 def project_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logtally.functions.columns import named, once
 from logtally.functions.payloads import field_types, outline
 from logtally.functions.times import arrival_date
 from logtally.operators.validation import (
@@ -16,6 +17,7 @@ from logtally.operators.validation import (
     missing_fields,
     parse_payloads,
     text_fields,
+    written_fields,
 )
 from logtally.sources.tables import read_messages, read_table
 
@@ -102,5 +104,5 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _messages_where(spark: SparkSession, data_dir: str, rule: Column) -> DataFrame:
-    parsed = parse_payloads(read_messages(spark, data_dir))
-    return parsed.where(rule).select("message_id", "fields.*")
+    parsed = parse_payloads(read_messages(spark, data_dir)).withColumn("passes", once(rule))
+    return parsed.where("passes").select("message_id", *named(written_fields()))

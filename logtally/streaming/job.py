@@ -159,12 +159,13 @@ def _report(queries: Collection[StreamingQuery]) -> None:
         return
     for progress in filter(None, (query.lastProgress for query in queries)):
         _log.info(
-            "%s: batch %d took %d rows at %.0f a second, and updated %d rows of state",
+            "%s: batch %d took %d rows at %.0f a second; state rows: %d updated, %d too late",
             progress.name,
             progress.batchId,
             progress.numInputRows,
             progress.processedRowsPerSecond,
             sum(operator.numRowsUpdated for operator in progress.stateOperators),
+            sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators),
         )
 
 

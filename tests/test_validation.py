@@ -19,10 +19,11 @@ from logtally.operators.validation import (
     parse_payloads,
     valid_requests,
 )
-from logtally.plans.ingest import DelimitedLogLoader, project_events
+from logtally.plans.ingest import DelimitedLogLoader, parse_logs, project_events
 from logtally.plans.quality import payload_schema_drift
 from logtally.sources.delimited import read_delimited, write_delimited
 from logtally.sources.tables import read_table
+from logtally.streaming.ingest import dead_letter_sink
 from tests.support import EPOCH, GOOD_RECORD, arrow_table, assert_same_rows, payload, write_tables
 
 MISSING, INVALID = "JSON_E_0001", "JSON_E_0002"
@@ -138,6 +139,15 @@ def test_an_outline_keeps_names_types_and_faults(spark, mutated_payloads):
         assert types(its_outline) == types(text), text
 
 
+def test_numbers_are_shown_as_they_were_written(spark, tmp_path):
+    text = payload(timestamp=1739318531.811, path="1.5")[:-1] + ',"status":2e2,"bytes": 12.50}'
+    data_dir = write_tables(tmp_path, log_messages=[(0, 0, EPOCH, "key", text)])
+
+    fields = parse_logs(spark, data_dir).select("timestamp", "path", "status", "bytes")
+    assert_same_rows(fields, [("1739318531.811", "1.5", "2e2", "12.50")])
+    assert dead_letter_sink(spark, data_dir).first().error_value == "1739318531.811"
+
+
 def test_very_long_payloads_are_read_whole_and_in_linear_time(spark, tmp_path):
     whole = payload(path='/"' * 500_000, bytes="0" * 100_000 + "7")
     texts = (whole, whole[: len(whole) // 2])
