@@ -104,5 +104,6 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _messages_where(spark: SparkSession, data_dir: str, rule: Column) -> DataFrame:
-    parsed = parse_payloads(read_messages(spark, data_dir)).withColumn("passes", once(rule))
-    return parsed.where("passes").select("message_id", *named(written_fields()))
+    passing = parse_payloads(read_messages(spark, data_dir)).where(rule)
+    written = once(F.struct(*named(written_fields())))
+    return passing.withColumn("fields", written).select("message_id", "fields.*")
