@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.storage import materialize
+from logtally.storage import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,7 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = _contracted(edges.toDF("node", "root").distinct())
     while not _is_star_forest(links):
-        links = _contracted(_small_star(_large_star(links)))
+        earlier, links = links, _contracted(_small_star(_large_star(links)))
+        release(earlier)
     return links
 
 

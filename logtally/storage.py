@@ -7,14 +7,18 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_DROP_SHUFFLE_FILES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _log = logging.getLogger(__name__)
 
+_materialized: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+
 
 class Folder:
     """A path on any Hadoop-compatible file system. ``folder / "name"`` is a path inside it."""
@@ -36,6 +40,12 @@ class Folder:
         """The last part of the path."""
         return self.path.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and authority, as other libraries than Hadoop need it."""
+        file_system, path = _resolve(self)
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def sibling(self, name: str) -> Folder:
         """The path ``name`` beside this one."""
         return Folder(self.spark, self.path.removesuffix(self.name) + name)
@@ -111,8 +121,7 @@ def staging_folder(target: Folder) -> Iterator[Folder]:
     try:
         yield staging
     finally:
-        file_system, path = _resolve(staging)
-        file_system.delete(path, True)
+        _remove(staging)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -149,11 +158,37 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from the written copy.
 
     This cuts the lineage in a way that outlives any executor, and tells the planner the true
-    size of the rows.
+    size of the rows. The shuffle files behind the copy are freed at once.
     """
-    path = scratch_folder(rows.sparkSession, "stage").path
-    rows.write.mode("append").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "stage")
+    with _setting(spark, _DROP_SHUFFLE_FILES_SETTING, "true"):
+        rows.write.mode("append").parquet(folder.path)
+    copy = spark.read.schema(rows.schema).parquet(folder.path)
+    _materialized[copy] = folder
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Free the files of results of ``materialize`` that nothing will read again."""
+    for copy in copies:
+        _remove(_materialized.pop(copy))
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _remove(folder: Folder) -> None:
+    file_system, path = _resolve(folder)
+    file_system.delete(path, True)
+    file_system.cancelDeleteOnExit(path)
 
 
 def _new_shared_folder(spark: SparkSession, purpose: str) -> Folder:
