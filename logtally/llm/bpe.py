@@ -5,13 +5,13 @@ Both directions map over the rows where they lie, with no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.llm.tables import texts_of
@@ -20,6 +20,10 @@ from logtally.llm.tokenizer import BYTE_ALPHABET, TextEncoder, Vocabulary
 
 # Stands for a symbol that was merged away, and for both ends of the list. It merges with nothing.
 _GONE = -1
+_ENCODED = "doc_id long, ids array<int>"
+_DECODED = f"{_ENCODED}, text string"
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def encode_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -27,15 +31,8 @@ def encode_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
 
     A null or empty text has no ids. Repeated rows and null ids each get their row.
     """
-    vocabulary = Vocabulary(tokenizer_path)
-    encoder = share(documents.sparkSession, TextEncoder(vocabulary, MergeTable(vocabulary).merge))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            ids = [encoder.value.encode(text) for text in batch["text"].tolist()]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": list_array(ids, np.int32)})
-
-    return texts_of(documents).mapInArrow(encode, "doc_id long, ids array<int>")
+    encode = _encoding(documents.sparkSession, Vocabulary(tokenizer_path))
+    return texts_of(documents).mapInArrow(encode, _ENCODED)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -43,15 +40,16 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
     A null list is empty. Null ids and ids outside the vocabulary add nothing to the text.
     """
-    decoder = share(encoded.sparkSession, TokenDecoder(Vocabulary(tokenizer_path)))
+    decode = _decoding(encoded.sparkSession, Vocabulary(tokenizer_path))
+    ids = F.coalesce("ids", F.array()).cast("array<int>").alias("ids")
+    return encoded.select(F.col("doc_id").cast("long"), ids).mapInArrow(decode, _DECODED)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "ids"):
-            yield batch.append_column("text", decoder.value.decode(batch["ids"]))
 
-    ids = F.coalesce("ids", F.array()).cast("array<int>").alias("ids")
-    rows = encoded.select(F.col("doc_id").cast("long"), ids)
-    return rows.mapInArrow(decode, "doc_id long, ids array<int>, text string")
+def encode_and_decode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``decode_documents`` of ``encode_documents``, with one Python worker per task instead of two."""
+    spark, vocabulary = documents.sparkSession, Vocabulary(tokenizer_path)
+    encode, decode = _encoding(spark, vocabulary), _decoding(spark, vocabulary)
+    return texts_of(documents).mapInArrow(lambda batches: decode(encode(batches)), _DECODED)
 
 
 class MergeTable:
@@ -122,6 +120,27 @@ class TokenDecoder:
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
 
+def _encoding(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[Batches], Batches]:
+    encoder = share(spark, TextEncoder(vocabulary, MergeTable(vocabulary).merge))
+
+    def encode(batches: Batches) -> Batches:
+        for batch in slices(batches, "text"):
+            ids = [encoder.value.encode(text) for text in batch["text"].tolist()]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": list_array(ids, np.int32)})
+
+    return encode
+
+
+def _decoding(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[Batches], Batches]:
+    decoder = share(spark, TokenDecoder(vocabulary))
+
+    def decode(batches: Batches) -> Batches:
+        for batch in slices(batches, "ids"):
+            yield batch.append_column("text", decoder.value.decode(batch["ids"]))
+
+    return decode
+
+
 def _bytes_of(token: str) -> bytes:
     places = [BYTE_ALPHABET.find(letter) for letter in token]
     return token.encode() if -1 in places else bytes(places)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions.columns import literal
 from logtally.llm.boosting import BoostedTrees
-from logtally.llm.bpe import decode_documents, encode_documents
+from logtally.llm.bpe import encode_and_decode
 from logtally.llm.chat import conversation_digests, format_conversations, turn_template
 from logtally.llm.jaccard import similarity_classes
 from logtally.llm.packing import PackingCosts, pack_documents
@@ -65,8 +65,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode and decode each document, and give digests by which two tokenizers can be compared."""
     tokenizer = tokenizer_file(TRAINING_TOKENIZER, tokenizer_dir)
-    encoded = encode_documents(read_documents(spark, data_dir), tokenizer)
-    return decode_documents(encoded, tokenizer).select(
+    return encode_and_decode(read_documents(spark, data_dir), tokenizer).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
