@@ -14,7 +14,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
 SLICE_ITEMS = 2**20
-MEMO_ENTRIES = 650_000
+MEMO_ENTRIES = 1_300_000
 MEMO_KEY_LENGTH = 40
 
 # What a row counts for beyond its content, so that a batch of empty rows is bounded too.

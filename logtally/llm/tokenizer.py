@@ -51,8 +51,8 @@ _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 _STOP_AFTER_LETTER = re.compile(rb"\.(?<=[a-z]\.)")
 _COMMA_AFTER_LETTER = re.compile(rb",(?<=[a-z],)")
 _BEFORE_SPACES = re.compile(rb"(?<=[!-~])(?= )")
-# Such a chunk is one pre-token as it stands, under both kinds of definition.
-_PLAIN_WORD = re.compile(" ?[a-zß-öø-ÿ]+")
+# Such a word is one pre-token as it stands, under both kinds of definition.
+_PLAIN_WORD = re.compile(" ?[a-zß-öø-ÿ]+(?P<signs>[!-@]*)")
 
 Merge = Callable[[str], Iterable[int]]
 
@@ -120,7 +120,9 @@ class TextEncoder:
 
     def _encode_chunk(self, chunk: bytes) -> bytes:
         text = chunk.decode(errors="replace")
-        if _PLAIN_WORD.fullmatch(text):
+        if plain := _PLAIN_WORD.fullmatch(text):
+            if signs := len(plain["signs"]):
+                return self._known[chunk[:-signs]] + self._known[chunk[-signs:]]
             spelled = text if chunk.isalpha() else chunk.decode("latin-1").translate(BYTE_ALPHABET)
             return _packed(self._merge(spelled))
         if normalizer := self._library.normalizer:
