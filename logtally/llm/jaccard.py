@@ -39,7 +39,7 @@ TILE_WEIGHT = 2**20
 # A node weighs its shingles and this much more, which bounds the number of nodes in a tile too.
 _NODE_WEIGHT = 256
 _PROFILE_SCHEMA = (
-    "doc_id long, row_key struct<id: long, hash: long>, n_shingles long, digest binary, "
+    "doc_id long, row_key string, n_shingles long, digest binary, "
     "lists array<struct<signatures: array<long>, spare: int>>"
 )
 
@@ -72,10 +72,7 @@ def drop_near_duplicates(
 
 def _row_key() -> Column:
     """Finds a row again even if its id is null or shared."""
-    doc_id = F.col("doc_id").cast("long")
-    return F.struct(
-        F.zeroifnull(doc_id).alias("id"), F.xxhash64(doc_id, text_bytes()).alias("hash")
-    )
+    return F.concat_ws(":", F.col("doc_id").cast("long"), F.xxhash64(text_bytes()))
 
 
 def _classes(documents: DataFrame, similarity: Similarity, tile_weight: int) -> DataFrame:
@@ -141,9 +138,10 @@ def _cell_members(profiles: DataFrame, nodes: DataFrame) -> DataFrame:
     needed = F.slice("cells", 1, F.greatest(F.size("cells") - F.col("spare"), F.lit(0)))
     members = materialize(
         listed.join(shared, "cell")
-        .join(nodes, "node", "left_semi")
         .groupBy("node", "number", "spare")
         .agg(rarest_first.alias("cells"))
+        # A semi join would be pushed down, and shuffle every signature once more.
+        .join(nodes.select("node"), "node")
         .select("node", F.explode(needed).alias("cell"))
     )
     release(shared)
