@@ -34,7 +34,7 @@ from logtally.llm.tasks import list_array, slices
 from logtally.operators.components import connected_components, with_component
 from logtally.storage import materialize, release
 
-TILE_WEIGHT = 2**20
+TILE_WEIGHT = 2**18
 
 # A node weighs its shingles and this much more, which bounds the number of nodes in a tile too.
 _NODE_WEIGHT = 256
