@@ -1,4 +1,9 @@
-"""Strict decoding of JSON log payloads."""
+"""Strict decoding of JSON log payloads.
+
+``from_json`` takes fractions through a double, and refuses very long numbers and names. It does
+neither to string values. So the few payloads with such tokens have them wrapped as strings, between
+marks that no sender can know, and the marks are taken out again of whatever was decoded.
+"""
 
 from __future__ import annotations
 
@@ -8,19 +13,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNestingDepth": str(2**31 - 1),
+}
 _SEAL = f"s{secrets.token_hex(6)}"
 _CORRUPT = "corrupt"
+_LONG_NAME = 10_000
 
-_DOUBLE = r"^-?\d++\.\d++(?:E-?\d+)?\z"
 _STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _PLAIN_BODY = r'[^"\\\x00-\x1f]*+'
+_STRING = f'"{_STRING_BODY}"'
+
+# Any JSON number but a short whole one, where a value ends.
+_FRAGILE_NUMBER = (
+    r"(?=-0|-?\d++[.eE]|-?\d{19})-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=\s*+[,}\]])"
+)
+_BEFORE_VALUE = r"[:,\[]\s*+"
+_NUMBER_MARKS = f'"{_SEAL}a', f'{_SEAL}b"'
+_NAME_MARKS = f'"{_SEAL}c":', f',"{_SEAL}d"'
+# A wrapped number that is a field's whole value has lost its quotes in decoding.
+_ANY_MARK = "|".join([*_NUMBER_MARKS, *_NAME_MARKS, f"{_SEAL}[ab]"])
 
 # Any string, even an unclosed one, and if it is a name, the plain string or number after it.
 _MEMBER = (
     rf'(?<name>"{_STRING_BODY}"?)'
     rf'(?:(?<colon> *+: *+)(?:(?<quote>"){_PLAIN_BODY}"|(?<digit>[1-9])[0-9]*+))?'
 )
+# A bracket, or a string and, if it is a name, the string or the first character after it.
+_LANDMARK = rf"[\[\]{{}}]|{_STRING}(?:\s*+:\s*+(?:{_STRING}|.))?"
 
 
 def decode_sealed(payload: Column, names: Sequence[str]) -> Column:
@@ -28,34 +50,30 @@ def decode_sealed(payload: Column, names: Sequence[str]) -> Column:
 
     ``from_json`` stops at the end of the first value and would accept anything after it. So the
     payload is parsed as the first entry of a map whose second key, the seal, no sender can know.
-    The seal is found in that place only if the payload is exactly one value.
+    The seal is found in that place only if the payload is exactly one value. It holds an object if
+    tokens were wrapped, and else null.
     """
-    opening, closing = f'{{"{_SEAL}":{{"":', f',"{_SEAL}":null}}}}'
+
+    def sealed(text: Column, seal: str) -> Column:
+        return F.concat(F.lit(f'{{"{_SEAL}":{{"":'), text, F.lit(f',"{_SEAL}":{seal}}}}}'))
+
+    has_fragile_number = payload.rlike(_BEFORE_VALUE + _FRAGILE_NUMBER)
+    needs_wrapping = has_fragile_number | (F.octet_length(payload) > _LONG_NAME)
     fields = ", ".join(f"`{name}`: string" for name in names)
     return F.from_json(
-        F.concat(F.lit(opening), payload, F.lit(closing)),
+        F.when(needs_wrapping, sealed(_wrapped(payload), "{}")).otherwise(sealed(payload, "null")),
         f"{_SEAL} map<string, struct<{fields}>>, {_CORRUPT} string",
         {**_STRICT, "columnNameOfCorruptRecord": _CORRUPT},
     )
 
 
-def sealed_object(decoded: Column) -> Column:
+def sealed_object(decoded: Column, names: Sequence[str]) -> Column:
     """The struct of fields in ``decoded``, or null unless its payload was one strict object."""
     entries = decoded[_SEAL]
     intact = decoded[_CORRUPT].isNull() & (F.get(F.map_keys(entries), 1) == _SEAL)
-    return F.when(intact, F.get(F.map_values(entries), 0))
-
-
-def as_written(payload: Column, name: str, text: Column) -> Column:
-    """The decoded ``text`` of the field ``name``, with a number spelled as in ``payload``.
-
-    Decoding takes a number with a fraction or an exponent through a double, which turns an epoch
-    time such as ``1739318531.811`` into ``1.739318531811E9``.
-    """
-    spellings = F.regexp_extract_all(payload, F.lit(rf'"{name}"\s*:\s*(-?\d+[.eE][\d.eE+-]*)'))
-    last = F.try_element_at(spellings, F.lit(-1))
-    is_respelled = text.rlike(_DOUBLE) & (last.try_cast("double") == text.try_cast("double"))
-    return F.when(is_respelled, last).otherwise(text)
+    fields, seal = (F.get(F.map_values(entries), place) for place in (0, 1))
+    unwrapped = (F.regexp_replace(fields[name], _ANY_MARK, "").alias(name) for name in names)
+    return F.when(intact, F.when(seal.isNull(), fields).otherwise(F.struct(*unwrapped)))
 
 
 def outline(payload: Column) -> Column:
@@ -68,24 +86,46 @@ def outline(payload: Column) -> Column:
 
 
 def field_types(payload: Column) -> Column:
-    """The top-level ``(field_name, json_type)`` pairs of a strict object, in written order.
-
-    Decoding to text would make ``200`` and ``"200"`` alike, so every string first gets a
-    leading ``s``. The first character of each decoded value then tells its type.
-    """
-    marked = F.regexp_replace(payload, f'"({_STRING_BODY})"', '"s$1"')
-
-    def describe(entry: Column) -> Column:
-        lead = entry["value"].substr(1, 1)
-        json_type = (
-            F.when(lead == "s", "string")
-            .when(lead.isNull(), "null")
-            .when(lead == "{", "object")
-            .when(lead == "[", "array")
-            .when(lead.isin("t", "f"), "boolean")
-            .otherwise("number")
+    """The top-level ``(field_name, json_type)`` pairs of a strict object, in written order."""
+
+    def visit(walk: Column, landmark: Column) -> Column:
+        last = F.right(landmark, F.lit(1))
+        descent = last.isin("{", "[").cast("int") - last.isin("}", "]").cast("int")
+        is_member = (walk["depth"] == 1) & landmark.startswith('"')
+        members = F.when(is_member, F.array_append(walk["members"], landmark))
+        return F.struct(
+            (walk["depth"] + descent).alias("depth"),
+            members.otherwise(walk["members"]).alias("members"),
         )
-        name = F.substr(entry["key"], F.lit(2))
-        return F.struct(name.alias("field_name"), json_type.alias("json_type"))
 
-    return F.transform(F.map_entries(F.from_json(marked, "map<string,string>", _STRICT)), describe)
+    start = F.struct(F.lit(0), F.array()).cast("struct<depth: int, members: array<string>>")
+    walk = F.aggregate(F.regexp_extract_all(payload, F.lit(_LANDMARK), 0), start, visit)
+    return F.transform(walk["members"], _name_and_type)
+
+
+def _name_and_type(member: Column) -> Column:
+    name, last = F.regexp_extract(member, f'"({_STRING_BODY})"', 1), F.right(member, F.lit(1))
+    unescaped = F.from_json(F.concat(F.lit('["'), name, F.lit('"]')), "array<string>")[0]
+    json_type = (
+        F.when(last == '"', "string")
+        .when(last == "n", "null")
+        .when(last == "{", "object")
+        .when(last == "[", "array")
+        .when(last.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )
+    field_name = F.when(name.contains("\\"), unescaped).otherwise(name)
+    return F.struct(field_name.alias("field_name"), json_type.alias("json_type"))
+
+
+def _wrapped(payload: Column) -> Column:
+    """``payload`` with its long names and fragile numbers as string values, and no less faulty."""
+    long_name = rf'(?="(?:[^"\\]|\\.){{{_LONG_NAME}}}+){_STRING}(?=\s*+:)'
+    with_short_names = _wrap(payload, r"[{,]\s*+", long_name, _NAME_MARKS)
+    return _wrap(with_short_names, _BEFORE_VALUE, _FRAGILE_NUMBER, _NUMBER_MARKS)
+
+
+def _wrap(payload: Column, lead: str, token: str, marks: tuple[str, str]) -> Column:
+    """Put ``marks`` around each ``token`` that follows ``lead`` outside of any string."""
+    passed = rf'(?:{_STRING}|(?!{lead}{token})[^"])*+'
+    return F.regexp_replace(payload, rf"\G({passed}{lead})({token})", "$1{}$2{}".format(*marks))

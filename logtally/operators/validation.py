@@ -6,7 +6,7 @@ can make it fail: a record that cannot be used gets an ``error_code`` instead.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from logtally.functions.columns import Steps, once, with_steps
 from logtally.functions.numbers import loose_number
-from logtally.functions.payloads import as_written, decode_sealed, sealed_object
+from logtally.functions.payloads import decode_sealed, sealed_object
 from logtally.functions.times import TimeFormat, common_log_time, epoch_time, iso_time, read_time
 from logtally.functions.web import is_ipv4
 
+MESSAGE_COLUMNS = ("message_id", "shard", "arrived_at", "msg_key", "payload")
 LOG_FIELDS = ("ip", "timestamp", "method", "path", "status", "bytes", "user_agent", "host")
 
 # Fields whose presence is checked before any value, in the order in which failures are reported.
@@ -40,8 +41,6 @@ REASON_SCHEMA = "error_code string, error_field string, error_value string"
 
 TEXT_TIME_FORMATS = (iso_time, common_log_time, epoch_time)
 
-_NUMERIC_FIELDS = ("timestamp", "status", "bytes")
-
 # Columns of the flat tables that hold a log field under another name.
 _TEXT_COLUMNS = {"timestamp": "time_text", "method": "http_method", "path": "url_path"}
 _ARCHIVE_COLUMNS = {**_TEXT_COLUMNS, "timestamp": "event_time"}
@@ -92,22 +91,16 @@ def parse_payloads(messages: DataFrame) -> DataFrame:
     return with_steps(messages, _parsing())
 
 
-@cache
-def written_fields() -> Mapping[str, Column]:
-    """The log fields of a parsed message, the numeric ones spelled as their sender wrote them."""
-    decoded = {name: F.col("fields")[name] for name in LOG_FIELDS}
-    payload = F.col("payload")
-    return decoded | {name: as_written(payload, name, decoded[name]) for name in _NUMERIC_FIELDS}
-
-
 def check_messages(messages: DataFrame) -> DataFrame:
     """Parse and check the JSON ``payload`` of each message; see ``check_fields``."""
     return check_fields(parse_payloads(messages))
 
 
 def check_text_lines(lines: DataFrame) -> DataFrame:
-    """Check delimited log lines, whose servers write time in any of three formats."""
-    return check_fields(lines.withColumn("fields", text_fields()), TEXT_TIME_FORMATS)
+    """Check the result of ``read_delimited``, whose servers write time in any of three formats."""
+    fields = F.when(F.col("damaged_text").isNull(), text_fields())
+    checked = check_fields(lines.withColumn("fields", fields), TEXT_TIME_FORMATS)
+    return checked.withColumn("error_value", F.coalesce("damaged_text", "error_value"))
 
 
 def check_fields(records: DataFrame, formats: Sequence[TimeFormat] = (iso_time,)) -> DataFrame:
@@ -171,9 +164,7 @@ def reject_columns(kept: Sequence[str]) -> dict[str, Column]:
     Where no single value is to blame, ``error_value`` is the whole payload.
     """
     columns = {name: F.col(name) for name in (*kept, "error_code", "error_field")}
-    is_bad_time = (F.col("error_code") == INVALID_VALUE) & (F.col("error_field") == "timestamp")
-    value = F.coalesce(F.when(is_bad_time, written_fields()["timestamp"]), "error_value", "payload")
-    return columns | {"error_value": F.when(~is_valid(), value)}
+    return columns | {"error_value": F.when(~is_valid(), F.coalesce("error_value", "payload"))}
 
 
 def _status_in_range(number: Column) -> Column:
@@ -192,7 +183,7 @@ def _fields_from(renamed: dict[str, str]) -> Column:
 def _parsing() -> Steps:
     return (
         {"fields": decode_sealed(F.col("payload"), LOG_FIELDS)},
-        {"fields": once(sealed_object(F.col("fields")))},
+        {"fields": once(sealed_object(F.col("fields"), LOG_FIELDS))},
     )
 
 

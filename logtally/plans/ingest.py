@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions.buckets import ONE_MINUTE
-from logtally.functions.columns import named, union_all
+from logtally.functions.columns import union_all
 from logtally.functions.numbers import loose_number
 from logtally.functions.times import iso_time
 from logtally.operators.routing import split_by_validity
@@ -20,7 +20,6 @@ from logtally.operators.validation import (
     event_columns,
     parse_payloads,
     valid_events,
-    written_fields,
 )
 from logtally.sinks.batch_log import BatchLog, append_routed
 from logtally.sources.delimited import read_delimited
@@ -32,7 +31,7 @@ def parse_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's eight log fields as text, unchecked, and whether its payload is malformed."""
     parsed = parse_payloads(read_messages(spark, data_dir))
     malformed = F.col("fields").isNull().alias("malformed")
-    return parsed.select("message_id", malformed, *named(written_fields()))
+    return parsed.select("message_id", malformed, "fields.*")
 
 
 def project_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,9 +70,13 @@ class DelimitedLogLoader:
         )
 
     def load(self, path: str, load_id: int = 0) -> None:
-        """Split the records of the files at ``path``. Repeating a ``load_id`` has no effect."""
+        """Split the records of the files at ``path``. Repeating a ``load_id`` has no effect.
+
+        A line that is no part of a whole record is ``MALFORMED``, with its text as ``error_value``.
+        """
         lines = read_delimited(self.spark, path)
-        checked = check_text_lines(lines.withColumn("line", F.struct(*lines.columns)))
+        line = F.struct(*lines.drop("damaged_text").columns)
+        checked = check_text_lines(lines.withColumn("line", line))
         kept = {name: F.col(name) for name in ("line", "error_code", "error_field", "error_value")}
         routed = split_by_validity(checked, event_columns(), kept, shared=["line_id"])
         logs = {SUCCESS_BRANCH: self.events, FAILED_BRANCH: self.quarantine}

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logtally.functions.columns import named, once
 from logtally.functions.payloads import field_types, outline
 from logtally.functions.times import arrival_date
 from logtally.operators.validation import (
@@ -17,7 +16,6 @@ from logtally.operators.validation import (
     missing_fields,
     parse_payloads,
     text_fields,
-    written_fields,
 )
 from logtally.sources.tables import read_messages, read_table
 
@@ -105,5 +103,4 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _messages_where(spark: SparkSession, data_dir: str, rule: Column) -> DataFrame:
     passing = parse_payloads(read_messages(spark, data_dir)).where(rule)
-    written = once(F.struct(*named(written_fields())))
-    return passing.withColumn("fields", written).select("message_id", "fields.*")
+    return passing.select("message_id", "fields.*")

@@ -1,34 +1,102 @@
-"""Delimited log files."""
+"""Delimited log files: RFC 4180 quoting, with line feeds between records.
+
+A field left empty is null and ``""`` is empty text. Spark's CSV reader is not used, because after
+an unclosed quote it takes the good lines that follow for a part of that field.
+"""
 
 from __future__ import annotations
 
-import uuid
+import re
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from logtally.functions.columns import once
 from logtally.sources.tables import SCHEMAS
 
-# RFC 4180 quoting with line-feed record ends. A field left empty is null and "" is empty text.
-_DIALECT = {
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+# A quote that stays open for longer counts as unclosed; its lines are then judged one by one.
+OPEN_QUOTE_BYTES = 2**26
 
-# The reader takes every field that equals its null marker for null, and by default that is "".
-_NO_TEXT = uuid.uuid4().hex
+_BATCH_RECORDS = 2048
+_QUOTED_BODY = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:"{_QUOTED_BODY}"|(?!")[^,\n]*+)'
+_RECORD = rf"{_FIELD}(?:,{_FIELD}){{{SCHEMAS['text_log'].count(',')}}}"
+_WHOLE_RECORD = re.compile(_RECORD.encode())
+_ENDS_IN_QUOTES = re.compile(rf'(?:{_FIELD},)*+"{_QUOTED_BODY}'.encode())
 
 
 def read_delimited(spark: SparkSession, path: str) -> DataFrame:
     """Log lines with every field as it was written, quotes and line breaks included.
 
-    A record may span lines, so a file is read by one task: keep files to a moderate size.
+    Every line of the files is in exactly one row. A record with too many or too few fields, a bad
+    id or an unclosed quote is given as ``damaged_text``, with null fields and any id that it has.
+    A record may span lines, so a file streams through one task: keep files to a moderate size.
     """
-    reader = spark.read.schema(SCHEMAS["text_log"]).options(**_DIALECT)
-    return reader.csv(path, multiLine=True, nullValue=_NO_TEXT)
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.col("value").cast("binary").alias("line"),
+    )
+    in_order = lines.repartition("file").sortWithinPartitions("file", "place").drop("place")
+    record = F.col("record").cast("string")
+    cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+    line_id = _cell(0).try_cast("long")
+    is_whole = record.rlike(rf"^{_RECORD}\z") & line_id.isNotNull()
+    _, *names = StructType.fromDDL(SCHEMAS["text_log"]).names
+    return (
+        in_order.mapInArrow(_record_batches, "record binary")
+        .withColumn("cells", once(cells))
+        .withColumn("is_whole", once(is_whole))
+        .select(
+            line_id.alias("line_id"),
+            *(F.when(F.col("is_whole"), _cell(at)).alias(name) for at, name in enumerate(names, 1)),
+            F.when(~F.col("is_whole"), record).alias("damaged_text"),
+        )
+    )
 
 
 def write_delimited(lines: DataFrame, path: str, lines_per_file: int = 1_000_000) -> None:
     """Write log lines in the form that ``read_delimited`` reads."""
-    lines.write.options(**_DIALECT, maxRecordsPerFile=lines_per_file).csv(path)
+    lines.write.option("maxRecordsPerFile", lines_per_file).csv(
+        path, escape='"', lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
+
+
+def _cell(place: int) -> Column:
+    cell = F.get("cells", place)
+    unquoted = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"'), unquoted).when(cell != "", cell)
+
+
+def _record_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(batch["file"].tolist(), batch["line"].tolist()))
+    files = (map(itemgetter(1), lines) for _, lines in groupby(rows, itemgetter(0)))
+    records = (record for lines in files for record in _records(lines))
+    while batch := list(islice(records, _BATCH_RECORDS)):
+        yield pa.record_batch({"record": pa.array(batch, pa.binary())})
+
+
+def _records(lines: Iterable[bytes]) -> Iterator[bytes]:
+    """The lines of a file, joined wherever that closes a quote and makes a whole record."""
+    unread, put_back = iter(lines), []
+
+    def take() -> bytes | None:
+        return put_back.pop() if put_back else next(unread, None)
+
+    for first in iter(take, None):
+        taken, size = [first], 0
+        is_open = b'"' in first and _ENDS_IN_QUOTES.fullmatch(first)
+        while is_open and size < OPEN_QUOTE_BYTES and (line := take()) is not None:
+            taken.append(line)
+            size += len(line) + 1
+            is_open = _ENDS_IN_QUOTES.fullmatch(b'"' + line)
+        if size and _WHOLE_RECORD.fullmatch(record := b"\n".join(taken)):
+            yield record
+        else:
+            put_back += taken[:0:-1]
+            yield first

@@ -148,6 +148,59 @@ def test_numbers_are_shown_as_they_were_written(spark, tmp_path):
     assert dead_letter_sink(spark, data_dir).first().error_value == "1739318531.811"
 
 
+def store_with_members(directory, members):
+    """The good record once for each of ``members``, which is written after its own."""
+    texts = (f"{payload()[:-1]},{member}}}" for member in members)
+    messages = [(number, 0, EPOCH, "key", text) for number, text in enumerate(texts)]
+    return write_tables(directory, log_messages=messages)
+
+
+def test_numbers_are_never_rounded_or_respelled(spark, tmp_path):
+    members = [
+        '"bytes":2147483647.99999999999',
+        '"status":199.99999999999999999',
+        '"host":12345678.5',
+        '"host":[-0, {"a":1.50}, ":1.0,"]',
+        '"host":"\\":1.0,"',
+        '"ip":1e3',
+        '"bytes":1e400',
+        '"timestamp":1739318531.811,"up":{"timestamp":1.5}',
+    ]
+    data_dir = store_with_members(tmp_path, members)
+
+    assert_same_rows(
+        project_events(spark, data_dir).drop("stat_date"),
+        [
+            (0, "a.example", 200, 2147483647),
+            (1, "a.example", 199, 100),
+            (2, "12345678.5", 200, 100),
+            (3, '[-0,{"a":1.50},":1.0,"]', 200, 100),
+            (4, '":1.0,', 200, 100),
+        ],
+    )
+    letters = dead_letter_sink(spark, data_dir).select("message_id", "error_value")
+    assert_same_rows(letters, [(5, "1e3"), (6, "-1"), (7, "1739318531.811")])
+    assert parse_logs(spark, data_dir).where("message_id = 6").first().bytes == "1e400"
+
+
+def test_no_depth_or_length_makes_a_payload_malformed(spark, tmp_path):
+    name, nested = 'n"' * 30_000, json.dumps({"n" * 60_000: 1}, separators=(",", ":"))
+    members = [
+        f'"deep":{"[" * 1100}{"]" * 1100}',
+        f'"number":{"9" * 1100}',
+        f"{json.dumps(name)}:null",
+        f'"host":{nested}',
+        f'"{"n" * 60_000}\\q":1',
+    ]
+    data_dir = store_with_members(tmp_path, members)
+
+    hosts = project_events(spark, data_dir).select("message_id", "hostname")
+    assert_same_rows(hosts, enumerate(["a.example"] * 3 + [nested]))
+    rare = payload_schema_drift(spark, data_dir).where("messages = 1")
+    expected = [("deep", "array"), ("number", "number"), (name, "null"), ("host", "object")]
+    assert_same_rows(rare.select("field_name", "json_type"), expected)
+
+
 def test_very_long_payloads_are_read_whole_and_in_linear_time(spark, tmp_path):
     whole = payload(path='/"' * 500_000, bytes="0" * 100_000 + "7")
     texts = (whole, whole[: len(whole) // 2])
@@ -169,7 +222,7 @@ def test_delimited_files_keep_every_value(spark, folder):
     values = (None, "", " ", '"', '""', ",", "\n", "\r", "a\r\nb", "\\", '\\"', "#", "null", "가\0")
     rows = [(number, *[value] * 8) for number, value in enumerate(values)]
     write_delimited(spark.createDataFrame(arrow_table("text_log", rows)), folder.path)
-    assert_same_rows(read_delimited(spark, folder.path), rows)
+    assert_same_rows(read_delimited(spark, folder.path), [(*row, None) for row in rows])
 
 
 def test_loader_splits_all_lines_once_and_quarantines_them_unchanged(spark, odd_dir, folder):
@@ -183,3 +236,31 @@ def test_loader_splits_all_lines_once_and_quarantines_them_unchanged(spark, odd_
     not_loaded = lines.join(loader.events.read(), "line_id", "left_anti")
     assert 0 < not_loaded.count() < lines.count()
     assert_same_rows(loader.quarantine.read().select("line.*"), not_loaded)
+
+
+def test_every_line_of_a_damaged_file_is_accounted_for(spark, tmp_path, folder):
+    fields = "1735539541,a.example,192.0.2.1,GET,/,200,100"
+    damaged = [
+        (2, f"2,{fields},Mozilla (KHTML, like Gecko)"),
+        (None, f"three,{fields},agent"),
+        (4, f"4,{fields}"),
+        (None, ""),
+        (5, f'5,{fields},"unclosed'),
+    ]
+    unclosed_at_the_end = (9, f'9,{fields},"cut')
+    lines = [
+        f"1,{fields},first",
+        *(text for _, text in damaged),
+        f'6,{fields},a 6" screen',
+        f'7,{fields},"looks like\n\n8,{fields},a record\n"""',
+        unclosed_at_the_end[1],
+        f"10,{fields},last",
+    ]
+    (tmp_path / "damaged.csv").write_text("\n".join(lines))
+    loader = DelimitedLogLoader(folder)
+    loader.load(str(tmp_path / "damaged.csv"))
+
+    agents = {1: "first", 6: 'a 6" screen', 7: f'looks like\n\n8,{fields},a record\n"', 10: "last"}
+    assert_same_rows(loader.events.read().select("line_id", "user_agent"), agents.items())
+    quarantined = loader.quarantine.read().select("line_id", "error_value", "error_code")
+    assert_same_rows(quarantined, [(*row, "MALFORMED") for row in (*damaged, unclosed_at_the_end)])
