@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions.buckets import Grain
 from logtally.functions.columns import named
-from logtally.operators.validation import branch, check_messages, is_valid, reject_columns
+from logtally.operators.validation import MESSAGE_COLUMNS, branch, is_valid, reject_columns
 
 
 def split_by_validity(
@@ -63,11 +63,10 @@ def tally_or_keep(
     )
 
 
-def deltas_and_rejects(messages: DataFrame, grain: Grain, dimensions: Sequence[str]) -> DataFrame:
+def deltas_and_rejects(checked: DataFrame, grain: Grain, dimensions: Sequence[str]) -> DataFrame:
     """Valid messages added up per bucket and ``dimensions``, and the others with their reason."""
     keys = {"second": grain.start("second"), **{name: F.col(name) for name in dimensions}}
-    letter = reject_columns(messages.columns)
-    return tally_or_keep(check_messages(messages), branch(), is_valid(), keys, letter)
+    return tally_or_keep(checked, branch(), is_valid(), keys, reject_columns(MESSAGE_COLUMNS))
 
 
 def _only_if(condition: Column, columns: Mapping[str, Column]) -> list[Column]:

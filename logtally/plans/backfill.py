@@ -1,31 +1,34 @@
 """Rebuilding the statistics at all four grains from retained logs.
 
-A run replaces the days it covers and keeps all others, so it is safe to repeat. Late logs make
-almost any input touch days that it holds only a part of; give ``first_day`` and ``last_day`` to
-keep a partial input from replacing those.
+A run replaces the days from ``first_day`` to ``last_day``, also those for which it has no rows, and
+keeps all others; either end may be left open. Late logs make almost any input touch days that it
+holds only a part of. So a run without any range may add days and repeat stored ones, but is refused
+if it would change one.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions.buckets import ALL_GRAINS, ONE_MINUTE
-from logtally.functions.times import DAY, arrival_date, epoch_second
+from logtally.functions.times import DAY, arrival_date, epoch_second, utc_midnight
 from logtally.operators.rollup import rollup, with_coarser_grains, with_label
 from logtally.operators.routing import deltas_and_rejects
 from logtally.operators.validation import (
     REASON_SCHEMA,
+    check_messages,
     check_requests,
     distinct_requests,
     is_valid,
 )
-from logtally.sinks.day_table import DayTable, with_day
+from logtally.sinks.day_table import DayTable, days_in, with_day
 from logtally.sources.tables import SCHEMAS, read_messages, read_table
 from logtally.statistic import BYTES, STATUS, Statistic
-from logtally.storage import Folder, materialize, output_folder
+from logtally.storage import Folder, materialize, output_folder, release
 
 _LETTER_SCHEMA = f"{SCHEMAS['log_messages']}, copies long"
 
@@ -38,13 +41,15 @@ def status_backfill_job(
     last_day: date | None = None,
 ) -> DataFrame:
     """Rebuild request counts from raw messages into ``totals``, with ``dead_letters`` beside it."""
-    _check_days(first_day, last_day)
+    days = _Days(first_day, last_day)
     folder = output_folder(spark, output, "status-backfill")
-    messages = read_messages(spark, data_dir)
-    parsed_once = materialize(deltas_and_rejects(messages, ONE_MINUTE, STATUS.dimensions))
-    _replace_rejects(parsed_once, folder / "dead_letters", _LETTER_SCHEMA)
-    is_wanted = is_valid() & _within(F.timestamp_seconds("second"), first_day, last_day)
-    return _replace_totals(parsed_once.where(is_wanted), STATUS, folder / "totals")
+    time = F.when(is_valid(), F.timestamp_seconds("second")).otherwise(F.col("arrived_at"))
+    wanted = check_messages(read_messages(spark, data_dir)).where(days.hold(time))
+    parsed_once = materialize(deltas_and_rejects(wanted, ONE_MINUTE, STATUS.dimensions))
+    totals = _replace_totals(parsed_once.where(is_valid()), STATUS, folder / "totals", days)
+    _replace_rejects(parsed_once, folder / "dead_letters", _LETTER_SCHEMA, days)
+    release(parsed_once)
+    return totals
 
 
 def bytes_backfill_job(
@@ -55,40 +60,72 @@ def bytes_backfill_job(
     last_day: date | None = None,
 ) -> DataFrame:
     """Rebuild byte totals from the typed archive into ``totals``, with ``quarantine`` beside it."""
-    _check_days(first_day, last_day)
+    days = _Days(first_day, last_day)
     folder = output_folder(spark, output, "bytes-backfill")
     archive = read_table(spark, data_dir, "access_log")
-    _replace_rejects(check_requests(archive), folder / "quarantine", SCHEMAS["access_log"])
-    wanted = archive.where(_within(F.col("event_time"), first_day, last_day))
+    wanted = archive.where(days.hold(F.col("event_time")))
     requests = distinct_requests(wanted, "second", "hostname", "bytes")
     minutes = rollup(requests, ONE_MINUTE, BYTES.dimensions, bytes=F.sum("bytes"))
-    return _replace_totals(minutes, BYTES, folder / "totals")
-
-
-def _check_days(first_day: date | None, last_day: date | None) -> None:
-    if first_day and last_day and first_day > last_day:
-        raise ValueError(f"the first day, {first_day}, is after the last, {last_day}")
-
-
-def _within(time: Column, first_day: date | None, last_day: date | None) -> Column:
-    inside = F.lit(True)
-    if first_day:
-        inside &= time >= F.timestamp_seconds(F.lit(epoch_second(first_day)))
-    if last_day:
-        inside &= time < F.timestamp_seconds(F.lit(epoch_second(last_day) + DAY))
-    return inside
-
-
-def _replace_rejects(checked: DataFrame, folder: Folder, schema: str) -> None:
+    totals = _replace_totals(minutes, BYTES, folder / "totals", days)
+    _replace_rejects(check_requests(archive), folder / "quarantine", SCHEMAS["access_log"], days)
+    return totals
+
+
+@dataclass(frozen=True)
+class _Days:
+    """The UTC days that a run covers."""
+
+    first: date | None
+    last: date | None
+
+    def __post_init__(self) -> None:
+        if self.first and self.last and self.first > self.last:
+            raise ValueError(f"the first day, {self.first}, is after the last, {self.last}")
+
+    def hold(self, time: Column) -> Column:
+        inside = F.lit(True)
+        if self.first:
+            inside &= time >= F.timestamp_seconds(F.lit(epoch_second(self.first)))
+        if self.last:
+            inside &= time < F.timestamp_seconds(F.lit(epoch_second(self.last) + DAY))
+        return inside
+
+    def replace_in(self, table: DayTable, rows: DataFrame) -> None:
+        if table.is_new:
+            table.replace_days(rows)
+        elif self.first or self.last:
+            midnight = F.timestamp_seconds(utc_midnight(F.col("day")))
+            table.replace_days(rows, cleared=days_in(table.read().where(self.hold(midnight))))
+        else:
+            rows = materialize(rows)
+            _refuse_changes(table, rows)
+            table.replace_days(rows)
+            release(rows)
+
+
+def _refuse_changes(table: DayTable, rows: DataFrame) -> None:
+    stored = table.read(days_in(rows))
+    again = rows.where(F.col("day").cast("string").isin(days_in(stored))).select(*stored.columns)
+    if changed := days_in(stored.exceptAll(again).union(again.exceptAll(stored))):
+        raise ValueError(
+            f"the input differs from {table.folder.path} on {', '.join(sorted(changed))}; "
+            "give first_day and last_day to name the days that it holds in full"
+        )
+
+
+def _replace_rejects(checked: DataFrame, folder: Folder, schema: str, days: _Days) -> None:
     """Rejects are laid out by the day of their arrival, since their own time may be unusable."""
-    rejected = checked.where(~is_valid()).withColumn("day", arrival_date())
-    DayTable(folder, f"{schema}, {REASON_SCHEMA}").replace_days(rejected)
+    rejected = checked.where(~is_valid() & days.hold(F.col("arrived_at")))
+    table = DayTable(folder, f"{schema}, {REASON_SCHEMA}")
+    days.replace_in(table, rejected.withColumn("day", arrival_date()))
 
 
-def _replace_totals(minutes: DataFrame, statistic: Statistic, folder: Folder) -> DataFrame:
+def _replace_totals(
+    minutes: DataFrame, statistic: Statistic, folder: Folder, days: _Days
+) -> DataFrame:
     base = minutes.select("second", *statistic.dimensions, statistic.measure)
     buckets = with_coarser_grains(base, ALL_GRAINS, statistic.dimensions)
     totals = with_label(with_day(buckets), *ALL_GRAINS)
     table = DayTable(folder, totals.drop("day").schema.toNullable().toDDL(), outer=["grain"])
-    table.replace_days(totals)
+    days.replace_in(table, totals)
     return table.read().drop("day")

@@ -34,7 +34,8 @@ def retention_downsample(
     """Replace hourly request counts older than ``retention_days`` by daily ones.
 
     The first run copies the stored counts into a table of the job's own. A day's total is written
-    before its hours are dropped from that table, and both changes take effect together.
+    before its hours are dropped from that table, and both changes take effect together. A run then
+    frees the hours that it stored itself; ``DayTable.superseded`` lists those of earlier runs.
     """
     if not 1 <= retention_days <= MAX_RETENTION_DAYS:
         raise ValueError(f"retention is 1 to {MAX_RETENTION_DAYS} days, not {retention_days}")
@@ -55,6 +56,7 @@ def retention_downsample(
             .withColumns({"grain": F.lit(UTC_DAY.name), "second": utc_midnight(F.col("day"))})
         )
         table.replace_days(with_label(days, UTC_DAY))
+        table.free_own_superseded()
     return table.read().select("grain", *RECORD_KEYS, F.col("request_count").alias("count"))
 
 

@@ -1,8 +1,9 @@
 """A Parquet table laid out by UTC day, whose days are replaced in one atomic step.
 
 Overwriting partitions in place loses rows if a job dies between the delete and the move. Here each
-change writes only the days it touches into a new ``version=N`` folder, together with a manifest of
+change writes only the days it touches into a new ``_version-N`` folder, together with a manifest of
 which version holds each day. The change takes effect when that folder is renamed into place.
+Versions are hidden from plain readers, which would add a replaced day to its replacement.
 """
 
 from __future__ import annotations
@@ -17,10 +18,12 @@ from pyspark.sql.types import StructType
 from logtally.functions.times import utc_date
 from logtally.sinks.files import laid_out, staged
 from logtally.sources.tables import empty_table
-from logtally.storage import Folder
+from logtally.storage import Folder, discard
 
-_VERSION = "version="
+_VERSION = "_version-"
 _MANIFEST = "_manifest.json"
+# The only visible file, on which a plain Parquet reader fails instead of finding no rows.
+_NOTICE = "READ-WITH-DayTable.txt"
 
 
 def with_day(rows: DataFrame) -> DataFrame:
@@ -50,6 +53,7 @@ class DayTable:
         self._layout = [*outer, "day"]
         self._columns = StructType.fromDDL(self.schema).fieldNames()
         self._partitions: dict[str, int] = {}
+        self._written_here: set[tuple[str, int]] = set()
         if not self.is_new:
             manifest = _manifest(folder, self.version)
             self.notes, self._partitions = manifest["notes"], manifest["partitions"]
@@ -77,11 +81,12 @@ class DayTable:
         ]
         if not paths:
             return empty_table(self.folder.spark, self.schema)
-        reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.path)
+        across_versions = {"basePath": self.folder.path, "ignoreInvalidPartitionPaths": True}
+        reader = self.folder.spark.read.schema(self.schema).options(**across_versions)
         return reader.parquet(*paths).select(*self._columns)
 
-    def replace_days(self, rows: DataFrame, **notes: int) -> None:
-        """Make ``rows`` the whole content of the days they cover, and keep all other days.
+    def replace_days(self, rows: DataFrame, cleared: Collection[str] = (), **notes: int) -> None:
+        """Make ``rows`` the whole content of their days and the days ``cleared``; keep all others.
 
         ``notes``, such as how far an input has been read, are recorded in the same step.
         """
@@ -91,7 +96,7 @@ class DayTable:
         rows = laid_out(rows.select(*self._columns), self._layout)
         with staged(rows, target, self._layout) as staging:
             written = self._partitions_in(staging)
-            replaced = set(map(_day_of, written))
+            replaced = {*cleared, *map(_day_of, written)}
             partitions = {
                 partition: held_by
                 for partition, held_by in self._partitions.items()
@@ -101,6 +106,14 @@ class DayTable:
             staging.write_text(_MANIFEST, json.dumps(manifest))
             staging.publish_as(target)
         self.version, self.notes, self._partitions = version, notes, partitions
+        self._written_here.update((partition, version) for partition in written)
+        if not (self.folder / _NOTICE).exists():
+            self.folder.write_text(_NOTICE, "Read this table with DayTable.open(folder).read().\n")
+
+    def free_own_superseded(self) -> None:
+        """Delete the days that this very object has written and then replaced."""
+        for partition, version in self._written_here - self._partitions.items():
+            discard(_version_folder(self.folder, version) / partition)
 
     def superseded(self) -> list[str]:
         """Paths that ``read`` no longer uses, for a retention policy to expire."""

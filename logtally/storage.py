@@ -121,7 +121,7 @@ def staging_folder(target: Folder) -> Iterator[Folder]:
     try:
         yield staging
     finally:
-        _remove(staging)
+        discard(staging)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -172,7 +172,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 def release(*copies: DataFrame) -> None:
     """Free the files of results of ``materialize`` that nothing will read again."""
     for copy in copies:
-        _remove(_materialized.pop(copy))
+        discard(_materialized.pop(copy))
+
+
+def discard(folder: Folder) -> None:
+    """Delete a folder that this run has made. No other folder may ever be passed here."""
+    file_system, path = _resolve(folder)
+    file_system.delete(path, True)
+    file_system.cancelDeleteOnExit(path)
 
 
 @contextmanager
@@ -185,12 +192,6 @@ def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
-def _remove(folder: Folder) -> None:
-    file_system, path = _resolve(folder)
-    file_system.delete(path, True)
-    file_system.cancelDeleteOnExit(path)
-
-
 def _new_shared_folder(spark: SparkSession, purpose: str) -> Folder:
     return Folder(spark, shared_root(spark)) / "logtally" / f"{purpose}-{uuid.uuid4().hex}"
 

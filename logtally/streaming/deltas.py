@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from logtally.functions.buckets import ONE_MINUTE, Grain
 from logtally.operators.routing import deltas_and_rejects
-from logtally.operators.validation import FAILED_BRANCH, REASON_SCHEMA, SUCCESS_BRANCH
+from logtally.operators.validation import (
+    FAILED_BRANCH,
+    REASON_SCHEMA,
+    SUCCESS_BRANCH,
+    check_messages,
+)
 from logtally.sinks.batch_log import BatchLog, append_routed
 from logtally.sinks.kafka import KafkaPublisher
 from logtally.sources.streams import message_stream
@@ -61,7 +66,7 @@ class DeltaFeed(StreamJob):
         return [Stage("deltas", self.messages, self._write, outputs, "append", self.flush_seconds)]
 
     def _write(self, messages: DataFrame, batch_id: int) -> None:
-        rows = deltas_and_rejects(messages, self.grain, self.dimensions)
+        rows = deltas_and_rejects(check_messages(messages), self.grain, self.dimensions)
         logs = {SUCCESS_BRANCH: self.deltas, FAILED_BRANCH: self.dead_letters}
         append_routed(rows.withColumn("stat_date", self.grain.label("second")), batch_id, logs)
         if self.publisher:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,6 +90,32 @@ def test_a_backfill_replaces_only_the_days_it_is_asked_for(spark, tmp_path, fold
     assert totals.count() == 3 * 4
 
 
+def test_one_late_row_cannot_replace_its_day(spark, tmp_path, folder):
+    def backfill(name, rows, **days):
+        data_dir = write_tables(tmp_path / name, access_log=rows)
+        totals = bytes_backfill_job(spark, data_dir, folder.path, **days)
+        return totals.where("grain = '1d'").select("stat_date", "bytes")
+
+    first, second = "2025-03-01T10:00", "2025-03-02T10:00"
+    next_day = [archived(2, second, second, 500), archived(3, second, first, 7)]
+    backfill("first", [archived(1, first, first, 10_000)])
+    with pytest.raises(ValueError, match="on 2025-03-01;"):
+        backfill("second", next_day)
+
+    totals = backfill("second", next_day, first_day=date(2025, 3, 2))
+    assert_same_rows(totals, [("202503010000", 10_000), ("202503020000", 500)])
+
+
+def test_a_covered_day_without_rows_is_cleared_and_other_rejects_stay(spark, tmp_path, folder):
+    first, second, day = "2025-03-01T10:00", "2025-03-02T10:00", date(2025, 3, 2)
+    old = [archived(1, first, first, -1), archived(2, second, second, -1), archived(3, second, second)]
+    bytes_backfill_job(spark, write_tables(tmp_path / "old", access_log=old), folder.path)
+    new_dir = write_tables(tmp_path / "new", access_log=[archived(4, first, first, -1)])
+
+    assert bytes_backfill_job(spark, new_dir, folder.path, day, day).isEmpty()
+    assert_same_rows(DayTable.open(folder / "quarantine").read().select("request_id"), [(1,)])
+
+
 def test_every_dead_letter_is_recovered_or_kept_with_a_reason(spark, data_dir, folder):
     letters = read_table(spark, data_dir, "dead_letters")
     replay = DeadLetterReplay(folder)
@@ -128,7 +156,7 @@ def test_a_refresh_rewrites_only_the_days_that_new_rows_touch(spark, folder):
         totals.refresh(spark.createDataFrame(arrow_table("access_log", rows[:arrived])))
 
     assert totals.table.version == 1
-    assert (totals.table.folder / "version=1").names("day=") == ["day=2025-03-01"]
+    assert (totals.table.folder / "_version-1").names("day=") == ["day=2025-03-01"]
     days = totals.read().where("grain = '1d'").select("stat_date", "requests", "action")
     assert_same_rows(days, [("202503010000", 2, "updated"), ("202503020000", 1, "kept")])
 
@@ -139,6 +167,12 @@ def test_retention_moves_on_from_day_to_day(spark, odd_dir, folder):
     assert_same_rows(result, run_sql(odd_dir, sql.RETENTION_DOWNSAMPLE_SQL))
 
 
+def test_retention_frees_the_hours_that_it_replaces(spark, odd_dir, folder):
+    result = retention_downsample(spark, odd_dir, folder.path)
+    files = Path(folder.path, "totals").rglob("*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in files) == result.count()
+
+
 @pytest.mark.parametrize("days", [0, 366])
 def test_retention_outside_a_year_is_refused(spark, odd_dir, folder, days):
     with pytest.raises(ValueError, match="1 to 365"):

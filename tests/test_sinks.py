@@ -74,6 +74,15 @@ def test_a_day_is_replaced_whole_and_other_days_stay(spark, folder):
     assert len(table().superseded()) == 2
 
 
+def test_a_plain_read_of_a_day_table_fails_instead_of_doubling(spark, folder):
+    table = DayTable(folder, "grain string, total long")
+    for _ in range(2):
+        table.replace_days(day_rows(spark, ("1d", 1, FIRST)))
+    for reader in (spark.read, spark.read.schema("total long")):
+        with pytest.raises(Exception, match="READ-WITH-DayTable"):
+            reader.parquet(folder.path).collect()
+
+
 def test_a_writer_that_missed_a_change_is_refused(spark, folder):
     one, other = (DayTable(folder, "grain string, total long") for _ in range(2))
     one.replace_days(day_rows(spark, ("1d", 1, FIRST)))
