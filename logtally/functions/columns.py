@@ -49,6 +49,18 @@ def literal(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def count_up_to(value: Column, ascending: Sequence, data_type: str) -> Column:
+    """How many of the constants ``ascending`` are at most ``value``, by binary search."""
+    table = literal(ascending, f"array<{data_type}>")
+    strides = [2**power for power in reversed(range(len(ascending).bit_length()))]
+
+    def advance(passed: Column, stride: Column) -> Column:
+        reached = F.get(table, passed + stride - 1) <= value
+        return F.when(reached, passed + stride).otherwise(passed)
+
+    return F.aggregate(literal(strides, "array<int>"), F.lit(0), advance)
+
+
 def sum_if(condition: Column, value: Column | str) -> Column:
     """Sum of ``value`` over the rows that meet ``condition``, or 0 if none does."""
     value = F.col(value) if isinstance(value, str) else value

@@ -17,7 +17,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.functions.columns import literal, named
+from logtally.functions.columns import count_up_to, named
+from logtally.storage import materialize
 
 BLOCK_ROWS = 50_000
 
@@ -84,7 +85,9 @@ def _in_blocks(
     cuts = _sample_cuts(rows, place, block_rows)
     block = F.lit(None).cast("int")
     if cuts:
-        block = F.when(group.isin(sorted({cut[0] for cut in cuts})), _cuts_up_to(place, cuts))
+        rows = materialize(rows)
+        is_cut = group.isin(sorted({cut[0] for cut in cuts}))
+        block = F.when(is_cut, count_up_to(place, cuts, "array<long>"))
     blocked = rows.withColumn("_block", block)
     summaries = blocked.where(F.col("_block").isNotNull()).groupBy(*keys, "_block")
     return blocked.join(summaries.agg(*named(carried)), [*keys, "_block"], "left")
@@ -97,15 +100,3 @@ def _sample_cuts(rows: DataFrame, place: Column, block_rows: int) -> list[list[i
     places = sorted(row.place for row in drawn.distinct().orderBy(lot).limit(MAX_CUTS).collect())
     draws = Counter(group for group, *_ in places)
     return [place for place in places if draws[place[0]] > 1]
-
-
-def _cuts_up_to(place: Column, cuts: list[list[int]]) -> Column:
-    """How many of the ascending ``cuts`` are at or before ``place``, by binary search."""
-    table = literal(cuts, "array<array<long>>")
-    strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.get(table, passed + stride - 1) <= place
-        return F.when(reached, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)

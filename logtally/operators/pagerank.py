@@ -1,111 +1,63 @@
 """Weighted PageRank over many separate graphs of very different sizes.
 
-Graphs that are measured to be small are packed into buckets and iterated inside a task, at the
-price of one shuffle in all. Each larger one is iterated by joins, spread over the whole cluster.
+All graphs are iterated together by joins on numbered nodes, so the largest is spread over the whole
+cluster like any other. Scores are combined before each shuffle, which keeps a hub off any one task.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.storage import materialize
+from logtally.functions.columns import named, sum_if
+from logtally.storage import materialize, release
 
-TASK_BYTES = 64 * 2**20
 
-# What an edge takes in a task, apart from its text.
-_EDGE_BYTES = 100
-_SCORES = "graph string, node string, score double"
-
-
-def pagerank(
-    edges: DataFrame, iterations: int, damping: float, task_bytes: int = TASK_BYTES
-) -> DataFrame:
+def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The ``score`` of each ``graph`` and ``node``; a graph's scores sum to 1.
 
     ``edges`` has the text columns ``graph``, ``node`` and ``target`` and a positive ``weight``.
     Every node needs a row of its own, for which a null target will do. A node without targets
     passes its score to all nodes of its graph alike.
     """
-    weight = F.when(F.col("target").isNotNull(), F.col("weight")).otherwise(0).cast("double")
-    edges = materialize(edges.select("graph", "node", "target", weight.alias("weight")))
-    text = F.concat("graph", "node", F.coalesce("target", "node"))
-    sizes = edges.groupBy("graph").agg(F.sum(F.octet_length(text) + _EDGE_BYTES).alias("bytes"))
-    total, largest = sizes.agg(F.zeroifnull(F.sum("bytes")), F.zeroifnull(F.max("bytes"))).first()
-    buckets = total // task_bytes + 4 * edges.sparkSession.sparkContext.defaultParallelism
-    if largest <= task_bytes:
-        return _rank_in_tasks(edges, buckets, iterations, damping)
-    large = materialize(sizes.where(F.col("bytes") > task_bytes))
-    in_tasks = _rank_in_tasks(edges.join(large, "graph", "left_anti"), buckets, iterations, damping)
-    by_joins = _rank_by_joins(edges.join(large, "graph", "left_semi"), iterations, damping)
-    return in_tasks.unionByName(by_joins)
-
-
-def _rank_in_tasks(edges: DataFrame, buckets: int, iterations: int, damping: float) -> DataFrame:
-    def rank(bucket: pa.Table) -> pa.Table:
-        return _power_iteration(bucket, iterations, damping)
-
-    bucketed = edges.withColumns(
-        {"bucket": F.pmod(F.xxhash64("graph"), buckets), "target": F.coalesce("target", "node")}
-    )
-    return bucketed.groupBy("bucket").applyInArrow(rank, _SCORES)
-
-
-def _power_iteration(edges: pa.Table, iterations: int, damping: float) -> pa.Table:
-    """Iterate all graphs of one bucket at once."""
-    graphs = np.tile(_codes(edges["graph"].chunks), 2)
-    names = _codes([*edges["node"].chunks, *edges["target"].chunks])
-    _, first_rows, ends = np.unique(
-        graphs * len(names) + names, return_index=True, return_inverse=True
+    edges = materialize(edges)
+    nodes = materialize(
+        edges.groupBy("graph", "node")
+        .agg(sum_if(F.col("target").isNotNull(), "weight").alias("outgoing"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    source, target = np.split(ends, 2)
-    graph = graphs[first_rows]
-    size = np.bincount(graph)[graph]
-    weight = edges["weight"].to_numpy()
-    outgoing = np.bincount(source, weight)
-    is_sink = outgoing == 0
-    share = weight / np.where(is_sink, 1, outgoing)[source]
-
-    score = 1 / size
+    links = materialize(_links(edges, nodes))
+    sizes = nodes.groupBy("graph").count()
+    start = named({"is_sink": F.col("outgoing") == 0, "score": 1 / F.col("count")})
+    scores = materialize(nodes.join(sizes, "graph").select("id", "graph", *start))
     for _ in range(iterations):
-        received = np.bincount(target, score[source] * share, len(score))
-        spread = np.bincount(graph, score * is_sink)[graph]
-        score = (1 - damping) / size + damping * (received + spread / size)
-    return edges.select(["graph", "node"]).take(first_rows).append_column("score", pa.array(score))
-
-
-def _codes(chunks: list[pa.Array]) -> np.ndarray:
-    texts = pa.chunked_array(chunks).cast(pa.large_string()).combine_chunks()
-    return texts.dictionary_encode().indices.to_numpy().astype(np.int64)
+        earlier, scores = scores, materialize(_next_scores(scores, links, damping))
+        release(earlier)
+    release(edges, links)
+    return nodes.join(scores.select("id", "score"), "id").select("graph", "node", "score")
+
+
+def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``share`` of its score that the node ``id`` passes to ``target_id``."""
+    targets = nodes.select("graph", "node", "id").toDF("graph", "target", "target_id")
+    return (
+        edges.join(nodes, ["graph", "node"])
+        .join(targets, ["graph", "target"])
+        .select("id", "target_id", (F.col("weight") / F.col("outgoing")).alias("share"))
+    )
 
 
-def _rank_by_joins(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    key = ["graph", "node"]
-    score, size = F.col("score"), F.col("size")
-    nodes = materialize(edges.groupBy(*key).agg(F.sum("weight").alias("outgoing")))
-    links = materialize(
-        edges.where(F.col("target").isNotNull())
-        .join(nodes, key)
-        .select(*key, "target", (F.col("weight") / F.col("outgoing")).alias("share"))
+def _next_scores(scores: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+    base = (1 - damping + damping * sum_if(F.col("is_sink"), "score")) / F.count("*")
+    bases = scores.groupBy("graph").agg(base.alias("base"))
+    received = (
+        links.join(scores, "id")
+        .groupBy(F.col("target_id").alias("id"))
+        .agg(F.sum(F.col("score") * F.col("share")).alias("received"))
+    )
+    score = F.col("base") + damping * F.zeroifnull("received")
+    return (
+        scores.join(received, "id", "left")
+        .join(bases, "graph")
+        .select("id", "graph", "is_sink", score.alias("score"))
     )
-    sizes = nodes.groupBy("graph").agg(F.count("*").alias("size"))
-    scores = nodes.join(sizes, "graph").select(*key, "outgoing", (1 / size).alias("score"))
-    for _ in range(iterations):
-        graphs = scores.groupBy("graph").agg(
-            F.count("*").alias("size"),
-            F.sum(F.when(F.col("outgoing") == 0, score).otherwise(0)).alias("spread"),
-        )
-        passed = links.join(scores, key).select(
-            "graph", F.col("target").alias("node"), (score * F.col("share")).alias("received")
-        )
-        inflow = F.zeroifnull("received") + F.col("spread") / size
-        scores = materialize(
-            passed.unionByName(nodes, allowMissingColumns=True)
-            .groupBy(*key)
-            .agg(F.sum("received").alias("received"), F.max("outgoing").alias("outgoing"))
-            .join(graphs, "graph")
-            .select(*key, "outgoing", ((1 - damping) / size + damping * inflow).alias("score"))
-        )
-    return scores.select(*key, "score")

@@ -1,8 +1,10 @@
 """Grouping items whose sets of tokens are alike, exactly and without comparing all pairs.
 
 Two sets that are alike must share one of their rarest tokens (prefix filtering; Bayardo et al.,
-"Scaling Up All Pairs Similarity Search", 2007), so an item is listed under those tokens only and
-tokens that nearly everything has produce no candidates.
+"Scaling Up All Pairs Similarity Search", 2007), and one more for each token that is added to those
+prefixes (Wang et al., "Can We Beat the Prefix Filtering?", 2012). So a small set is listed under
+the triples of its rarest tokens and a larger one under pairs. There are far more of those than
+tokens, which keeps the lists short even where the tokens are few, such as the hours of a month.
 
 Only the groups are wanted, not every link. So where a list is crowded, its items are first
 compared with one leader each, in linear time, until that stops merging them. Items that are then in
@@ -17,15 +19,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.columns import floor_div, named
+from logtally.functions.columns import floor_div, named, union_all
 from logtally.operators.components import connected_components, with_component
-from logtally.storage import materialize
+from logtally.storage import materialize, release
 
 CROWDED_LIST = 256
 
 # Another pass with new leaders is worth its cost while the last one removed this part of the work.
 _USEFUL_GAIN = 0.25
 
+# Two sets meet under this many tokens at once if the smaller has up to that many. Larger sets have
+# too many triples or pairs to list.
+_LARGEST_BY_WIDTH = {3: 10, 2: 40, 1: 2**31}
+
 _COMPARISONS_PER_TASK = 10**8
 _LISTS_PER_TILE = 4
 _BITMAP = ("bits_0", "bits_1", "bits_2", "bits_3")
@@ -47,10 +53,9 @@ class Likeness:
         union = size + other_size - shared
         return (shared >= self.min_shared) & (shared * 100 >= union * self.min_percent)
 
-    def prefix_length(self, size: Column) -> Column:
-        """How many of its first tokens a set needs to meet every set that it is like."""
-        needed = F.greatest(floor_div(size * self.min_percent + 99, 100), F.lit(self.min_shared))
-        return (size - needed + 1).cast("int")
+    def least_shared(self, size: Column) -> Column:
+        """How many tokens a set of this size shares, at least, with every set that it is like."""
+        return F.greatest(floor_div(size * self.min_percent + 99, 100), F.lit(self.min_shared))
 
 
 def similar_groups(
@@ -61,8 +66,7 @@ def similar_groups(
     ``memberships`` has one row for each item and token. An item's tokens must fit in one row.
     """
     sets = materialize(_sets(memberships).where(F.col("size") >= likeness.min_shared))
-    prefix = F.slice("tokens", 1, likeness.prefix_length(F.col("size")))
-    listings = sets.select("item", "size", *_BITMAP, F.posexplode(prefix).alias("place", "token"))
+    listings = materialize(_listings(sets, likeness))
     groups = sets.select(F.col("item").alias("node"), F.col("item").alias("root")).limit(0)
     work = float("inf")
     while True:
@@ -72,6 +76,8 @@ def similar_groups(
             break
         links = _verified(_leader_candidates(members, seed=work), sets, likeness)
         groups = connected_components(groups.union(_copies(sets)).union(links))
+        release(members)
+    release(listings)
     tasks = work // _COMPARISONS_PER_TASK + sets.sparkSession.sparkContext.defaultParallelism
     candidates = _open_candidates(members, likeness, _LISTS_PER_TILE * crowded_list, tasks)
     return connected_components(groups.union(_verified(candidates, sets, likeness)))
@@ -94,13 +100,38 @@ def _sets(memberships: DataFrame) -> DataFrame:
     )
 
 
+def _listings(sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each set under every ``token`` that stands for a choice from its prefix.
+
+    ``place`` is the number of its tokens that the choice passes over.
+    """
+    size, place = F.col("size"), F.col("place")
+    least = likeness.least_shared(size)
+    parts, covered = [], 0
+    for width, largest in _LARGEST_BY_WIDTH.items():
+        if width <= likeness.min_shared:
+            listed = sets.where((size > covered) & (least <= largest))
+            listed = listed.withColumns({"place": F.lit(0), "token": F.lit(width)})
+            for taken in range(width):
+                places = F.sequence(place, (size - least).cast("int"))
+                token = F.xxhash64("token", F.get("tokens", place + taken))
+                listed = listed.withColumn("place", F.explode(places)).withColumn("token", token)
+            parts.append(listed.drop("tokens"))
+            covered = largest
+    return union_all(parts)
+
+
 def _with_list_shape(listings: DataFrame) -> DataFrame:
-    """Add each token's list ``length`` and whether an item is ``outside`` its largest group."""
+    """Add each token's list ``length`` and whether an item is ``outside`` its largest group.
+
+    Lists that hold only one group are left out.
+    """
     shapes = (
         listings.groupBy("token", "component")
         .count()
         .groupBy("token")
         .agg(F.sum("count").alias("length"), F.max(F.struct("count", "component")).alias("largest"))
+        .where(F.col("length") > F.col("largest.count"))
     )
     outside = F.col("component") != F.col("largest.component")
     return listings.join(shapes, "token").withColumn("outside", outside).drop("largest")

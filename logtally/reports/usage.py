@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.buckets import FIVE_MINUTES, ONE_HOUR, ONE_MINUTE, UTC_DAY
-from logtally.functions.columns import sum_if, union_all
+from logtally.functions.columns import floor_to, sum_if, union_all
 from logtally.functions.times import DAY, HOUR, utc_date
 from logtally.functions.web import status_class
 from logtally.operators.ranking import ranks_of, top_with_totals
@@ -20,8 +20,10 @@ from logtally.storage import materialize
 
 BILLED_PERCENTILE = 95
 
-# A wrong clock can open a gap of centuries, so gaps are filled in pieces of this length.
+# A wrong clock can open a gap of centuries, so series are filled in pieces of this length.
 _FILL_PIECE = 1000 * HOUR
+# A piece begins with the hours that its first moving mean needs, and drops them again.
+_RUN_UP = 23 * HOUR
 
 
 def top_hosts_daily(spark: SparkSession, data_dir: str, hosts: int = 10) -> DataFrame:
@@ -67,18 +69,20 @@ def hourly_series_fill(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("second").alias("stored"),
         F.coalesce(F.lead("second").over(host_timeline()) - HOUR, "second").alias("gap_end"),
     )
-    piece_end = F.least(piece + _FILL_PIECE - HOUR, gap_end)
+    pieces = F.sequence(floor_to(stored, _FILL_PIECE), gap_end + _RUN_UP, F.lit(_FILL_PIECE))
+    first, last = F.greatest(stored, piece - _RUN_UP), F.least(gap_end, piece + _FILL_PIECE - HOUR)
+    in_piece = Window.partitionBy("hostname", "piece").orderBy("second")
     filled = F.col("second") != stored
+    # The planner sees the few rows before they are filled, and would leave them in one task.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     series = (
-        hours.withColumn("piece", F.explode(F.sequence(stored, gap_end, F.lit(_FILL_PIECE))))
-        .withColumn("second", F.explode(F.sequence(piece, piece_end, F.lit(HOUR))))
-        .select(
-            "second",
-            "hostname",
-            F.when(filled, 0).otherwise(F.col("bytes")).alias("bytes"),
-            filled.alias("filled"),
-        )
-        .withColumn("mean_24h", F.avg("bytes").over(host_timeline().rowsBetween(-23, 0)))
+        hours.withColumn("piece", F.explode(pieces))
+        .repartition(tasks, "hostname", "piece")
+        .withColumn("second", F.explode(F.sequence(first, last, F.lit(HOUR))))
+        .withColumns({"bytes": F.when(filled, 0).otherwise(F.col("bytes")), "filled": filled})
+        .withColumn("mean_24h", F.avg("bytes").over(in_piece.rangeBetween(-_RUN_UP, 0)))
+        .where(F.col("second") >= piece)
+        .select("second", "hostname", "bytes", "filled", "mean_24h")
     )
     return with_label(series, ONE_HOUR)
 

@@ -100,6 +100,9 @@ def test_similar_groups_are_those_of_comparing_all_pairs(spark, crowded_list):
         }
         for number in range(250)
     }
+    for size in range(3, 80):
+        tokens = range(100 * size, 101 * size)
+        sets[f"whole{size}"], sets[f"part{size}"] = set(tokens), set(tokens[2 * size // 5 :])
     links = [
         (one, other)
         for one, other in combinations(sets, 2)
@@ -110,8 +113,7 @@ def test_similar_groups_are_those_of_comparing_all_pairs(spark, crowded_list):
     assert_same_rows(groups, plain_components(links))
 
 
-@pytest.mark.parametrize("task_bytes", [100_000, 2000])
-def test_pagerank_is_the_same_in_tasks_and_by_joins(spark, task_bytes):
+def test_pagerank_is_that_of_the_textbook(spark):
     dice = Random(0)
     edges = []
     for graph, size in (("large", 30), ("small", 4), ("single", 1)):
@@ -120,4 +122,4 @@ def test_pagerank_is_the_same_in_tasks_and_by_joins(spark, task_bytes):
         edges += [(graph, node, None, 1) for node in nodes]
         edges += [(graph, *pair, dice.randint(1, 5)) for pair in sorted(pairs)]
     table = spark.createDataFrame(edges, "graph string, node string, target string, weight long")
-    assert_same_rows(pagerank(table, 4, 0.85, task_bytes), plain_pagerank(edges, 4))
+    assert_same_rows(pagerank(table, 4, 0.85), plain_pagerank(edges, 4))
