@@ -6,6 +6,7 @@ session's time zone and locale.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, time, timedelta
 
@@ -62,6 +63,8 @@ def patterned_time(pattern: str, offset: str | None = None) -> TimeFormat:
 
     Give ``offset`` (such as ``"+09:00"``) if the text carries none of its own.
     """
+    if offset is None and not re.search("[XxZOVz]", re.sub("'[^']*'", "", pattern)):
+        raise ValueError(f"{pattern!r} needs an offset, or it would follow the session's time zone")
 
     def parse(text: Column) -> Column:
         if offset is None:

@@ -1,8 +1,9 @@
 """Learning route templates such as ``/goods/{id}`` and ``/topics/{name}`` from request paths.
 
-A segment is replaced if it looks like an id. It is also replaced if many different values have
-been seen in its place: after the same leading segments, in paths of the same depth, and with the
-same file ending. Each replacement pools the evidence on the segments after it, so learning goes on
+A segment is replaced if it looks like an id. It is also replaced if its host has successfully served
+many different values in its place: after the same leading segments, in paths of the same depth, and
+with the same file ending. A value that carries a large share of its place's traffic is a route of
+its own and stays. Each replacement pools the evidence on the segments after it, so learning goes on
 until nothing changes. A first segment names a section of a site and is never learned away.
 """
 
@@ -11,13 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.functions.columns import named
 from logtally.functions.web import page_of
 from logtally.operators.validation import valid_requests
 from logtally.sources.tables import read_table
-from logtally.storage import materialize
+from logtally.storage import materialize, release
 
 ID = "{id}"
 NAME = "{name}"
+KEPT_SHARE = 0.25
 
 # Numbers, UUIDs and long hexadecimal digests that fill a segment up to any file ending.
 _ID_SEGMENT = (
@@ -30,57 +33,68 @@ _FILE_ENDING = r"(?<=.)\.\p{Alpha}\p{Alnum}{0,4}\z"
 def route_template_mining(spark: SparkSession, data_dir: str, min_variants: int = 10) -> DataFrame:
     """Requests, bytes and distinct pages per host and learned route.
 
-    A place in a path is a variable once ``min_variants`` values have been seen there on any hosts.
+    A place in a path is a variable once a host has served ``min_variants`` values there. Failed
+    requests, such as a scanner's probes, are counted under the routes but teach nothing.
     """
     if min_variants < 2:
         raise ValueError(f"a variable has at least two values, not {min_variants}")
     sums = [F.sum(name).alias(name) for name in ("requests", "bytes", "pages")]
+    per_page = {"requests": F.count("*"), "bytes": F.sum("bytes"), "pages": F.lit(1)}
     shapes = materialize(
         valid_requests(read_table(spark, data_dir, "access_log"))
         .groupBy("hostname", page_of("url_path").alias("page"))
-        .agg(F.count("*").alias("requests"), F.sum("bytes").alias("bytes"), F.lit(1).alias("pages"))
-        .groupBy("hostname", F.regexp_replace("page", _ID_SEGMENT, ID).alias("shape"))
-        .agg(*sums)
+        .agg(*named(per_page), F.count_if(F.col("httpcode").between(200, 399)).alias("served"))
+        .groupBy("hostname", F.regexp_replace("page", _ID_SEGMENT, ID).alias("route"))
+        .agg(*sums, F.sum("served").alias("served"))
     )
-    routes = learn_routes(shapes.select("shape").distinct(), min_variants)
-    return shapes.join(routes, "shape").groupBy("hostname", "route").agg(*sums)
+    return learn_routes(shapes, min_variants).groupBy("hostname", "route").agg(*sums)
 
 
-def learn_routes(shapes: DataFrame, min_variants: int) -> DataFrame:
-    """The ``route`` of each distinct ``shape``, a path whose ids have been replaced."""
-    routes = shapes.withColumn("route", F.col("shape"))
+def learn_routes(routes: DataFrame, min_variants: int) -> DataFrame:
+    """Generalise the ``route`` of each row, given its ``hostname`` and the requests it ``served``."""
     generalised = F.array_join(F.transform(_segments(), _generalise), "/")
     while True:
         places = _places(routes)
-        variables = materialize(
-            places.groupBy("context")
-            .agg(F.count_distinct("segment").alias("variants"))
-            .where(F.col("variants") >= min_variants)
-        )
-        if variables.isEmpty():
+        values = materialize(_variable_values(places, min_variants))
+        if values.isEmpty():
             return routes
         replaced = (
-            places.join(variables, "context", "left_semi")
+            places.join(values, ["context", "segment"], "left_semi")
             .groupBy("route_id")
             .agg(F.collect_set("position").alias("positions"))
         )
         routes = materialize(
             routes.withColumn("route_id", _route_id())
             .join(replaced, "route_id", "left")
-            .select("shape", generalised.alias("route"))
+            .withColumn("route", generalised)
+            .select(*routes.columns)
         )
+        release(values)
+
+
+def _variable_values(places: DataFrame, min_variants: int) -> DataFrame:
+    """The ``context`` and ``segment`` of the values that have yet to be replaced."""
+    served = F.col("served")
+    values = places.groupBy("context", "segment").agg(F.sum(served).alias("served"))
+    variables = (
+        values.groupBy("context")
+        .agg(F.count_if(served > 0).alias("variants"), F.sum(served).alias("traffic"))
+        .where(F.col("variants") >= min_variants)
+    )
+    is_minor = (served < KEPT_SHARE * F.col("traffic")) & ~F.col("segment").startswith(NAME)
+    return values.join(variables, "context").where(is_minor).select("context", "segment")
 
 
 def _places(routes: DataFrame) -> DataFrame:
     """Each segment after a route's first, with a hash of the ``context`` that it stands in."""
     position = F.col("position")
     leading = F.call_function("substring_index", F.col("route"), F.lit("/"), position)
-    context = F.xxhash64(leading, "depth", _file_ending(F.col("segment")))
+    context = F.xxhash64("hostname", leading, "depth", _file_ending(F.col("segment")))
     return (
-        routes.select("route", _route_id().alias("route_id"), F.size(_segments()).alias("depth"))
+        routes.withColumns({"route_id": _route_id(), "depth": F.size(_segments())})
         .select("*", F.posexplode(_segments()).alias("position", "segment"))
         .where((position > 1) & (F.col("segment") != "") & ~F.col("segment").startswith(ID))
-        .select("route_id", position, "segment", context.alias("context"))
+        .select("route_id", position, "segment", context.alias("context"), "served")
     )
 
 
@@ -94,8 +108,8 @@ def _segments() -> Column:
 
 
 def _route_id() -> Column:
-    """Stands in for a route, which may be kilobytes long, on each of its segments' rows."""
-    return F.unhex(F.sha2("route", 256))
+    """Stands in for a host's route, which may be kilobytes long, on each of its segments' rows."""
+    return F.unhex(F.sha2(F.to_json(F.array("hostname", "route")), 256))
 
 
 def _file_ending(segment: Column) -> Column:

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions.buckets import PUBLISHED_GRAINS, format_label
-from logtally.functions.columns import sum_if
-from logtally.operators.avro import encode_messages
+from logtally.functions.columns import named, sum_if, union_all
+from logtally.operators.avro import decode_messages, encode_messages
 from logtally.operators.ordered import with_neighbours
-from logtally.plans.messages import current_totals, topic_at
+from logtally.operators.rollup import well_labelled
+from logtally.operators.updates import latest
+from logtally.plans.messages import topic_at
 from logtally.sinks.files import save
 from logtally.sources.tables import read_table
-from logtally.statistic import RECORD_KEYS
+from logtally.statistic import BYTES, RECORD_KEYS, STATUS
 from logtally.storage import materialize, output_folder
 
 
@@ -23,11 +25,15 @@ def overcount_corrections(
 
     A job that adds up running totals as if they were increments over-counts hours, and days twice
     over, while its five-minute totals stay right. Those are trusted here, so run this once they
-    are complete. Buckets without any five-minute total are left alone.
+    are complete. A bucket is left alone if it has no five-minute total, or if the latest message of
+    one of them cannot be decoded. ``kind`` tells an ``overcount`` from an ``undercount`` and from
+    a total that is ``unpublished``, and names the folder that its message is written to.
     """
     finest, *coarser = PUBLISHED_GRAINS
     keys = ["topic", "schema_id", *RECORD_KEYS]
-    totals = materialize(current_totals(read_table(spark, data_dir, "avro_messages")))
+    total, published = F.col("total"), F.col("published")
+    records = _records_or_keys(read_table(spark, data_dir, "avro_messages"))
+    totals = materialize(well_labelled(latest(records, keys, "record_id")))
     parents = (
         F.struct(topic_at(grain).alias("topic"), grain.clock("second").alias("clock"))
         for grain in coarser
@@ -35,21 +41,27 @@ def overcount_corrections(
     is_finest = F.col("topic") == topic_at(finest)
     parts = (
         totals.where(is_finest)
-        .select(F.inline(F.array(*parents)), "schema_id", "hostname", "httpcode", "total")
-        .withColumn("stat_date", format_label(F.col("clock"), 0))
+        .select(F.inline(F.array(*parents)), "schema_id", "hostname", "httpcode", total)
+        .withColumns({"stat_date": format_label(F.col("clock"), 0), "in_doubt": total.isNull()})
     )
-    published = totals.where(~is_finest).select(*keys, F.col("total").alias("published"))
+    sums = named({"published": F.sum(published), "total": F.sum(total)})
     wrong = (
-        parts.unionByName(published, allowMissingColumns=True)
+        union_all([parts, totals.where(~is_finest).select(*keys, total.alias("published"))])
         .groupBy(*keys)
-        .agg(F.sum("published").alias("published"), F.sum("total").alias("total"))
-        .where(F.col("total").isNotNull() & ~F.col("total").eqNullSafe(F.col("published")))
+        .agg(*sums, F.bool_or("in_doubt").alias("in_doubt"))
+        .where(~F.col("in_doubt") & ~total.eqNullSafe(published))
     )
+    kind = F.when(published > total, "overcount").when(published < total, "undercount")
     corrections = encode_messages(wrong).select(
-        "topic", "msg_key", "payload", "published", F.col("total").alias("corrected")
+        "topic",
+        "msg_key",
+        "payload",
+        published,
+        total.alias("corrected"),
+        kind.otherwise("unpublished").alias("kind"),
     )
     target = output_folder(spark, output, "corrections") / "messages"
-    return save(corrections, target, ["topic"]).drop("payload")
+    return save(corrections, target, ["kind", "topic"]).drop("payload")
 
 
 def state_loss_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +83,21 @@ def state_loss_repair(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("resets") > 0)
         .withColumn("repaired", F.col("published") + F.col("lost"))
     )
+
+
+def _records_or_keys(messages: DataFrame) -> DataFrame:
+    """The decoded records; an undecodable five-minute one is what its key says, with no total."""
+    status_topic, bytes_topic = (each.topic(PUBLISHED_GRAINS[0]) for each in (STATUS, BYTES))
+    is_status = F.col("topic") == status_topic
+    key = F.when(is_status, F.col("msg_key")).otherwise(F.concat("msg_key", F.lit("_")))
+    label, host, code = (F.regexp_extract(key, r"(?s)^(\d{12})_(.*)_(.*)", n) for n in (1, 2, 3))
+    by_key = {
+        "schema_id": F.when(is_status, STATUS.schema_id).otherwise(BYTES.schema_id),
+        "stat_date": label,
+        "hostname": host,
+        "httpcode": code.try_cast("int"),
+    }
+    decoded = F.col("decoded")
+    fields = {name: F.when(decoded, F.col(name)).otherwise(said) for name, said in by_key.items()}
+    known = decode_messages(messages).where(decoded | F.col("topic").isin(status_topic, bytes_topic))
+    return known.select("topic", *named(fields), "record_id", "total")

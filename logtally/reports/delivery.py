@@ -64,21 +64,32 @@ def grace_period_tradeoff(
     )
 
 
-def shard_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def shard_balance(spark: SparkSession, data_dir: str, shards: int = 12) -> DataFrame:
     """How evenly each day's messages spread over the stream's shards, and the key that loads each.
 
-    ``load`` is a shard's messages over the mean of the day's shards.
+    A day has a row for each of the ``shards``, numbered from 0, and for any other that it used.
+    ``load`` is a shard's messages over the mean of these, idle ones included.
     """
+    if shards < 1:
+        raise ValueError(f"a stream has at least one shard, not {shards}")
+    keys = ["arrival_date", "shard"]
     messages = read_table(spark, data_dir, "log_messages").select("*", arrival_date())
-    shards = top_with_totals(messages, ["arrival_date", "shard"], "msg_key", 1, sent=F.count("*"))
-    in_shard = F.col("whole.sent")
-    return shards.select(
-        "arrival_date",
-        "shard",
-        in_shard.alias("messages"),
-        (in_shard / F.avg(in_shard).over(Window.partitionBy("arrival_date"))).alias("load"),
-        F.col("msg_key").alias("top_key"),
-        (F.col("sent") / in_shard).alias("top_key_share"),
+    used = top_with_totals(messages, keys, "msg_key", 1, sent=F.count("*"))
+    every_shard = F.array_union(F.sequence(F.lit(0), F.lit(shards - 1)), F.array("shard"))
+    usage = F.struct(F.col("whole.sent").alias("messages"), "msg_key", "sent")
+    in_shard = F.zeroifnull("usage.messages")
+    return (
+        used.withColumn("each", F.explode(every_shard))
+        .withColumn("usage", F.when(F.col("each").eqNullSafe(F.col("shard")), usage))
+        .groupBy("arrival_date", F.col("each").alias("shard"))
+        .agg(F.max("usage").alias("usage"))
+        .select(
+            *keys,
+            in_shard.alias("messages"),
+            (in_shard / F.avg(in_shard).over(Window.partitionBy("arrival_date"))).alias("load"),
+            F.col("usage.msg_key").alias("top_key"),
+            F.try_divide("usage.sent", in_shard).alias("top_key_share"),
+        )
     )
 
 

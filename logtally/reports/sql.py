@@ -291,12 +291,14 @@ SHARD_BALANCE_SQL = f"""
 WITH by_key AS (
   SELECT {utc_date(whole_seconds("arrived_at"))} AS arrival_date, shard, msg_key, count(*) AS sent
   FROM log_messages GROUP BY ALL
+), with_idle AS (
+  FROM by_key UNION ALL SELECT DISTINCT arrival_date, unnest(range(12))::INT, NULL, 0 FROM by_key
 )
 SELECT arrival_date, shard, sum(sent)::BIGINT AS messages,
   sum(sent) / avg(sum(sent)) OVER (PARTITION BY arrival_date) AS "load",
   first(msg_key ORDER BY sent DESC, msg_key NULLS FIRST) AS top_key,
-  max(sent) / sum(sent) AS top_key_share
-FROM by_key GROUP BY arrival_date, shard
+  max(sent) / nullif(sum(sent), 0) AS top_key_share
+FROM with_idle GROUP BY arrival_date, shard
 """
 
 RESEND_REPORT_SQL = f"""

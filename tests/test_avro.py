@@ -172,13 +172,25 @@ def test_corrections_set_hours_and_days_to_their_five_minute_sums(spark, tmp_pat
         for number, (grain, label, total) in enumerate(totals)
     ]
     expected = [
-        ("T_JOB_1H_BYTES", "202503060700_a", None, 4),
-        ("T_JOB_1D_BYTES", "202503050000_a", 12, 7),
+        ("T_JOB_1H_BYTES", "202503060700_a", None, 4, "unpublished"),
+        ("T_JOB_1D_BYTES", "202503050000_a", 12, 7, "overcount"),
     ]
     data_dir = write_tables(tmp_path, avro_messages=messages)
     assert_same_rows(overcount_corrections(spark, data_dir), expected)
 
 
+def test_a_bucket_whose_latest_part_is_unreadable_is_not_corrected(spark, tmp_path):
+    messages = []
+    for host, cut in (("a_cut", 1), ("whole", 0)):
+        for grain, total, lost in (("5M", 4, 0), ("1H", 500, 0), ("1D", 604, 0), ("5M", 604, cut)):
+            label = "202503050000" if grain == "1D" else "202503060800"
+            record = wire.encode(2, label, host, total)
+            sent = f"{label}_{host}", record[: len(record) - lost]
+            messages.append((len(messages), f"T_JOB_{grain}_BYTES", EPOCH, *sent))
+    result = overcount_corrections(spark, write_tables(tmp_path, avro_messages=messages))
+    assert_same_rows(result, [("T_JOB_1H_BYTES", "202503060800_whole", 500, 604, "undercount")])
+
+
 def test_once_corrections_are_published_none_is_left(spark, data_dir, tmp_path, folder):
     assert not overcount_corrections(spark, data_dir, folder.path).isEmpty()
     written = spark.read.parquet((folder / "messages").path).select("topic", "msg_key", "payload")

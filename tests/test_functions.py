@@ -105,6 +105,11 @@ def test_epoch_time(spark):
     assert_maps(spark, epoch_time, expected)
 
 
+def test_a_pattern_without_any_offset_is_refused():
+    with pytest.raises(ValueError, match="needs an offset"):
+        patterned_time("yyyy-MM-dd'T'HH:mm:ss'Z'")
+
+
 def test_patterned_time_takes_its_offset_from_the_text_or_the_caller(spark):
     local = patterned_time("yyyy/MM/dd HH:mm:ss", "+09:00")
     assert_maps(spark, local, {"2024/12/30 15:19:01": 1735539541, "yesterday": None})

@@ -250,6 +250,21 @@ def test_routes_are_learned_from_ids_and_from_variety(spark, tmp_path):
     assert_same_rows(result, [("a", route, 2 * n, 10 * n, n) for route, n in sizes.items()])
 
 
+def test_probes_other_hosts_and_rare_values_do_not_merge_real_routes(spark, tmp_path):
+    real = ["/api/users", "/api/orders", "/api/login"]
+    names = [f"/api/name-{letter}" for letter in "abcdefghijkl"]
+    asked = [("shop", path, 200) for path in real] + [("shop", path, 404) for path in names]
+    asked += [("wiki", path, 200) for path in names + ["/api/search"] * 12]
+    requests = [
+        (number, EPOCH, EPOCH, host, "192.0.2.1", "GET", path, status, 5, "agent/1")
+        for number, (host, path, status) in enumerate(asked)
+    ]
+    result = route_template_mining(spark, write_tables(tmp_path, access_log=requests))
+    expected = [("shop", path, 1) for path in real + names]
+    expected += [("wiki", "/api/{name}", 12), ("wiki", "/api/search", 12)]
+    assert_same_rows(result.select("hostname", "route", "requests"), expected)
+
+
 def test_routes_keep_every_hosts_traffic(spark, data_dir):
     statement = f"""
         WITH {REQUESTS}
