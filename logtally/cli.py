@@ -6,7 +6,7 @@ import inspect
 import logging
 import typing
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
@@ -17,9 +17,17 @@ from logtally.functions.buckets import DAY_BOUNDARIES
 from logtally.operators.avro import avro_schema
 from logtally.plans.ingest import DelimitedLogLoader
 from logtally.session import build_session
-from logtally.sources.streams import INPUT_FORMATS, live_messages
-from logtally.statistic import BYTES, STATUS
+from logtally.sinks.day_table import DayTable
+from logtally.sources.streams import (
+    INPUT_FORMATS,
+    as_avro_messages,
+    live_messages,
+    table_stream,
+    topic_stream,
+)
+from logtally.statistic import BYTES, STATUS, Statistic
 from logtally.storage import Folder
+from logtally.streaming.consumers import AvroConsumer
 from logtally.streaming.ingest import LogIngest, MessageArchive
 from logtally.streaming.job import StreamJob
 from logtally.streaming.settings import JobSettings
@@ -46,7 +54,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("logtally").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (ValueError, FileExistsError, AnalysisException) as problem:
+    except (ValueError, FileExistsError, FileNotFoundError, AnalysisException) as problem:
         parser.error(f"{type(problem).__name__}: {problem}")
     except KeyboardInterrupt:
         parser.exit(130, "stopped\n")
@@ -58,6 +66,24 @@ def _serve(options: Namespace) -> None:
     _follow(StatisticsJob(_session(options), settings), options.drain)
 
 
+def _consume(options: Namespace) -> None:
+    """Keep a serving table of current totals from a job's folder or, given brokers, from topics."""
+    spark = _session(options)
+    if options.bootstrap_servers:
+        kafka = options.bootstrap_servers, options.input, dict(options.kafka_option)
+        messages = as_avro_messages(topic_stream(spark, *kafka))
+    else:
+        messages = table_stream(spark, options.input, "avro_messages")
+    folder = Folder(spark, options.output)
+    _follow(AvroConsumer(messages, folder, *_registered(options, STATISTICS)), options.drain)
+
+
+def _superseded(options: Namespace) -> None:
+    """List the replaced days of a backfill's, merge's or retention job's table, which may expire."""
+    for path in DayTable.open(Folder(_session(options), options.table)).superseded():
+        print(path)
+
+
 def _compact(options: Namespace) -> None:
     """Fold a statistics job's outputs into snapshots, and list the paths that may then expire."""
     for path in compact_job(Folder(_session(options), options.folder)):
@@ -113,21 +139,25 @@ def _follow(job: StreamJob, drain: bool) -> None:
         job.run()
 
 
+def _registered(options: Namespace, names: Collection[str]) -> list[Statistic]:
+    return [
+        statistic.registered_as(getattr(options, f"{name}_schema_id"))
+        for name, statistic in STATISTICS.items()
+        if name in names
+    ]
+
+
 def _settings(options: Namespace) -> JobSettings:
     return JobSettings(
         application_name=options.name,
         input=options.input,
         output=options.output,
-        statistics=[
-            statistic.registered_as(getattr(options, f"{name}_schema_id"))
-            for name, statistic in STATISTICS.items()
-            if name in options.statistics
-        ],
+        statistics=_registered(options, options.statistics),
         input_format=options.input_format,
         bootstrap_servers=options.bootstrap_servers,
         kafka_options=dict(options.kafka_option),
         day_boundary=options.day_boundary,
-        delta_flush_seconds=options.delta_flush_seconds,
+        letter_flush_seconds=options.letter_flush_seconds,
         flush_seconds=options.flush_seconds,
     )
 
@@ -137,10 +167,12 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default left to spark-submit")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, command, add_options in (
-        ("serve", _serve, (_add_paths, _add_stream, _add_settings)),
+        ("serve", _serve, (_add_paths, _add_stream, _add_format, _add_settings, _add_schema_ids)),
+        ("consume", _consume, (_add_paths, _add_stream, _add_schema_ids)),
         ("compact", _compact, (_add_job_folder,)),
-        ("ingest", _ingest, (_add_paths, _add_stream)),
-        ("archive", _archive, (_add_paths, _add_stream)),
+        ("superseded", _superseded, (_add_table,)),
+        ("ingest", _ingest, (_add_paths, _add_stream, _add_format)),
+        ("archive", _archive, (_add_paths, _add_stream, _add_format)),
         ("load", _load, (_add_paths, _add_load_id)),
         ("schema", _schema, (_add_record,)),
         ("run", _run, (_add_jobs,)),
@@ -161,9 +193,16 @@ def _add_job_folder(parser: ArgumentParser) -> None:
     parser.add_argument("folder", help="the job's own folder: OUTPUT/NAME")
 
 
+def _add_table(parser: ArgumentParser) -> None:
+    parser.add_argument("table", help="the folder of a table that is laid out by day")
+
+
+def _add_format(parser: ArgumentParser) -> None:
+    parser.add_argument("--input-format", choices=INPUT_FORMATS, default=JobSettings.input_format)
+
+
 def _add_stream(parser: ArgumentParser) -> None:
     add = parser.add_argument
-    add("--input-format", choices=INPUT_FORMATS, default=JobSettings.input_format)
     add("--bootstrap-servers", help="Kafka brokers, to which serve also sends its outputs")
     add("--kafka-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     add("--drain", action="store_true", help="stop when the input is used up")
@@ -184,10 +223,13 @@ def _add_settings(parser: ArgumentParser) -> None:
     add("--name", required=True, help="application name of 3 to 24 characters")
     add("--statistics", nargs="+", choices=STATISTICS, default=list(STATISTICS))
     add("--day-boundary", choices=DAY_BOUNDARIES, default=JobSettings.day_boundary)
-    add("--delta-flush-seconds", type=int, default=JobSettings.delta_flush_seconds)
+    add("--letter-flush-seconds", type=int, default=JobSettings.letter_flush_seconds)
     add("--flush-seconds", type=int, nargs=3, default=JobSettings.flush_seconds, help="5m, 1h, 1d")
+
+
+def _add_schema_ids(parser: ArgumentParser) -> None:
     for name, statistic in STATISTICS.items():
-        add(f"--{name}-schema-id", type=int, default=statistic.schema_id)
+        parser.add_argument(f"--{name}-schema-id", type=int, default=statistic.schema_id)
 
 
 def _add_jobs(parser: ArgumentParser) -> None:

@@ -18,6 +18,7 @@ from logtally.functions.payloads import decode_sealed, sealed_object
 from logtally.functions.times import TimeFormat, common_log_time, epoch_time, iso_time, read_time
 from logtally.functions.web import is_ipv4
 
+MESSAGE_SCHEMA = "message_id long, shard int, arrived_at timestamp, msg_key string, payload string"
 MESSAGE_COLUMNS = ("message_id", "shard", "arrived_at", "msg_key", "payload")
 LOG_FIELDS = ("ip", "timestamp", "method", "path", "status", "bytes", "user_agent", "host")
 

@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 
 from logtally.operators.updates import latest
 from logtally.sinks.files import save_once, save_routed, staged
-from logtally.sources.streams import folder_stream
-from logtally.sources.tables import empty_table
+from logtally.sources.folders import empty_table, folder_stream
 from logtally.storage import Folder
 
 WITHDRAWN = "withdrawn"
-BATCHES_PER_SNAPSHOT = 30
 
 _BATCH = "batch_id="
 _SNAPSHOT = "through-"
@@ -62,6 +60,10 @@ class BatchLog:
         reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
         return reader.parquet(*(self.batch(batch_id).path for batch_id in batch_ids))
 
+    def history(self) -> DataFrame:
+        """All rows that are still retained, each with its ``batch_id``."""
+        return self.read()
+
     def stream(self) -> DataFrame:
         """Present and future rows with their ``batch_id``, in whole batches and in their order."""
         path = self.folder.create().path
@@ -93,12 +95,14 @@ class UpsertTable(BatchLog):
             rows = rows.where(~F.col(WITHDRAWN))
         return rows.drop(WITHDRAWN, "batch_id")
 
-    def revise(self, rows: DataFrame, batch_id: int) -> None:
-        """Upsert ``rows``, leaving out withdrawals of keys that are not in the table."""
-        present = self.current(through=batch_id - 1).select(*self.keys, F.lit(True).alias("_held"))
-        changes = rows.join(present, self.keys, "left").where(~F.col(WITHDRAWN) | F.col("_held"))
-        self.append(changes.drop("_held"), batch_id)
-        self.compact_if_due(batch_id)
+    def history(self) -> DataFrame:
+        """All retained changes, and each key's last one from the batches that have expired."""
+        batch_ids = self.batch_ids()
+        changes = self.read(batch_ids)
+        for number in self._snapshots.numbers(_SNAPSHOT)[-1:]:
+            expired = F.col("batch_id") < min(batch_ids, default=number + 1)
+            changes = changes.unionByName(self._read_snapshot(number).where(expired))
+        return changes
 
     def compact(self) -> None:
         """Fold the batches so far into one snapshot, from which later reads start.
@@ -109,11 +113,6 @@ class UpsertTable(BatchLog):
         if through >= 0:
             save_once(self._newest_rows(through), self._snapshot(through))
 
-    def compact_if_due(self, batch_id: int) -> None:
-        """Compact every few batches; for tables that their own job reads at every flush."""
-        if (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0:
-            self.compact()
-
     def superseded(self) -> list[str]:
         """Paths that ``current`` no longer reads, for a retention policy to expire."""
         *older, newest = self._snapshots.numbers(_SNAPSHOT) or [-1]
@@ -123,6 +122,10 @@ class UpsertTable(BatchLog):
     def _snapshot(self, through: int) -> Folder:
         return self._snapshots / f"{_SNAPSHOT}{through}"
 
+    def _read_snapshot(self, through: int) -> DataFrame:
+        reader = self.folder.spark.read.schema(f"{self.schema}, batch_id long")
+        return reader.parquet(self._snapshot(through).path)
+
     def _newest_rows(self, through: int | None) -> DataFrame:
         def visible(numbers: list[int]) -> list[int]:
             return [number for number in numbers if through is None or number <= through]
@@ -131,8 +134,7 @@ class UpsertTable(BatchLog):
         later = [number for number in visible(self.batch_ids()) if number > max(folded, default=-1)]
         changes = self.read(later)
         for number in folded:
-            reader = self.folder.spark.read.schema(changes.schema)
-            changes = changes.unionByName(reader.parquet(self._snapshot(number).path))
+            changes = changes.unionByName(self._read_snapshot(number))
         return latest(changes, self.keys, self.version) if len(folded + later) > 1 else changes
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from logtally.functions.times import utc_date
 from logtally.sinks.files import laid_out, staged
-from logtally.sources.tables import empty_table
+from logtally.sources.folders import empty_table
 from logtally.storage import Folder, discard
 
 _VERSION = "_version-"

@@ -1,7 +1,8 @@
 """Publishing to Kafka, which needs Spark's ``spark-sql-kafka`` package on the class path.
 
-Delivery is at least once. A repeated total replaces itself under its key, but a dead letter can
-reach its topic twice; the tables that the jobs keep beside the topics hold each row exactly once.
+Delivery is at least once. A repeated total replaces itself under its key. A dead letter carries the
+header ``message_id``, by which a consumer tells a repeated delivery from a message that was really
+sent twice. The tables that the jobs keep beside the topics hold each row exactly once.
 """
 
 from __future__ import annotations
@@ -12,8 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.columns import union_all
-from logtally.sinks.batch_log import BatchLog
+from logtally.functions.columns import named, union_all
 
 PRODUCER_OPTIONS = {
     "kafka.acks": "all",
@@ -29,21 +29,24 @@ class KafkaPublisher:
     servers: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def publish_batch(self, logs: Mapping[str, BatchLog], batch_id: int) -> None:
-        """Send one batch of each log, by ``msg_key`` and ``payload``, to the topic it is under."""
-        records = [
-            log.read([batch_id]).select(
-                F.lit(topic).alias("topic"),
-                F.col("msg_key").cast("binary").alias("key"),
-                F.col("payload").cast("binary").alias("value"),
-            )
-            for topic, log in logs.items()
-            if log.batch(batch_id).exists()
-        ]
-        if records:
-            self.send(union_all(records))
+    def publish(self, messages: Mapping[str, DataFrame]) -> None:
+        """Send each table, by ``msg_key`` and ``payload``, to the topic that it is listed under."""
+        self.send(union_all(_records(rows, topic) for topic, rows in messages.items()))
 
     def send(self, records: DataFrame) -> None:
-        """Send rows of ``topic``, ``key`` and ``value``."""
+        """Send rows of ``topic``, ``key``, ``value`` and, for dead letters, ``headers``."""
         settings = {**PRODUCER_OPTIONS, "kafka.bootstrap.servers": self.servers, **self.options}
         records.write.format("kafka").options(**settings).save()
+
+
+def _records(rows: DataFrame, topic: str) -> DataFrame:
+    columns = {
+        "topic": F.lit(topic),
+        "key": F.col("msg_key").cast("binary"),
+        "value": F.col("payload").cast("binary"),
+    }
+    if "letter_id" in rows.columns:
+        digits = F.col("letter_id").cast("string").cast("binary")
+        header = {"key": F.lit("message_id"), "value": digits}
+        columns["headers"] = F.array(F.struct(*named(header)))
+    return rows.select(*named(columns))

@@ -2,31 +2,35 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.sources.streams import folder_stream
+from logtally.functions.columns import count_up_to
+from logtally.sources.folders import BATCH_RECORDS_PER_CORE, folder_stream
 from logtally.storage import Folder, output_folder, scratch_folder
 
 DELIVERIES = 3
 
-_QUANTILE_ERROR = 0.01
+# How far a cut may be off, as a part of one delivery.
+_CUT_ERROR = 0.03
 
 
 class Replay:
     """Delivers all of ``rows``, unchanged, to a watched folder in ascending ``order``.
 
     Iterating makes one delivery per step. Draining a job after each step gives it one batch per
-    delivery, with a stop and a restart in between.
+    delivery, with a stop and a restart in between. There are more than ``deliveries`` if that many
+    would be too large for a micro-batch. Rows of equal ``order`` come together, and nulls first.
     """
 
-    def __init__(self, rows: DataFrame, order: str, deliveries: int = DELIVERIES) -> None:
+    def __init__(self, rows: DataFrame, order: Column | str, deliveries: int = DELIVERIES) -> None:
         if deliveries < 1:
             raise ValueError("a replay has at least one delivery")
         self.rows = rows
-        self.order = order
+        self.order = F.col(order) if isinstance(order, str) else order
         self.deliveries = deliveries
         self.inbox = (scratch_folder(rows.sparkSession, "replay") / "inbox").create()
 
@@ -43,14 +47,16 @@ class Replay:
         return folder
 
     def __iter__(self) -> Iterator[int]:
-        position = F.col(self.order).cast("double")
-        shares = [number / self.deliveries for number in range(1, self.deliveries)]
-        cuts = self.rows.select(position.alias("at")).approxQuantile("at", shares, _QUANTILE_ERROR)
-        delivery = sum((F.when(position > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+        batch_rows = BATCH_RECORDS_PER_CORE * self.inbox.spark.sparkContext.defaultParallelism
+        deliveries = max(self.deliveries, math.ceil(self.rows.count() / batch_rows))
+        position = self.order.cast("double")
+        shares = [number / deliveries for number in range(deliveries)]
+        positions = self.rows.select(position.alias("at"))
+        cuts = positions.approxQuantile("at", shares, _CUT_ERROR / deliveries)[1:]
         waiting = self.inbox.sibling("waiting")
-        numbered = self.rows.withColumn("delivery", delivery)
+        numbered = self.rows.withColumn("delivery", count_up_to(position, cuts, "double"))
         numbered.write.partitionBy("delivery").parquet(waiting.path)
-        for number in range(self.deliveries):
+        for number in range(deliveries):
             part = waiting / f"delivery={number}"
             if not part.exists():
                 self.rows.limit(0).write.parquet(part.path)

@@ -6,50 +6,29 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from logtally.sources.tables import SCHEMAS, read_table, spread, table_path
+from logtally.sources.folders import BATCH_RECORDS_PER_CORE, folder_stream
+from logtally.sources.outputs import job_table
+from logtally.sources.tables import SCHEMAS, check_columns, spread, table_path
+from logtally.storage import Folder
 
 INPUT_FORMATS = ("parquet", "json", "kafka")
 
-# These keep a micro-batch, and with it the work lost to a failure, bounded when there is a backlog.
-BATCH_BYTES_PER_CORE = 256 * 2**20
-BATCH_RECORDS_PER_CORE = 1_000_000
-
-# By default Spark skips a file that is a week older than the newest, such as a restored log.
-_EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 _OFFSET_BITS = 48
 
 
-def folder_stream(
-    spark: SparkSession,
-    path: str,
-    schema: str,
-    file_format: str = "parquet",
-    split_backlog: bool = True,
-) -> DataFrame:
-    """The rows of the files that are, or come to be, anywhere below ``path``, oldest first.
-
-    Without ``split_backlog``, every micro-batch takes all the files that are waiting.
-    """
-    reader = spark.readStream.format(file_format).schema(schema).options(**_EVERY_FILE)
-    if split_backlog:
-        batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return reader.load(path)
-
-
-def table_stream(
-    spark: SparkSession, data_dir: str, name: str, split_backlog: bool = True
-) -> DataFrame:
-    """A stored table as a stream."""
-    path = table_path(data_dir, name)
-    return folder_stream(spark, path, SCHEMAS[name], split_backlog=split_backlog)
+def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stored table, or the output of the job in ``data_dir`` that stands for it, as a stream."""
+    written = job_table(Folder(spark, data_dir), name, streaming=True)
+    if written is not None:
+        return written.select(*StructType.fromDDL(SCHEMAS[name]).names)
+    return _parquet_stream(spark, table_path(data_dir, name), name)
 
 
-def message_stream(spark: SparkSession, data_dir: str, split_backlog: bool = True) -> DataFrame:
+def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored log messages as a stream, ready to be parsed on every core."""
-    messages = table_stream(spark, data_dir, "log_messages", split_backlog)
-    return spread(messages, "message_id", read_table(spark, data_dir, "log_messages"))
+    return live_messages(spark, table_path(data_dir, "log_messages"), "parquet")
 
 
 def live_messages(
@@ -61,15 +40,13 @@ def live_messages(
 ) -> DataFrame:
     """Log messages from the folder or topic ``source``, in one of the ``INPUT_FORMATS``."""
     if input_format == "kafka":
-        if not servers:
-            raise ValueError("a topic needs bootstrap servers")
         return as_log_messages(topic_stream(spark, servers, source, kafka_options))
     if input_format == "json":
         return json_lines_stream(spark, source)
     if input_format == "parquet":
         schema = SCHEMAS["log_messages"]
         waiting = spark.read.schema(schema).parquet(source, recursiveFileLookup=True)
-        return spread(folder_stream(spark, source, schema), "message_id", waiting)
+        return spread(_parquet_stream(spark, source, "log_messages"), "message_id", waiting)
     raise ValueError(f"the input format is one of {INPUT_FORMATS}, not {input_format!r}")
 
 
@@ -88,18 +65,22 @@ def json_lines_stream(spark: SparkSession, path: str) -> DataFrame:
 
 
 def topic_stream(
-    spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None
+    spark: SparkSession, servers: str | None, topic: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Kafka records of ``topic``; needs Spark's ``spark-sql-kafka`` package on the class path.
 
     Several topics are separated by commas.
     """
+    if not servers:
+        raise ValueError("a topic needs bootstrap servers")
+    cores = spark.sparkContext.defaultParallelism
     settings = {
         "kafka.bootstrap.servers": servers,
         "kafka.isolation.level": "read_committed",
         "subscribe": topic,
         "startingOffsets": "earliest",
-        "maxOffsetsPerTrigger": BATCH_RECORDS_PER_CORE * spark.sparkContext.defaultParallelism,
+        "maxOffsetsPerTrigger": BATCH_RECORDS_PER_CORE * cores,
+        "minPartitions": cores,
         **(options or {}),
     }
     return spark.readStream.format("kafka").options(**settings).load()
@@ -126,3 +107,8 @@ def as_avro_messages(records: DataFrame) -> DataFrame:
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").alias("payload"),
     )
+
+
+def _parquet_stream(spark: SparkSession, path: str, name: str) -> DataFrame:
+    check_columns(spark, path, name, recursiveFileLookup=True)
+    return folder_stream(spark, path, SCHEMAS[name])

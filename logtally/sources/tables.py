@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from logtally.operators.validation import MESSAGE_SCHEMA
+from logtally.sources.outputs import job_table
+from logtally.storage import Folder
+
 _STATUS_ROW = "stat_date string, hostname string, httpcode int, request_count long"
 _BYTE_ROW = "stat_date string, hostname string, bytes long"
 
 SCHEMAS = {
-    "log_messages": (
-        "message_id long, shard int, arrived_at timestamp, msg_key string, payload string"
-    ),
+    "log_messages": MESSAGE_SCHEMA,
     "access_log": (
         "request_id long, arrived_at timestamp, event_time timestamp, host string, ip string, "
         "http_method string, url_path string, status int, bytes long, user_agent string"
@@ -41,24 +44,36 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The declared columns of the table ``name``, however its folder is partitioned."""
+    """The declared columns of the table ``name``, however its folder is partitioned.
+
+    ``data_dir`` may also be the folder of a job that writes such rows. A table that lacks a declared
+    column is refused, since Spark would read that column as nulls.
+    """
     schema = StructType.fromDDL(SCHEMAS[name])
-    table = spark.read.schema(schema).parquet(table_path(data_dir, name))
+    table = job_table(Folder(spark, data_dir), name)
+    if table is None:
+        check_columns(spark, table_path(data_dir, name), name)
+        table = spark.read.schema(schema).parquet(table_path(data_dir, name))
     return table if table.columns == schema.names else table.select(*schema.names)
 
 
+def check_columns(spark: SparkSession, path: str, name: str, **options: bool) -> None:
+    """Refuse the Parquet files at ``path``, if any, unless they have the columns of ``name``."""
+    try:
+        stored = {column.lower() for column in spark.read.parquet(path, **options).columns}
+    except AnalysisException as problem:
+        if problem.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return
+        raise
+    if missing := set(StructType.fromDDL(SCHEMAS[name]).names) - stored:
+        raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))} of {name}")
+
+
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored log messages, ready to be parsed on every core."""
     return spread(read_table(spark, data_dir, "log_messages"), "message_id")
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A table without rows that the optimizer knows to be empty."""
-    fields = StructType.fromDDL(schema).fields
-    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in fields)
-    return spark.range(1).selectExpr(*nulls).limit(0)
-
-
 def spread(rows: DataFrame, unique_id: str, scan: DataFrame | None = None) -> DataFrame:
     """Give every core a share of ``rows`` before costly per-row work such as JSON parsing.
 

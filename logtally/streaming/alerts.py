@@ -2,53 +2,59 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions.buckets import ONE_HOUR, ONE_MINUTE
-from logtally.functions.columns import floor_div, named
+from logtally.functions.columns import floor_div, named, union_all
 from logtally.functions.times import MINUTE
+from logtally.functions.web import is_server_error
 from logtally.operators.rollup import well_labelled, with_label
-from logtally.operators.series import request_series, requests_and_errors
-from logtally.operators.spans import merge_spans, slot_spans
+from logtally.operators.series import requests_and_errors
 from logtally.sinks.batch_log import WITHDRAWN, UpsertTable
 from logtally.sinks.files import save_once
 from logtally.sources.streams import table_stream
 from logtally.sources.tables import read_table
 from logtally.storage import Folder, output_folder
 from logtally.streaming.job import Stage, StreamJob, UpsertJob
+from logtally.streaming.state import Entries, folded_by_key, without_inner_rows
 
 MIN_REQUESTS = 20
 MIN_ERRORS = 5
 
+_ALERT_SCHEMA = "hostname string, requests long, errors long, error_rate double"
 
-class ErrorAlerts(UpsertJob):
+
+class ErrorAlerts(StreamJob):
     """Alerts where server errors are ``percent`` of a host's requests in a sliding window."""
 
     def __init__(
         self, deltas: DataFrame, folder: Folder, minutes: int = 5, percent: int = 10
     ) -> None:
-        sliding = F.window(F.timestamp_seconds("second"), f"{minutes} minutes", "1 minute")
-        windows = (
-            well_labelled(deltas)
-            .groupBy(sliding, "hostname")
-            .agg(*named(requests_and_errors()))
-            .withColumn("second", F.unix_seconds("window.start"))
-            .select("second", "hostname", "requests", "errors")
-        )
-        requests, errors = F.col("requests"), F.col("errors")
-        alerting = (requests >= MIN_REQUESTS) & (errors * 100 >= requests * percent)
-        rated = (
-            with_label(windows, ONE_MINUTE)
-            .withColumnRenamed("stat_date", "window_start")
-            .withColumns({"error_rate": F.try_divide(errors, requests), WITHDRAWN: ~alerting})
-        )
-        super().__init__(rated, folder, ["window_start", "hostname"])
+        if minutes < 1:
+            raise ValueError(f"a window lasts at least a minute, not {minutes}")
+        super().__init__(folder)
+        self.deltas = deltas
+        self.minutes = minutes
+        self.percent = percent
+        schema = f"window_start string, {_ALERT_SCHEMA}, {WITHDRAWN} boolean"
+        self.table = UpsertTable(folder / "alerts", schema, ["window_start", "hostname"])
+
+    def stages(self) -> Sequence[Stage]:
+        earliest = F.col("second") - (self.minutes - 1) * MINUTE
+        starts = F.explode(F.sequence(earliest, F.col("second"), F.lit(MINUTE)))
+        windows = _totals_and_increments(well_labelled(self.deltas).withColumn("second", starts))
+        return [Stage("windows", windows, self._write, [self.table], "update")]
+
+    def _is_alert(self, requests: Column, errors: Column) -> Column:
+        return (requests >= MIN_REQUESTS) & (errors * 100 >= requests * self.percent)
 
-    def _write(self, changed: DataFrame, batch_id: int) -> None:
-        self.table.revise(changed, batch_id)
+    def _write(self, windows: DataFrame, batch_id: int) -> None:
+        alerts = with_label(_revisions(_side_by_side(windows), self._is_alert), ONE_MINUTE)
+        self.table.append(alerts.withColumnRenamed("stat_date", "window_start"), batch_id)
 
 
 class BaselineAlerts(StreamJob):
@@ -67,63 +73,62 @@ class BaselineAlerts(StreamJob):
         per_host = well_labelled(history).groupBy("hostname").agg(*named(requests_and_errors()))
         self.baselines = save_once(per_host, folder / "baselines")
         self.overall = self.baselines.agg(F.sum("requests"), F.sum("errors")).first()
-        self.table = UpsertTable(
-            folder / "alerts",
-            "stat_date string, hostname string, requests long, errors long, "
-            f"error_rate double, baseline_rate double, {WITHDRAWN} boolean",
-            ["stat_date", "hostname"],
-        )
+        schema = f"stat_date string, {_ALERT_SCHEMA}, baseline_rate double, {WITHDRAWN} boolean"
+        self.table = UpsertTable(folder / "alerts", schema, ["stat_date", "hostname"])
 
     def stages(self) -> Sequence[Stage]:
-        return [Stage("hours", request_series(self.deltas), self._write, [self.table], "update")]
+        deltas = well_labelled(self.deltas).withColumn("second", ONE_HOUR.start("second"))
+        return [Stage("hours", _totals_and_increments(deltas), self._write, [self.table], "update")]
 
     def _write(self, hours: DataFrame, batch_id: int) -> None:
-        requests, errors = F.col("requests"), F.col("errors")
-        known = self.baselines.where(requests != 0).select(
-            "hostname", F.struct(requests, errors).alias("past")
+        known = self.baselines.where(F.col("requests") != 0).select(
+            "hostname", F.struct("requests", "errors").alias("past")
         )
         past_requests, past_errors = (
             F.coalesce(F.col("past")[name], F.lit(overall)).cast("decimal(19,0)")
             for name, overall in zip(("requests", "errors"), self.overall)
         )
-        # Cross-multiplied, so that a rate of exactly the factor is not lost to rounding.
-        raised = errors * past_requests >= past_errors * requests * self.factor
-        comparable = (requests >= MIN_REQUESTS) & (errors >= MIN_ERRORS) & (past_requests > 0)
-        rated = with_label(hours.join(known, "hostname", "left"), ONE_HOUR).withColumns(
-            {
-                "error_rate": F.try_divide(errors, requests),
-                "baseline_rate": F.try_divide(past_errors.cast("double"), past_requests),
-                WITHDRAWN: ~F.coalesce(comparable & raised, F.lit(False)),
-            }
-        )
-        self.table.revise(rated.drop("past"), batch_id)
+
+        def is_alert(requests: Column, errors: Column) -> Column:
+            # Cross-multiplied, so that a rate of exactly the factor is not lost to rounding.
+            raised = errors * past_requests >= past_errors * requests * self.factor
+            comparable = (requests >= MIN_REQUESTS) & (errors >= MIN_ERRORS) & (past_requests > 0)
+            return F.coalesce(comparable & raised, F.lit(False))
+
+        alerts = _revisions(_side_by_side(hours).join(known, "hostname", "left"), is_alert)
+        baseline = F.try_divide(past_errors.cast("double"), past_requests)
+        rated = alerts.withColumn("baseline_rate", baseline).drop("past")
+        self.table.append(with_label(rated, ONE_HOUR), batch_id)
 
 
-class SilentHosts(StreamJob):
+class SilentHosts(UpsertJob):
     """Finds the times in which a host reported nothing for more than ``minutes``.
 
-    Its only memory is the table ``stretches``: one row for each unbroken time that a host was
-    heard from, with the start of its next one. Late rows lengthen, join or add stretches, and so
-    shorten, withdraw or split the silences between them.
+    Its table has one row for each unbroken stretch in which a host was heard from, with the start
+    of its next one, and a host's state is those stretches. Late rows lengthen, join or add
+    stretches, and so shorten, withdraw or split the silences between them.
     """
 
     def __init__(self, deltas: DataFrame, folder: Folder, minutes: int = 60) -> None:
-        super().__init__(folder)
-        self.deltas = deltas
-        self.gap = minutes * MINUTE
-        self.stretches = UpsertTable(
-            folder / "stretches",
-            f"hostname string, first long, last long, resumed long, {WITHDRAWN} boolean",
-            ["hostname", "first"],
+        if minutes < 1:
+            raise ValueError(f"a silence lasts at least a minute, not {minutes}")
+        self.gap = gap = minutes * MINUTE
+        second = F.col("second")
+        heard = well_labelled(deltas).select(
+            "hostname", *named({"first": second, "last": second, "slot": floor_div(second, gap)})
         )
-
-    def stages(self) -> Sequence[Stage]:
-        seen = well_labelled(self.deltas).select("hostname", "second")
-        return [Stage("stretches", seen, self._write, [self.stretches])]
+        stretches = folded_by_key(
+            without_inner_rows(heard, ["hostname", "slot"], "first").drop("slot"),
+            ["hostname"],
+            lambda spans: _stretches(spans, gap),
+            _changed_stretches,
+            f"first long, last long, resumed long, {WITHDRAWN} boolean",
+        )
+        super().__init__(stretches, folder, ["hostname", "first"])
 
     def silences(self) -> DataFrame:
         """Past silences, and those that last up to the newest minute heard from any host."""
-        stretches = self.stretches.current()
+        stretches = self.table.current()
         newest = F.lit(stretches.agg(F.max("last")).first()[0])
         return (
             stretches.withColumn("gap", F.coalesce("resumed", newest) - F.col("last"))
@@ -136,21 +141,6 @@ class SilentHosts(StreamJob):
             )
         )
 
-    def _write(self, seen: DataFrame, batch_id: int) -> None:
-        before = self.stretches.current(through=batch_id - 1)
-        heard = slot_spans(seen, ["hostname"], "second", self.gap).drop("slot")
-        resumed = F.lead("first").over(Window.partitionBy("hostname").orderBy("first"))
-        after = merge_spans(heard.unionByName(before.drop("resumed")), ["hostname"], self.gap)
-        keys, ending = self.stretches.keys, F.struct("last", "resumed")
-        changes = (
-            after.withColumn("resumed", resumed)
-            .join(before.select(*keys, ending.alias("was")), keys, "full")
-            .where(~ending.eqNullSafe(F.col("was")))
-            .withColumn(WITHDRAWN, F.col("last").isNull())
-        )
-        self.stretches.append(changes.drop("was"), batch_id)
-        self.stretches.compact_if_due(batch_id)
-
 
 def stream_error_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The five-minute windows, sliding by the minute, in which a host has many server errors."""
@@ -174,3 +164,53 @@ def stream_silent_hosts(spark: SparkSession, data_dir: str, output: str | None =
     """The times in which a host reported no traffic for over an hour, ongoing ones included."""
     deltas = table_stream(spark, data_dir, "byte_deltas")
     return SilentHosts(deltas, output_folder(spark, output, "silent-hosts")).drain().silences()
+
+
+def _totals_and_increments(deltas: DataFrame) -> DataFrame:
+    """The running totals that a batch changes, and the rows that it adds to them.
+
+    Together they give each total as it was before the batch, with no look at earlier output.
+    """
+    requests = F.col("request_count")
+    errors = F.when(is_server_error(F.col("httpcode")), requests).otherwise(0)
+    totals = deltas.groupBy("second", "hostname").agg(*named(requests_and_errors()))
+    added = named({"added_requests": requests, "added_errors": errors})
+    return union_all([totals, deltas.select("second", "hostname", *added)])
+
+
+def _side_by_side(batch: DataFrame) -> DataFrame:
+    """One batch of ``_totals_and_increments``, with one row per bucket and host."""
+    keys = ["second", "hostname"]
+    return batch.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in batch.drop(*keys).columns))
+
+
+def _revisions(totals: DataFrame, is_alert: Callable[[Column, Column], Column]) -> DataFrame:
+    """The totals that are alerts, and the withdrawal of those that were until this batch."""
+    requests, errors = F.col("requests"), F.col("errors")
+    was_alert = is_alert(requests - F.col("added_requests"), errors - F.col("added_errors"))
+    return (
+        totals.withColumn(WITHDRAWN, ~is_alert(requests, errors))
+        .where(was_alert | ~F.col(WITHDRAWN))
+        .withColumn("error_rate", F.try_divide(errors, requests))
+        .drop("added_requests", "added_errors")
+    )
+
+
+def _stretches(spans: Entries, gap: int) -> Entries:
+    stretches: Entries = []
+    for first, last in sorted(spans):
+        if stretches and first - stretches[-1][1] <= gap:
+            stretches[-1] = stretches[-1][0], max(stretches[-1][1], last)
+        else:
+            stretches.append((first, last))
+    return stretches
+
+
+def _changed_stretches(before: Entries, after: Entries) -> list[tuple]:
+    def rows(stretches: Entries) -> dict[int, tuple]:
+        following = zip_longest(stretches, (first for first, _ in stretches[1:]))
+        return {first: (first, last, resumed, False) for (first, last), resumed in following}
+
+    was, now = rows(before), rows(after)
+    withdrawn = [(first, None, None, True) for first in was.keys() - now.keys()]
+    return [*withdrawn, *(row for first, row in now.items() if row != was.get(first))]

@@ -9,18 +9,17 @@ from pyspark.sql import functions as F
 
 from logtally.functions.buckets import FIVE_MINUTES, UTC_DAY
 from logtally.functions.columns import union_all
-from logtally.functions.times import utc_midnight
 from logtally.operators.avro import decode_messages
 from logtally.operators.rollup import rollup, well_labelled, with_label
 from logtally.operators.updates import latest
 from logtally.sinks.batch_log import BatchLog, UpsertTable, append_routed
-from logtally.sinks.day_table import DayTable, days_in, with_day
 from logtally.sources.replay import DELIVERIES, Replay
 from logtally.sources.streams import table_stream
 from logtally.sources.tables import SCHEMAS, read_table
 from logtally.statistic import BYTES, RECORD_KEYS, RECORD_SCHEMA, STATUS, Statistic
 from logtally.storage import Folder, output_folder
 from logtally.streaming.job import Stage, StreamJob, UpsertJob
+from logtally.streaming.state import Entries, folded_by_key, without_inner_rows
 
 
 class AvroConsumer(StreamJob):
@@ -68,47 +67,24 @@ class AvroConsumer(StreamJob):
         append_routed(rows, batch_id, {"totals": self.totals, "quarantine": self.quarantine})
 
 
-class DailyBytes(StreamJob):
-    """Keeps daily byte totals in ``days`` from a stream of hourly running totals.
+class DailyBytes(UpsertJob):
+    """Keeps daily byte totals from a stream of hourly running totals, and sends those that change.
 
-    An update replaces its hour's earlier value, which a streaming sum cannot do. So each batch is
-    merged into the table ``hours``, and the days of the hosts it touched are added up afresh.
+    An update replaces its hour's earlier value, which a streaming sum cannot do. So the state of a
+    host and day holds the latest update of each of its hours.
     """
 
     def __init__(self, updates: DataFrame, folder: Folder) -> None:
-        super().__init__(folder)
-        self.updates = updates
-        self.days = UpsertTable(
-            folder / "days",
-            "stat_date string, hostname string, bytes long, hours long",
-            ["stat_date", "hostname"],
-        )
-
-    def stages(self) -> Sequence[Stage]:
-        return [Stage("days", self.updates, self._write, [self.days])]
-
-    def _write(self, updates: DataFrame, batch_id: int) -> None:
-        schema = f"{SCHEMAS['byte_totals']}, update_id long, touched_in long"
-        hours = DayTable(self.folder / "hours", schema)
-        keys = ["day", "stat_date", "hostname"]
-        incoming = with_day(well_labelled(updates)).select(
-            *keys, "bytes", "update_id", F.lit(batch_id).cast("long").alias("touched_in")
-        )
-        days = days_in(incoming)
-        rows = hours.read(days).unionByName(incoming)
-        hours.replace_days(latest(rows, keys, "update_id", touched_in=F.max("touched_in")))
-        totals = (
-            hours.read(days)
-            .groupBy(utc_midnight(F.col("day")).alias("second"), "hostname")
-            .agg(
-                F.sum("bytes").alias("bytes"),
-                F.count("*").alias("hours"),
-                F.max("touched_in").alias("touched_in"),
-            )
-            .where(F.col("touched_in") == batch_id)
-            .drop("touched_in")
+        day, hour = UTC_DAY.start("second").alias("day"), F.col("second").alias("hour")
+        hours = well_labelled(updates).select(day, "hostname", hour, "update_id", "bytes")
+        days = folded_by_key(
+            without_inner_rows(hours, ["hostname", "hour"], "update_id"),
+            ["day", "hostname"],
+            _latest_per_hour,
+            _changed_day,
+            "bytes long, hours long",
         )
-        self.days.append(with_label(totals, UTC_DAY), batch_id)
+        super().__init__(with_label(days.withColumnRenamed("day", "second"), UTC_DAY), folder)
 
 
 def joined_feeds(status_deltas: DataFrame, byte_deltas: DataFrame) -> DataFrame:
@@ -140,7 +116,7 @@ def stream_updates_to_daily(
     job = DailyBytes(replay.stream(), replay.new_output(output, "daily-bytes"))
     for _ in replay:
         job.drain()
-    return job.days.current()
+    return job.table.current()
 
 
 def stream_join_feeds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -149,3 +125,12 @@ def stream_join_feeds(spark: SparkSession, data_dir: str, output: str | None = N
         table_stream(spark, data_dir, "status_deltas"), table_stream(spark, data_dir, "byte_deltas")
     )
     return UpsertJob(view, output_folder(spark, output, "joined-feeds")).drain().table.current()
+
+
+def _latest_per_hour(updates: Entries) -> Entries:
+    return list({update[0]: update for update in sorted(updates)}.values())
+
+
+def _changed_day(before: Entries, after: Entries) -> list[tuple]:
+    was, now = ((sum(size for *_, size in hours), len(hours)) for hours in (before, after))
+    return [] if now == was else [now]

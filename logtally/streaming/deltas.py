@@ -1,4 +1,4 @@
-"""The first half of the statistics jobs: from log messages to increments and dead letters."""
+"""A stateless feed of increments, for consumers that keep their own totals."""
 
 from __future__ import annotations
 
@@ -9,68 +9,53 @@ from pyspark.sql import functions as F
 
 from logtally.functions.buckets import ONE_MINUTE, Grain
 from logtally.operators.routing import deltas_and_rejects
-from logtally.operators.validation import (
-    FAILED_BRANCH,
-    REASON_SCHEMA,
-    SUCCESS_BRANCH,
-    check_messages,
-)
-from logtally.sinks.batch_log import BatchLog, append_routed
-from logtally.sinks.kafka import KafkaPublisher
+from logtally.operators.validation import FAILED_BRANCH, SUCCESS_BRANCH, check_messages
+from logtally.sinks.batch_log import append_routed
+from logtally.sources.outputs import DELTAS, delta_log, letter_id, letter_log
 from logtally.sources.streams import message_stream
-from logtally.sources.tables import SCHEMAS
-from logtally.statistic import BYTES, RECORD_KEYS, STATUS, Statistic, dead_letter_topic
+from logtally.statistic import BYTES, RECORD_KEYS, STATUS, dead_letter_topic
 from logtally.storage import Folder, output_folder
 from logtally.streaming.job import Stage, StreamJob
 
 DELTA_FLUSH_SECONDS = 5
 
 
-def delta_log(job_folder: Folder) -> BatchLog:
-    """The increments of the feed that is kept in ``job_folder``."""
-    schema = "second long, stat_date string, hostname string, httpcode int, count long, bytes long"
-    return BatchLog(job_folder / "deltas", schema)
-
-
 class DeltaFeed(StreamJob):
     """Parses each message once, and appends it to ``deltas`` or to ``dead_letters``.
 
-    A flush holds the requests and bytes that arrived since the one before, per bucket of ``grain``
-    and the dimensions of ``statistics``. Its rows are to be added up, and the job keeps no state.
+    A flush holds the requests and bytes that arrived since the one before, per bucket of ``grain``,
+    host and status. Its rows are to be added up, and the job keeps no state.
     """
 
     def __init__(
         self,
         messages: DataFrame,
         folder: Folder,
-        statistics: Sequence[Statistic] = (STATUS, BYTES),
         grain: Grain = ONE_MINUTE,
         flush_seconds: int = DELTA_FLUSH_SECONDS,
-        publisher: KafkaPublisher | None = None,
     ) -> None:
         super().__init__(folder)
         self.messages = messages
-        self.dimensions = sorted({name for each in statistics for name in each.dimensions})
         self.grain = grain
         self.flush_seconds = flush_seconds
-        self.publisher = publisher
-        self.dead_letter_topic = dead_letter_topic(statistics)
-        self.deltas = delta_log(folder)
-        self.dead_letters = BatchLog(
-            folder / self.dead_letter_topic,
-            f"{SCHEMAS['log_messages']}, {REASON_SCHEMA}, copies long",
-        )
+        self.deltas = delta_log(folder / DELTAS)
+        self.dead_letters = letter_log(folder / dead_letter_topic([STATUS, BYTES]))
 
     def stages(self) -> Sequence[Stage]:
         outputs = [self.deltas, self.dead_letters]
         return [Stage("deltas", self.messages, self._write, outputs, "append", self.flush_seconds)]
 
     def _write(self, messages: DataFrame, batch_id: int) -> None:
-        rows = deltas_and_rejects(check_messages(messages), self.grain, self.dimensions)
+        copies = F.sequence(F.lit(1), F.coalesce("copies", F.lit(1)))
+        rows = (
+            deltas_and_rejects(check_messages(messages), self.grain, STATUS.dimensions)
+            .withColumn("copies", F.explode(copies))
+            .drop("copies")
+            .withColumn("stat_date", self.grain.label("second"))
+            .withColumns({"flushed_at": F.current_timestamp(), "letter_id": letter_id(batch_id)})
+        )
         logs = {SUCCESS_BRANCH: self.deltas, FAILED_BRANCH: self.dead_letters}
-        append_routed(rows.withColumn("stat_date", self.grain.label("second")), batch_id, logs)
-        if self.publisher:
-            self.publisher.publish_batch({self.dead_letter_topic: self.dead_letters}, batch_id)
+        append_routed(rows, batch_id, logs)
 
 
 def stream_minute_deltas(

@@ -25,12 +25,15 @@ from logtally.operators.validation import (
 )
 from logtally.sinks.batch_log import BatchLog, append_routed
 from logtally.sinks.files import laid_out
+from logtally.sinks.kafka import KafkaPublisher
+from logtally.sources.outputs import letter_id, letter_log
 from logtally.sources.streams import message_stream, table_stream
 from logtally.sources.tables import SCHEMAS, table_path
 from logtally.storage import Folder, output_folder
 from logtally.streaming.job import Stage, StreamJob
 
 RATE_SECONDS = 5
+LETTER_FLUSH_SECONDS = 5
 
 _REJECT_SCHEMA = f"{SCHEMAS['log_messages']}, {REASON_SCHEMA}"
 
@@ -76,17 +79,35 @@ class LogIngest(StreamJob):
 
 
 class DeadLetterSink(StreamJob):
-    """Appends every rejected message, unchanged, to ``letters`` with the first check it failed."""
+    """Appends every rejected message, unchanged, to ``letters`` with the first check it failed.
 
-    def __init__(self, messages: DataFrame, folder: Folder) -> None:
+    With a ``publisher``, the stored letters are also sent to ``topic``.
+    """
+
+    def __init__(
+        self,
+        messages: DataFrame,
+        folder: Folder,
+        topic: str = "dead_letters",
+        flush_seconds: int = LETTER_FLUSH_SECONDS,
+        publisher: KafkaPublisher | None = None,
+    ) -> None:
         super().__init__(folder)
         self.messages = messages
-        self.letters = BatchLog(folder / "dead_letters", _REJECT_SCHEMA)
+        self.topic = topic
+        self.flush_seconds = flush_seconds
+        self.publisher = publisher
+        self.letters = letter_log(folder / topic)
 
     def stages(self) -> Sequence[Stage]:
         rejected = check_messages(self.messages).where(~is_valid())
-        letters = rejected.select(*named(reject_columns(self.messages.columns)))
-        return [Stage("dead-letters", letters, self.letters.append, [self.letters])]
+        rows = rejected.select(*named(reject_columns(self.messages.columns)))
+        return [Stage("letters", rows, self._write, [self.letters], "append", self.flush_seconds)]
+
+    def _write(self, rejected: DataFrame, batch_id: int) -> None:
+        self.letters.append(rejected.withColumn("letter_id", letter_id(batch_id)), batch_id)
+        if self.publisher:
+            self.publisher.publish({self.topic: self.letters.read([batch_id])})
 
 
 class ThroughputMonitor(StreamJob):
@@ -166,7 +187,7 @@ def dead_letter_sink(spark: SparkSession, data_dir: str, output: str | None = No
     """Stream the rejected log messages to a dead-letter table, and return that table."""
     folder = output_folder(spark, output, "dead-letters")
     sink = DeadLetterSink(message_stream(spark, data_dir), folder).drain()
-    return sink.letters.read().drop("shard", "arrived_at", "batch_id")
+    return sink.letters.read().drop("letter_id", "shard", "arrived_at", "batch_id")
 
 
 def stream_throughput(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from logtally.sinks.batch_log import BatchLog, UpsertTable
-from logtally.storage import Folder, is_local
+from logtally.storage import Folder, is_local, scratch_folder
 
 FLUSH_SECONDS = 10
 REPORT_SECONDS = 60
+COMPACTION_SECONDS = 3600
 
 # Totals stay open to late logs for ever, so state belongs on disk and not in the executors' heap.
 # Each of these applies only where the session has no value of its own.
@@ -56,11 +57,21 @@ class Stage:
             raise ValueError(f"a flush interval is at least a second, not {self.flush_seconds}")
 
 
+@dataclass(frozen=True)
+class Chore:
+    """Work that a running job does every ``seconds``, whether or not any input has come."""
+
+    name: str
+    action: Callable[[], None]
+    seconds: int
+
+
 class StreamJob(ABC):
     """A streaming application that keeps its outputs and checkpoints in ``folder``.
 
     A job that is built on the same folder again resumes where the last one stopped. If it reads
-    the output of an ``upstream`` job, it runs that job too.
+    the output of an ``upstream`` job, it runs that job too. While it runs, it compacts its keyed
+    tables every hour, so that they stay quick to read.
     """
 
     def __init__(self, folder: Folder, upstream: StreamJob | None = None) -> None:
@@ -71,13 +82,20 @@ class StreamJob(ABC):
     def stages(self) -> Sequence[Stage]:
         """The job's own queries, which run side by side."""
 
+    def chores(self) -> Sequence[Chore]:
+        """What is needed besides the stages to bring the outputs up to date."""
+        return []
+
     def start(self) -> list[StreamingQuery]:
         """Run until the returned queries are stopped, flushing at each stage's interval."""
         with ExitStack() as on_failure:
             queries = self.upstream.start() if self.upstream else []
             on_failure.callback(stop_all, queries)
-            for stage in self.stages():
+            stages = self.stages()
+            for stage in stages:
                 queries.append(self._launch(stage, processingTime=f"{stage.flush_seconds} seconds"))
+            for chore in (*self.chores(), *_compaction(stages)):
+                queries.append(self._repeat(chore))
             on_failure.pop_all()
         return queries
 
@@ -107,8 +125,22 @@ class StreamJob(ABC):
             _report(queries)
         finally:
             stop_all(queries)
+        for chore in self.chores():
+            chore.action()
         return self
 
+    def _repeat(self, chore: Chore) -> StreamingQuery:
+        spark = self.folder.spark
+        return (
+            spark.readStream.format("rate")
+            .load()
+            .writeStream.queryName(f"{self.folder.name}.{chore.name}")
+            .option("checkpointLocation", scratch_folder(spark, chore.name).path)
+            .trigger(processingTime=f"{chore.seconds} seconds")
+            .foreachBatch(lambda _ticks, _number: chore.action())
+            .start()
+        )
+
     def _launch(self, stage: Stage, **trigger: str | bool) -> StreamingQuery:
         checkpoint = self.folder / "_checkpoints" / stage.name
         if not checkpoint.exists() and any(output.batch_ids() for output in stage.outputs):
@@ -116,6 +148,8 @@ class StreamJob(ABC):
                 f"{self.folder.path} holds output that was not written through {checkpoint.path}; "
                 "restore the checkpoint and the settings it was made with, or use a new folder"
             )
+        for output in stage.outputs:
+            output.folder.create()
         writer = (
             stage.rows.writeStream.queryName(f"{self.folder.name}.{stage.name}")
             .outputMode(stage.mode)
@@ -154,6 +188,16 @@ def stop_all(queries: Collection[StreamingQuery]) -> None:
         query.stop()
 
 
+def _compaction(stages: Sequence[Stage]) -> list[Chore]:
+    tables = [table for stage in stages for table in stage.outputs if isinstance(table, UpsertTable)]
+
+    def compact() -> None:
+        for table in tables:
+            table.compact()
+
+    return [Chore("compaction", compact, COMPACTION_SECONDS)] if tables else []
+
+
 def _report(queries: Collection[StreamingQuery]) -> None:
     if not _log.isEnabledFor(logging.INFO):
         return

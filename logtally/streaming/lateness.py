@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.buckets import FIVE_MINUTES, ONE_HOUR, PUBLISHED_GRAINS
-from logtally.functions.columns import sum_if, union_all
+from logtally.functions.columns import named, sum_if, union_all
 from logtally.functions.times import DAY, HOUR
 from logtally.operators.rollup import rollup, rollup_grains, with_label
 from logtally.operators.routing import tally_or_keep
@@ -24,7 +24,7 @@ from logtally.sources.replay import DELIVERIES, Replay
 from logtally.sources.streams import message_stream
 from logtally.sources.tables import SCHEMAS, read_messages
 from logtally.statistic import STATUS
-from logtally.storage import Folder, output_folder
+from logtally.storage import Folder, materialize, output_folder, release
 from logtally.streaming.job import Stage, StreamJob, UpsertJob
 
 # A watermark starts at the epoch and drops what is older, so times are held this much later.
@@ -81,11 +81,10 @@ class ArrivalGate(StreamJob):
             self.closings.append(closing, self.closings.next_batch_id())
 
     def _clock(self, before_batch: int) -> int | None:
-        last = [batch_id for batch_id in self.on_time.batch_ids() if batch_id < before_batch][-1:]
-        if not last:
-            return None
-        clocks = union_all([self.on_time.read(last), self.closings.read()])
-        return clocks.agg(F.max("clock")).first()[0]
+        clock = _last_clock(self.on_time, before_batch)
+        if self.closings.batch_ids():
+            return max(clock, self.closings.read().agg(F.max("clock")).first()[0])
+        return clock
 
     def _write(self, messages: DataFrame, batch_id: int) -> None:
         hour, arrival = ONE_HOUR.start("second"), F.unix_seconds("arrived_at")
@@ -145,25 +144,78 @@ class ClosedHours(StreamJob):
         self.hours.append(with_label(hours, ONE_HOUR), batch_id)
 
 
+class EventTimeGate(StreamJob):
+    """Adds up, in ``on_time``, the logs that are at most ``delay_seconds`` behind the newest seen.
+
+    A log is held against all that arrived in earlier seconds, also within its own batch, so the
+    outcome does not depend on how the input is batched. One server whose clock says 2036 would make
+    every other log late, so a log moves the gate's clock no further than to its arrival.
+    """
+
+    def __init__(self, messages: DataFrame, folder: Folder, delay_seconds: int) -> None:
+        if delay_seconds < 0:
+            raise ValueError(f"a delay cannot be negative, as {delay_seconds} is")
+        super().__init__(folder)
+        self.messages = messages
+        self.delay_seconds = delay_seconds
+        self.on_time = BatchLog(
+            folder / "on_time",
+            "second long, held_under long, hostname string, httpcode int, count long, bytes long, "
+            "clock long",
+        )
+
+    def stages(self) -> Sequence[Stage]:
+        return [Stage("gate", self.messages, self._write, [self.on_time])]
+
+    def _write(self, messages: DataFrame, batch_id: int) -> None:
+        arrival = F.unix_seconds("arrived_at")
+        times = {"slot": F.coalesce(arrival, F.lit(-(2**63))), "trusted": F.least("second", arrival)}
+        events = materialize(
+            valid_events(messages)
+            .groupBy(*named(times), "second", *STATUS.dimensions)
+            .agg(F.count("*").alias("count"), F.sum("bytes").alias("bytes"))
+        )
+        # This window sees one row per second of arrival, however much traffic there is.
+        earlier = Window.orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+        carried = F.lit(_last_clock(self.on_time, batch_id)).cast("long")
+        seen = F.greatest(F.max(F.max("trusted")).over(earlier), carried).alias("seen")
+        oldest = F.col("seen") - self.delay_seconds
+        in_time = events.join(events.groupBy("slot").agg(seen), "slot").where(
+            oldest.isNull() | (F.col("second") >= oldest)
+        )
+        held_under = FIVE_MINUTES.start(F.greatest("trusted", oldest)).alias("held_under")
+        increments = rollup(
+            in_time,
+            FIVE_MINUTES,
+            [held_under, *STATUS.dimensions],
+            count=F.sum("count"),
+            bytes=F.sum("bytes"),
+            clock=F.max(F.greatest("trusted", "seen")),
+        )
+        append_routed(increments.withColumn("route", F.lit("in")), batch_id, {"in": self.on_time})
+        release(events)
+
+
 class WatermarkTotals(UpsertJob):
     """Both statistics with bounded state, dropping logs over ``delay_seconds`` behind the newest.
 
-    One server whose clock says 2036 would make every other log late. So a log is counted in its
-    own bucket, but moves the watermark no further than to its arrival.
+    The gate does the dropping. The watermark never passes what the gate lets through, and only
+    evicts the totals that no log can reach any more.
     """
 
     def __init__(self, messages: DataFrame, folder: Folder, delay_seconds: int = HOUR) -> None:
-        trusted = F.least("second", F.unix_seconds("arrived_at"))
+        gate = EventTimeGate(messages, folder, delay_seconds)
         parts = rollup(
-            valid_events(messages)
-            .withColumn("time", F.timestamp_seconds(trusted + _WATERMARK_SHIFT))
+            gate.on_time.stream()
+            .withColumn("time", F.timestamp_seconds(F.col("held_under") + _WATERMARK_SHIFT))
             .withWatermark("time", f"{delay_seconds} seconds"),
             FIVE_MINUTES,
             [F.window("time", f"{FIVE_MINUTES.seconds} seconds"), *STATUS.dimensions],
-            count=F.count("*"),
+            count=F.sum("count"),
             bytes=F.sum("bytes"),
         )
         super().__init__(parts, folder, ["second", "window", *STATUS.dimensions])
+        self.upstream = gate
 
     def totals(self) -> DataFrame:
         """The requests and bytes that were in time, at every published grain."""
@@ -179,12 +231,17 @@ def stream_late_data(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def stream_closed_hours(
-    spark: SparkSession, data_dir: str, output: str | None = None, grace_seconds: int = HOUR
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    grace_seconds: int = HOUR,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Publish each hour's on-time traffic once, as final, and divert the messages that miss it."""
-    # Stored files are in no particular order, so no arrival may be taken ahead of the others.
-    messages = message_stream(spark, data_dir, split_backlog=False)
-    job = ClosedHours(messages, output_folder(spark, output, "closed-hours"), grace_seconds)
+    replay = _in_order_of_arrival(spark, data_dir, deliveries)
+    job = ClosedHours(replay.stream(), replay.new_output(output, "closed-hours"), grace_seconds)
+    for _ in replay:
+        job.drain()
     job.finish()
     return job.hours.read().drop("batch_id")
 
@@ -197,8 +254,18 @@ def stream_watermark_totals(
     deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Replay the log messages in order of arrival through the statistics with bounded state."""
-    replay = Replay(read_messages(spark, data_dir), "arrived_at", deliveries)
+    replay = _in_order_of_arrival(spark, data_dir, deliveries)
     job = WatermarkTotals(replay.stream(), replay.new_output(output, "watermark"), delay_seconds)
     for _ in replay:
         job.drain()
     return job.totals()
+
+
+def _in_order_of_arrival(spark: SparkSession, data_dir: str, deliveries: int) -> Replay:
+    return Replay(read_messages(spark, data_dir), F.unix_seconds("arrived_at"), deliveries)
+
+
+def _last_clock(on_time: BatchLog, before_batch: int) -> int | None:
+    """Where a gate's clock stood after the batches before ``before_batch``."""
+    last = [batch_id for batch_id in on_time.batch_ids() if batch_id < before_batch][-1:]
+    return on_time.read(last).agg(F.max("clock")).first()[0] if last else None

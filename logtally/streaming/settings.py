@@ -10,7 +10,7 @@ from logtally.functions.buckets import DAY_BOUNDARIES, FIVE_MINUTES, ONE_HOUR, G
 from logtally.operators.avro import check_schema_ids
 from logtally.sources.streams import INPUT_FORMATS
 from logtally.statistic import BYTES, STATUS, Statistic
-from logtally.streaming.deltas import DELTA_FLUSH_SECONDS
+from logtally.streaming.ingest import LETTER_FLUSH_SECONDS
 from logtally.streaming.totals import GRAIN_FLUSH_SECONDS
 
 _APPLICATION_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]{2,23}")
@@ -29,7 +29,7 @@ class JobSettings:
         bootstrap_servers: Kafka brokers. If given, all outputs are sent to topics as well.
         kafka_options: Further options for Spark's Kafka reader and writer, such as credentials.
         day_boundary: Whether days begin at ``utc`` midnight or at the labels' ``local`` midnight.
-        delta_flush_seconds: How often new messages are taken in.
+        letter_flush_seconds: How often rejected messages are stored.
         flush_seconds: How often changed five-minute, hourly and daily totals are published.
     """
 
@@ -41,7 +41,7 @@ class JobSettings:
     bootstrap_servers: str | None = None
     kafka_options: Mapping[str, str] = field(default_factory=dict, repr=False)
     day_boundary: str = "utc"
-    delta_flush_seconds: int = DELTA_FLUSH_SECONDS
+    letter_flush_seconds: int = LETTER_FLUSH_SECONDS
     flush_seconds: Sequence[int] = tuple(GRAIN_FLUSH_SECONDS.values())
 
     def __post_init__(self) -> None:
@@ -62,7 +62,7 @@ class JobSettings:
                 len(self.flush_seconds) == len(GRAIN_FLUSH_SECONDS)
             ),
             "intervals are at least a second": (
-                min([self.delta_flush_seconds, *self.flush_seconds]) >= 1
+                min([self.letter_flush_seconds, *self.flush_seconds]) >= 1
             ),
         }
         broken = [rule for rule, holds in rules.items() if not holds]

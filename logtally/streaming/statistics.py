@@ -2,25 +2,30 @@
 
 ::
 
-    messages -> validate -+-> dead letters
-                          +-> increments -> running totals -> 5m, 1h and 1d outputs
+    messages -+-> rejected ones -> dead letters
+              +-> valid ones -> running totals -> 5m, 1h and 1d outputs
+
+Each side is a query straight on the input, so a flush never looks at what the job wrote before.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.functions.buckets import FIVE_MINUTES
 from logtally.functions.columns import union_all
+from logtally.operators.validation import valid_events
 from logtally.sinks.kafka import KafkaPublisher
 from logtally.sources.streams import live_messages
 from logtally.sources.tables import table_path
-from logtally.statistic import BYTES, STATUS, Statistic
+from logtally.statistic import BYTES, STATUS, Statistic, dead_letter_topic
 from logtally.storage import Folder, output_folder
-from logtally.streaming.deltas import DeltaFeed
+from logtally.streaming.ingest import DeadLetterSink
+from logtally.streaming.job import Stage
 from logtally.streaming.settings import JobSettings
-from logtally.streaming.totals import EQUAL_FLUSH_SECONDS, RunningTotals
+from logtally.streaming.totals import RunningTotals
 
 _MEANING = "_meaning.txt"
 
@@ -33,23 +38,16 @@ class StatisticsJob(RunningTotals):
         _keep_meaning(folder, settings)
         servers, options = settings.bootstrap_servers, settings.kafka_options
         publisher = KafkaPublisher(servers, options) if servers else None
-        feed = DeltaFeed(
-            live_messages(spark, settings.input, settings.input_format, servers, options),
-            folder,
-            settings.statistics,
-            FIVE_MINUTES,
-            settings.delta_flush_seconds,
-            publisher,
-        )
-        super().__init__(
-            feed.deltas.stream().withColumnRenamed("batch_id", "position"),
-            folder,
-            settings.statistics,
-            settings.grain_flush_seconds,
-            publisher,
-            upstream=feed,
-        )
-        self.dead_letters = feed.dead_letters
+        messages = live_messages(spark, settings.input, settings.input_format, servers, options)
+        events = valid_events(messages).withColumn(STATUS.measure, F.lit(1).cast("long"))
+        intervals = settings.grain_flush_seconds
+        super().__init__(events, folder, settings.statistics, intervals, publisher)
+        topic, seconds = dead_letter_topic(settings.statistics), settings.letter_flush_seconds
+        self._rejects = DeadLetterSink(messages, folder, topic, seconds, publisher)
+        self.dead_letters = self._rejects.letters
+
+    def stages(self) -> Sequence[Stage]:
+        return [*super().stages(), *self._rejects.stages()]
 
 
 def status_stream_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -104,7 +102,6 @@ def _drained(
         input=table_path(data_dir, "log_messages"),
         output=output_folder(spark, output, "statistics").path,
         statistics=statistics,
-        flush_seconds=tuple(EQUAL_FLUSH_SECONDS.values()),
     )
     return StatisticsJob(spark, settings).drain()
 

@@ -13,7 +13,8 @@ from logtally.functions.times import epoch_micros
 from logtally.operators.rollup import rollup, well_labelled, with_label
 from logtally.operators.validation import valid_events
 from logtally.sinks.files import save_once
-from logtally.sources.streams import folder_stream, message_stream
+from logtally.sources.folders import folder_stream
+from logtally.sources.streams import message_stream
 from logtally.sources.tables import read_table
 from logtally.storage import Folder, output_folder
 from logtally.streaming.job import UpsertJob

@@ -1,4 +1,4 @@
-"""The second half of the statistics jobs: from increments to published running totals."""
+"""The core of the statistics jobs: from increments to published running totals."""
 
 from __future__ import annotations
 
@@ -9,47 +9,32 @@ from types import MappingProxyType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.functions.buckets import (
-    FIVE_MINUTES,
-    ONE_HOUR,
-    PUBLISHED_GRAINS,
-    UTC_DAY,
-    Grain,
-    format_label,
-)
+from logtally.functions.buckets import FIVE_MINUTES, ONE_HOUR, UTC_DAY, Grain, format_label
 from logtally.functions.columns import union_all
 from logtally.operators.avro import check_schema_ids, encode_messages
 from logtally.operators.rollup import well_labelled
-from logtally.sinks.batch_log import UpsertTable, append_routed
+from logtally.sinks.batch_log import append_routed
 from logtally.sinks.kafka import KafkaPublisher
+from logtally.sinks.outbox import Outbox
+from logtally.sources.outputs import published_table
 from logtally.sources.replay import DELIVERIES, Replay
 from logtally.sources.tables import read_table
-from logtally.statistic import RECORD_KEYS, RECORD_SCHEMA, STATUS, Statistic
+from logtally.statistic import RECORD_KEYS, STATUS, Statistic
 from logtally.storage import Folder
-from logtally.streaming.job import FLUSH_SECONDS, Stage, StreamJob
+from logtally.streaming.job import Chore, Stage, StreamJob
 
 GRAIN_FLUSH_SECONDS = MappingProxyType({FIVE_MINUTES: 10, ONE_HOUR: 30, UTC_DAY: 60})
 
-# For a job that is only ever drained: intervals then play no part, and one query serves all grains.
-EQUAL_FLUSH_SECONDS = MappingProxyType(dict.fromkeys(PUBLISHED_GRAINS, FLUSH_SECONDS))
-
-
-def published_table(folder: Folder) -> UpsertTable:
-    """One output of a statistics job, which can be read and compacted while the job runs."""
-    schema = f"{RECORD_SCHEMA}, position long, msg_key string, payload binary"
-    return UpsertTable(folder, schema, RECORD_KEYS)
-
 
 class RunningTotals(StreamJob):
     """Adds a stream of increments to totals, and publishes those that changed at every flush.
 
-    ``deltas`` has ``second``, the dimensions and measures of ``statistics``, and each increment's
-    ``position`` in its feed. Each statistic and grain has a table in ``outputs``, whose rows hold a
-    total both as columns and as a keyed Avro message, and the last position that it includes.
+    ``deltas`` has ``second`` and the dimensions and measures of ``statistics``. Each statistic and
+    grain has a table in ``outputs``, whose rows hold a total as columns and as a keyed Avro message.
 
     Every grain adds up the increments themselves; one that added up the running totals of the grain
-    below would count a request once per flush. Grains with equal ``flush_seconds`` share a query,
-    so which grains are equal cannot change once the job has run.
+    below would count a request once per flush. One query serves all grains, at the shortest of
+    ``flush_seconds``. The changes of a slower grain wait in an outbox until its own time comes.
     """
 
     def __init__(
@@ -67,11 +52,24 @@ class RunningTotals(StreamJob):
         self.statistics = statistics
         self.flush_seconds = flush_seconds
         self.publisher = publisher
-        topics = self._topics(list(flush_seconds))
-        self.outputs = {topic: published_table(folder / topic) for topic in topics}
+        self._intervals = {
+            statistic.topic(grain): seconds
+            for statistic in statistics
+            for grain, seconds in flush_seconds.items()
+        }
+        self._shortest = min(flush_seconds.values())
+        self.outputs = {topic: published_table(folder / topic) for topic in self._intervals}
+        self._outboxes = {topic: Outbox(table) for topic, table in self.outputs.items()}
+        self._sent_through: dict[str, int] = {}
 
     def stages(self) -> Sequence[Stage]:
-        return [self._stage(seconds) for seconds in sorted(set(self.flush_seconds.values()))]
+        changed = _changed_totals(self.deltas, self.statistics, list(self.flush_seconds))
+        tables = self.outputs.values()
+        return [Stage("totals", changed, self._write, tables, "update", self._shortest)]
+
+    def chores(self) -> Sequence[Chore]:
+        slower = sorted(set(self._intervals.values()) - {self._shortest})
+        return [Chore(f"flush-{every}s", partial(self._flush, every), every) for every in slower]
 
     def totals(self, statistic: Statistic) -> DataFrame:
         """The current rows of a statistic's outputs, told apart by ``grain``."""
@@ -87,41 +85,44 @@ class RunningTotals(StreamJob):
             for grain in self.flush_seconds
         )
 
-    def _topics(self, grains: Sequence[Grain]) -> list[str]:
-        return [statistic.topic(grain) for statistic in self.statistics for grain in grains]
-
-    def _stage(self, seconds: int) -> Stage:
-        grains = [grain for grain, interval in self.flush_seconds.items() if interval == seconds]
-        outputs = {topic: self.outputs[topic] for topic in self._topics(grains)}
-        return Stage(
-            "-".join(["totals", *(grain.name for grain in grains)]),
-            _changed_totals(self.deltas, self.statistics, grains),
-            partial(self._write, outputs),
-            outputs.values(),
-            "update",
-            seconds,
-        )
-
-    def _write(self, outputs: Mapping[str, UpsertTable], changed: DataFrame, batch_id: int) -> None:
-        append_routed(encode_messages(changed).drop("schema_id"), batch_id, outputs)
-        if self.publisher:
-            self.publisher.publish_batch(outputs, batch_id)
+    def _write(self, changed: DataFrame, batch_id: int) -> None:
+        held = {topic: outbox.held for topic, outbox in self._outboxes.items()}
+        append_routed(encode_messages(changed).drop("schema_id"), batch_id, held)
+        for outbox in self._outboxes.values():
+            outbox.add(batch_id)
+        self._flush(self._shortest)
+
+    def _flush(self, seconds: int) -> None:
+        """After a restart each output's last batch is sent again, in case it never went out."""
+        unsent = {}
+        for topic, outbox in self._outboxes.items():
+            if self._intervals[topic] == seconds:
+                outbox.flush()
+                if outbox.flushed_through > self._sent_through.get(topic, -1):
+                    unsent[topic] = outbox.flushed_through
+        if self.publisher and unsent:
+            batches = {topic: self.outputs[topic].read([last]) for topic, last in unsent.items()}
+            self.publisher.publish(batches)
+            self._sent_through.update(unsent)
 
 
 def stream_changed_totals(
-    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    deliveries: int = DELIVERIES,
+    flush_seconds: Sequence[int] = tuple(GRAIN_FLUSH_SECONDS.values()),
 ) -> DataFrame:
     """Replay the request increments into a change log, and return each key's last total in it.
 
-    ``emissions`` is how often the key was published.
+    ``emissions`` is how often the key was published. ``flush_seconds`` are by grain, finest first.
     """
     replay = Replay(read_table(spark, data_dir, "status_deltas"), "delta_id", deliveries)
-    names = {"request_count": STATUS.measure, "delta_id": "position"}
     job = RunningTotals(
-        well_labelled(replay.stream()).withColumnsRenamed(names),
+        well_labelled(replay.stream()).withColumnRenamed("request_count", STATUS.measure),
         replay.new_output(output, "changed-totals"),
         [STATUS],
-        EQUAL_FLUSH_SECONDS,
+        dict(zip(GRAIN_FLUSH_SECONDS, flush_seconds, strict=True)),
     )
     for _ in replay:
         job.drain()
@@ -140,17 +141,13 @@ def _changed_totals(
     amount, flush = F.col("amount"), F.col("flush")
     last_change = F.greatest(F.min(flush), F.max(F.when(amount != 0, flush)))
     return (
-        deltas.select("hostname", "position", F.inline(F.array(*entries)))
+        deltas.select("hostname", F.inline(F.array(*entries)))
         .withColumn("flush", F.current_timestamp())
         .groupBy("route", "clock", "hostname", "httpcode")
-        .agg(
-            F.sum(amount).alias("total"),
-            F.max("position").alias("position"),
-            last_change.alias("last_change"),
-        )
-        .where(F.col("last_change") >= F.current_timestamp())
+        .agg(F.sum(amount).alias("total"), last_change.alias("flushed_at"))
+        .where(F.col("flushed_at") >= F.current_timestamp())
         .withColumn("stat_date", format_label(F.col("clock"), 0))
-        .select("route", _schema_id(statistics, grains), *RECORD_KEYS, "total", "position")
+        .select("route", _schema_id(statistics, grains), *RECORD_KEYS, "total", "flushed_at")
     )
 
 

@@ -1,44 +1,19 @@
-"""Keeping the folder of a long-running statistics job quick to read. Nothing here deletes."""
+"""Finding the files that a retention policy may expire. Nothing here deletes."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
-from logtally.functions.buckets import PUBLISHED_GRAINS
-from logtally.sinks.batch_log import UpsertTable
-from logtally.statistic import BYTES, STATUS
+from logtally.sources.outputs import TOPICS, published_table
 from logtally.storage import Folder
-from logtally.streaming.deltas import delta_log
-from logtally.streaming.totals import published_table
 
 
 def compact_job(folder: Folder) -> list[str]:
-    """Fold the job's outputs into snapshots, and return the paths that it no longer needs.
+    """Fold a statistics job's outputs into snapshots, and return the batches that those stand for.
 
-    Those are the batches that the snapshots stand for, and the increments that every output has
-    taken in for good. This is safe while the job is running.
+    This is safe while the job is running.
     """
-    outputs = _outputs(folder)
+    outputs = [published_table(folder / topic) for topic in TOPICS if (folder / topic).exists()]
     if not outputs:
         raise ValueError(f"{folder.path} holds no published totals")
     for table in outputs:
         table.compact()
-    deltas, taken_in = delta_log(folder), min(map(_settled_position, outputs))
-    spent = [deltas.batch(batch_id).path for batch_id in deltas.batch_ids() if batch_id <= taken_in]
-    return [*spent, *(path for table in outputs for path in table.superseded())]
-
-
-def _outputs(folder: Folder) -> list[UpsertTable]:
-    """All grains of each statistic that has been published, also those that have yet to flush."""
-    outputs = []
-    for statistic in (STATUS, BYTES):
-        tables = [published_table(folder / statistic.topic(grain)) for grain in PUBLISHED_GRAINS]
-        if any(table.folder.exists() for table in tables):
-            outputs += tables
-    return outputs
-
-
-def _settled_position(table: UpsertTable) -> int:
-    """How far the feed had been read by the last batch but one; the last may yet be replayed."""
-    position = table.read(table.batch_ids()[-2:-1]).agg(F.max("position")).first()[0]
-    return -1 if position is None else position
+    return [path for table in outputs for path in table.superseded()]

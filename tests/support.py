@@ -19,7 +19,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from logtally.sources.streams import folder_stream
+from logtally.sources.folders import folder_stream
 from logtally.sources.tables import SCHEMAS, table_path
 from logtally.storage import Folder
 

@@ -45,6 +45,40 @@ def test_serve_and_compact(spark, tmp_path, folder, capsys):
     assert (folder / "web/T_JOB_1D_HTTPCODE/batch_id=0").path in capsys.readouterr().out.split()
 
 
+def test_a_jobs_folder_feeds_reports_repairs_and_the_consumer(spark, tmp_path, folder):
+    inbox, web, serving = Inbox(spark, tmp_path), (folder / "web").path, folder / "serving"
+    settings = ["--name", "web", "--input", str(inbox.path), "--output", folder.path]
+    for batch in ([payload(), payload(bytes="-")], [payload(), payload(status=503, bytes=5)]):
+        inbox.deliver_payloads(*batch)
+        main(["serve", *settings, "--drain"])
+    main(["consume", "--input", web, "--output", serving.path, "--drain"])
+
+    def result(job, *columns):
+        return jobs()[job](spark, web).select(*columns)
+
+    assert_same_rows(result("status_class_report", "hostname", "requests"), [("a.example", 3)])
+    assert_same_rows(result("daily_usage_trend", "stat_date", "bytes"), [("202412300000", 205)])
+    assert_same_rows(result("status_updates_to_hourly", "httpcode", "count"), [(200, 2), (503, 1)])
+    assert_same_rows(result("dead_letter_replay", "requests", "bytes"), [(1, 0)])
+    served = spark.read.parquet((serving / "totals").path).where("topic LIKE 'T_JOB_1D%'")
+    assert_same_rows(served.select("httpcode", "total"), [(200, 2), (503, 1), (None, 205)])
+
+
+def test_a_feeds_folder_can_be_rolled_up(spark, tmp_path, folder):
+    Inbox(spark, tmp_path).deliver_payloads(payload(), payload())
+    jobs()["stream_minute_deltas"](spark, str(tmp_path), folder.path)
+    totals = jobs()["status_deltas_to_5m"](spark, folder.path).select("stat_date", "count")
+    assert_same_rows(totals, [("202412301515", 2)])
+
+
+def test_a_table_that_lacks_a_column_is_refused(spark, tmp_path, capsys):
+    row = spark.sql("SELECT '202503050900' AS stat_date, 'a' AS hostname, 1L AS total")
+    row.write.parquet(str(tmp_path / "byte_totals.parquet"))
+    with pytest.raises(SystemExit, match="2"):
+        main(["run", "daily_usage_trend", "--data-dir", str(tmp_path)])
+    assert "lacks the columns bytes" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize(
     ("command", "line"),
     [

@@ -5,6 +5,7 @@ from __future__ import annotations
 import shutil
 import time
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 
@@ -12,9 +13,11 @@ from logtally.functions.buckets import PUBLISHED_GRAINS
 from logtally.operators.sql import EVENTS, by_grain, label, labelled
 from logtally.operators.totals import message_totals
 from logtally.sinks.kafka import KafkaPublisher
+from logtally.sources.folders import empty_table
 from logtally.sources.streams import as_avro_messages, as_log_messages
-from logtally.sources.tables import SCHEMAS, empty_table, read_table
+from logtally.sources.tables import SCHEMAS, read_table
 from logtally.statistic import BYTES, STATUS
+from logtally.storage import Folder
 from logtally.streaming.deltas import DeltaFeed, stream_minute_deltas
 from logtally.streaming.job import STATE_DEFAULTS, stop_all
 from logtally.streaming.settings import JobSettings
@@ -102,8 +105,8 @@ def test_a_total_is_sent_when_it_is_new_but_not_when_zero_is_added(spark, inbox,
 
 @pytest.mark.parametrize(
     ("number", "after"),
-    [(1, False), (1, True), (2, True), (3, False), (4, True), (5, True)],
-    ids=["nothing", "letters", "deltas", "state", "two grains", "all grains"],
+    [(1, False), (1, True), (2, True), (4, True), (5, True), (7, True)],
+    ids=["nothing", "one write", "two writes", "all held", "one grain", "all grains"],
 )
 def test_a_crash_after_any_write_loses_and_repeats_nothing(spark, inbox, settings, number, after):
     inbox.deliver_payloads(payload(bytes=1), None)
@@ -116,19 +119,19 @@ def test_a_crash_after_any_write_loses_and_repeats_nothing(spark, inbox, setting
     job = StatisticsJob(spark, settings).drain()
 
     assert_same_rows(totals(job), in_all_grains(321))
-    letters = job.dead_letters.read().select("message_id", "msg_key", "payload", "copies")
-    assert_same_rows(letters, [(1, "key", None, 1), (3, "key", "not JSON", 1)])
+    letters = job.dead_letters.read().select("message_id", "msg_key", "payload")
+    assert_same_rows(letters, [(1, "key", None), (3, "key", "not JSON")])
 
 
-def test_a_query_per_grain_ends_at_the_batch_totals_in_any_order(spark, odd_dir, inbox, settings):
+def test_an_interval_per_grain_ends_at_the_batch_totals_in_any_order(spark, odd_dir, inbox, settings):
     settings = JobSettings("test-job", settings.input, settings.output)
     messages = rows_of(run_sql(odd_dir, "FROM log_messages"))
     for part in (2, 0, 1):
         inbox.deliver(*messages[part::3])
         job = StatisticsJob(spark, settings).drain()
 
-    stages = [*job.upstream.stages(), *job.stages()]
-    assert [stage.flush_seconds for stage in stages] == [5, 10, 30, 60]
+    assert [stage.flush_seconds for stage in job.stages()] == [10, 5]
+    assert [chore.seconds for chore in job.chores()] == [30, 60]
     assert len(job.outputs) == 6
     for statistic in (STATUS, BYTES):
         stored = read_table(spark, odd_dir, "log_messages")
@@ -136,37 +139,65 @@ def test_a_query_per_grain_ends_at_the_batch_totals_in_any_order(spark, odd_dir,
         assert_same_rows(totals(job, statistic), expected)
 
 
+def wait_until(condition):
+    deadline = time.monotonic() + 120
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
+
+
 def test_a_started_job_follows_its_input_and_leaves_the_session_as_it_was(spark, inbox, settings):
-    job = StatisticsJob(spark, replace(settings, delta_flush_seconds=1))
-    queries = job.start()
+    job = StatisticsJob(spark, replace(settings, letter_flush_seconds=1, flush_seconds=(1, 2, 3)))
+    with patch("logtally.streaming.job.COMPACTION_SECONDS", 2):
+        queries = job.start()
     try:
         for expected in (100, 200):
             inbox.deliver_payloads(payload())
-            deadline = time.monotonic() + 120
-            while rows_of(totals(job)) != rows_of(in_all_grains(expected)):
-                assert time.monotonic() < deadline
-                time.sleep(0.2)
+            wait_until(lambda: rows_of(totals(job)) == rows_of(in_all_grains(expected)))
+        wait_until(job.outputs["T_JOB_1D_BYTES"].superseded)
     finally:
         stop_all(queries)
     assert not any(spark.conf.get(key, None) for key in STATE_DEFAULTS)
 
 
+def test_a_slow_grain_sends_a_key_once_and_no_flush_lists_old_batches(spark, inbox, settings):
+    job = StatisticsJob(spark, replace(settings, flush_seconds=(1, 3600, 3600)))
+    (flush,) = job.chores()
+    with patch.object(job, "chores", list):
+        queries = job.start()
+    stop_all(queries[1:])
+    with patch.object(Folder, "numbers", side_effect=AssertionError("listed old batches")):
+        try:
+            for size in (1, 20):
+                inbox.deliver_payloads(payload(bytes=size))
+                queries[0].processAllAvailable()
+        finally:
+            stop_all(queries)
+        flush.action()
+
+    sent = job.changes(BYTES).select("grain", "total")
+    assert_same_rows(sent, [("5m", 1), ("5m", 21), ("1h", 21), ("1d", 21)])
+    assert not any((table.folder / "_held").names("") for table in job.outputs.values())
+
+
 def test_expiring_what_compaction_lists_loses_nothing(spark, inbox, settings):
-    for size in (1, 20):
-        inbox.deliver_payloads(payload(bytes=size))
-        job = StatisticsJob(spark, settings).drain()
+    inbox.deliver_payloads(payload(bytes=1), payload(host="b.example"))
+    StatisticsJob(spark, settings).drain()
+    inbox.deliver_payloads(payload(bytes=20))
+    job = StatisticsJob(spark, settings).drain()
     inbox.deliver_payloads(payload(bytes=300))
-    with crash_at_publish(4):
+    with crash_at_publish(5):
         job.drain()
     inbox.deliver_payloads(payload(bytes=4000))
-    job.upstream.drain()
 
     for path in compact_job(job.folder):
         shutil.rmtree(path)
 
-    assert job.upstream.deltas.batch_ids() == [2, 3]
-    assert_same_rows(totals(job), in_all_grains(321))
-    assert_same_rows(totals(StatisticsJob(spark, settings).drain()), in_all_grains(4321))
+    assert not any(0 in table.batch_ids() for table in job.outputs.values())
+    after = totals(StatisticsJob(spark, settings).drain())
+    assert_same_rows(after.where("hostname = 'a.example'"), in_all_grains(4321))
+    updates = read_table(spark, job.folder.path, "byte_updates").where("hostname = 'b.example'")
+    assert_same_rows(updates.select("bytes"), [(100,)])
 
 
 def test_a_running_job_stops_all_its_queries_when_one_fails(spark, inbox, settings):
@@ -178,9 +209,10 @@ def test_a_running_job_stops_all_its_queries_when_one_fails(spark, inbox, settin
 
 def test_output_without_its_checkpoint_is_refused(spark, inbox, settings):
     inbox.deliver_payloads(payload())
-    StatisticsJob(spark, settings).drain()
+    job = StatisticsJob(spark, settings).drain()
+    shutil.rmtree((job.folder / "_checkpoints" / "totals").path)
     with pytest.raises(FileExistsError, match="checkpoint"):
-        StatisticsJob(spark, replace(settings, flush_seconds=(1, 2, 3))).start()
+        StatisticsJob(spark, settings).start()
     assert not spark.streams.active
 
 
@@ -200,7 +232,8 @@ def test_json_lines_and_local_days(spark, tmp_path, settings):
     job = StatisticsJob(spark, replace(settings, **change)).drain()
 
     assert_same_rows(totals(job).where("grain = '1d'"), [("1d", "202412310000", "a.example", 100)])
-    assert_same_rows(job.dead_letters.read().select("payload", "copies"), [("cut", 2)])
+    letters = job.dead_letters.read().select("letter_id", "payload").distinct()
+    assert_same_rows(letters.select("payload"), [("cut",), ("cut",)])
 
 
 def test_with_brokers_every_output_is_also_sent_to_its_topic(spark, inbox, settings, monkeypatch):
@@ -215,7 +248,8 @@ def test_with_brokers_every_output_is_also_sent_to_its_topic(spark, inbox, setti
         (f"T_JOB_{grain.upper()}_BYTES", "_".join(record[:2]).encode(), wire.encode(9, *record))
         for grain, *record in in_all_grains(100)
     ]
-    assert_same_rows(sent, [*expected, ("BYTES_VALIDATOR_FAILED", b"key", b"cut")])
+    headers = [{"key": "message_id", "value": b"1"}]
+    assert_same_rows(sent, [*expected, ("BYTES_VALIDATOR_FAILED", b"key", b"cut", headers)])
 
 
 def test_kafka_records_take_the_shape_of_the_stored_tables(spark):

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import groupby
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from logtally.operators.sql import EVENTS, label
+from logtally.sinks.batch_log import BatchLog
 from logtally.sources.replay import Replay
 from logtally.sources.streams import json_lines_stream
 from logtally.sources.tables import read_table
@@ -21,6 +24,7 @@ from logtally.streaming.lateness import (
     ClosedHours,
     WatermarkTotals,
     late_byte_totals,
+    stream_closed_hours,
     stream_watermark_totals,
 )
 from logtally.streaming.takeover import DEFAULT_HANDOVER, WarmStart
@@ -39,7 +43,7 @@ from tests.support import (
 
 def dead_letters(stream, folder, _):
     letters = DeadLetterSink(stream, folder).drain().letters.read()
-    return letters.drop("shard", "arrived_at", "batch_id")
+    return letters.drop("letter_id", "shard", "arrived_at", "batch_id")
 
 
 def throughput(stream, folder, _):
@@ -64,7 +68,7 @@ def warm_start(stream, folder, data_dir):
 
 
 def daily_bytes(stream, folder, _):
-    return DailyBytes(stream, folder).drain().days.current()
+    return DailyBytes(stream, folder).drain().table.current()
 
 
 def error_alerts(stream, folder, _):
@@ -175,20 +179,39 @@ def test_the_watermark_drops_late_logs_and_ignores_a_clock_from_the_future(spark
     assert state_of(folder, "totals").count() == 2
 
 
-def test_a_replay_with_a_watermark_drops_late_logs_only(spark, data_dir):
+@pytest.mark.parametrize(
+    ("tables", "deliveries"), [("sample_dir", 1), ("sample_dir", 6), ("odd_dir", 3)]
+)
+def test_the_watermark_drops_the_same_logs_in_any_batches(spark, request, tables, deliveries):
+    data_dir = request.getfixturevalue(tables)
     statement = f"""
         WITH {EVENTS}
-        SELECT {label("second", 300)}, hostname, httpcode, count(*),
-          count(*) FILTER (epoch(arrived_at) - second <= 3600)
-        FROM log_events GROUP BY ALL"""
-    bounds = rows_of(run_sql(data_dir, statement))
-    totals = stream_watermark_totals(spark, data_dir).where("grain = '5m'")
-    counts = {row[1:4]: row[4] for row in rows_of(totals)}
+        SELECT floor(epoch(arrived_at))::BIGINT, second, {label("second", 300)}, hostname, httpcode
+        FROM log_events"""
+    events = rows_of(run_sql(data_dir, statement))
+    newest, counts = float("-inf"), Counter()
+    for arrival, together in groupby(events, lambda event: event[0]):
+        seen = newest
+        for _, second, *key in together:
+            counts[tuple(key)] += second >= seen - 3600
+            newest = max(newest, min(second, arrival))
+
+    totals = stream_watermark_totals(spark, data_dir, deliveries=deliveries).where("grain = '5m'")
+    assert counts.total() < len(events)
+    assert_same_rows(totals.drop("grain", "bytes"), [(*key, n) for key, n in counts.items() if n])
+
+
+def test_hours_close_over_several_batches(spark, odd_dir, folder):
+    stream_closed_hours(spark, odd_dir, folder.path)
+    assert spark.read.parquet((folder / "hours").path).select("batch_id").distinct().count() > 2
+
 
-    assert set(counts) <= {row[:3] for row in bounds}
-    for *key, sent, in_time in bounds:
-        assert in_time <= counts.get(tuple(key), 0) <= sent
-    assert sum(counts.values()) < sum(row[3] for row in bounds)
+def test_an_unchanged_daily_total_is_not_sent_again(spark, tmp_path, folder):
+    inbox = Inbox(spark, tmp_path, "byte_updates")
+    for update_id, size in ((9, 90), (5, 50), (10, 90), (11, 20)):
+        inbox.deliver((update_id, EPOCH, "202503051200", "a", size))
+        job = DailyBytes(inbox.stream(), folder).drain()
+    assert_same_rows(job.table.read().select("batch_id", "bytes"), [(0, 90), (3, 20)])
 
 
 def test_the_consumer_never_goes_back_to_an_older_total(spark, tmp_path, folder):
@@ -240,23 +263,18 @@ def test_late_rows_shorten_and_then_withdraw_a_silence(spark, tmp_path, folder):
 
 
 @pytest.mark.parametrize(
-    ("run", "table", "statement"),
-    [
-        (error_alerts, "status_deltas", sql.STREAM_ERROR_ALERTS_SQL),
-        (silences, "byte_deltas", sql.STREAM_SILENT_HOSTS_SQL),
-    ],
-    ids=["error_alerts", "silences"],
+    ("job", "table"),
+    [(ErrorAlerts, "status_deltas"), (SilentHosts, "byte_deltas"), (DailyBytes, "byte_updates")],
 )
-def test_a_job_goes_on_from_its_snapshots(odd_dir, tmp_path, folder, run, table, statement):
-    rows = rows_of(run_sql(odd_dir, f"FROM {table}"))
+def test_a_batch_reads_no_output_and_writes_only_its_keys(odd_dir, tmp_path, folder, job, table):
     inbox = Inbox(folder.spark, tmp_path, table)
-    with patch("logtally.sinks.batch_log.BATCHES_PER_SNAPSHOT", 2):
-        for part in (rows[:40], rows[40:120], rows[120:]):
-            inbox.deliver(*part)
-            result = run(inbox.stream(), folder, odd_dir)
-
-    assert any("_snapshots" in path for path in result.inputFiles())
-    assert_same_rows(result, run_sql(odd_dir, statement))
+    inbox.deliver(*rows_of(run_sql(odd_dir, f"FROM {table}")))
+    job(inbox.stream(), folder).drain()
+    amounts = (500, 50) if table == "status_deltas" else (50,)
+    inbox.deliver_deltas(("202503051200", "new.example", *amounts))
+    with patch.object(BatchLog, "read", side_effect=AssertionError("read its own output")):
+        written = job(inbox.stream(), folder).drain().table
+    assert_same_rows(written.read([1]).select("hostname").distinct(), [("new.example",)])
 
 
 def test_a_replay_delivers_every_row_once_and_in_order(spark):
