@@ -97,6 +97,23 @@ def joining_links(
                 waiting = waiting[classes[waiting] != classes[probe]]
 
 
+def linked_copies(
+    sets: Sequence[np.ndarray],
+    copies: np.ndarray,
+    indexed: np.ndarray,
+    probing: np.ndarray,
+    similarity: Similarity,
+) -> np.ndarray:
+    """For each probing set, the sum of the ``copies`` of all indexed sets that it links with."""
+    tree = CountTree([sets[position] for position in indexed], similarity)
+
+    def found(probe: np.ndarray) -> int:
+        candidates = indexed[tree.candidates(probe)]
+        return sum(copies[other] for other in candidates if similarity.links(probe, sets[other]))
+
+    return np.array([found(sets[probe]) for probe in probing], np.int64)
+
+
 def _packing_order(points: np.ndarray, sizes: np.ndarray, members: np.ndarray) -> np.ndarray:
     """``members`` with neighbours together: halved again and again along their widest axis."""
     if len(members) <= FAN_OUT:

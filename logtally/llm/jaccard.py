@@ -1,4 +1,4 @@
-"""The exact Jaccard self-join of a corpus on word shingles, reported as classes of linked documents.
+"""The exact Jaccard self-join of a corpus on word shingles: classes, and numbers of links.
 
 Links are found and verified by R-trees over count vectors (``count_tree``). One tree cannot hold a
 corpus, so the sets are dealt into tiles of bounded size, each with its own tree:
@@ -9,7 +9,7 @@ corpus, so the sets are dealt into tiles of bounded size, each with its own tree
    draws in only those that have little else.
 3. Nodes that share cells mostly get the same tile. Every node searches its own tile's tree, and
    visits the first tile of each of its cells.
-4. Where a cell still holds several classes, the nodes outside its largest class visit all its tiles.
+4. Where a cell still holds several classes, the nodes outside the largest visit all its tiles.
 
 So a crowd of near copies costs linear work, and no pair is ever a row unless it joins two classes.
 Only a crowd that is alike without being linked costs more: its size times its number of tiles.
@@ -22,12 +22,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from logtally.functions.columns import union_all
-from logtally.llm.count_tree import joining_links
+from logtally.llm.count_tree import joining_links, linked_copies
 from logtally.llm.shingles import Similarity
 from logtally.llm.tables import text_bytes, texts_of
 from logtally.llm.tasks import list_array, slices
@@ -70,12 +70,32 @@ def drop_near_duplicates(
     return kept.select("document.*")
 
 
+def count_links(
+    documents: DataFrame, similarity: Similarity = Similarity(), tile_weight: int = TILE_WEIGHT
+) -> DataFrame:
+    """``doc_id`` and ``n_links``, the number of other rows that each row is directly linked with.
+
+    Exact copies are counted without being compared, and no pair becomes a row. But every link
+    between different texts is verified, so unlike the classes this costs the square of the size of
+    a crowd of near copies, in tasks of bounded size. Odd rows count as in ``similarity_classes``.
+    """
+    texts, profiles, nodes = _collapsed(documents, similarity)
+    members = _cell_members(profiles, nodes)
+    tiles = _Tiles(_place(members, nodes, texts, tile_weight), similarity, tile_weight)
+    located = tiles.locate(members)
+    found = tiles.count(materialize(_visits(located, located)), nodes.select("node", "copies"))
+    by_digest = nodes.join(found, "node", "left").select("digest", "copies", "found")
+    n_links = F.coalesce("found", "copies", F.lit(1)) - 1
+    return profiles.join(by_digest, "digest", "left").select("doc_id", n_links.alias("n_links"))
+
+
 def _row_key() -> Column:
     """Finds a row again even if its id is null or shared."""
     return F.concat_ws(":", F.col("doc_id").cast("long"), F.xxhash64(text_bytes()))
 
 
-def _classes(documents: DataFrame, similarity: Similarity, tile_weight: int) -> DataFrame:
+def _collapsed(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, ...]:
+    """The texts, their profiles, and one node for each distinct set, with its ``copies``."""
     texts = texts_of(documents).withColumn("row_key", _row_key())
     profiles = materialize(_profiles(texts, similarity))
     precedence = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "row_key", "node")
@@ -85,6 +105,11 @@ def _classes(documents: DataFrame, similarity: Similarity, tile_weight: int) ->
         .agg(F.min(precedence).alias("first"), F.count("*").alias("copies"))
         .withColumn("node", F.col("first.node"))
     )
+    return texts, profiles, nodes
+
+
+def _classes(documents: DataFrame, similarity: Similarity, tile_weight: int) -> DataFrame:
+    texts, profiles, nodes = _collapsed(documents, similarity)
     members = _cell_members(profiles, nodes)
     linked = with_component(nodes, "node", _link(members, nodes, texts, similarity, tile_weight))
     components = linked.groupBy("component").agg(
@@ -102,7 +127,7 @@ def _classes(documents: DataFrame, similarity: Similarity, tile_weight: int) ->
 
 
 def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's set as its size, a digest and its ``lists`` of signatures; and a ``node`` number."""
+    """Each row's ``node`` number, and its set's size, digest and ``lists`` of signatures."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -130,9 +155,10 @@ def _signature_column(rows: list[list[tuple[np.ndarray, int]]]) -> pa.ListArray:
 
 
 def _cell_members(profiles: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node`` and ``cell``: its signatures but for the most common, and those that it has alone."""
+    """``node`` and ``cell``: its signatures but for the most common and the unshared ones."""
     lists = profiles.select("node", F.posexplode("lists").alias("number", "list"))
-    listed = lists.select("node", "number", "list.spare", F.explode("list.signatures").alias("cell"))
+    cell = F.explode("list.signatures").alias("cell")
+    listed = lists.select("node", "number", "list.spare", cell)
     shared = materialize(listed.groupBy("cell").count().where(F.col("count") > 1))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "cell")))["cell"]
     needed = F.slice("cells", 1, F.greatest(F.size("cells") - F.col("spare"), F.lit(0)))
@@ -153,7 +179,7 @@ def _link(
 ) -> DataFrame:
     """The components of the nodes, as ``connected_components`` gives them."""
     tiles = _Tiles(_place(members, nodes, texts, tile_weight), similarity, tile_weight)
-    located = members.join(tiles.residents.select("node", "tile", "weight"), "node")
+    located = tiles.locate(members)
     first_tiles = located.groupBy("cell").agg(F.min("tile").alias("first_tile"))
     scattered = materialize(
         located.join(first_tiles, "cell").where(F.col("tile") != F.col("first_tile"))
@@ -199,9 +225,13 @@ def _stray_visits(scattered: DataFrame) -> DataFrame:
     classes = scattered.groupBy("cell", "component").count()
     largest = F.max(F.struct("count", "component"))["component"].alias("component")
     majorities = classes.groupBy("cell").agg(largest)
-    strays = scattered.join(majorities, ["cell", "component"], "left_anti")
-    hosts = scattered.select("cell", F.col("tile").alias("host")).distinct()
-    visits = strays.join(hosts, "cell").where(F.col("host") != F.col("tile"))
+    return _visits(scattered.join(majorities, ["cell", "component"], "left_anti"), scattered)
+
+
+def _visits(visitors: DataFrame, located: DataFrame) -> DataFrame:
+    """A visit to every other tile that one of a visitor's cells has among ``located``."""
+    hosts = located.select("cell", F.col("tile").alias("host")).distinct()
+    visits = visitors.join(hosts, "cell").where(F.col("host") != F.col("tile"))
     return visits.select("node", F.col("host").alias("tile"), "weight").distinct()
 
 
@@ -212,6 +242,23 @@ class _Tiles:
         self.residents = residents
         self._similarity, self._tile_weight = similarity, tile_weight
 
+    def locate(self, members: DataFrame) -> DataFrame:
+        """Add the ``tile`` and ``weight`` of each ``node``, leaving out those that have none."""
+        return members.join(self.residents.select("node", "tile", "weight"), "node")
+
+    def count(self, visits: DataFrame, copies: DataFrame) -> DataFrame:
+        """The copies ``found`` to link with each ``node`` at home and away, its own included."""
+        similarity = self._similarity
+
+        def count_in_tile(tile: pa.Table) -> pa.Table:
+            sets, indexed, probing = _seated(tile, similarity)
+            found = linked_copies(sets, tile["copies"].to_numpy(), indexed, probing, similarity)
+            return pa.table({"node": tile["node"].take(probing), "found": found})
+
+        seats = self._seats(visits, at_home=True).join(copies, "node")
+        counts = self._in_shifts(seats).applyInArrow(count_in_tile, "node long, found long")
+        return counts.groupBy("node").agg(F.sum("found").alias("found"))
+
     def search(self, visits: DataFrame, components: DataFrame | None = None) -> DataFrame:
         """Links of visitors with residents, between the ``components`` that are known so far.
 
@@ -225,14 +272,15 @@ class _Tiles:
         similarity = self._similarity
 
         def search_tile(tile: pa.Table) -> pa.Table:
-            sets = [similarity.shingles(text) for text in tile["text"].to_pylist()]
-            indexed, probing = (np.flatnonzero(tile[role]) for role in ("indexed", "probing"))
+            sets, indexed, probing = _seated(tile, similarity)
             links = joining_links(sets, tile["component"].to_numpy(), indexed, probing, similarity)
             ends = np.array(list(links), np.int64).reshape(-1, 2)
             return pa.table(list(ends.T), ["node", "root"])
 
-        seated = seats.join(self.residents.select("node", "text"), "node")
-        return seated.groupBy("tile", "shift").applyInArrow(search_tile, "node long, root long")
+        return self._in_shifts(seats).applyInArrow(search_tile, "node long, root long")
+
+    def _in_shifts(self, seats: DataFrame) -> GroupedData:
+        return seats.join(self.residents.select("node", "text"), "node").groupBy("tile", "shift")
 
     def _seats(self, visits: DataFrame, at_home: bool) -> DataFrame:
         needed = F.ceil(F.sum("weight") / self._tile_weight).alias("shifts")
@@ -252,3 +300,9 @@ class _Tiles:
             .withColumns({"indexed": F.lit(True), "probing": (F.col("shift") == 0) & at_home})
         )
         return union_all([hosts, visitors]).select("node", "tile", "shift", "indexed", "probing")
+
+
+def _seated(tile: pa.Table, similarity: Similarity) -> tuple[list, np.ndarray, np.ndarray]:
+    """The sets of a tile's shift, and the positions of the indexed and of the probing ones."""
+    sets = [similarity.shingles(text) for text in tile["text"].to_pylist()]
+    return sets, np.flatnonzero(tile["indexed"]), np.flatnonzero(tile["probing"])

@@ -9,9 +9,9 @@ import numpy as np
 import pytest
 
 from logtally.llm.count_tree import CountTree, joining_links
-from logtally.llm.jaccard import drop_near_duplicates, similarity_classes
+from logtally.llm.jaccard import count_links, drop_near_duplicates, similarity_classes
 from logtally.llm.shingles import Similarity
-from tests.llm.support import documents, odd_documents, plain_classes, prose
+from tests.llm.support import documents, odd_documents, plain_classes, plain_shingles, prose
 from tests.support import assert_same_rows
 
 
@@ -27,7 +27,8 @@ def families() -> list[str]:
     draw, words = random.Random(7), prose(99, 400).split()
     texts = [edited(prose(1, 150), draw.randint(0, 4), draw) for _ in range(120)]
     texts += [edited(prose(2, 150), 2, draw) for _ in range(120)]
-    texts += [edited(prose(n, 7 * n), draw.randint(0, 2), draw) for n in range(3, 40) for _ in "abc"]
+    for n in range(3, 40):
+        texts += [edited(prose(n, 7 * n), draw.randint(0, 2), draw) for _ in range(3)]
     texts += [" ".join(words[start : start + 100]) for start in range(0, 300, 4)]
     texts += [" ".join(prose(98, 900).split()[: round(1.11**power)]) for power in range(65)]
     texts += [prose(97, 100) + prose(200 + own, own) for own in range(40)]
@@ -44,6 +45,14 @@ def test_classes_equal_those_of_all_pairs(spark, words, threshold, tile_weight):
     assert_same_rows(classes, plain_classes(rows, words, threshold))
 
 
+def test_numbers_of_links_equal_those_of_all_pairs(spark):
+    rows = [*enumerate(families(), 100), *odd_documents()]
+    sets = [plain_shingles(text, 5) for _, text in rows]
+    linked = [sum(5 * len(a & b) >= 4 * len(a | b) for b in sets) - 1 if a else 0 for a in sets]
+    counts = count_links(documents(spark, rows), tile_weight=6000)
+    assert_same_rows(counts, zip((doc_id for doc_id, _ in rows), linked))
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     text, other = prose(1), prose(2)
     rows = [(3, text), (3, text), (None, text), (5, text + "end"), (3, other), (8, ""), (9, None)]
@@ -53,8 +62,9 @@ def test_one_row_of_each_class_stays_with_its_columns(spark):
     assert_same_rows(kept.select("doc_id", "text"), [(3, text), (3, other), (8, ""), (9, None)])
 
 
-def test_empty_table(spark):
-    assert similarity_classes(documents(spark, [])).isEmpty()
+@pytest.mark.parametrize("join", [similarity_classes, count_links])
+def test_empty_table(spark, join):
+    assert join(documents(spark, [])).isEmpty()
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9, 1])
