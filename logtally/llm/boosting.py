@@ -53,7 +53,8 @@ def fit_boosted_trees(
         chances = _logistic(margins)
         slopes, curvatures = targets - chances, chances * (1 - chances)
         features, bins, leaf_of = _grow(binned, slopes, curvatures, settings)
-        slope, curvature = (np.bincount(leaf_of, x, 2**settings.depth) for x in (slopes, curvatures))
+        slope = np.bincount(leaf_of, slopes, 2**settings.depth)
+        curvature = np.bincount(leaf_of, curvatures, 2**settings.depth)
         leaves = settings.learning_rate * slope / (curvature + settings.smoothing)
         margins += leaves[leaf_of]
         trees.append((features, edges[features, bins], leaves))

@@ -46,7 +46,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def encode_and_decode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``decode_documents`` of ``encode_documents``, with one Python worker per task instead of two."""
+    """``decode_documents`` of ``encode_documents``, in one Python worker per task, not two."""
     spark, vocabulary = documents.sparkSession, Vocabulary(tokenizer_path)
     encode, decode = _encoding(spark, vocabulary), _decoding(spark, vocabulary)
     return texts_of(documents).mapInArrow(lambda batches: decode(encode(batches)), _DECODED)

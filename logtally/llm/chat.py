@@ -73,7 +73,7 @@ def format_conversations(
 
     Returns ``conv_id``, ``text`` and its ``loss_spans`` in code points. Most conversations are one
     row that ``is_whole``. A long one is rendered by several tasks, as parts of at most
-    ``part_turns`` turn numbers and about ``PART_CHARS``, to be joined in the order of ``first_turn``.
+    ``part_turns`` turn numbers and about ``PART_CHARS``, to be joined by ``first_turn``.
 
     Rows go by ``turn``, nulls last, and ties by role and text; repeated rows all stay. A null role
     or text is empty, and the rows without an id form one conversation.
@@ -107,8 +107,9 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     """Read the stored output of ``turn_template`` back, to check it against its source.
 
     Per ``conv_id``: ``n_turns`` and ``turns_sha256`` over each role and text with a line feed after
-    it; ``loss_chars`` and ``loss_sha256`` of the unescaped text under the loss; ``formatted_chars``.
-    Only the parts of long conversations are shuffled, and they stream through the digests.
+    it; ``loss_chars`` and ``loss_sha256`` of the unescaped text under the loss; and
+    ``formatted_chars``. Only the parts of long conversations are shuffled, and they stream through
+    the digests.
     """
     parts = formatted.where(~F.col("is_whole")).repartition("conv_id")
     sides = formatted.where("is_whole"), parts.sortWithinPartitions("conv_id", "first_turn")

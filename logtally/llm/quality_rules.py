@@ -94,7 +94,7 @@ def keep_passing(documents: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 
 
 def compare_policies(ledger: DataFrame, policies: Sequence[Policy]) -> DataFrame:
-    """The ``kept_documents`` and ``kept_words`` under each ``policy``; no rows for an empty ledger."""
+    """The ``kept_documents`` and ``kept_words`` under each ``policy``; none for an empty ledger."""
     masks = _per_mask(ledger, "policy", {policy.version: policy.mask for policy in policies})
     kept = F.col("failed_rules").bitwiseAND(F.col("mask")) == 0
     return masks.groupBy("policy").agg(

@@ -24,7 +24,7 @@ class Similarity:
 
     def __init__(self, words: int = 5, threshold: float = 0.8) -> None:
         if words < 1 or not 0 < threshold <= 1:
-            raise ValueError("a shingle needs a word, and the threshold must be above 0 and up to 1")
+            raise ValueError("a shingle needs a word, and a threshold is above 0 and up to 1")
         self.words = words
         self._shared, self._of = Fraction(threshold).limit_denominator(10**6).as_integer_ratio()
 

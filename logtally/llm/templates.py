@@ -104,17 +104,18 @@ _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 
 
 class ChatTemplate:
-    """A compiled template: ``opening``, ``turn`` and ``closing`` render before, in and after the loop.
+    """A compiled template: ``turn`` renders its loop, between ``opening`` and ``closing``.
 
-    ``escape`` doubles backslashes and puts one after the first character of each of the ``controls``,
-    so an escaped text holds no control string and ``unescape`` restores it. ``blocks`` is the folded
-    syntax tree. A template that is not in the language raises ``ValueError``.
+    ``escape`` doubles backslashes and puts one after the first character of each of the
+    ``controls``, so an escaped text holds no control string and ``unescape`` restores it.
+    ``blocks`` is the folded syntax tree. A template outside the language raises ``ValueError``.
     """
 
     def __init__(self, source: str, controls: Sequence[str], **constants: str | int | bool) -> None:
         if any(len(control) < 2 or "\\" in control for control in controls):
             raise ValueError("a control string needs two characters, and no backslash")
-        risky = re.compile("|".join([r"\\", *(f"(?={re.escape(c)})." for c in controls)]), re.DOTALL)
+        starts = (f"(?={re.escape(control)})." for control in controls)
+        risky = re.compile("|".join([r"\\", *starts]), re.DOTALL)
         functions = {**_FUNCTIONS, "escape": lambda text: risky.sub(r"\g<0>\\", text)}
         parser = _Parser(source, {"true": True, "false": False, **constants}, functions)
         self.blocks = tuple(map(_fold_block, parser.template()))

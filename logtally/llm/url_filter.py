@@ -36,13 +36,13 @@ def judge_urls(
 ) -> DataFrame:
     """``page_id``, ``host``, ``path``, winning ``rule`` and ``verdict`` for each row's ``url``.
 
-    The host follows the first ``://`` and has A-Z lower-cased; the path ends at ``?`` or ``#``. Both
-    are empty if the URL is null or has no ``://``. Repeated rows and null ids each get their row.
+    The host follows the first ``://`` and has A-Z lower-cased; the path ends at ``?`` or ``#``.
+    Both are empty if the URL is null or has no ``://``. Repeated rows and null ids get their rows.
 
-    A row of ``rules`` (``host``, ``path``, ``verdict``) fits its host and all subdomains if the URL's
-    path starts with its own. The longest rule wins, then the longer host, then ``block``. Where none
-    fits, ``rule`` is null and the verdict is ``default``. A rule's null path is empty, and a rule
-    without a host or with another verdict than ``allow`` or ``block`` is ignored.
+    A row of ``rules`` (``host``, ``path``, ``verdict``) fits its host and all subdomains if the
+    URL's path starts with its own. The longest rule wins, then the longer host, then ``block``.
+    Where none fits, ``rule`` is null and the verdict is ``default``. A rule's null path is empty,
+    and a rule without a host or with another verdict than ``allow`` or ``block`` is ignored.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"the default verdict must be {ALLOW!r} or {BLOCK!r}")
@@ -64,7 +64,8 @@ def judge_urls(
     fits = _prefix_join(paths, rules.select(_path_key("domain").alias("key"), "match"), range_urls)
     winners = fits.groupBy("row").agg(F.max("match").alias("match"))
     verdict = F.coalesce("match.verdict", F.lit(default)).alias("verdict")
-    return urls.join(winners, "row", "left").select("page_id", "host", "path", "match.rule", verdict)
+    judged = urls.join(winners, "row", "left")
+    return judged.select("page_id", "host", "path", "match.rule", verdict)
 
 
 def _canonical(rules: DataFrame) -> DataFrame:
@@ -122,7 +123,7 @@ def _domain_key(host: Column) -> Column:
 
 
 def _path_key(domain: str) -> Column:
-    """No host holds a ``#``, so the key of a domain's path is never a prefix of another domain's."""
+    """No host holds a ``#``, so one domain's keys are never prefixes of another's."""
     return F.concat(domain, F.lit("#"), "path")
 
 

@@ -46,7 +46,8 @@ def test_constants_and_dead_branches_are_folded():
     )
     blocks = ChatTemplate(source + "{% if not true %}end{% endif %}", [], mark="x").blocks
     assert blocks == ((Constant("X! "),), (Constant("b:"), Field("text")), ())
-    assert turn_template(add_generation_prompt=True).blocks[2] == (Constant("<turn>assistant<text>"),)
+    *_, closing = turn_template(add_generation_prompt=True).blocks
+    assert closing == (Constant("<turn>assistant<text>"),)
 
 
 @pytest.mark.parametrize(

@@ -63,7 +63,8 @@ def test_pieces_give_back_every_document_in_order_on_any_partitioning(spark):
 
 def test_sequences_end_with_documents_or_sentences_and_are_padded(spark):
     rows = [(1, "a b c . d e"), (2, "f g h i j . k l m")]
-    pieces = pack_documents(documents(spark, rows), tokenizer_file(WORD_TOKENIZER), 1, PackingCosts(8))
+    tokenizer = tokenizer_file(WORD_TOKENIZER)
+    pieces = pack_documents(documents(spark, rows), tokenizer, 1, PackingCosts(8))
     sequences = [unpacked(ids) for _, _, ids in rows_of(assemble_sequences(pieces, 8, pad_id=0))]
     assert sequences == [
         [*library_ids("a b c . d e"), 1, 0],

@@ -109,7 +109,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     junk = [(n, prose(n).replace(" ", "!! ")) for n in range(100, 160)]
     copies = [clean[30], (200, clean[31][1]), (201, clean[32][1] + "and more")]
     labels = [(n, 1) for n in range(50)] + [(n, 0) for n in range(100, 150)]
-    data_dir = store_corpus(spark, tmp_path, [*clean, *junk, *copies, (300, None), (301, "")], labels)
+    rows = [*clean, *junk, *copies, (300, None), (301, "")]
+    data_dir = store_corpus(spark, tmp_path, rows, labels)
     packed = corpus_pipeline.run(spark, data_dir).groupBy("doc_id").agg(F.sum("length"))
     long_enough = clean[6:]
     assert_same_rows(packed, [(n, len(library_ids(text)) + 1) for n, text in long_enough])

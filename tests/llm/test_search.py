@@ -31,7 +31,8 @@ def test_ties_and_copies_over_several_blocks(spark):
 
 
 def test_odd_vectors(spark):
-    vectors = {1: [1, 2], 2: [0, 0], 3: [], 4: [5], 5: [2**31 + 1, 1], 6: [-1e200, 1e30], 7: [2**30]}
+    vectors = {1: [1, 2], 2: [0, 0], 3: [], 4: [5]}
+    vectors |= {5: [2**31 + 1, 1], 6: [-1e200, 1e30], 7: [2**30]}
     unusable = [(8, None), (9, [1, None]), (10, [math.nan, 1]), (11, [-math.inf]), (None, [9, 9])]
     rows = table(spark, [*vectors.items(), *unusable, (1, [1, 2]), (1, [0, 9])], VECTORS)
     for k in (2, 10):

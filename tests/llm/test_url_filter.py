@@ -61,7 +61,7 @@ def test_rules_reach_across_many_ranges_and_a_hot_url(spark):
             if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
         ]
         expected.append((number, host, path, *max(fits, default=(0, 0, None, "block"))[2:]))
-    pages = table(spark, [(n, f"https://{host}{path}") for n, (host, path) in enumerate(urls)], PAGES)
+    pages = table(spark, enumerate(f"https://{host}{path}" for host, path in urls), PAGES)
     rule_table = table(spark, [(*rule, verdict) for rule, verdict in rules.items()], RULES)
     assert_same_rows(judge_urls(pages, rule_table, "block", range_urls=90), expected)
 
