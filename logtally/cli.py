@@ -79,7 +79,7 @@ def _consume(options: Namespace) -> None:
 
 
 def _superseded(options: Namespace) -> None:
-    """List the replaced days of a backfill's, merge's or retention job's table, which may expire."""
+    """List the replaced days of a table that is laid out by day, which may then expire."""
     for path in DayTable.open(Folder(_session(options), options.table)).superseded():
         print(path)
 

@@ -1,9 +1,9 @@
 """Learning route templates such as ``/goods/{id}`` and ``/topics/{name}`` from request paths.
 
-A segment is replaced if it looks like an id. It is also replaced if its host has successfully served
-many different values in its place: after the same leading segments, in paths of the same depth, and
-with the same file ending. A value that carries a large share of its place's traffic is a route of
-its own and stays. Each replacement pools the evidence on the segments after it, so learning goes on
+A segment is replaced if it looks like an id. It is also replaced if its host has served many
+different values in its place: after the same leading segments, in paths of the same depth, and with
+the same file ending. A value that carries a large share of its place's traffic is a route of its
+own and stays. Each replacement pools the evidence on the segments after it, so learning goes on
 until nothing changes. A first segment names a section of a site and is never learned away.
 """
 
@@ -51,7 +51,7 @@ def route_template_mining(spark: SparkSession, data_dir: str, min_variants: int
 
 
 def learn_routes(routes: DataFrame, min_variants: int) -> DataFrame:
-    """Generalise the ``route`` of each row, given its ``hostname`` and the requests it ``served``."""
+    """Generalise each row's ``route``, given its ``hostname`` and the requests it ``served``."""
     generalised = F.array_join(F.transform(_segments(), _generalise), "/")
     while True:
         places = _places(routes)

@@ -99,5 +99,6 @@ def _records_or_keys(messages: DataFrame) -> DataFrame:
     }
     decoded = F.col("decoded")
     fields = {name: F.when(decoded, F.col(name)).otherwise(said) for name, said in by_key.items()}
-    known = decode_messages(messages).where(decoded | F.col("topic").isin(status_topic, bytes_topic))
+    is_finest = F.col("topic").isin(status_topic, bytes_topic)
+    known = decode_messages(messages).where(decoded | is_finest)
     return known.select("topic", *named(fields), "record_id", "total")

@@ -62,9 +62,9 @@ def read_delimited(spark: SparkSession, path: str) -> DataFrame:
 
 def write_delimited(lines: DataFrame, path: str, lines_per_file: int = 1_000_000) -> None:
     """Write log lines in the form that ``read_delimited`` reads."""
-    lines.write.option("maxRecordsPerFile", lines_per_file).csv(
-        path, escape='"', lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    writer = lines.write.options(**untrimmed, maxRecordsPerFile=lines_per_file)
+    writer.csv(path, escape='"', lineSep="\n")
 
 
 def _cell(place: int) -> Column:

@@ -44,9 +44,12 @@ def live_messages(
     if input_format == "json":
         return json_lines_stream(spark, source)
     if input_format == "parquet":
-        schema = SCHEMAS["log_messages"]
-        waiting = spark.read.schema(schema).parquet(source, recursiveFileLookup=True)
-        return spread(_parquet_stream(spark, source, "log_messages"), "message_id", waiting)
+        messages = _parquet_stream(spark, source, "log_messages")
+        # What a folder holds now says nothing of its later batches, but a file is all there is.
+        if Folder(spark, source).is_file():
+            whole = spark.read.schema(messages.schema).parquet(source)
+            return spread(messages, "message_id", whole)
+        return messages
     raise ValueError(f"the input format is one of {INPUT_FORMATS}, not {input_format!r}")
 
 

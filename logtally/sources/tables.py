@@ -46,8 +46,8 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The declared columns of the table ``name``, however its folder is partitioned.
 
-    ``data_dir`` may also be the folder of a job that writes such rows. A table that lacks a declared
-    column is refused, since Spark would read that column as nulls.
+    ``data_dir`` may also be the folder of a job that writes such rows. A table that lacks a
+    declared column is refused, since Spark would read that column as nulls.
     """
     schema = StructType.fromDDL(SCHEMAS[name])
     table = job_table(Folder(spark, data_dir), name)

@@ -55,6 +55,11 @@ class Folder:
         file_system, path = _resolve(self)
         return file_system.exists(path)
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file."""
+        file_system, path = _resolve(self)
+        return file_system.getFileStatus(path).isFile()
+
     def create(self) -> Folder:
         """Make the folder unless it exists, and return it."""
         file_system, path = _resolve(self)

@@ -181,7 +181,8 @@ def _totals_and_increments(deltas: DataFrame) -> DataFrame:
 def _side_by_side(batch: DataFrame) -> DataFrame:
     """One batch of ``_totals_and_increments``, with one row per bucket and host."""
     keys = ["second", "hostname"]
-    return batch.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in batch.drop(*keys).columns))
+    sums = {name: F.sum(name) for name in batch.columns if name not in keys}
+    return batch.groupBy(*keys).agg(*named(sums))
 
 
 def _revisions(totals: DataFrame, is_alert: Callable[[Column, Column], Column]) -> DataFrame:

@@ -189,7 +189,8 @@ def stop_all(queries: Collection[StreamingQuery]) -> None:
 
 
 def _compaction(stages: Sequence[Stage]) -> list[Chore]:
-    tables = [table for stage in stages for table in stage.outputs if isinstance(table, UpsertTable)]
+    outputs = (output for stage in stages for output in stage.outputs)
+    tables = [output for output in outputs if isinstance(output, UpsertTable)]
 
     def compact() -> None:
         for table in tables:

@@ -29,6 +29,7 @@ from logtally.streaming.job import Stage, StreamJob, UpsertJob
 
 # A watermark starts at the epoch and drops what is older, so times are held this much later.
 _WATERMARK_SHIFT = 1_000_000 * DAY
+_BEFORE_ANY_ARRIVAL = -(2**63)
 
 
 def late_byte_totals(messages: DataFrame, grace_seconds: int = HOUR) -> DataFrame:
@@ -169,7 +170,8 @@ class EventTimeGate(StreamJob):
 
     def _write(self, messages: DataFrame, batch_id: int) -> None:
         arrival = F.unix_seconds("arrived_at")
-        times = {"slot": F.coalesce(arrival, F.lit(-(2**63))), "trusted": F.least("second", arrival)}
+        slot = F.coalesce(arrival, F.lit(_BEFORE_ANY_ARRIVAL))
+        times = {"slot": slot, "trusted": F.least("second", arrival)}
         events = materialize(
             valid_events(messages)
             .groupBy(*named(times), "second", *STATUS.dimensions)

@@ -30,7 +30,7 @@ class RunningTotals(StreamJob):
     """Adds a stream of increments to totals, and publishes those that changed at every flush.
 
     ``deltas`` has ``second`` and the dimensions and measures of ``statistics``. Each statistic and
-    grain has a table in ``outputs``, whose rows hold a total as columns and as a keyed Avro message.
+    grain has a table in ``outputs``, whose rows hold a total as columns and as an Avro message.
 
     Every grain adds up the increments themselves; one that added up the running totals of the grain
     below would count a request once per flush. One query serves all grains, at the shortest of

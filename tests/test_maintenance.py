@@ -108,7 +108,8 @@ def test_one_late_row_cannot_replace_its_day(spark, tmp_path, folder):
 
 def test_a_covered_day_without_rows_is_cleared_and_other_rejects_stay(spark, tmp_path, folder):
     first, second, day = "2025-03-01T10:00", "2025-03-02T10:00", date(2025, 3, 2)
-    old = [archived(1, first, first, -1), archived(2, second, second, -1), archived(3, second, second)]
+    rejects = [archived(1, first, first, -1), archived(2, second, second, -1)]
+    old = [*rejects, archived(3, second, second)]
     bytes_backfill_job(spark, write_tables(tmp_path / "old", access_log=old), folder.path)
     new_dir = write_tables(tmp_path / "new", access_log=[archived(4, first, first, -1)])
 

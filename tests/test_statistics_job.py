@@ -70,7 +70,7 @@ def in_all_grains(total):
         {"input_format": "xml"},
         {"input_format": "kafka"},
         {"day_boundary": "noon"},
-        {"delta_flush_seconds": 0},
+        {"letter_flush_seconds": 0},
         {"flush_seconds": (10, 30)},
     ],
     ids=str,
@@ -123,7 +123,7 @@ def test_a_crash_after_any_write_loses_and_repeats_nothing(spark, inbox, setting
     assert_same_rows(letters, [(1, "key", None), (3, "key", "not JSON")])
 
 
-def test_an_interval_per_grain_ends_at_the_batch_totals_in_any_order(spark, odd_dir, inbox, settings):
+def test_all_grains_end_at_the_batch_totals_in_any_order(spark, odd_dir, inbox, settings):
     settings = JobSettings("test-job", settings.input, settings.output)
     messages = rows_of(run_sql(odd_dir, "FROM log_messages"))
     for part in (2, 0, 1):

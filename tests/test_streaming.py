@@ -271,10 +271,10 @@ def test_a_batch_reads_no_output_and_writes_only_its_keys(odd_dir, tmp_path, fol
     inbox.deliver(*rows_of(run_sql(odd_dir, f"FROM {table}")))
     job(inbox.stream(), folder).drain()
     amounts = (500, 50) if table == "status_deltas" else (50,)
-    inbox.deliver_deltas(("202503051200", "new.example", *amounts))
+    inbox.deliver_deltas(("202503051200", "unseen.example", *amounts))
     with patch.object(BatchLog, "read", side_effect=AssertionError("read its own output")):
         written = job(inbox.stream(), folder).drain().table
-    assert_same_rows(written.read([1]).select("hostname").distinct(), [("new.example",)])
+    assert_same_rows(written.read([1]).select("hostname").distinct(), [("unseen.example",)])
 
 
 def test_a_replay_delivers_every_row_once_and_in_order(spark):
