@@ -32,7 +32,7 @@ from logtally.streaming.ingest import LogIngest, MessageArchive
 from logtally.streaming.job import StreamJob
 from logtally.streaming.settings import JobSettings
 from logtally.streaming.statistics import StatisticsJob
-from logtally.streaming.upkeep import compact_job
+from logtally.streaming.upkeep import UnattendedJob, compact_job
 
 STATISTICS = {"status": STATUS, "bytes": BYTES}
 
@@ -63,7 +63,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _serve(options: Namespace) -> None:
     """Run a statistics job on a folder or topic of log messages."""
     settings = _settings(options)
-    _follow(StatisticsJob(_session(options), settings), options.drain)
+    if options.upkeep_batches is None:
+        job = StatisticsJob(_session(options), settings)
+    else:
+        job = UnattendedJob(_session(options), settings, options.upkeep_batches)
+    _follow(job, options.drain)
 
 
 def _consume(options: Namespace) -> None:
@@ -225,6 +229,7 @@ def _add_settings(parser: ArgumentParser) -> None:
     add("--day-boundary", choices=DAY_BOUNDARIES, default=JobSettings.day_boundary)
     add("--letter-flush-seconds", type=int, default=JobSettings.letter_flush_seconds)
     add("--flush-seconds", type=int, nargs=3, default=JobSettings.flush_seconds, help="5m, 1h, 1d")
+    add("--upkeep-batches", type=int, help="keep a serving table, and tidy up after so many")
 
 
 def _add_schema_ids(parser: ArgumentParser) -> None:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
+from datetime import UTC, datetime
+from itertools import pairwise, zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.functions.buckets import ONE_HOUR, PUBLISHED_GRAINS, Grain, format_label
-from logtally.functions.columns import once, union_all
+from logtally.functions.buckets import LABEL_OFFSET, ONE_HOUR, PUBLISHED_GRAINS, Grain, format_label
+from logtally.functions.columns import named, once, union_all
+from logtally.functions.times import MICROS_PER_SECOND, epoch_micros, epoch_second
 from logtally.operators.avro import check_schema_ids, decode_messages, encode_messages
 from logtally.operators.rollup import well_labelled
 from logtally.operators.updates import latest
@@ -17,6 +19,11 @@ from logtally.sources.tables import read_table
 from logtally.statistic import BYTES, RECORD_KEYS, STATUS, Statistic, record_key
 from logtally.storage import output_folder
 
+DEFAULT_PERIOD_START = datetime(2025, 3, 5, 12, 5, tzinfo=UTC)
+DEFAULT_PERIOD_END = datetime(2025, 3, 7, 12, 55, tzinfo=UTC)
+
+_FINEST_MICROS = PUBLISHED_GRAINS[0].seconds * MICROS_PER_SECOND
+
 
 def record_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored hourly total with the topic and the message key that it is published under."""
@@ -93,6 +100,36 @@ def grain_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def period_usage_from_grains(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = DEFAULT_PERIOD_START,
+    end: datetime = DEFAULT_PERIOD_END,
+) -> DataFrame:
+    """Each host's requests and bytes from ``start`` until before ``end``, from published totals.
+
+    The period is covered once, by the coarsest buckets that lie wholly inside it.
+    """
+    if start > end or any(epoch_micros(edge) % _FINEST_MICROS for edge in (start, end)):
+        raise ValueError("a period runs forward, from one five-minute boundary to another")
+
+    def is_inside(grain: Grain, second: Column) -> Column:
+        return grain.start(second).between(epoch_second(start), epoch_second(end) - grain.seconds)
+
+    is_used = F.lit(False)
+    for grain, coarser in zip_longest(PUBLISHED_GRAINS, PUBLISHED_GRAINS[1:]):
+        second = F.col("second") + (LABEL_OFFSET - grain.label_offset)
+        is_bucket = (F.col("topic") == topic_at(grain)) & (grain.start(second) == second)
+        is_covered = is_inside(coarser, second) if coarser else F.lit(False)
+        is_used |= is_bucket & is_inside(grain, second) & ~is_covered
+
+    keys = ["topic", *RECORD_KEYS]
+    records = well_labelled(decode_messages(read_table(spark, data_dir, "avro_messages")))
+    used = records.where(is_used).select(*keys, "record_id", "count", "bytes")
+    sums = {"requests": F.sum("count"), "bytes": F.sum("bytes"), "totals_used": F.count("*")}
+    return latest(used, keys, "record_id").groupBy("hostname").agg(*named(sums))
+
+
 def current_totals(messages: DataFrame) -> DataFrame:
     """The newest decodable, well-labelled record of each topic, schema and key."""
     keys = ["topic", "schema_id", *RECORD_KEYS]

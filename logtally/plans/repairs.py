@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.functions.buckets import PUBLISHED_GRAINS, format_label
+from logtally.functions.buckets import ONE_HOUR, PUBLISHED_GRAINS, format_label
 from logtally.functions.columns import named, sum_if, union_all
+from logtally.functions.times import DAY, epoch_second
 from logtally.operators.avro import decode_messages, encode_messages
 from logtally.operators.ordered import with_neighbours
-from logtally.operators.rollup import well_labelled
+from logtally.operators.rollup import rollup, well_labelled, with_label
 from logtally.operators.updates import latest
+from logtally.operators.validation import valid_events
 from logtally.plans.messages import topic_at
 from logtally.sinks.files import save
-from logtally.sources.tables import read_table
+from logtally.sources.tables import read_messages, read_table
 from logtally.statistic import BYTES, RECORD_KEYS, STATUS
-from logtally.storage import materialize, output_folder
+from logtally.storage import materialize, output_folder, staging_folder
 
 
 def overcount_corrections(
@@ -64,6 +68,58 @@ def overcount_corrections(
     return save(corrections, target, ["kind", "topic"]).drop("payload")
 
 
+def restate_hourly_bytes(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Recompute published hourly byte totals from the raw logs, and correct those that differ.
+
+    ``first_day`` and ``last_day`` are the UTC days that the logs hold in full. They must be given,
+    since stray late messages would otherwise replace the totals of other days. The corrections are
+    written as Avro ``messages``, and the ``audit`` table of old and new values is returned.
+    """
+    if first_day is None or last_day is None or first_day > last_day:
+        raise ValueError("give the first_day and last_day that the retained logs cover")
+    keys, size, published = ["stat_date", "hostname"], F.col("bytes"), F.col("published")
+    covered = F.col("second").between(epoch_second(first_day), epoch_second(last_day) + DAY - 1)
+    events = valid_events(read_messages(spark, data_dir)).where(covered)
+    recounted = rollup(events, ONE_HOUR, ["hostname"], recount=F.sum(size))
+    updates = well_labelled(read_table(spark, data_dir, "byte_updates")).where(covered)
+    action = (
+        F.when(published.isNull(), "added")
+        .when(F.col("recount").isNull(), "cleared")
+        .otherwise(F.when(size > published, "raised").otherwise("lowered"))
+    )
+    changes = (
+        union_all([with_label(recounted, ONE_HOUR), updates])
+        .groupBy(*keys)
+        .agg(F.max_by(size, "update_id").alias("published"), F.sum("recount").alias("recount"))
+        .withColumn("bytes", F.zeroifnull("recount"))
+        .where(~size.eqNullSafe(published))
+        .select(*keys, published, size, action.alias("action"))
+    )
+    target = output_folder(spark, output, "restatement") / f"{first_day}-to-{last_day}"
+    with staging_folder(target) as staging:
+        audit = save(changes, staging / "audit")
+        record = {"total": size, "httpcode": BYTES.httpcode(), "schema_id": F.lit(BYTES.schema_id)}
+        messages = encode_messages(audit.withColumns(record)).select(
+            F.lit(BYTES.topic(ONE_HOUR)).alias("topic"), "msg_key", "payload"
+        )
+        save(messages, staging / "messages", ["topic"])
+        staging.publish_as(target)
+    return spark.read.parquet((target / "audit").path)
+
+
+def byte_restatement_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Restate the hourly byte totals of the week from 5 March 2025."""
+    return restate_hourly_bytes(spark, data_dir, output, date(2025, 3, 5), date(2025, 3, 11))
+
+
 def state_loss_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request counts that fell because a job lost its state, and what they should have been.
 

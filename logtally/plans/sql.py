@@ -322,3 +322,19 @@ SELECT stat_date, hostname, httpcode, count(next_count) AS resets,
   sum(request_count)::BIGINT AS repaired
 FROM peaks GROUP BY ALL HAVING resets > 0
 """
+
+BYTE_RESTATEMENT_JOB_SQL = f"""
+WITH {EVENTS},
+recounted AS (
+  SELECT {label("second", 3600)} AS stat_date, hostname, sum(bytes)::BIGINT AS recount
+  FROM log_events WHERE {utc_date("second")} BETWEEN '2025-03-05' AND '2025-03-11' GROUP BY ALL
+),
+sent AS (
+  SELECT stat_date, hostname, arg_max(bytes, update_id) AS published FROM {labelled("byte_updates")}
+  WHERE {utc_date("second")} BETWEEN '2025-03-05' AND '2025-03-11' GROUP BY ALL
+)
+SELECT stat_date, hostname, published, coalesce(recount, 0) AS bytes,
+  CASE WHEN published IS NULL THEN 'added' WHEN recount IS NULL THEN 'cleared'
+    WHEN recount > published THEN 'raised' ELSE 'lowered' END AS "action"
+FROM recounted FULL JOIN sent USING (stat_date, hostname) WHERE bytes IS DISTINCT FROM published
+"""

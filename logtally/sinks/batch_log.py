@@ -11,8 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtally.functions.columns import union_all
 from logtally.operators.updates import latest
-from logtally.sinks.files import save_once, save_routed, staged
+from logtally.sinks.files import save, save_routed, staged
 from logtally.sources.folders import empty_table, folder_stream
 from logtally.storage import Folder
 
@@ -95,23 +96,34 @@ class UpsertTable(BatchLog):
             rows = rows.where(~F.col(WITHDRAWN))
         return rows.drop(WITHDRAWN, "batch_id")
 
+    def next_batch_id(self) -> int:
+        """The id that follows all stored and all folded batches."""
+        return max([*self.batch_ids(), *self._snapshots.numbers(_SNAPSHOT)], default=-1) + 1
+
     def history(self) -> DataFrame:
         """All retained changes, and each key's last one from the batches that have expired."""
         batch_ids = self.batch_ids()
         changes = self.read(batch_ids)
         for number in self._snapshots.numbers(_SNAPSHOT)[-1:]:
-            expired = F.col("batch_id") < min(batch_ids, default=number + 1)
+            expired = f"batch_id NOT IN ({', '.join(map(str, [-1, *batch_ids]))})"
             changes = changes.unionByName(self._read_snapshot(number).where(expired))
         return changes
 
-    def compact(self) -> None:
-        """Fold the batches so far into one snapshot, from which later reads start.
+    def stored(self) -> DataFrame:
+        """Every row that takes up space, in any batch or snapshot."""
+        snapshots = map(self._read_snapshot, self._snapshots.numbers(_SNAPSHOT))
+        return union_all([self.read(), *snapshots])
+
+    def compact(self, through: int | None = None) -> Folder | None:
+        """Fold the batches so far, or up to ``through``, into the snapshot that reads start from.
 
-        This is safe while a job is appending.
+        Returns the snapshot if it is new. This is safe while a job is appending.
         """
-        through = self.next_batch_id() - 1
-        if through >= 0:
-            save_once(self._newest_rows(through), self._snapshot(through))
+        through = self.next_batch_id() - 1 if through is None else through
+        if through < 0 or self._snapshot(through).exists():
+            return None
+        save(self._newest_rows(through), self._snapshot(through))
+        return self._snapshot(through)
 
     def superseded(self) -> list[str]:
         """Paths that ``current`` no longer reads, for a retention policy to expire."""

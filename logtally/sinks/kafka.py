@@ -1,4 +1,4 @@
-"""Publishing to Kafka, which needs Spark's ``spark-sql-kafka`` package on the class path.
+"""Publishing to topics: Kafka's, or append-only files that stand in for them.
 
 Delivery is at least once. A repeated total replaces itself under its key. A dead letter carries the
 header ``message_id``, by which a consumer tells a repeated delivery from a message that was really
@@ -7,6 +7,7 @@ sent twice. The tables that the jobs keep beside the topics hold each row exactl
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -14,27 +15,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.columns import named, union_all
+from logtally.sources.folders import folder_stream
+from logtally.storage import Folder
 
+ID_HEADER = "message_id"
 PRODUCER_OPTIONS = {
     "kafka.acks": "all",
     "kafka.enable.idempotence": "true",
     "kafka.compression.type": "gzip",
 }
 
+_RECORD = "topic string, key binary, value binary, headers array<struct<key string, value binary>>"
 
-@dataclass(frozen=True)
-class KafkaPublisher:
-    """Sends stored messages to the brokers at ``servers``. ``options`` go to Spark's writer."""
 
-    servers: str
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+class Publisher(ABC):
+    """Sends stored messages to topics."""
 
     def publish(self, messages: Mapping[str, DataFrame]) -> None:
         """Send each table, by ``msg_key`` and ``payload``, to the topic that it is listed under."""
-        self.send(union_all(_records(rows, topic) for topic, rows in messages.items()))
+        if messages:
+            self.send(union_all(_records(rows, topic) for topic, rows in messages.items()))
 
+    @abstractmethod
     def send(self, records: DataFrame) -> None:
         """Send rows of ``topic``, ``key``, ``value`` and, for dead letters, ``headers``."""
+
+
+@dataclass(frozen=True)
+class FileTopics(Publisher):
+    """Topics as Parquet files in ``folder``. A record that is sent twice is kept twice."""
+
+    folder: Folder
+
+    def send(self, records: DataFrame) -> None:
+        records.write.mode("append").parquet(self.folder.path)
+
+    def stream(self) -> DataFrame:
+        """The records of all topics."""
+        return folder_stream(self.folder.spark, self.folder.create().path, _RECORD)
+
+
+@dataclass(frozen=True)
+class KafkaPublisher(Publisher):
+    """The brokers at ``servers``; needs Spark's ``spark-sql-kafka`` package on the class path.
+
+    ``options`` go to Spark's writer.
+    """
+
+    servers: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def send(self, records: DataFrame) -> None:
         settings = {**PRODUCER_OPTIONS, "kafka.bootstrap.servers": self.servers, **self.options}
         records.write.format("kafka").options(**settings).save()
 
@@ -47,6 +78,6 @@ def _records(rows: DataFrame, topic: str) -> DataFrame:
     }
     if "letter_id" in rows.columns:
         digits = F.col("letter_id").cast("string").cast("binary")
-        header = {"key": F.lit("message_id"), "value": digits}
+        header = {"key": F.lit(ID_HEADER), "value": digits}
         columns["headers"] = F.array(F.struct(*named(header)))
     return rows.select(*named(columns))

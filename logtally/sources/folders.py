@@ -1,7 +1,8 @@
-"""Folders of files as streams, and the table that stands for no files."""
+"""Reading folders of files with a declared schema."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -31,6 +32,18 @@ def folder_stream(
     return reader.load(path)
 
 
+def check_columns(spark: SparkSession, path: str, schema: str, **options: bool) -> None:
+    """Refuse the Parquet files at ``path``, if any, unless they have the columns of ``schema``."""
+    try:
+        stored = {column.lower() for column in spark.read.parquet(path, **options).columns}
+    except AnalysisException as problem:
+        if problem.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return
+        raise
+    if missing := set(StructType.fromDDL(schema).names) - stored:
+        raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema).fields

@@ -15,6 +15,7 @@ from logtally.functions.buckets import FIVE_MINUTES, ONE_HOUR, PUBLISHED_GRAINS
 from logtally.functions.columns import union_all
 from logtally.operators.validation import MESSAGE_SCHEMA, REASON_SCHEMA
 from logtally.sinks.batch_log import BatchLog, UpsertTable
+from logtally.sources.folders import check_columns
 from logtally.statistic import BYTES, RECORD_KEYS, RECORD_SCHEMA, STATUS, dead_letter_topic
 from logtally.storage import Folder
 
@@ -70,6 +71,8 @@ def job_table(folder: Folder, name: str, streaming: bool = False) -> DataFrame |
         return None
 
     def rows_of(log: BatchLog) -> DataFrame:
+        for newest in log.batch_ids()[-1:]:
+            check_columns(folder.spark, log.batch(newest).path, log.schema)
         if name.endswith("_totals"):
             return log.current()
         return log.stream() if streaming else log.history()

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logtally.sources.folders import BATCH_RECORDS_PER_CORE, folder_stream
+from logtally.sources.folders import BATCH_RECORDS_PER_CORE, check_columns, folder_stream
 from logtally.sources.outputs import job_table
-from logtally.sources.tables import SCHEMAS, check_columns, spread, table_path
+from logtally.sources.tables import SCHEMAS, spread, table_path
 from logtally.storage import Folder
 
 INPUT_FORMATS = ("parquet", "json", "kafka")
@@ -84,6 +84,7 @@ def topic_stream(
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": BATCH_RECORDS_PER_CORE * cores,
         "minPartitions": cores,
+        "includeHeaders": "true",
         **(options or {}),
     }
     return spark.readStream.format("kafka").options(**settings).load()
@@ -113,5 +114,5 @@ def as_avro_messages(records: DataFrame) -> DataFrame:
 
 
 def _parquet_stream(spark: SparkSession, path: str, name: str) -> DataFrame:
-    check_columns(spark, path, name, recursiveFileLookup=True)
+    check_columns(spark, path, SCHEMAS[name], recursiveFileLookup=True)
     return folder_stream(spark, path, SCHEMAS[name])

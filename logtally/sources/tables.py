@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from logtally.operators.validation import MESSAGE_SCHEMA
+from logtally.sources.folders import check_columns
 from logtally.sources.outputs import job_table
 from logtally.storage import Folder
 
@@ -52,23 +52,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema = StructType.fromDDL(SCHEMAS[name])
     table = job_table(Folder(spark, data_dir), name)
     if table is None:
-        check_columns(spark, table_path(data_dir, name), name)
+        check_columns(spark, table_path(data_dir, name), SCHEMAS[name])
         table = spark.read.schema(schema).parquet(table_path(data_dir, name))
     return table if table.columns == schema.names else table.select(*schema.names)
 
 
-def check_columns(spark: SparkSession, path: str, name: str, **options: bool) -> None:
-    """Refuse the Parquet files at ``path``, if any, unless they have the columns of ``name``."""
-    try:
-        stored = {column.lower() for column in spark.read.parquet(path, **options).columns}
-    except AnalysisException as problem:
-        if problem.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return
-        raise
-    if missing := set(StructType.fromDDL(SCHEMAS[name]).names) - stored:
-        raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))} of {name}")
-
-
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored log messages, ready to be parsed on every core."""
     return spread(read_table(spark, data_dir, "log_messages"), "message_id")

@@ -1,4 +1,4 @@
-"""Jobs downstream of the statistics: they consume published totals and increments."""
+"""Jobs downstream of the statistics: they consume totals, increments and dead letters."""
 
 from __future__ import annotations
 
@@ -13,13 +13,17 @@ from logtally.operators.avro import decode_messages
 from logtally.operators.rollup import rollup, well_labelled, with_label
 from logtally.operators.updates import latest
 from logtally.sinks.batch_log import BatchLog, UpsertTable, append_routed
+from logtally.sinks.kafka import ID_HEADER
 from logtally.sources.replay import DELIVERIES, Replay
 from logtally.sources.streams import table_stream
 from logtally.sources.tables import SCHEMAS, read_table
 from logtally.statistic import BYTES, RECORD_KEYS, RECORD_SCHEMA, STATUS, Statistic
 from logtally.storage import Folder, output_folder
-from logtally.streaming.job import Stage, StreamJob, UpsertJob
+from logtally.streaming.job import FLUSH_SECONDS, Stage, StreamJob, UpsertJob
 from logtally.streaming.state import Entries, folded_by_key, without_inner_rows
+from logtally.streaming.totals import RunningTotals
+
+_LETTER_KEYS = ["topic", "message_id"]
 
 
 class AvroConsumer(StreamJob):
@@ -35,10 +39,12 @@ class AvroConsumer(StreamJob):
         folder: Folder,
         status: Statistic = STATUS,
         sizes: Statistic = BYTES,
+        flush_seconds: int = FLUSH_SECONDS,
     ) -> None:
         super().__init__(folder)
         self.messages = messages
         self.statistics = (status, sizes)
+        self.flush_seconds = flush_seconds
         self.totals = UpsertTable(
             folder / "totals",
             f"topic string, record_key string, {RECORD_SCHEMA}, record_id long",
@@ -48,7 +54,8 @@ class AvroConsumer(StreamJob):
         self.quarantine = BatchLog(folder / "quarantine", SCHEMAS["avro_messages"])
 
     def stages(self) -> Sequence[Stage]:
-        return [Stage("consumer", self.messages, self._write, [self.totals, self.quarantine])]
+        tables = [self.totals, self.quarantine]
+        return [Stage("consumer", self.messages, self._write, tables, "append", self.flush_seconds)]
 
     def _write(self, messages: DataFrame, batch_id: int) -> None:
         """An unreadable message is a key of its own, so one pass serves both outputs."""
@@ -67,6 +74,45 @@ class AvroConsumer(StreamJob):
         append_routed(rows, batch_id, {"totals": self.totals, "quarantine": self.quarantine})
 
 
+class LetterConsumer(StreamJob):
+    """Stores each dead letter once per topic, however often its record was delivered.
+
+    ``records`` are those of Kafka or of ``FileTopics``. A letter is known by its ``message_id``
+    header, so a payload that a shipper really sent twice stays two letters. Records without that
+    header cannot be told apart, and are all kept.
+    """
+
+    def __init__(self, records: DataFrame, folder: Folder) -> None:
+        super().__init__(folder)
+        self.records = records
+        letter = "topic string, message_id long"
+        self.letters = BatchLog(folder / "letters", f"{letter}, msg_key string, payload string")
+        self.receipts = BatchLog(folder / "receipts", letter)
+
+    def stages(self) -> Sequence[Stage]:
+        header = F.get(F.filter("headers", lambda header: header["key"] == ID_HEADER), 0)
+        delivered = self.records.select(
+            "topic",
+            header["value"].cast("string").try_cast("long").alias("message_id"),
+            F.col("key").cast("string").alias("msg_key"),
+            F.col("value").cast("string").alias("payload"),
+        )
+        known = delivered.where(F.col("message_id").isNotNull())
+        unseen = known.dropDuplicates(_LETTER_KEYS).union(delivered.where(F.isnull("message_id")))
+        parts = {"letters": unseen, "receipts": known.select(*_LETTER_KEYS)}
+        routed = union_all(rows.withColumn("route", F.lit(name)) for name, rows in parts.items())
+        return [Stage("letters", routed, self._write, [self.letters, self.receipts])]
+
+    def held(self) -> DataFrame:
+        """The letters, each with its number of ``deliveries``."""
+        counts = self.receipts.read().groupBy(*_LETTER_KEYS).count()
+        letters = self.letters.read().drop("batch_id").join(counts, _LETTER_KEYS, "left")
+        return letters.withColumn("deliveries", F.coalesce("count", F.lit(1))).drop("count")
+
+    def _write(self, routed: DataFrame, batch_id: int) -> None:
+        append_routed(routed, batch_id, {"letters": self.letters, "receipts": self.receipts})
+
+
 class DailyBytes(UpsertJob):
     """Keeps daily byte totals from a stream of hourly running totals, and sends those that change.
 
@@ -87,6 +133,19 @@ class DailyBytes(UpsertJob):
         super().__init__(with_label(days.withColumnRenamed("day", "second"), UTC_DAY), folder)
 
 
+def consumer_of(
+    job: RunningTotals, folder: Folder, flush_seconds: int = FLUSH_SECONDS
+) -> AvroConsumer:
+    """A consumer that follows all outputs of ``job``, which need not have started yet."""
+    for table in job.outputs.values():
+        table.folder.create()
+    own = {statistic.name: statistic for statistic in job.statistics}
+    unused_id = min({0, 1, 2} - {statistic.schema_id for statistic in job.statistics})
+    status, sizes = (own.get(each.name, each.registered_as(unused_id)) for each in (STATUS, BYTES))
+    messages = table_stream(folder.spark, job.folder.path, "avro_messages")
+    return AvroConsumer(messages, folder, status, sizes, flush_seconds)
+
+
 def joined_feeds(status_deltas: DataFrame, byte_deltas: DataFrame) -> DataFrame:
     """Requests, bytes and mean response size per five minutes and host, from both feeds.
 

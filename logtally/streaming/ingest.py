@@ -25,7 +25,7 @@ from logtally.operators.validation import (
 )
 from logtally.sinks.batch_log import BatchLog, append_routed
 from logtally.sinks.files import laid_out
-from logtally.sinks.kafka import KafkaPublisher
+from logtally.sinks.kafka import Publisher
 from logtally.sources.outputs import letter_id, letter_log
 from logtally.sources.streams import message_stream, table_stream
 from logtally.sources.tables import SCHEMAS, table_path
@@ -81,23 +81,24 @@ class LogIngest(StreamJob):
 class DeadLetterSink(StreamJob):
     """Appends every rejected message, unchanged, to ``letters`` with the first check it failed.
 
-    With a ``publisher``, the stored letters are also sent to ``topic``.
+    With a ``publisher``, the stored letters are also sent to ``topics``, by default to ``name``.
     """
 
     def __init__(
         self,
         messages: DataFrame,
         folder: Folder,
-        topic: str = "dead_letters",
+        name: str = "dead_letters",
         flush_seconds: int = LETTER_FLUSH_SECONDS,
-        publisher: KafkaPublisher | None = None,
+        publisher: Publisher | None = None,
+        topics: Sequence[str] = (),
     ) -> None:
         super().__init__(folder)
         self.messages = messages
-        self.topic = topic
+        self.topics = topics or [name]
         self.flush_seconds = flush_seconds
         self.publisher = publisher
-        self.letters = letter_log(folder / topic)
+        self.letters = letter_log(folder / name)
 
     def stages(self) -> Sequence[Stage]:
         rejected = check_messages(self.messages).where(~is_valid())
@@ -107,7 +108,7 @@ class DeadLetterSink(StreamJob):
     def _write(self, rejected: DataFrame, batch_id: int) -> None:
         self.letters.append(rejected.withColumn("letter_id", letter_id(batch_id)), batch_id)
         if self.publisher:
-            self.publisher.publish({self.topic: self.letters.read([batch_id])})
+            self.publisher.publish(dict.fromkeys(self.topics, self.letters.read([batch_id])))
 
 
 class ThroughputMonitor(StreamJob):

@@ -86,15 +86,25 @@ class StreamJob(ABC):
         """What is needed besides the stages to bring the outputs up to date."""
         return []
 
+    def compaction(self) -> Sequence[Chore]:
+        """What keeps the keyed tables quick to read. They may have followers, so all files stay."""
+        outputs = (output for stage in self.stages() for output in stage.outputs)
+        tables = [output for output in outputs if isinstance(output, UpsertTable)]
+
+        def compact() -> None:
+            for table in tables:
+                table.compact()
+
+        return [Chore("compaction", compact, COMPACTION_SECONDS)] if tables else []
+
     def start(self) -> list[StreamingQuery]:
         """Run until the returned queries are stopped, flushing at each stage's interval."""
         with ExitStack() as on_failure:
             queries = self.upstream.start() if self.upstream else []
             on_failure.callback(stop_all, queries)
-            stages = self.stages()
-            for stage in stages:
+            for stage in self.stages():
                 queries.append(self._launch(stage, processingTime=f"{stage.flush_seconds} seconds"))
-            for chore in (*self.chores(), *_compaction(stages)):
+            for chore in (*self.chores(), *self.compaction()):
                 queries.append(self._repeat(chore))
             on_failure.pop_all()
         return queries
@@ -113,6 +123,19 @@ class StreamJob(ABC):
         for query in queries:
             query.awaitTermination()
 
+    @contextmanager
+    def following(self) -> Iterator[None]:
+        """Run during the block, and afterwards until the input that it has left is used up."""
+        queries = self.start()
+        try:
+            yield
+            own = {f"{self.folder.name}.{stage.name}" for stage in self.stages()}
+            for query in queries:
+                if query.name in own:
+                    query.processAllAvailable()
+        finally:
+            stop_all(queries)
+
     def drain(self) -> Self:
         """Process all the input that is waiting, then stop."""
         if self.upstream:
@@ -143,7 +166,7 @@ class StreamJob(ABC):
 
     def _launch(self, stage: Stage, **trigger: str | bool) -> StreamingQuery:
         checkpoint = self.folder / "_checkpoints" / stage.name
-        if not checkpoint.exists() and any(output.batch_ids() for output in stage.outputs):
+        if not checkpoint.exists() and any(output.next_batch_id() for output in stage.outputs):
             raise FileExistsError(
                 f"{self.folder.path} holds output that was not written through {checkpoint.path}; "
                 "restore the checkpoint and the settings it was made with, or use a new folder"
@@ -188,17 +211,6 @@ def stop_all(queries: Collection[StreamingQuery]) -> None:
         query.stop()
 
 
-def _compaction(stages: Sequence[Stage]) -> list[Chore]:
-    outputs = (output for stage in stages for output in stage.outputs)
-    tables = [output for output in outputs if isinstance(output, UpsertTable)]
-
-    def compact() -> None:
-        for table in tables:
-            table.compact()
-
-    return [Chore("compaction", compact, COMPACTION_SECONDS)] if tables else []
-
-
 def _report(queries: Collection[StreamingQuery]) -> None:
     if not _log.isEnabledFor(logging.INFO):
         return

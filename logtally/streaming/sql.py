@@ -8,7 +8,9 @@ from logtally.operators.sql import (
     REQUESTS_AND_ERRORS,
     bucket,
     by_grain,
+    checked,
     day_label,
+    iso_time,
     label,
     labelled,
     whole_seconds,
@@ -173,3 +175,36 @@ SELECT hostname, ip, min(second) AS first_second, max(second) AS last_second,
   count(*) AS requests, {_BYTES}
 FROM numbered GROUP BY hostname, ip, visit
 """
+
+_DAILY_COUNTS = f"{day_label('second')} AS utc_day, hostname, httpcode, count(*) AS total"
+
+STREAM_UNATTENDED_UPKEEP_SQL = f"""
+WITH {EVENTS},
+days AS (
+  SELECT grain, utc_day, count(*) AS totals, sum(total)::BIGINT AS requests
+  FROM ({by_grain("log_events", _DAILY_COUNTS)}) GROUP BY ALL
+)
+SELECT unnest(['published', 'serving']) AS store, grain, utc_day AS stat_date, totals, requests,
+  totals AS stored_rows
+FROM days
+"""
+
+_REPAIRED = """(
+  SELECT malformed, "timestamp", method, path, status, host, error_code IS NOT NULL AS was_rejected,
+    regexp_replace(ip, '^::ffff:', '') AS ip, if(bytes = '-', '0', bytes) AS bytes,
+    coalesce(user_agent, '-') AS user_agent
+  FROM checked_messages
+)"""
+
+LOGS_TO_DAILY_REPORT_JOB_SQL = f"""
+WITH {EVENTS},
+days AS (
+  SELECT {bucket("second", 86400)} AS day, host AS hostname, count(*) AS requests,
+    sum(size)::BIGINT AS bytes, count(*) FILTER (was_rejected) AS recovered,
+    count(*) FILTER (httpcode BETWEEN 500 AND 599) AS n_5xx
+  FROM {checked(_REPAIRED, iso_time('"timestamp"'))} WHERE error_code IS NULL GROUP BY ALL
+)
+SELECT {day_label("d.day")} AS stat_date, d.* EXCLUDE (day), d.n_5xx / d.requests AS error_rate,
+  earlier.bytes AS bytes_day_before
+FROM days d LEFT JOIN days earlier ON earlier.hostname = d.hostname AND earlier.day = d.day - 86400
+"""

@@ -31,15 +31,24 @@ _MEANING = "_meaning.txt"
 
 
 class StatisticsJob(RunningTotals):
-    """The whole application for ``settings``. One read and validation serves all its statistics."""
+    """The whole application for ``settings``. One read and validation serves all its statistics.
 
-    def __init__(self, spark: SparkSession, settings: JobSettings) -> None:
+    ``recovered`` is a further stream of typed events to count, such as repaired dead letters.
+    """
+
+    def __init__(
+        self, spark: SparkSession, settings: JobSettings, recovered: DataFrame | None = None
+    ) -> None:
         folder = Folder(spark, settings.output) / settings.application_name
         _keep_meaning(folder, settings)
         servers, options = settings.bootstrap_servers, settings.kafka_options
         publisher = KafkaPublisher(servers, options) if servers else None
         messages = live_messages(spark, settings.input, settings.input_format, servers, options)
-        events = valid_events(messages).withColumn(STATUS.measure, F.lit(1).cast("long"))
+        events = valid_events(messages).select("second", "hostname", "httpcode", "bytes")
+        if recovered is not None:
+            timed = recovered.withColumn("second", F.unix_seconds("event_time"))
+            events = events.union(timed.select(*events.columns))
+        events = events.withColumn(STATUS.measure, F.lit(1).cast("long"))
         intervals = settings.grain_flush_seconds
         super().__init__(events, folder, settings.statistics, intervals, publisher)
         topic, seconds = dead_letter_topic(settings.statistics), settings.letter_flush_seconds

@@ -14,7 +14,7 @@ from logtally.functions.columns import union_all
 from logtally.operators.avro import check_schema_ids, encode_messages
 from logtally.operators.rollup import well_labelled
 from logtally.sinks.batch_log import append_routed
-from logtally.sinks.kafka import KafkaPublisher
+from logtally.sinks.kafka import Publisher
 from logtally.sinks.outbox import Outbox
 from logtally.sources.outputs import published_table
 from logtally.sources.replay import DELIVERIES, Replay
@@ -43,7 +43,7 @@ class RunningTotals(StreamJob):
         folder: Folder,
         statistics: Sequence[Statistic],
         flush_seconds: Mapping[Grain, int] = GRAIN_FLUSH_SECONDS,
-        publisher: KafkaPublisher | None = None,
+        publisher: Publisher | None = None,
         upstream: StreamJob | None = None,
     ) -> None:
         check_schema_ids(*statistics)
@@ -59,8 +59,8 @@ class RunningTotals(StreamJob):
         }
         self._shortest = min(flush_seconds.values())
         self.outputs = {topic: published_table(folder / topic) for topic in self._intervals}
-        self._outboxes = {topic: Outbox(table) for topic, table in self.outputs.items()}
-        self._sent_through: dict[str, int] = {}
+        self.outboxes = {topic: Outbox(table) for topic, table in self.outputs.items()}
+        self.sent_through: dict[str, int] = {}
 
     def stages(self) -> Sequence[Stage]:
         changed = _changed_totals(self.deltas, self.statistics, list(self.flush_seconds))
@@ -86,24 +86,29 @@ class RunningTotals(StreamJob):
         )
 
     def _write(self, changed: DataFrame, batch_id: int) -> None:
-        held = {topic: outbox.held for topic, outbox in self._outboxes.items()}
+        held = {topic: outbox.held for topic, outbox in self.outboxes.items()}
         append_routed(encode_messages(changed).drop("schema_id"), batch_id, held)
-        for outbox in self._outboxes.values():
+        for outbox in self.outboxes.values():
             outbox.add(batch_id)
         self._flush(self._shortest)
 
     def _flush(self, seconds: int) -> None:
         """After a restart each output's last batch is sent again, in case it never went out."""
         unsent = {}
-        for topic, outbox in self._outboxes.items():
+        for topic, outbox in self.outboxes.items():
             if self._intervals[topic] == seconds:
                 outbox.flush()
-                if outbox.flushed_through > self._sent_through.get(topic, -1):
+                if outbox.flushed_through > self.sent_through.get(topic, -1):
                     unsent[topic] = outbox.flushed_through
-        if self.publisher and unsent:
-            batches = {topic: self.outputs[topic].read([last]) for topic, last in unsent.items()}
-            self.publisher.publish(batches)
-            self._sent_through.update(unsent)
+        if self.publisher:
+            self.publisher.publish(
+                {
+                    topic: self.outputs[topic].read([last])
+                    for topic, last in unsent.items()
+                    if self.outputs[topic].batch(last).exists()
+                }
+            )
+        self.sent_through.update(unsent)
 
 
 def stream_changed_totals(

@@ -1,15 +1,116 @@
-"""Finding the files that a retention policy may expire. Nothing here deletes."""
+"""Keeping the folders of a long-running job small and quick to read."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from logtally.functions.buckets import PUBLISHED_GRAINS, UTC_DAY
+from logtally.functions.columns import sum_if, union_all
+from logtally.operators.rollup import with_second
+from logtally.sinks.batch_log import UpsertTable
 from logtally.sources.outputs import TOPICS, published_table
-from logtally.storage import Folder
+from logtally.sources.replay import Replay
+from logtally.sources.tables import read_table
+from logtally.statistic import STATUS
+from logtally.storage import Folder, discard
+from logtally.streaming.consumers import consumer_of
+from logtally.streaming.job import FLUSH_SECONDS, Chore
+from logtally.streaming.settings import JobSettings
+from logtally.streaming.statistics import StatisticsJob
+
+UPKEEP_BATCHES = 360
+
+
+class Compactor:
+    """Folds a job's own ``table`` into a snapshot, and deletes what that supersedes.
+
+    It deletes only what the job has written since the compactor was made; ``superseded`` lists the
+    leftovers of earlier runs. The snapshot comes first, so a stop at any point changes no total.
+    """
+
+    def __init__(self, table: UpsertTable) -> None:
+        self.table = table
+        self._first_own_batch = table.next_batch_id()
+        self._own_snapshot: Folder | None = None
+
+    def run(self, through: int) -> None:
+        """Fold the batches up to ``through``, which no follower may need any more."""
+        snapshot = self.table.compact(through)
+        for batch_id in self.table.batch_ids():
+            if self._first_own_batch <= batch_id <= through:
+                discard(self.table.batch(batch_id))
+        if snapshot:
+            if self._own_snapshot:
+                discard(self._own_snapshot)
+            self._own_snapshot = snapshot
+
+
+class UnattendedJob(StatisticsJob):
+    """A statistics job and its only ``consumer``, whose stores are compacted every few batches.
+
+    A published batch is deleted once the consumer has it, so nothing else may follow the outputs.
+    """
+
+    def __init__(
+        self, spark: SparkSession, settings: JobSettings, upkeep_batches: int = UPKEEP_BATCHES
+    ) -> None:
+        if upkeep_batches < 1:
+            raise ValueError(f"upkeep comes after at least one batch, not {upkeep_batches}")
+        super().__init__(spark, settings)
+        self.consumer = consumer_of(self, self.folder / "serving")
+        self.upkeep_batches = upkeep_batches
+        self._published = {topic: Compactor(table) for topic, table in self.outputs.items()}
+        self._serving = Compactor(self.consumer.totals)
+        self._batches = self._batches_at_upkeep = 0
+
+    def chores(self) -> Sequence[Chore]:
+        return [*super().chores(), Chore("serving", self._serve, FLUSH_SECONDS)]
+
+    def compaction(self) -> Sequence[Chore]:
+        return []
+
+    def upkeep(self) -> None:
+        """Bring the consumer up to date, and then compact both stores."""
+        self._batches_at_upkeep = self._batches
+        published = dict(self.sent_through)
+        self.consumer.drain()
+        for topic, through in published.items():
+            self._published[topic].run(through)
+        self._serving.run(self.consumer.totals.next_batch_id() - 1)
+
+    def stores(self) -> DataFrame:
+        """Each ``store``'s totals with ``is_current`` set, and all its stored rows without."""
+        tables = [
+            ("serving", True, self.consumer.totals.current()),
+            ("serving", False, self.consumer.totals.stored()),
+        ]
+        for topic, outbox in self.outboxes.items():
+            stored = outbox.table.stored().unionByName(outbox.held.read())
+            for is_current, rows in ((True, outbox.table.current()), (False, stored)):
+                tables.append(("published", is_current, rows.withColumn("topic", F.lit(topic))))
+        return union_all(
+            rows.withColumns({"store": F.lit(store), "is_current": F.lit(is_current)})
+            for store, is_current, rows in tables
+        )
+
+    def _write(self, changed: DataFrame, batch_id: int) -> None:
+        super()._write(changed, batch_id)
+        self._batches += 1
+
+    def _serve(self) -> None:
+        if self._batches - self._batches_at_upkeep >= self.upkeep_batches:
+            self.upkeep()
+        else:
+            self.consumer.drain()
 
 
 def compact_job(folder: Folder) -> list[str]:
     """Fold a statistics job's outputs into snapshots, and return the batches that those stand for.
 
-    This is safe while the job is running.
+    This deletes nothing, and is safe while the job is running.
     """
     outputs = [published_table(folder / topic) for topic in TOPICS if (folder / topic).exists()]
     if not outputs:
@@ -17,3 +118,36 @@ def compact_job(folder: Folder) -> list[str]:
     for table in outputs:
         table.compact()
     return [path for table in outputs for path in table.superseded()]
+
+
+def stream_unattended_upkeep(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    deliveries: int = 12,
+    upkeep_batches: int = 4,
+) -> DataFrame:
+    """Replay the logs through a status job that tidies up after itself, and count what it keeps.
+
+    Per store, grain and UTC day: the ``totals``, their ``requests``, and their ``stored_rows``.
+    """
+    replay = Replay(read_table(spark, data_dir, "log_messages"), "message_id", deliveries)
+    folder = replay.new_output(output, "unattended")
+    settings = JobSettings("status-counts", replay.inbox.path, folder.path, [STATUS])
+    job = UnattendedJob(spark, settings, upkeep_batches)
+    for _ in replay:
+        job.drain()
+    job.upkeep()
+
+    names = (F.when(F.col("topic") == STATUS.topic(each), each.name) for each in PUBLISHED_GRAINS)
+    day = F.when(F.col("grain") == UTC_DAY.name, F.col("stat_date"))
+    return (
+        with_second(job.stores())
+        .withColumns({"grain": F.coalesce(*names), "second": UTC_DAY.start("second")})
+        .groupBy("store", "grain", day.otherwise(UTC_DAY.label("second")).alias("stat_date"))
+        .agg(
+            F.count_if("is_current").alias("totals"),
+            sum_if(F.col("is_current"), "total").alias("requests"),
+            F.count_if(~F.col("is_current")).alias("stored_rows"),
+        )
+    )

@@ -24,7 +24,7 @@ from logtally.streaming.settings import JobSettings
 from logtally.streaming.sql import BYTES_STREAM_JOB_SQL, STATUS_STREAM_JOB_SQL
 from logtally.streaming.statistics import StatisticsJob, bytes_upsert_sink, status_upsert_sink
 from logtally.streaming.totals import stream_changed_totals
-from logtally.streaming.upkeep import compact_job
+from logtally.streaming.upkeep import UnattendedJob, compact_job
 from tests import wire
 from tests.support import (
     EPOCH,
@@ -200,6 +200,22 @@ def test_expiring_what_compaction_lists_loses_nothing(spark, inbox, settings):
     assert_same_rows(updates.select("bytes"), [(100,)])
 
 
+def test_a_stop_during_upkeep_changes_no_total(spark, inbox, settings):
+    inbox.deliver_payloads(payload(bytes=1))
+    with patch("logtally.streaming.upkeep.discard", side_effect=OSError("made-up crash")):
+        with pytest.raises(OSError, match="made-up crash"):
+            UnattendedJob(spark, settings, upkeep_batches=1).drain()
+    job = UnattendedJob(spark, settings, upkeep_batches=1)
+    for size in (20, 300):
+        inbox.deliver_payloads(payload(bytes=size))
+        job.drain()
+
+    assert_same_rows(totals(job), in_all_grains(321))
+    assert_same_rows(job.consumer.totals.current().select("total"), [(321,)] * 3)
+    left_by_the_first_run = [0]
+    assert all(table.batch_ids() == left_by_the_first_run for table in job.outputs.values())
+
+
 def test_a_running_job_stops_all_its_queries_when_one_fails(spark, inbox, settings):
     inbox.deliver_payloads(payload())
     with crash_at_publish(1):

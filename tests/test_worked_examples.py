@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from logtally.catalog import jobs
-from tests.support import EPOCH, assert_same_rows, at, label_of, write_tables
+from tests import wire
+from tests.support import EPOCH, assert_same_rows, at, label_of, payload, write_tables
 
 NOON = at("2025-03-05T12:00")
 MIDNIGHT = at("2025-03-06T00:00")
@@ -97,3 +98,51 @@ def test_a_gap_of_decades_is_filled_by_several_tasks(run):
     assert sum(hours) == 578_545
     assert max(hours) < sum(hours) / 3
     assert sum(means) == pytest.approx(sum(48 / n for n in range(1, 25)) + 240 / 24)
+
+
+def test_a_period_is_covered_once_by_the_coarsest_buckets_inside_it(run):
+    used = [("5M", "202503052105"), ("1H", "202503052200"), ("1D", "202503060000")]
+    used += [("1H", "202503072000"), ("5M", "202503072150")]
+    unused = [("5M", "202503052100"), ("1H", "202503052100"), ("5M", "202503052200")]
+    unused += [("1H", "202503060900"), ("1D", "202503050000"), ("5M", "202503072155")]
+    off_their_grain = [("5M", "202503052106"), ("1H", "202503052205"), ("1D", "202503060900")]
+    totals = [(*bucket, 1000) for bucket in (*used, *unused, *off_their_grain)]
+    totals += [(*bucket, 2**n) for n, bucket in enumerate(used)]
+    rows = [
+        (number, f"T_JOB_{grain}_BYTES", EPOCH, None, wire.encode(2, label, "a", total))
+        for number, (grain, label, total) in enumerate(totals)
+    ]
+    count = wire.encode(1, "202503060000", "b", 200, 7)
+    for number, name in enumerate(("HTTPCODE", "BYTES"), len(rows)):
+        rows.append((number, f"T_JOB_1D_{name}", EPOCH, None, count))
+    expected = [("a", None, 31, 5), ("b", 7, None, 1)]
+    assert_same_rows(run("period_usage_from_grains", avro_messages=rows), expected)
+
+
+def test_jobs_refuse_a_missing_or_ragged_period(spark, odd_dir):
+    with pytest.raises(ValueError, match="first_day and last_day"):
+        jobs()["restate_hourly_bytes"](spark, odd_dir)
+    with pytest.raises(ValueError, match="five-minute boundary"):
+        jobs()["period_usage_from_grains"](spark, odd_dir, NOON + timedelta(microseconds=1))
+
+
+def test_a_restatement_sends_a_message_for_each_total_that_differs(spark, tmp_path, folder):
+    served = [("same", NOON), ("low", NOON), ("stray", NOON - timedelta(days=1))]
+    messages = [
+        (number, 0, NOON, None, payload(host=host, timestamp=moment.isoformat()))
+        for number, (host, moment) in enumerate(served)
+    ]
+    sent = enumerate([("same", 100), ("low", 100), ("low", 1), ("gone", 5)])
+    updates = [(number, EPOCH, label_of(NOON), *total) for number, total in sent]
+    data_dir = write_tables(tmp_path, log_messages=messages, byte_updates=updates)
+
+    audit = jobs()["byte_restatement_job"](spark, data_dir, folder.path)
+
+    changes = [("gone", 5, 0, "cleared"), ("low", 1, 100, "raised")]
+    assert_same_rows(audit.drop("stat_date"), changes)
+    written = spark.read.parquet(f"{folder.path}/2025-03-05-to-2025-03-11/messages")
+    expected = [
+        (f"202503052100_{host}", wire.encode(2, "202503052100", host, size), "T_JOB_1H_BYTES")
+        for host, size in (("gone", 0), ("low", 100))
+    ]
+    assert_same_rows(written, expected)
