@@ -26,7 +26,9 @@ PIVOTS = 32
 BLOCK_ROWS = 8192
 
 # Allowance for rounding in a bound, relative to the squared lengths that went into it.
-_ROUNDING = 1e-9
+_ROUNDING = 1e-5
+# Candidates are scored in steps that grow up to this size, which still fits a core's cache.
+_LARGEST_STEP = 1024
 # While the product of two squared lengths is below this, doubles give the exact inner product.
 _EXACT_IN_DOUBLES = 2.0**104
 _SCORES = np.iinfo(np.int64)
@@ -76,7 +78,8 @@ class PivotTable:
             chosen.append(np.argmax(nearest))
             distances.append(np.linalg.norm(vectors - vectors[chosen[-1]], axis=1))
             nearest = np.minimum(nearest, distances[-1])
-        self._pivots, self._distances = vectors[chosen], np.array(distances)
+        self._pivots, self._distances = vectors[chosen], np.array(distances, np.float32)
+        self._gaps = np.empty_like(self._distances)
         self._pivot_square = self._squares[chosen].max()
 
     def top(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,18 +90,20 @@ class PivotTable:
         ids = scores = np.empty(0, np.int64)
         step, bar = 4 * k, -np.inf
         while len(waiting) and bounds[waiting[0]] >= bar:
-            rows, waiting, step = waiting[:step], waiting[step:], 2 * step
+            rows, waiting, step = waiting[:step], waiting[step:], min(2 * step, _LARGEST_STEP)
             rows = rows[bounds[rows] >= bar]
             found = self._scores(rows, query)
-            ids = np.append(ids, self._ids[rows[found >= bar]])
-            scores = np.append(scores, found[found >= bar])
-            best = np.lexsort((ids, ~scores))[:k]
-            ids, scores = ids[best], scores[best]
-            bar = scores[-1] if len(scores) == k else bar
+            if (contends := found >= bar).any():
+                ids = np.append(ids, self._ids[rows[contends]])
+                scores = np.append(scores, found[contends])
+                best = np.lexsort((ids, ~scores))[:k]
+                ids, scores = ids[best], scores[best]
+                bar = scores[-1] if len(scores) == k else bar
         return ids, scores
 
     def _bounds(self, query: np.ndarray) -> np.ndarray:
-        gaps = self._distances - np.linalg.norm(self._pivots - query, axis=1)[:, None]
+        to_pivots = np.linalg.norm(self._pivots - query, axis=1).astype(np.float32)
+        gaps = np.subtract(self._distances, to_pivots[:, None], out=self._gaps)
         apart = np.abs(gaps, out=gaps).max(axis=0)
         squares = query @ query + self._squares
         bounds = (squares - apart**2) / 2 + _ROUNDING * (squares + self._pivot_square)
@@ -107,7 +112,7 @@ class PivotTable:
     def _scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
         self.scored += len(rows)
         exact = self._squares[rows] * (query @ query) < _EXACT_IN_DOUBLES
-        scores = np.where(exact, self._vectors[rows] @ query, 0).astype(np.int64)
+        scores = np.where(exact, self._vectors.take(rows, axis=0) @ query, 0).astype(np.int64)
         for place in np.flatnonzero(~exact):
             score = sum(int(x) * int(q) for x, q in zip(self._vectors[rows[place]], query))
             scores[place] = min(max(score, _SCORES.min), _SCORES.max)
