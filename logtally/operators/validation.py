@@ -98,9 +98,14 @@ def check_messages(messages: DataFrame) -> DataFrame:
 
 
 def check_text_lines(lines: DataFrame) -> DataFrame:
-    """Check the result of ``read_delimited``, whose servers write time in any of three formats."""
+    """Check delimited log lines, whose servers write time in any of three formats."""
+    return check_fields(lines.withColumn("fields", text_fields()), TEXT_TIME_FORMATS)
+
+
+def check_file_records(records: DataFrame) -> DataFrame:
+    """Like ``check_text_lines``, but a record that has a ``damaged_text`` is malformed."""
     fields = F.when(F.col("damaged_text").isNull(), text_fields())
-    checked = check_fields(lines.withColumn("fields", fields), TEXT_TIME_FORMATS)
+    checked = check_fields(records.withColumn("fields", fields), TEXT_TIME_FORMATS)
     return checked.withColumn("error_value", F.coalesce("damaged_text", "error_value"))
 
 

@@ -16,7 +16,7 @@ from logtally.operators.validation import (
     REASON_SCHEMA,
     SUCCESS_BRANCH,
     as_httpcode,
-    check_text_lines,
+    check_file_records,
     event_columns,
     parse_payloads,
     valid_events,
@@ -76,7 +76,7 @@ class DelimitedLogLoader:
         """
         lines = read_delimited(self.spark, path)
         line = F.struct(*lines.drop("damaged_text").columns)
-        checked = check_text_lines(lines.withColumn("line", line))
+        checked = check_file_records(lines.withColumn("line", line))
         kept = {name: F.col(name) for name in ("line", "error_code", "error_field", "error_value")}
         routed = split_by_validity(checked, event_columns(), kept, shared=["line_id"])
         logs = {SUCCESS_BRANCH: self.events, FAILED_BRANCH: self.quarantine}
