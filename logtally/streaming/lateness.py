@@ -20,6 +20,7 @@ from logtally.operators.validation import (
     valid_events,
 )
 from logtally.sinks.batch_log import BatchLog, append_routed
+from logtally.sinks.handover import Handover
 from logtally.sources.replay import DELIVERIES, Replay
 from logtally.sources.streams import message_stream
 from logtally.sources.tables import SCHEMAS, read_messages
@@ -62,7 +63,7 @@ class ArrivalGate(StreamJob):
         self.messages = messages
         self.grace_seconds = grace_seconds
         message = f"{SCHEMAS['log_messages']}, copies long"
-        self.on_time = BatchLog(
+        self.on_time = Handover(
             folder / "on_time", "second long, hostname string, count long, bytes long, clock long"
         )
         self.diverted = BatchLog(folder / "diverted", message)
@@ -101,6 +102,7 @@ class ArrivalGate(StreamJob):
             clock=F.max(clock),
         )
         logs = {"on_time": self.on_time, "diverted": self.diverted, "rejected": self.rejected}
+        self.on_time.claim(batch_id)
         append_routed(rows, batch_id, logs)
 
 
@@ -143,6 +145,7 @@ class ClosedHours(StreamJob):
     def _write(self, closed: DataFrame, batch_id: int) -> None:
         hours = closed.where(F.col("hostname").isNotNull())
         self.hours.append(with_label(hours, ONE_HOUR), batch_id)
+        self.gate.on_time.tidy(batch_id)
 
 
 class EventTimeGate(StreamJob):
@@ -159,7 +162,7 @@ class EventTimeGate(StreamJob):
         super().__init__(folder)
         self.messages = messages
         self.delay_seconds = delay_seconds
-        self.on_time = BatchLog(
+        self.on_time = Handover(
             folder / "on_time",
             "second long, held_under long, hostname string, httpcode int, count long, bytes long, "
             "clock long",
@@ -194,6 +197,7 @@ class EventTimeGate(StreamJob):
             bytes=F.sum("bytes"),
             clock=F.max(F.greatest("trusted", "seen")),
         )
+        self.on_time.claim(batch_id)
         append_routed(increments.withColumn("route", F.lit("in")), batch_id, {"in": self.on_time})
         release(events)
 
@@ -217,7 +221,7 @@ class WatermarkTotals(UpsertJob):
             bytes=F.sum("bytes"),
         )
         super().__init__(parts, folder, ["second", "window", *STATUS.dimensions])
-        self.upstream = gate
+        self.upstream = self.gate = gate
 
     def totals(self) -> DataFrame:
         """The requests and bytes that were in time, at every published grain."""
@@ -225,6 +229,10 @@ class WatermarkTotals(UpsertJob):
         totals = rollup_grains(self.table.current(), PUBLISHED_GRAINS, STATUS.dimensions, **sums)
         return with_label(totals, *PUBLISHED_GRAINS)
 
+    def _write(self, changed: DataFrame, batch_id: int) -> None:
+        super()._write(changed, batch_id)
+        self.gate.on_time.tidy(batch_id)
+
 
 def stream_late_data(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep five-minute byte totals open to any late log, and show how much of each came late."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from logtally.operators.sql import EVENTS, label
 from logtally.sinks.batch_log import BatchLog
+from logtally.sinks.handover import Handover
 from logtally.sources.replay import Replay
 from logtally.sources.streams import json_lines_stream
 from logtally.sources.tables import read_table
@@ -201,6 +202,41 @@ def test_the_watermark_drops_the_same_logs_in_any_batches(spark, request, tables
     assert_same_rows(totals.drop("grain", "bytes"), [(*key, n) for key, n in counts.items() if n])
 
 
+def test_a_handover_keeps_what_is_unread_and_what_an_earlier_run_left(folder):
+    handover = Handover(folder, "n long")
+    handover.batch(0).create()
+    for batch_id in range(6):
+        handover.claim(batch_id)
+        handover.batch(batch_id).create()
+    for flush in (7, 8, 8):
+        handover.tidy(flush)
+        assert handover.batch_ids() == [0, 1, 2, 3, 4, 5]
+    handover.tidy(9)
+    assert handover.batch_ids() == [0, 4, 5]
+
+
+@pytest.mark.parametrize("make_job", [ClosedHours, WatermarkTotals])
+def test_a_gated_job_forgets_old_increments_and_still_restarts(spark, tmp_path, folder, make_job):
+    inbox = Inbox(spark, tmp_path)
+    job = make_job(inbox.stream(), folder)
+    for minute in range(8):
+        moment = at(f"2025-03-05T00:{minute:02}")
+        inbox.deliver_payloads(payload(timestamp=moment.isoformat()), arrived_at=moment)
+        if minute < 7:
+            job.drain()
+    assert len(job.gate.on_time.batch_ids()) <= 4
+    with crash_at_publish(2):
+        job.drain()
+
+    job = make_job(inbox.stream(), folder)
+    if make_job is ClosedHours:
+        job.finish()
+        counts = job.hours.read().select("stat_date", "requests")
+    else:
+        counts = job.drain().totals().where("grain = '1h'").select("stat_date", "count")
+    assert_same_rows(counts, [("202503050900", 8)])
+
+
 def test_hours_close_over_several_batches(spark, odd_dir, folder):
     stream_closed_hours(spark, odd_dir, folder.path)
     assert spark.read.parquet((folder / "hours").path).select("batch_id").distinct().count() > 2
