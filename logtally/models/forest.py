@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +28,11 @@ def train(examples: DataFrame, features: Sequence[str], outcome: str) -> Pipelin
     """A model whose ``transform`` adds the ``chance`` of the boolean ``outcome``.
 
     The trees regress on 0 and 1, so a leaf holds the share of its examples that had the outcome.
+    Without examples the model gives every row an even chance.
     """
+    if examples.isEmpty():
+        _log.warning("no examples of %s to learn from, so every chance is even", outcome)
+        return PipelineModel([SQLTransformer(statement="SELECT *, 0.5D AS chance FROM __THIS__")])
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     labelled = assembler.transform(examples).withColumn("label", F.col(outcome).cast("double"))
     forest = RandomForestRegressor(predictionCol="chance", **_FOREST).fit(labelled)
@@ -40,15 +44,10 @@ def learn_then_score(
 ) -> DataFrame:
     """Train on the examples whose ``second`` is before ``cutoff``, and score the others.
 
-    The model is saved as ``folder/model``, for ``PipelineModel.load``. With nothing to learn from
-    there is no model, and every chance is even.
+    The model is saved as ``folder/model``, for ``PipelineModel.load``.
     """
     examples = materialize(examples)
     is_past = F.col("second") < cutoff
-    past, held_out = examples.where(is_past), examples.where(~is_past)
-    if past.isEmpty():
-        _log.warning("no examples of %s before the cutoff, so no model was trained", outcome)
-        return held_out.withColumn("chance", F.lit(0.5))
-    model = train(past, features, outcome)
+    model = train(examples.where(is_past), features, outcome)
     model.save((folder / "model").path)
-    return model.transform(held_out)
+    return model.transform(examples.where(~is_past))

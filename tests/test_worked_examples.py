@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from logtally.catalog import jobs
@@ -20,6 +21,14 @@ def run(spark, tmp_path):
     return lambda job, **tables: jobs()[job](spark, write_tables(tmp_path, **tables))
 
 
+def after(seconds):
+    return NOON + timedelta(seconds=seconds)
+
+
+def hour(number):
+    return label_of(NOON + timedelta(hours=number))
+
+
 def request(number, moment, status=200, agent="agent/1"):
     return number, moment, moment, "a", "192.0.2.1", "GET", "/", status, 1, agent
 
@@ -146,3 +155,175 @@ def test_a_restatement_sends_a_message_for_each_total_that_differs(spark, tmp_pa
         for host, size in (("gone", 0), ("low", 100))
     ]
     assert_same_rows(written, expected)
+
+
+def test_a_budget_burns_over_clock_hours_and_not_over_rows(run):
+    counts = [(0, 200, 90), (0, 503, 10), (5, 200, 100), (6, 404, 200), (24, 200, 0)]
+    rows = [(hour(number), "a", status, count) for number, status, count in counts]
+    expected = [
+        (hour(0), "a", 100, 10, 100.0, 100.0, 100.0),
+        (hour(5), "a", 100, 0, 0.0, 50.0, 50.0),
+        (hour(6), "a", 200, 0, 0.0, 0.0, 25.0),
+        (hour(24), "a", 0, 0, None, None, 0.0),
+    ]
+    assert_same_rows(run("error_budget_burn", status_totals=rows), expected)
+
+
+def test_a_surge_needs_five_peers_and_six_times_their_spread(run):
+    days = {"even": [10, 11, 12, 13, 14, 35], "flat": [7, 7, 7, 7, 1], "young": [1, 1, 1, 99]}
+    rows = [
+        (hour(24 * day), host, 200, count)
+        for host, counts in days.items()
+        for day, count in enumerate(counts)
+    ]
+    expected = [(hour(120), "even", 35, 12.5, 1.5, 15.0), (hour(96), "flat", 1, 7.0, 0.0, -6.0)]
+    assert_same_rows(run("traffic_surges", status_totals=rows), expected)
+
+
+def test_the_cube_counts_repeated_rows_but_each_client_once(run):
+    rows = [*[request(1, NOON)] * 2, request(2, NOON, 499), request(3, NOON, 1000)]
+    cube = run("traffic_cube", access_log=rows)
+    expected = [
+        (0, NOON.date(), "a", "GET", 2, 2, 2, 1),
+        (0, NOON.date(), "a", "GET", 4, 1, 1, 1),
+        (11, None, "a", None, None, 3, 3, 1),
+        (15, None, None, None, None, 3, 3, 1),
+    ]
+    assert_same_rows(cube.where("rolled_up IN (0, 11, 15)"), expected)
+    assert cube.count() == 8 * 2 + 8
+
+
+def test_the_busiest_second_need_not_lie_in_the_busiest_minute(run):
+    rows = [request(n, after(offset)) for n, offset in enumerate([0, 0.999, 61, 61.5, 119])]
+    expected = [("202503050000", "a", 5, 2, int(NOON.timestamp()), 3, "202503052101")]
+    assert_same_rows(run("peak_request_rate", access_log=[*rows, rows[2]]), expected)
+
+
+def test_a_recovery_is_strictly_later_by_at_most_an_hour(run):
+    served = [(-0.001, 503), (0, 500), (0, 200), (1, 404), (3600, 301), (3600, 200), (3600, 599)]
+    rows = [request(n, after(offset), status) for n, (offset, status) in enumerate(served)]
+    rows.append(request(7, after(7200.001)))
+    expected = [(0, "a", 503, 2, 1), (1, "a", 500, 4, 3_600_000), (6, "a", 599, None, None)]
+    assert_same_rows(run("failed_request_recovery", access_log=rows), expected)
+
+
+def test_only_hours_that_both_jobs_stored_give_a_response_size(run):
+    counts = [(hour(0), "a", 200, 3), (hour(0), "a", 404, 1), (hour(1), "a", 200, 9)]
+    sizes = [(hour(0), "a", 10), (hour(2), "a", 7), (hour(0), "b", 1)]
+    report = run("reconcile_job_outputs", status_totals=counts, byte_totals=sizes)
+    expected = [("a", 1, 1, 1, 4, 10, 2.5), ("b", 0, 0, 1, 0, 0, None)]
+    assert_same_rows(report, [("202503050000", *row) for row in expected])
+
+
+def test_a_site_loses_its_port_before_its_final_dot(run):
+    hosts = [" A.example.:80", "a.example", "a.example:80.", "É.example"]
+    rows = [(hour(0), host, 2**n) for n, host in enumerate(hosts)]
+    expected = [("a.example", 3, 2), ("a.example:80", 4, 1), ("É.example", 8, 1)]
+    assert_same_rows(run("canonical_host_rollup", byte_totals=rows).drop("stat_date"), expected)
+
+
+def test_weeks_start_on_monday_and_months_at_utc_midnight(run):
+    labels = {"202503010800": 1, "202503010900": 2, "202503030900": 4, "202502300000": 8}
+    rows = [(label, "a", 200, count) for label, count in labels.items()]
+    periods = {
+        "1d": {"0228": 1, "0301": 2, "0303": 4},
+        "1w": {"0224": 3, "0303": 4},
+        "1mo": {"0201": 1, "0301": 6},
+    }
+    expected = [
+        (grain, f"2025{day}0000", "a", 200, count)
+        for grain, counts in periods.items()
+        for day, count in counts.items()
+    ]
+    assert_same_rows(run("status_calendar_rollup", status_totals=rows), expected)
+
+
+def test_a_status_is_truncated_before_it_is_filtered(run):
+    served = [(199.9, 1), ("200", 2), (299.9, 4), (300, 8), (1000, 16)]
+    rows = [(size, 0, NOON, None, payload(status=status, bytes=size)) for status, size in served]
+    expected = [("202412301500", "a.example", 6, 9)]
+    assert_same_rows(run("bytes_by_status_filter", log_messages=rows), expected)
+
+
+def test_versions_follow_their_ids_and_a_fall_is_a_negative_increment(run):
+    sent = [(9, 20, 4), (3, 10, 5), (7, 20, 12), (3, 10, 5)]
+    rows = [(number, after(second), "label", "a", size) for number, second, size in sent]
+    lasted = F.unix_seconds("valid_to") - F.unix_seconds("valid_from")
+    history = run("byte_update_history", byte_updates=rows)
+    expected = [(3, 1, 10, 5), (7, 2, 0, 7), (9, 3, None, -8)]
+    assert_same_rows(history.select("update_id", "version", lasted, "increment"), expected)
+
+
+def test_compaction_keeps_the_latest_total_even_if_it_is_lower(run):
+    rows = [(number, EPOCH, "label", "a", 200, n) for number, n in [(1, 8), (2, 3), (1, 8)]]
+    table = run("status_upsert_compaction", status_updates=rows)
+    assert_same_rows(table.drop("flushed_at"), [("label", "a", 200, 3, 2, 2)])
+
+
+def test_letters_are_matched_by_key_and_payload_even_if_null(run):
+    status, size = "HTTPCODE_VALIDATOR_FAILED", "BYTES_VALIDATOR_FAILED"
+    letters = [(1, status, None), (1, status, None), (2, size, None)]
+    letters += [(3, size, "{"), (4, status, "{"), (5, status, "{"), (6, "other", "[")]
+    rows = [(number, topic, NOON, None, text) for number, topic, text in letters]
+    assert_same_rows(run("dead_letter_reconcile", dead_letters=rows), [(3, None, "{", 2, 1)])
+
+
+def test_the_local_day_turns_nine_hours_before_the_utc_day(run):
+    rows = [request(1, after(3 * 3600 - 0.001)), *[request(2, after(3 * 3600))] * 2]
+    expected = [
+        ("utc", "202503050000", "a", 3, 3),
+        ("local", "202503050000", "a", 1, 1),
+        ("local", "202503060000", "a", 2, 2),
+    ]
+    assert_same_rows(run("day_boundaries", access_log=rows), expected)
+
+
+def test_a_trend_needs_48_hours_with_traffic(run):
+    rows = [(hour(24 * day), "doubling", 2**day) for day in range(48)]
+    rows += [(hour(number), "idle at first", number) for number in range(48)]
+    assert_same_rows(run("host_growth_trend", byte_totals=rows), [("doubling", 48, 2.0, 2.0**77)])
+
+
+def test_each_rule_is_audited_whatever_the_others_say(run):
+    rows = [
+        (1, "", None, "192.0.2.1", "", "", "999.9", "2147483647", ""),
+        (2, None, "a", "192.0.2.01", None, "/", "0", None, "agent/1"),
+        (3, "0", "a", "192.0.2.1\n", "GET", "/", "-", "-0.5", "agent/1"),
+    ]
+    expected = [
+        (1, "", True, True, True),
+        (2, "bytes,method,timestamp", False, True, False),
+        (3, "", False, False, True),
+    ]
+    assert_same_rows(run("validation_rule_audit", text_log=rows), expected)
+
+
+def test_increments_reach_every_grain_even_if_they_add_nothing(run):
+    sizes = {"202503060854": 1, "202503060855": 2, "202503060900": 0, "202503062400": 4}
+    rows = [(n, EPOCH, label, "a", size) for n, (label, size) in enumerate(sizes.items())]
+    buckets = {
+        "5m": {"060850": 1, "060855": 2, "060900": 0},
+        "1h": {"060800": 3, "060900": 0},
+        "1d": {"050000": 3, "060000": 0},
+    }
+    expected = [
+        (grain, f"202503{start}", "a", size)
+        for grain, totals in buckets.items()
+        for start, size in totals.items()
+    ]
+    assert_same_rows(run("byte_deltas_all_grains", byte_deltas=rows), expected)
+
+
+def test_a_label_is_read_strictly_and_lies_in_its_utc_day(run):
+    bad = [" 202412310000", "202502290000", "202412312400"]
+    parsed = run("parse_stat_date", byte_totals=[(text, "a", 1) for text in ["202412310000", *bad]])
+    expected = [("202412310000", 1735570800, "202412300000"), *((text, None, None) for text in bad)]
+    assert_same_rows(parsed.drop("hostname", "bytes"), expected)
+
+
+def test_without_history_the_saved_model_gives_the_same_even_risk(spark, tmp_path, folder):
+    data_dir = write_tables(tmp_path, status_totals=[(hour(0), "a", 503, 20)])
+    risks = jobs()["failing_hour_prediction"](spark, data_dir, output=folder.path)
+    assert_same_rows(risks, [(hour(0), "a", True, 0.5)])
+    saved = PipelineModel.load((folder / "model").path)
+    assert_same_rows(saved.transform(spark.range(1)), [(0, 0.5)])
