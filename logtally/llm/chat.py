@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from logtally.functions.columns import floor_div, union_all
 from logtally.llm.tasks import in_batches, rows_of
 from logtally.llm.templates import ChatTemplate, Rendering, Turn, unescape
+from logtally.storage import materialize
 
 PART_TURNS = 256
 PART_CHARS = 2**20
@@ -52,6 +53,7 @@ _DIGESTS = pa.schema(
         "formatted_chars": pa.int64(),
     }
 )
+_PARTS_OR_DIGESTS = pa.unify_schemas([_PARTS, _DIGESTS])
 
 
 def turn_template(learner: str = "assistant", add_generation_prompt: bool = False) -> ChatTemplate:
@@ -104,21 +106,32 @@ def format_conversations(
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:
-    """Read the stored output of ``turn_template`` back, to check it against its source.
+    """Read the output of ``turn_template`` back, to check it against its source.
 
     Per ``conv_id``: ``n_turns`` and ``turns_sha256`` over each role and text with a line feed after
     it; ``loss_chars`` and ``loss_sha256`` of the unescaped text under the loss; and
-    ``formatted_chars``. Only the parts of long conversations are shuffled, and they stream through
-    the digests.
+    ``formatted_chars``. The input is read once. Only the parts of long conversations are set aside
+    and shuffled, and they stream through the digests.
     """
-    parts = formatted.where(~F.col("is_whole")).repartition("conv_id")
-    sides = formatted.where("is_whole"), parts.sortWithinPartitions("conv_id", "first_turn")
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digest_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = map(_digest_if_whole, rows_of(batches, "text"))
+        return in_batches(rows, _PARTS_OR_DIGESTS, "text")
+
+    def digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         conversations = groupby(rows_of(batches, "text"), itemgetter("conv_id"))
         return in_batches((_digest(*pair) for pair in conversations), _DIGESTS, "turns_sha256")
 
-    return union_all(side.mapInArrow(digest, from_arrow_schema(_DIGESTS)) for side in sides)
+    parts = formatted.select(_PARTS.names)
+    read = materialize(parts.mapInArrow(digest_whole, from_arrow_schema(_PARTS_OR_DIGESTS)))
+    long_ones = (
+        read.where(~F.col("is_whole"))
+        .select(_PARTS.names)
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "first_turn")
+        .mapInArrow(digest_parts, from_arrow_schema(_DIGESTS))
+    )
+    return union_all([read.where("is_whole").select(_DIGESTS.names), long_ones])
 
 
 def _render(template: ChatTemplate, header: dict, rows: Iterator[dict]) -> Iterator[dict]:
@@ -142,6 +155,12 @@ def _render(template: ChatTemplate, header: dict, rows: Iterator[dict]) -> Itera
             out, first_turn = Rendering(), index + 1
 
 
+def _digest_if_whole(part: dict) -> dict:
+    if not part["is_whole"]:
+        return part
+    return _digest(part["conv_id"], [part]) | {"is_whole": True, "text": ""}
+
+
 def _digest(conv_id: int | None, parts: Iterable[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0

@@ -141,8 +141,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_round_trip(turns: DataFrame) -> DataFrame:
-    """Format and store conversations, and give the digests of what is read back."""
-    return conversation_digests(materialize(format_conversations(turns, turn_template())))
+    """Format conversations, and give the digests of what is read back from the formatted texts."""
+    return conversation_digests(format_conversations(turns, turn_template()))
 
 
 def _held_out() -> Column:
