@@ -11,6 +11,7 @@ Expressions have literals, the template's constants, ``+ % == != < > in and or n
 ``a if c else b`` and the functions ``escape``, ``trim``, ``upper`` and ``lower``. Inside the loop
 they also have ``message.role``, ``message.text``, ``loop.index0``, ``loop.first`` and
 ``loop.last``. Nothing else can be named, and no part of a template is ever run as Python.
+A ``-`` just inside a tag's bracket, as in ``{%- endif -%}``, drops the white space on that side.
 
 A turn's text depends only on that turn and its position, so a conversation can be rendered in
 parts, by several tasks.
@@ -23,6 +24,7 @@ import operator
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import filterfalse
 from typing import NamedTuple
 
 
@@ -96,8 +98,8 @@ _OPERATORS = {
     ast.Gt: operator.gt,
     ast.In: lambda item, items: item in items,
     ast.NotIn: lambda item, items: item not in items,
-    ast.And: lambda *values: all(values),
-    ast.Or: lambda *values: any(values),
+    ast.And: lambda *values: next(filterfalse(None, values), values[-1]),
+    ast.Or: lambda *values: next(filter(None, values), values[-1]),
     ast.Not: operator.not_,
 }
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
@@ -127,9 +129,22 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1", text)
 
 
+def _texts_and_tags(source: str) -> list[str]:
+    """Texts and tags in turn, without the dashes of tags and the white space that those drop."""
+    parts = _TAG.split(source)
+    for place in range(1, len(parts), 2):
+        opening, inside, closing = parts[place][:2], parts[place][2:-2], parts[place][-2:]
+        if inside.startswith("-"):
+            parts[place - 1] = parts[place - 1].rstrip()
+        if inside.endswith("-"):
+            parts[place + 1] = parts[place + 1].lstrip()
+        parts[place] = opening + inside.removeprefix("-").removesuffix("-") + closing
+    return parts
+
+
 class _Parser:
     def __init__(self, source: str, constants: Mapping, functions: Mapping) -> None:
-        self._parts = enumerate(_TAG.split(source))
+        self._parts = enumerate(_texts_and_tags(source))
         self._constants, self._functions = constants, functions
         self._in_loop = self._in_generation = False
 

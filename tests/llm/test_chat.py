@@ -50,6 +50,21 @@ def test_constants_and_dead_branches_are_folded():
     assert closing == (Constant("<turn>assistant<text>"),)
 
 
+@pytest.mark.parametrize(
+    ("body", "expected"),
+    [
+        ("{{ message.role or 'user' }}:{{ message.text or 'nothing' }}", "user: hi "),
+        ("{{ message.role and 'named' }}:{{ message.text and 'said' }}", ":said"),
+        ("a \n {{- message.text -}} \n b", "a hi b"),
+        ("a {%- if loop.first %} b {% endif -%} c {#- note -#} d", "a b cd"),
+    ],
+)
+def test_fallback_values_and_dropped_white_space(body, expected):
+    out = Rendering()
+    ChatTemplate(looped(body), []).turn(Turn("", " hi ", 0, True, True), out)
+    assert "".join(out.chunks) == expected
+
+
 @pytest.mark.parametrize(
     "source",
     [
