@@ -19,12 +19,12 @@ from logtally.storage import materialize, release
 
 
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a model of the labels in ``sf_dir`` accepts.
+    """Keep the documents that a model of the labelled ones in ``sf_dir`` accepts.
 
-    A null text is scored as an empty one, and repeated rows share their fate. Without labels all
-    documents stay.
+    ``docs`` need no labels of their own. A null text is scored as an empty one, and repeated rows
+    share their fate. If ``sf_dir`` has no labelled document, all stay.
     """
-    return docs.where(quality_score(trained_quality_model(docs, sf_dir)) >= LEAST_QUALITY)
+    return docs.where(quality_score(trained_quality_model(spark, sf_dir)) >= LEAST_QUALITY)
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

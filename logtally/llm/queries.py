@@ -76,15 +76,15 @@ def bpe_round_trip(
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and verdict, and whether its label was kept from the model."""
     documents = read_documents(spark, data_dir)
-    score = quality_score(trained_quality_model(documents, data_dir))
+    score = quality_score(trained_quality_model(spark, data_dir))
     scored = documents.select("doc_id", _held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
 
 
-def trained_quality_model(documents: DataFrame, data_dir: str) -> BoostedTrees:
+def trained_quality_model(spark: SparkSession, data_dir: str) -> BoostedTrees:
     """A model of the stored labels. A fifth of them is held out, so that it can be measured."""
-    labels = read_corpus_table(documents.sparkSession, data_dir, "labels")
-    return fit_quality_model(documents, labels.where(~_held_out()))
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return fit_quality_model(read_documents(spark, data_dir), labels.where(~_held_out()))
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,5 +116,13 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert_same_rows(packed, [(n, len(library_ids(text)) + 1) for n, text in long_enough])
 
 
+def test_the_classifier_stage_judges_documents_that_it_has_no_labels_for(spark, tmp_path):
+    # Every other text is made-up junk.
+    rows = [(n, prose(n) if n % 2 else prose(n).replace(" ", "!! ")) for n in range(104)]
+    data_dir = store_corpus(spark, tmp_path, rows[:100], [(n, n % 2) for n in range(100)])
+    kept = corpus_pipeline.filter_by_classifier(spark, documents(spark, rows[100:]), data_dir)
+    assert_same_rows(kept.select("doc_id"), [(101,), (103,)])
+
+
 def test_pipeline_on_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, store_corpus(spark, tmp_path, [], [])).isEmpty()
