@@ -21,6 +21,8 @@ WITHDRAWN = "withdrawn"
 
 _BATCH = "batch_id="
 _SNAPSHOT = "through-"
+# Batches are written in order, so a follower can forget old files without missing a new one.
+_REMEMBERED_DAYS = 7
 
 
 class BatchLog:
@@ -68,7 +70,13 @@ class BatchLog:
     def stream(self) -> DataFrame:
         """Present and future rows with their ``batch_id``, in whole batches and in their order."""
         path = self.folder.create().path
-        rows = folder_stream(self.folder.spark, path, self.schema, split_backlog=False)
+        rows = folder_stream(
+            self.folder.spark,
+            path,
+            self.schema,
+            split_backlog=False,
+            remembered_days=_REMEMBERED_DAYS,
+        )
         from_batch_on = F.substring_index("_metadata.file_path", _BATCH, -1)
         return rows.withColumn("batch_id", F.substring_index(from_batch_on, "/", 1).cast("long"))
 

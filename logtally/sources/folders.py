@@ -11,7 +11,7 @@ BATCH_BYTES_PER_CORE = 256 * 2**20
 BATCH_RECORDS_PER_CORE = 1_000_000
 
 # By default Spark skips a file that is a week older than the newest, such as a restored log.
-_EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+_ANY_AGE_DAYS = 36_500
 
 
 def folder_stream(
@@ -20,12 +20,16 @@ def folder_stream(
     schema: str,
     file_format: str = "parquet",
     split_backlog: bool = True,
+    remembered_days: int = _ANY_AGE_DAYS,
 ) -> DataFrame:
     """The rows of the files that are, or come to be, anywhere below ``path``, oldest first.
 
-    Without ``split_backlog``, every micro-batch takes all the files that are waiting.
+    Without ``split_backlog``, every micro-batch takes all the files that are waiting. Files more
+    than ``remembered_days`` older than the newest one read are taken as read, and their names are
+    no longer held in memory.
     """
-    reader = spark.readStream.format(file_format).schema(schema).options(**_EVERY_FILE)
+    options = {"recursiveFileLookup": "true", "maxFileAge": f"{remembered_days}d"}
+    reader = spark.readStream.format(file_format).schema(schema).options(**options)
     if split_backlog:
         batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", batch_bytes)

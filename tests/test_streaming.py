@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from itertools import groupby
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -202,6 +204,18 @@ def test_the_watermark_drops_the_same_logs_in_any_batches(spark, request, tables
     assert_same_rows(totals.drop("grain", "bytes"), [(*key, n) for key, n in counts.items() if n])
 
 
+def test_a_follower_reads_each_batch_once_however_long_it_was_away(folder):
+    log = BatchLog(folder / "log", "month long")
+    for months in ([1, 2], [3, 9]):
+        for month in months:
+            log.append(folder.spark.range(month, month + 1, 1, 1).toDF("month"), month)
+            written = at(f"2025-{month:02}-01").timestamp()
+            for path in Path(log.batch(month).path).iterdir():
+                os.utime(path, (written, written))
+        follower = UpsertJob(log.stream().groupBy("month").count(), folder, ["month"]).drain()
+    assert_same_rows(follower.table.current(), [(1, 1), (2, 1), (3, 1), (9, 1)])
+
+
 def test_a_handover_keeps_what_is_unread_and_what_an_earlier_run_left(folder):
     handover = Handover(folder, "n long")
     handover.batch(0).create()
