@@ -31,7 +31,7 @@ def train(examples: DataFrame, features: Sequence[str], outcome: str) -> Pipelin
     Without examples the model gives every row an even chance.
     """
     if examples.isEmpty():
-        _log.warning("no examples of %s to learn from, so every chance is even", outcome)
+        _log.warning("no examples of %s, so no model was trained and every chance is even", outcome)
         return PipelineModel([SQLTransformer(statement="SELECT *, 0.5D AS chance FROM __THIS__")])
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     labelled = assembler.transform(examples).withColumn("label", F.col(outcome).cast("double"))
