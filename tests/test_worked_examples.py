@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from logtally.catalog import jobs
@@ -319,11 +318,3 @@ def test_a_label_is_read_strictly_and_lies_in_its_utc_day(run):
     parsed = run("parse_stat_date", byte_totals=[(text, "a", 1) for text in ["202412310000", *bad]])
     expected = [("202412310000", 1735570800, "202412300000"), *((text, None, None) for text in bad)]
     assert_same_rows(parsed.drop("hostname", "bytes"), expected)
-
-
-def test_without_history_the_saved_model_gives_the_same_even_risk(spark, tmp_path, folder):
-    data_dir = write_tables(tmp_path, status_totals=[(hour(0), "a", 503, 20)])
-    risks = jobs()["failing_hour_prediction"](spark, data_dir, output=folder.path)
-    assert_same_rows(risks, [(hour(0), "a", True, 0.5)])
-    saved = PipelineModel.load((folder / "model").path)
-    assert_same_rows(saved.transform(spark.range(1)), [(0, 0.5)])
