@@ -7,7 +7,7 @@
     {% for message in messages %} ... {% endfor %}      once, outside any other block
     {% generation %} ... {% endgeneration %}            the text that a model learns to write
 
-Expressions have literals, the template's constants, ``+ % == != < > in and or not``,
+Expressions have literals, the template's constants, ``+ - % == != < <= > >= in and or not``,
 ``a if c else b`` and the functions ``escape``, ``trim``, ``upper`` and ``lower``. Inside the loop
 they also have ``message.role``, ``message.text``, ``loop.index0``, ``loop.first`` and
 ``loop.last``. Nothing else can be named, and no part of a template is ever run as Python.
@@ -24,7 +24,6 @@ import operator
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import filterfalse
 from typing import NamedTuple
 
 
@@ -68,6 +67,15 @@ class Call:
     arguments: tuple[Expression, ...]
 
 
+@dataclass(frozen=True)
+class Choice:
+    """Only the chosen side is computed. A missing side stands for the condition's own value."""
+
+    condition: Expression
+    then: Expression | None
+    otherwise: Expression | None
+
+
 @dataclass(frozen=True)
 class Branch:
     condition: Expression
@@ -80,7 +88,7 @@ class Generation:
     body: Block
 
 
-Expression = Constant | Field | Call
+Expression = Constant | Field | Call | Choice
 Block = tuple[Expression | Branch | Generation, ...]
 Render = Callable[[Turn | None, Rendering], None]
 
@@ -91,15 +99,16 @@ _FIELDS = ("message.role", "message.text", "loop.index0", "loop.first", "loop.la
 _FUNCTIONS = {"trim": str.strip, "upper": str.upper, "lower": str.lower}
 _OPERATORS = {
     ast.Add: operator.add,
+    ast.Sub: operator.sub,
     ast.Mod: lambda number, divisor: int(number) % int(divisor),
     ast.Eq: operator.eq,
     ast.NotEq: operator.ne,
     ast.Lt: operator.lt,
+    ast.LtE: operator.le,
     ast.Gt: operator.gt,
+    ast.GtE: operator.ge,
     ast.In: lambda item, items: item in items,
     ast.NotIn: lambda item, items: item not in items,
-    ast.And: lambda *values: next(filterfalse(None, values), values[-1]),
-    ast.Or: lambda *values: next(filter(None, values), values[-1]),
     ast.Not: operator.not_,
 }
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
@@ -214,11 +223,13 @@ class _Parser:
             case ast.List(items) | ast.Tuple(items) if items:
                 return self._call(lambda *values: values, *items)
             case ast.IfExp(condition, then, otherwise):
-                return self._call(lambda c, a, b: a if c else b, condition, then, otherwise)
+                return Choice(*map(self._allowed, (condition, then, otherwise)))
             case ast.BinOp(a, sign, b) | ast.Compare(a, [sign], [b]) if type(sign) in _OPERATORS:
                 return self._call(_OPERATORS[type(sign)], a, b)
-            case ast.BoolOp(sign, values):
-                return self._call(_OPERATORS[type(sign)], *values)
+            case ast.BoolOp(sign, [first, *others]):
+                rest = self._allowed(ast.BoolOp(sign, others) if len(others) > 1 else others[0])
+                sides = (rest, None) if isinstance(sign, ast.And) else (None, rest)
+                return Choice(self._allowed(first), *sides)
             case ast.UnaryOp(ast.Not(), value):
                 return self._call(_OPERATORS[ast.Not], value)
         raise ValueError(f"{ast.unparse(node)!r} is not allowed here")
@@ -228,12 +239,24 @@ class _Parser:
 
 
 def _fold(expression: Expression) -> Expression:
+    if isinstance(expression, Choice):
+        return _fold_choice(expression)
     if not isinstance(expression, Call):
         return expression
     arguments = tuple(map(_fold, expression.arguments))
-    if all(isinstance(argument, Constant) for argument in arguments):
+    if not all(isinstance(argument, Constant) for argument in arguments):
+        return Call(expression.function, arguments)
+    try:
         return Constant(expression.function(*(argument.value for argument in arguments)))
-    return Call(expression.function, arguments)
+    except (TypeError, ArithmeticError) as error:
+        raise ValueError(f"a constant expression has no value: {error}") from error
+
+
+def _fold_choice(choice: Choice) -> Expression:
+    condition = _fold(choice.condition)
+    if isinstance(condition, Constant):
+        return _fold((choice.then if condition.value else choice.otherwise) or condition)
+    return Choice(condition, *(side and _fold(side) for side in (choice.then, choice.otherwise)))
 
 
 def _fold_block(block: Block) -> Block:
@@ -266,10 +289,24 @@ def _evaluator(expression: Expression) -> Callable[[Turn | None], object]:
             return lambda turn: value
         case Field(name):
             return operator.attrgetter(name)
+        case Choice():
+            return _chooser(expression)
     function, arguments = expression.function, list(map(_evaluator, expression.arguments))
     return lambda turn: function(*[argument(turn) for argument in arguments])
 
 
+def _chooser(choice: Choice) -> Callable[[Turn | None], object]:
+    condition = _evaluator(choice.condition)
+    then, otherwise = (side and _evaluator(side) for side in (choice.then, choice.otherwise))
+
+    def choose(turn: Turn | None) -> object:
+        value = condition(turn)
+        side = then if value else otherwise
+        return side(turn) if side else value
+
+    return choose
+
+
 def _renderer(block: Block) -> Render:
     steps = list(map(_step, block))
 

@@ -65,6 +65,23 @@ def test_fallback_values_and_dropped_white_space(body, expected):
     assert "".join(out.chunks) == expected
 
 
+@pytest.mark.parametrize(
+    ("expression", "expected"),
+    [
+        ("7 % loop.index0 if loop.index0 else 'x'", "x0113"),
+        ("loop.index0 and 7 % loop.index0", "00113"),
+        ("loop.first or 7 % loop.index0 or 'x'", "Truex113"),
+        ("loop.index0 % every if every else 'x'", "xxxxx"),
+        ("loop.index0 - 1 if loop.index0 >= 1 and loop.index0 <= 3 else ''", "012"),
+    ],
+)
+def test_a_guard_keeps_the_other_side_from_being_computed(expression, expected):
+    out, template = Rendering(), ChatTemplate(looped("{{ " + expression + " }}"), [], every=0)
+    for index in range(5):
+        template.turn(Turn("user", "hi", index, index == 0, index == 4), out)
+    assert "".join(out.chunks) == expected
+
+
 @pytest.mark.parametrize(
     "source",
     [
@@ -75,6 +92,8 @@ def test_fallback_values_and_dropped_white_space(body, expected):
         looped("{{ (lambda: 1)() }}"),
         looped("{{ unknown }}"),
         looped("{{ 1 + }}"),
+        looped("{{ 1 + 'a' }}"),
+        looped("{{ 1 % 0 }}"),
         looped("{{ message.text"),
         looped("{% if true %}"),
         looped("{% include 'file' %}"),
