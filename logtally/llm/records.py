@@ -97,8 +97,9 @@ def write_token_records(
 def read_token_records(folder: Folder, seed: int | None = None) -> DataFrame:
     """``doc_id``, ``start`` (the ids of all records before it), ``n_tokens`` and ``ids``.
 
-    ``ids`` are little-endian, 32 bits each. Each shard is one partition, in written order or, given
-    a ``seed``, shuffled through its index. A damaged or missing record fails the read.
+    ``ids`` are little-endian, 32 bits each. Each shard is one partition, and all is in written
+    order. Given a ``seed``, the shards are shuffled, and so are the records of each through its
+    index. A damaged or missing record fails the read.
     """
     uri = folder.uri
     manifest = folder.spark.read.parquet((folder / MANIFEST).path)
@@ -107,7 +108,10 @@ def read_token_records(folder: Folder, seed: int | None = None) -> DataFrame:
         for shard in (row for batch in batches for row in batch.to_pylist()):
             yield from in_batches(_read_shard(uri, shard, seed), _DOCUMENTS, "ids")
 
-    shards = manifest.repartitionById(max(1, manifest.count()), "number")
+    place = F.col("number")
+    if seed is not None:
+        place = F.row_number().over(Window.orderBy(F.xxhash64(F.lit(seed), place), place)) - 1
+    shards = manifest.withColumn("place", place).repartitionById(max(1, manifest.count()), "place")
     return shards.mapInArrow(read, from_arrow_schema(_DOCUMENTS))
 
 

@@ -40,6 +40,17 @@ def test_round_trip_over_several_shards(spark, folder, end_id):
         write_token_records(documents(spark, rows), folder, tokenizer, end_id)
 
 
+def test_a_seed_fixes_an_order_of_the_shards_too(spark, folder):
+    corpus = documents(spark, [(n, prose(n, 5)) for n in range(8)])
+    write_token_records(corpus, folder, tokenizer_file(WORD_TOKENIZER), 2, shard_bytes=1)
+    written, first, again, second = (
+        [row.doc_id for row in read_token_records(folder, seed).collect()]
+        for seed in (None, 0, 0, 1)
+    )
+    assert written != first == again != second
+    assert written == sorted(first) == sorted(second) == [*range(8)]
+
+
 def test_any_flipped_or_missing_byte_is_noticed():
     record = frame(b"payload")
     assert read_frame(io.BytesIO(record)) == b"payload"
