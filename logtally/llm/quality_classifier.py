@@ -6,6 +6,7 @@ on a bounded sample of the labelled documents. Scoring maps over all rows with n
 
 from __future__ import annotations
 
+import json
 import operator
 import string
 from collections.abc import Iterator
@@ -19,8 +20,10 @@ from pyspark.sql import functions as F
 from logtally.llm.boosting import BoostedTrees, BoostingSettings, fit_boosted_trees
 from logtally.llm.tables import text_bytes, texts_of
 from logtally.llm.tasks import list_array, slices
+from logtally.storage import Folder
 
 TRAINING_ROWS = 50_000
+MODEL_FILE = "quality-model.json"
 
 # The kinds of bytes whose shares of a text are measured.
 BYTE_KINDS = {
@@ -81,6 +84,23 @@ def fit_quality_model(
     return fit_boosted_trees(rows.reshape(-1, len(STATISTICS)), targets, settings)
 
 
+def save_quality_model(model: BoostedTrees, folder: Folder) -> None:
+    """Store ``model``, so that later deliveries get the same scores. No model is ever replaced."""
+    if (folder / MODEL_FILE).exists():
+        raise FileExistsError(f"{folder.path} already holds a quality model")
+    trees = {name: np.asarray(part).tolist() for name, part in vars(model).items()}
+    folder.write_text(MODEL_FILE, json.dumps({"statistics": STATISTICS, "trees": trees}))
+
+
+def load_quality_model(folder: Folder) -> BoostedTrees:
+    """The model in ``folder``. One that was fitted on other ``STATISTICS`` is refused."""
+    saved = json.loads(folder.read_text(MODEL_FILE))
+    if tuple(saved["statistics"]) != STATISTICS:
+        raise ValueError(f"the model in {folder.path} was fitted on other statistics")
+    bias = saved["trees"].pop("bias")
+    return BoostedTrees(bias, **{name: np.array(part) for name, part in saved["trees"].items()})
+
+
 def quality_score(model: BoostedTrees) -> Column:
     """The chance, from 0 to 1, that a row's whole ``text`` is of good quality.
 

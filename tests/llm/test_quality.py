@@ -9,7 +9,14 @@ import numpy as np
 import pytest
 
 from logtally.llm.boosting import fit_boosted_trees
-from logtally.llm.quality_classifier import fit_quality_model, quality_score
+from logtally.llm.quality_classifier import (
+    MODEL_FILE,
+    fit_quality_model,
+    load_quality_model,
+    quality_score,
+    save_quality_model,
+    text_statistics,
+)
 from logtally.llm.quality_rules import (
     BASE,
     STANDARD,
@@ -51,6 +58,22 @@ def test_without_labels_or_documents_every_score_is_one_half(spark):
     assert documents(spark, []).select(quality_score(model)).collect() == []
 
 
+def test_a_saved_model_gives_the_same_scores_and_is_never_replaced(spark, folder):
+    texts = [prose(n) if n % 2 else prose(n).upper() for n in range(40)]
+    statistics = np.array([text_statistics(text.encode()) for text in texts])
+    model = fit_boosted_trees(statistics, np.arange(40.0) % 2)
+    save_quality_model(model, folder)
+    corpus = documents(spark, [*enumerate(texts, 100), *odd_documents()])
+    loaded = corpus.select("doc_id", quality_score(load_quality_model(folder)))
+    assert_same_rows(loaded, corpus.select("doc_id", quality_score(model)))
+    with pytest.raises(FileExistsError):
+        save_quality_model(model, folder)
+    other = folder / "other"
+    other.write_text(MODEL_FILE, folder.read_text(MODEL_FILE).replace("digits", "vowels"))
+    with pytest.raises(ValueError, match="other statistics"):
+        load_quality_model(other)
+
+
 def plain_measurements(text: str | None) -> tuple:
     words = words_of(text)
     lines = [line for line in (text or "").split("\n") if words_of(line)]
