@@ -19,4 +19,6 @@ def latest(updates: DataFrame, keys: Sequence[str], version: str, **extra: Colum
     """
     newest = {name: F.max_by(name, version) for name in updates.columns if name not in keys}
     columns = dict.fromkeys([*updates.columns, *extra])
-    return updates.groupBy(*keys).agg(*named(newest | extra)).select(*columns)
+    # Rows with text are grouped by a sort, which is quick only if their first eight bytes differ.
+    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    return updates.groupBy(key_hash, *keys).agg(*named(newest | extra)).select(*columns)

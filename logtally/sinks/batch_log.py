@@ -155,7 +155,10 @@ class UpsertTable(BatchLog):
         changes = self.read(later)
         for number in folded:
             changes = changes.unionByName(self._read_snapshot(number))
-        return latest(changes, self.keys, self.version) if len(folded + later) > 1 else changes
+        if len(folded + later) <= 1:
+            return changes
+        # No file has a key twice, so sorting to reduce the rows before the shuffle would be wasted.
+        return latest(changes.repartition(*self.keys), self.keys, self.version)
 
 
 def append_routed(

@@ -16,14 +16,16 @@ DELIVERIES = 3
 
 # How far a cut may be off, as a part of one delivery.
 _CUT_ERROR = 0.03
+# A delivery of ordered rows may be a single file, which tasks can share only by row groups.
+_ROW_GROUP_BYTES = 2 * 2**20
 
 
 class Replay:
     """Delivers all of ``rows``, unchanged, to a watched folder in ascending ``order``.
 
     Iterating makes one delivery per step. Draining a job after each step gives it one batch per
-    delivery, with a stop and a restart in between. There are more than ``deliveries`` if that many
-    would be too large for a micro-batch. Rows of equal ``order`` come together, and nulls first.
+    delivery. There are more than ``deliveries`` if that many would be too large for a micro-batch.
+    Rows of equal ``order`` come together, and nulls first.
     """
 
     def __init__(self, rows: DataFrame, order: Column | str, deliveries: int = DELIVERIES) -> None:
@@ -55,7 +57,8 @@ class Replay:
         cuts = positions.approxQuantile("at", shares, _CUT_ERROR / deliveries)[1:]
         waiting = self.inbox.sibling("waiting")
         numbered = self.rows.withColumn("delivery", count_up_to(position, cuts, "double"))
-        numbered.write.partitionBy("delivery").parquet(waiting.path)
+        writer = numbered.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.partitionBy("delivery").parquet(waiting.path)
         for number in range(deliveries):
             part = waiting / f"delivery={number}"
             if not part.exists():

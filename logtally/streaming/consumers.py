@@ -173,8 +173,9 @@ def stream_updates_to_daily(
     """Replay the hourly running byte totals into daily totals per host."""
     replay = Replay(read_table(spark, data_dir, "byte_updates"), "update_id", deliveries)
     job = DailyBytes(replay.stream(), replay.new_output(output, "daily-bytes"))
-    for _ in replay:
-        job.drain()
+    with job.kept_running():
+        for _ in replay:
+            job.drain()
     return job.table.current()
 
 

@@ -33,6 +33,7 @@ STATE_DEFAULTS = {
 }
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_POLL_INTERVAL = "200 milliseconds"
 
 _log = logging.getLogger(__name__)
 _starting = threading.Lock()
@@ -77,6 +78,7 @@ class StreamJob(ABC):
     def __init__(self, folder: Folder, upstream: StreamJob | None = None) -> None:
         self.folder = folder
         self.upstream = upstream
+        self._running: list[StreamingQuery] = []
 
     @abstractmethod
     def stages(self) -> Sequence[Stage]:
@@ -136,10 +138,35 @@ class StreamJob(ABC):
         finally:
             stop_all(queries)
 
+    @contextmanager
+    def kept_running(self) -> Iterator[None]:
+        """Keep the job's own queries up during the block, taking input as soon as it comes.
+
+        Otherwise each ``drain`` starts them anew, and they reload the state of all earlier batches.
+        """
+        try:
+            for stage in self.stages():
+                self._running.append(self._launch(stage, processingTime=_POLL_INTERVAL))
+            yield
+        finally:
+            queries, self._running = self._running, []
+            stop_all(queries)
+
     def drain(self) -> Self:
-        """Process all the input that is waiting, then stop."""
+        """Process all the input that is waiting, then stop unless the job is ``kept_running``."""
         if self.upstream:
             self.upstream.drain()
+        if self._running:
+            for query in self._running:
+                query.processAllAvailable()
+            _report(self._running)
+        else:
+            self._run_once()
+        for chore in self.chores():
+            chore.action()
+        return self
+
+    def _run_once(self) -> None:
         queries: list[StreamingQuery] = []
         try:
             queries.extend(self._launch(stage, availableNow=True) for stage in self.stages())
@@ -148,9 +175,6 @@ class StreamJob(ABC):
             _report(queries)
         finally:
             stop_all(queries)
-        for chore in self.chores():
-            chore.action()
-        return self
 
     def _repeat(self, chore: Chore) -> StreamingQuery:
         spark = self.folder.spark

@@ -129,8 +129,9 @@ def stream_changed_totals(
         [STATUS],
         dict(zip(GRAIN_FLUSH_SECONDS, flush_seconds, strict=True)),
     )
-    for _ in replay:
-        job.drain()
+    with job.kept_running():
+        for _ in replay:
+            job.drain()
     return (
         job.changes(STATUS)
         .groupBy("grain", *RECORD_KEYS)

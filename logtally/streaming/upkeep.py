@@ -135,8 +135,9 @@ def stream_unattended_upkeep(
     folder = replay.new_output(output, "unattended")
     settings = JobSettings("status-counts", replay.inbox.path, folder.path, [STATUS])
     job = UnattendedJob(spark, settings, upkeep_batches)
-    for _ in replay:
-        job.drain()
+    with job.kept_running():
+        for _ in replay:
+            job.drain()
     job.upkeep()
 
     names = (F.when(F.col("topic") == STATUS.topic(each), each.name) for each in PUBLISHED_GRAINS)

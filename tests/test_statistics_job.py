@@ -19,12 +19,12 @@ from logtally.sources.tables import SCHEMAS, read_table
 from logtally.statistic import BYTES, STATUS
 from logtally.storage import Folder
 from logtally.streaming.deltas import DeltaFeed, stream_minute_deltas
-from logtally.streaming.job import STATE_DEFAULTS, stop_all
+from logtally.streaming.job import STATE_DEFAULTS, StreamJob, stop_all
 from logtally.streaming.settings import JobSettings
 from logtally.streaming.sql import BYTES_STREAM_JOB_SQL, STATUS_STREAM_JOB_SQL
 from logtally.streaming.statistics import StatisticsJob, bytes_upsert_sink, status_upsert_sink
 from logtally.streaming.totals import stream_changed_totals
-from logtally.streaming.upkeep import UnattendedJob, compact_job
+from logtally.streaming.upkeep import UnattendedJob, compact_job, stream_unattended_upkeep
 from tests import wire
 from tests.support import (
     EPOCH,
@@ -216,6 +216,20 @@ def test_a_stop_during_upkeep_changes_no_total(spark, inbox, settings):
     assert all(table.batch_ids() == left_by_the_first_run for table in job.outputs.values())
 
 
+def test_an_unattended_job_loads_its_state_once_for_all_deliveries(spark, tmp_path):
+    rows = [(number, 0, EPOCH, "key", payload()) for number in range(6)]
+    messages = spark.createDataFrame(rows, SCHEMAS["log_messages"])
+    messages.write.parquet(str(tmp_path / "log_messages.parquet"))
+
+    with patch.object(StreamJob, "_launch", autospec=True, side_effect=StreamJob._launch) as launch:
+        result = stream_unattended_upkeep(spark, str(tmp_path), deliveries=3, upkeep_batches=2)
+
+    (job,) = (call.args[0] for call in launch.call_args_list if call.args[1].name == "totals")
+    assert all(table.next_batch_id() == 3 for table in job.outputs.values())
+    assert_same_rows(result.select("totals", "requests", "stored_rows"), [(1, 6, 1)] * 6)
+    assert not spark.streams.active
+
+
 def test_a_running_job_stops_all_its_queries_when_one_fails(spark, inbox, settings):
     inbox.deliver_payloads(payload())
     with crash_at_publish(1):

@@ -336,3 +336,12 @@ def test_a_replay_delivers_every_row_once_and_in_order(spark):
         assert ids == list(range(len(ids)))
         delivered.append(len(ids))
     assert 0 < delivered[0] < delivered[1] < delivered[2] == 300
+
+
+def test_a_delivery_of_ordered_rows_is_shared_by_all_cores(spark):
+    text = F.concat(*(F.sha2(F.concat("id", F.lit(salt)), 512) for salt in "ab"))
+    replay = Replay(spark.range(0, 200_000, 1, 2).withColumn("text", text), "id", deliveries=2)
+    for number in replay:
+        delivery = spark.read.parquet((replay.inbox / f"delivery-{number}").path)
+        busy_tasks = delivery.select(F.spark_partition_id()).distinct().count()
+        assert busy_tasks >= spark.sparkContext.defaultParallelism
