@@ -8,7 +8,7 @@ marks that no sender can know, and the marks are taken out again of whatever was
 from __future__ import annotations
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -76,6 +76,34 @@ def sealed_object(decoded: Column, names: Sequence[str]) -> Column:
     return F.when(intact, F.when(seal.isNull(), fields).otherwise(F.struct(*unwrapped)))
 
 
+def is_simple_object(payload: Column, fields: Mapping[str, str | None]) -> Column:
+    """Whether ``payload`` is seen, without decoding, to be a strict object with all ``fields``.
+
+    Each field's JSON text must match its pattern, or be a string if it has none. False proves
+    nothing: it is also the answer for escaped names, and for values that nest more than one deep.
+    """
+    gap, ascii_text = r"[ \t\r\n]*+", _printable_but('"\\') + "*+"
+    special = r'[^\x00-\x7f]|\\["\\/bfnrt]|\\u\p{XDigit}{4}'
+    string = f'"{ascii_text}(?:(?:{special}){ascii_text})*+"'
+    scalar = rf"(?:{string}|-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|true|false|null)"
+    colon = f"{gap}:{gap}"
+
+    def listed(item: str, start: str, end: str) -> str:
+        return rf"\{start}{gap}(?:{item}{gap}(?:,{gap}(?!\{end})|(?=\{end})))*+\{end}"
+
+    shallow = "|".join([scalar, listed(scalar, *"[]"), listed(string + colon + scalar, *"{}")])
+    names = [rf'\Q{name}\E"' for name in fields]
+    # Each field sets an empty group, and a reference to a group that was never set fails.
+    members = [
+        f"{name}{colon}(?:{value or string})(?<has{place}>)"
+        for place, (name, value) in enumerate(zip(names, fields.values()))
+    ]
+    has_all = "".join(rf"\k<has{place}>" for place in range(len(names)))
+    members.append(f'(?!{"|".join(names)}){ascii_text}"{colon}(?:{shallow})')
+    whole = listed(f'"(?:{"|".join(members)})', *"{}")
+    return F.coalesce(payload.rlike(rf"^{gap}{whole}{gap}\z{has_all}"), F.lit(False))
+
+
 def outline(payload: Column) -> Column:
     """``payload`` with plain string values emptied and whole numbers cut to one digit.
 
@@ -103,6 +131,12 @@ def field_types(payload: Column) -> Column:
     return F.transform(walk["members"], _name_and_type)
 
 
+def _printable_but(excluded: str) -> str:
+    """A class of ASCII characters. Listed singly they make one table, quicker than ranges."""
+    listed = "".join(rf"\x{code:02x}" for code in range(0x20, 0x7F) if chr(code) not in excluded)
+    return f"[{listed}]"
+
+
 def _name_and_type(member: Column) -> Column:
     name, last = F.regexp_extract(member, f'"({_STRING_BODY})"', 1), F.right(member, F.lit(1))
     unescaped = F.from_json(F.concat(F.lit('["'), name, F.lit('"]')), "array<string>")[0]

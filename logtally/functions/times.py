@@ -35,6 +35,15 @@ _COMMON_LOG = (
 )
 _EPOCH = r"^\d{1,10}(?:\.\d+)?\z"
 
+_DAY_OF_EVERY_YEAR = (
+    r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+)
+# Some of the texts that ``iso_time`` accepts: those that can be told without a calendar.
+SURE_ISO_TIME = (
+    rf"[1-9]\d{{3}}-(?:{_DAY_OF_EVERY_YEAR})T{_CLOCK}:[0-5]\d(?:\.\d{{1,9}})?"
+    r"(?:Z|[+-](?:0\d|1[0-7]):[0-5]\d)"
+)
+
 
 def iso_time(text: Column) -> Column:
     """ISO-8601 with a mandatory offset of at most 18 hours; seconds may be left out."""

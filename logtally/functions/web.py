@@ -8,13 +8,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_IPV4 = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
+IPV4 = rf"{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}"
 _OCTET_SHIFTS = (24, 16, 8, 0)
 
 
 def is_ipv4(text: Column) -> Column:
     """Whether ``text`` is four dotted numbers 0-255, without leading zeros or anything else."""
-    return text.rlike(_IPV4)
+    return text.rlike(rf"^{IPV4}\z")
 
 
 def ipv4_number(ip: Column) -> Column:

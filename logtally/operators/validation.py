@@ -14,9 +14,16 @@ from pyspark.sql import functions as F
 
 from logtally.functions.columns import Steps, once, with_steps
 from logtally.functions.numbers import loose_number
-from logtally.functions.payloads import decode_sealed, sealed_object
-from logtally.functions.times import TimeFormat, common_log_time, epoch_time, iso_time, read_time
-from logtally.functions.web import is_ipv4
+from logtally.functions.payloads import decode_sealed, is_simple_object, sealed_object
+from logtally.functions.times import (
+    SURE_ISO_TIME,
+    TimeFormat,
+    common_log_time,
+    epoch_time,
+    iso_time,
+    read_time,
+)
+from logtally.functions.web import IPV4, is_ipv4
 
 MESSAGE_SCHEMA = "message_id long, shard int, arrived_at timestamp, msg_key string, payload string"
 MESSAGE_COLUMNS = ("message_id", "shard", "arrived_at", "msg_key", "payload")
@@ -136,6 +143,14 @@ def valid_events(messages: DataFrame) -> DataFrame:
     return check_messages(messages).where(is_valid())
 
 
+def rejected_messages(messages: DataFrame) -> DataFrame:
+    """The messages that are not valid, with the columns of ``check_fields``.
+
+    A payload whose text alone proves it valid is not decoded.
+    """
+    return check_messages(messages.where(~_is_surely_valid())).where(~is_valid())
+
+
 def valid_requests(requests: DataFrame) -> DataFrame:
     """The valid rows of the typed archive, with ``second``, ``hostname`` and ``httpcode``.
 
@@ -238,6 +253,23 @@ def _verdict() -> Steps:
     )
 
 
+def _is_surely_valid() -> Column:
+    """This may miss valid payloads, but must never hold for one that fails ``_verdict``."""
+
+    def too_short_to_exceed(limit: int) -> str:
+        digits = len(str(limit + 1)) - 1
+        number = rf"(?:0|[1-9]\d{{0,{digits - 1}}}+)"
+        return f'{number}|"{number}"'
+
+    patterns = {
+        "ip": f'"{IPV4}"',
+        "timestamp": f'"{SURE_ISO_TIME}"',
+        "status": too_short_to_exceed(MAX_STATUS),
+        "bytes": too_short_to_exceed(MAX_BYTES),
+    }
+    return is_simple_object(F.col("payload"), dict.fromkeys(LOG_FIELDS) | patterns)
+
+
 @cache
 def _is_valid_request() -> Column:
     valid = _status_in_range(F.col("status")) & _bytes_in_range(F.col("bytes"))

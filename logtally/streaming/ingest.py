@@ -21,6 +21,7 @@ from logtally.operators.validation import (
     event_columns,
     is_valid,
     reject_columns,
+    rejected_messages,
     valid_events,
 )
 from logtally.sinks.batch_log import BatchLog, append_routed
@@ -101,7 +102,7 @@ class DeadLetterSink(StreamJob):
         self.letters = letter_log(folder / name)
 
     def stages(self) -> Sequence[Stage]:
-        rejected = check_messages(self.messages).where(~is_valid())
+        rejected = rejected_messages(self.messages)
         rows = rejected.select(*named(reject_columns(self.messages.columns)))
         return [Stage("letters", rows, self._write, [self.letters], "append", self.flush_seconds)]
 

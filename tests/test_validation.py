@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,13 +18,14 @@ from logtally.operators.validation import (
     check_requests,
     is_valid,
     parse_payloads,
+    rejected_messages,
     valid_requests,
 )
 from logtally.plans.ingest import DelimitedLogLoader, parse_logs, project_events
 from logtally.plans.quality import payload_schema_drift
 from logtally.sources.delimited import read_delimited, write_delimited
 from logtally.sources.tables import read_table
-from logtally.streaming.ingest import dead_letter_sink
+from logtally.streaming.ingest import DeadLetterSink, dead_letter_sink
 from tests.support import EPOCH, GOOD_RECORD, arrow_table, assert_same_rows, payload, write_tables
 
 MISSING, INVALID = "JSON_E_0001", "JSON_E_0002"
@@ -129,6 +131,44 @@ def test_strictness_agrees_with_python_on_damaged_payloads(spark, mutated_payloa
     assert accepted == set(filter(is_strict_object, mutated_payloads))
 
 
+def test_the_dead_letter_sink_decodes_no_plainly_valid_payload(spark, folder):
+    valid = [payload(), payload(path='/é"', tags=["a", 1.5]), json.dumps(GOOD_RECORD, indent=1)]
+    messages = messages_of(spark, [*valid, payload(status=1000)])
+    with patch("logtally.operators.validation.parse_payloads", wraps=parse_payloads) as parse:
+        DeadLetterSink(messages, folder).stages()
+    assert_same_rows(parse.call_args.args[0].select("payload"), [(payload(status=1000),)])
+
+
+def test_skipping_plainly_valid_payloads_loses_no_reject(spark):
+    cases = [payload(**fields) for fields in (*ACCEPTED, *(case[0] for case in REJECTED))]
+    dated = [
+        payload(timestamp=f"{year}-{month:02}-{day:02}T23:59:59{offset}")
+        for year in (1000, 2024, 2025, 9999)
+        for month in range(14)
+        for day in range(33)
+        for offset in ("Z", "-17:59", "+18:01")
+    ]
+    repeated = [
+        f'{payload()[:-1]},"{name}":{value}}}'
+        for name in (*GOOD_RECORD, r"ip", "extra")
+        for value in ("null", '"x"', "01", "[1,]", '{"a":1,}', r'"\x"', r'"\u12"', r'"\ud800"')
+    ]
+    nested = [
+        json.dumps({key: value for key, value in GOOD_RECORD.items() if key != name} | inner)
+        for name in GOOD_RECORD
+        for inner in ({}, {"inner": GOOD_RECORD})
+    ]
+    whole = payload(tags=[1.5, 'é"', None], inner={"a": True})
+    damaged = [
+        whole[:place] + inserted + whole[place + removed :]
+        for place in range(len(whole) + 1)
+        for inserted in ("", *'{}[]",:\\ 0e-.\n\x0c')
+        for removed in (0, 1)
+    ]
+    messages = messages_of(spark, [None, *cases, *dated, *repeated, *nested, *MALFORMED, *damaged])
+    assert_same_rows(rejected_messages(messages), check_messages(messages).where(~is_valid()))
+
+
 def test_an_outline_keeps_names_types_and_faults(spark, mutated_payloads):
     def types(text):
         fields = json.loads(text) if is_strict_object(text) else None
